@@ -33,7 +33,8 @@ def _plain(name: str, value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
     if isinstance(value, str) and name in _JSON_COLUMNS:
-        return json.dumps(json.loads(value), sort_keys=True)
+        # Adding zero turns -0.0 into 0.0, which is the same number.
+        return json.dumps(json.loads(value, parse_float=lambda text: float(text) + 0.0), sort_keys=True)
     return value
 
 

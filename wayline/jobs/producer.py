@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayline.jobs.quarantine import sift
 from wayline.operators import capture
 from wayline.operators.messages import pack_positions
+from wayline.schemas import column_names
 from wayline.sources.folders import BatchFolder
 from wayline.sources.topics import Topic, send_new
 
@@ -17,13 +18,9 @@ FILE_LINE_ORIGIN = "capture_id string, segment int, file_name string, file_line
 REPLAY_ORIGIN = "msg_partition int, msg_offset bigint"
 
 
-def origin_columns(origin: str) -> list[str]:
-    return [field.split()[0] for field in origin.split(",")]
-
-
 def _publish(named: DataFrame, time: str, origin: str, topic: Topic, work_dir: str) -> None:
     lines = sift(capture.judge_lines(named), F.isnotnull("reason"), f"{work_dir}/lines")
-    send_new(topic, capture.encode_messages(lines.accepted, time, origin_columns(origin)))
+    send_new(topic, capture.encode_messages(lines.accepted, time, column_names(origin)))
 
 
 def publish_lines(lines: DataFrame, topic: Topic, work_dir: str) -> None:

@@ -141,7 +141,8 @@ def stream_geofence_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, zone: Zone = TOWN_CENTRE
 ) -> DataFrame:
     """Report each time a vehicle enters or leaves a circular zone."""
-    watcher = GeofenceWatcher(spark, out_dir or new_folder(spark, "geofence-stream"), zone, REPLAY_SLICE_SECONDS)
+    out_dir = out_dir or new_folder(spark, "geofence-stream")
+    watcher = GeofenceWatcher(spark, out_dir, Zone(*zone), REPLAY_SLICE_SECONDS)
     replay_positions(watcher, spark, data_dir, watcher.work_dir)
     return watcher.crossings.read()
 

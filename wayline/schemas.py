@@ -47,3 +47,8 @@ ATTRIBUTES = {
 
 # The keys of a vehicle object's `relationships`; each holds its value at `data.id`.
 RELATIONSHIPS = ("route", "stop", "trip")
+
+
+def column_names(layout: str) -> list[str]:
+    """The names in a flat layout such as `POSITIONS`."""
+    return [field.split()[0] for field in layout.split(",")]

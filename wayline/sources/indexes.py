@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,14 @@ class FolderIndex:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def open_index(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Index:
+    """The index at `es://<host>[:<port>]/<name>`, with connector `options`, or at a folder's path."""
+    url = urlsplit(address)
+    if url.scheme != "es":
+        return FolderIndex(spark, address)
+    name = url.path.strip("/")
+    if not url.hostname or not name:
+        raise ValueError(f"Expected es://<host>[:<port>]/<index>, not {address!r}.")
+    return SearchIndex(name, url.hostname, url.port or SearchIndex.port, options or {})

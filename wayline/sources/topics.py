@@ -14,6 +14,7 @@ from wayline.sources.folders import BatchFolder
 
 ORIGIN = "origin"
 _LAYOUT = f"{schemas.MESSAGES}, {ORIGIN} string"
+_KAFKA_SCHEME = "kafka://"
 
 
 class Topic(Protocol):
@@ -122,3 +123,13 @@ class FolderTopic:
             ORIGIN,
         )
         self.folder.write(records, number)
+
+
+def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+    """The topic at `kafka://<servers>/<name>`, with connector `options`, or at a folder's path."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not name:
+        raise ValueError(f"Expected {_KAFKA_SCHEME}<servers>/<topic>, not {address!r}.")
+    return KafkaTopic(spark, servers, name, options or {})

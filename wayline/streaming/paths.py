@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,7 @@ class DistanceTracker(StreamJob):
         self.index.write(with_doc_id(self.odometer.add(batch, batch_id), ["trip"]), batch_id)
 
 
-@dataclass(frozen=True)
-class Zone:
+class Zone(NamedTuple):
     """All points within `radius_m` of a centre."""
 
     latitude: float

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.jobs.producer import FILE_LINE_ORIGIN, origin_columns
+from wayline.jobs.producer import FILE_LINE_ORIGIN
 from wayline.operators import capture
 from wayline.operators.capture import FILE_KEY
 from wayline.operators.ordered import Sequences, last_known, running_count
+from wayline.schemas import column_names
 from wayline.scratch import cached
 from wayline.sources.folders import BatchFolder
 from wayline.sources.keyed import KeyedTable
@@ -74,7 +75,7 @@ class CapturePublisher(StreamJob):
         with cached(lines.join(names, list(FILE_KEY)).withColumn("is_ready", is_ready)) as settled:
             ready = settled.where("is_ready").withColumn("event", F.coalesce("event", "inherited_name"))
             with cached(capture.judge_lines(ready.select(*lines.columns))) as judged:
-                origin = origin_columns(FILE_LINE_ORIGIN)
+                origin = column_names(FILE_LINE_ORIGIN)
                 self.topic.send(capture.encode_messages(judged, "landed_at", origin), number)
                 self.rejects.write(capture.rejected_lines(judged), number)
             self.waiting.write(settled.where(~F.col("is_ready")).select(*lines.columns), number)
