@@ -93,8 +93,13 @@ def _reports(draw: random.Random, n_reports: int) -> list[dict]:
     return rows
 
 
+def _with_offsets(rows: list[dict]) -> list[dict]:
+    """Offsets that have gaps, and are the same each time the dataset is built."""
+    return [row | {"msg_offset": 3 * number // 2} for number, row in enumerate(rows)]
+
+
 def _stored_positions(draw: random.Random) -> list[dict]:
-    rows = [*_reports(draw, 60), *_far_away(), report(0, **dict.fromkeys(_ODD_VALUES))]
+    rows = _with_offsets([*_reports(draw, 60), *_far_away(), report(0, **dict.fromkeys(_ODD_VALUES))])
     for number, original in enumerate(draw.sample(rows, 60)):
         key = {"msg_partition": 3, "msg_offset": number // 4, "item_pos": number % 4}
         rows.append({**original, **key, "event": "reset", "msg_time": at(3_000 * (number // 4))})
@@ -125,8 +130,7 @@ def _topic_messages(draw: random.Random) -> list[dict]:
     ]
     broken = [None, b"", b"\xff\xfe{}", b'{"event": "update", "da', b"[1]", b"{}", b'{"event": "reset"}', b"{} {}"]
     rows += [raw_message(value, 90 * number, msg_key=None) for number, value in enumerate(broken)]
-    draw.shuffle(rows)
-    return rows
+    return draw.sample(_with_offsets(rows), len(rows))
 
 
 def _captures(draw: random.Random) -> dict[str, list[tuple[float, str]]]:

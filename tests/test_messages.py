@@ -22,6 +22,10 @@ REASONS = {
     b'{"event": "update", "data": {}} trailing': "bad_json",
     b'{"event": "update", "data": {}},1': "bad_json",
     b'{"event": "update", "data": {}}]': "bad_json",
+    b'{"event": "update", "data": {}}]}': "bad_json",
+    b'{"event": "update", "data": {}},{}': "bad_json",
+    b'{"event": "update", "data": {"links": "raw\ttab"}}': "bad_json",
+    b'{"event": "update", "data": {"links": [1,]}}': "bad_json",
     b'{"event": "update", "data": {"speed": NaN}}': "bad_json",
     b"{'event': 'update', 'data': {}}": "bad_json",
     b'[{"event": "update", "data": {}}]': "bad_json",
@@ -49,7 +53,7 @@ def test_each_change_appears_once_and_removals_are_no_positions(spark):
     topic = messages(
         spark,
         [
-            message("reset", [vehicle("a"), 7, None, vehicle("b"), {}]),
+            message("reset", [vehicle("a"), "{}", None, vehicle("b"), {}]),
             message("update", vehicle("c")),
             message("update", [vehicle("d")]),
             message("remove", {"id": "e", "type": "vehicle"}),
@@ -67,10 +71,13 @@ FIELDS = [
     ("latitude", 4.73e-7, 4.73e-7),
     ("latitude", 47.123456789012345, 47.123456789012345),
     ("latitude", "47.3", None),
+    ("latitude", "NaN", None),
+    ("latitude", "", None),
     ("latitude", True, None),
     ("latitude", [47.3], None),
     ("current_stop_sequence", -3, -3),
     ("current_stop_sequence", 2.5, None),
+    ("current_stop_sequence", 3.0, None),
     ("current_stop_sequence", "3", None),
     ("current_stop_sequence", 2**31, None),
     ("label", "", ""),
@@ -87,8 +94,10 @@ FIELDS = [
 ]
 
 
-def test_a_mistyped_field_is_null_alone(strained):
-    topic = messages(strained, [message("update", vehicle(speed=2, **{name: sent})) for name, sent, _ in FIELDS])
+@pytest.mark.parametrize("in_snapshot", [False, True])
+def test_a_mistyped_field_is_null_alone(strained, in_snapshot):
+    vehicles = [vehicle(speed=2, **{name: sent}) for name, sent, _ in FIELDS]
+    topic = messages(strained, [message("reset", [item] if in_snapshot else item) for item in vehicles])
     rows = records(flatten(topic), "msg_offset")
     assert [row[name] for row, (name, _, _) in zip(rows, FIELDS)] == [read for _, _, read in FIELDS]
     assert {(row["id"], row["speed"], row["trip"]) for row in rows} == {("v1", 2.0, "t1")}

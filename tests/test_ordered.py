@@ -54,8 +54,8 @@ def _by_loop(rows: list[dict]) -> dict[tuple, dict]:
     return expected
 
 
-def _every_step(sequences: Sequences) -> dict[tuple, dict]:
-    stepped = sequences.add(
+def _steps() -> dict[str, ordered.Step]:
+    return dict(
         before=ordered.previous("value"),
         after=ordered.following("value"),
         first=ordered.first_value("tie"),
@@ -67,7 +67,10 @@ def _every_step(sequences: Sequences) -> dict[tuple, dict]:
         known_before=ordered.last_known("value", include_own=False),
         next=ordered.next_known("value"),
     )
-    found = records(stepped.rows)
+
+
+def _every_step(sequences: Sequences) -> dict[tuple, dict]:
+    found = records(sequences.add(**_steps()).rows)
     assert len({(row["time"], row["tie"]) for row in found}) == len(found)
     return {(row["time"], row["tie"]): row for row in found}
 
@@ -92,7 +95,13 @@ def test_steps_skip_pieces_that_a_filter_has_emptied(strained):
 def test_copies_count_once(strained, n_copies):
     rows = _rows()
     stored = frame(strained, rows + rows[:50] + [rows[200]] * n_copies, LAYOUT)
-    assert _every_step(Sequences.of(stored, ["key"], ["time", "tie"], distinct=True)) == _by_loop(rows)
+    sequences, expected = Sequences.of(stored, ["key"], ["time", "tie"], distinct=True), _by_loop(rows)
+    assert _every_step(sequences) == expected
+
+    in_one_pass = {name: step for name, step in _steps().items() if not step.minds_copies}
+    found = records(sequences.add(**in_one_pass).rows)
+    assert len(found) == len(rows)
+    assert all(row.items() <= expected[row["time"], row["tie"]].items() for row in found)
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_out(spark):

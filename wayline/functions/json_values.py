@@ -1,7 +1,8 @@
-"""Strict reading of JSON into variants, and of typed fields out of them.
+"""Strict reading of JSON text.
 
-A variant keeps each value's JSON type, so a quoted number can be told from a number, and one
-mistyped field or array element doesn't spoil its neighbours.
+Spark's parsers stop at the end of the first value and ignore what follows. Each reader here
+therefore puts the text in an array, followed by a seal, and accepts it only if that seal is found
+as the second element.
 """
 
 from __future__ import annotations
@@ -12,66 +13,65 @@ from pyspark.sql import functions as F
 from wayline.functions.columns import ColumnOrName, column, evaluated_once
 from wayline.session import apply_defaults
 
+# Only a JSON object can be read as this type, whatever its keys.
+ANY_OBJECT = "struct<_: int>"
+
+_SEAL = '{"_is_seal":true}'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_faulty"}
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` as a variant column, null unless it is exactly one valid JSON value.
+def read_object(text: ColumnOrName, fields: str) -> Column:
+    """The `fields` of a valid JSON object, each null if it is missing or mistyped.
 
-    Spark's parser stops at the end of the first value and ignores what follows. The text is
-    therefore parsed as the first element of an array whose second element is the text's own
-    hash, and that hash is found in its place only if nothing stood in between.
+    A string field takes any other value as its JSON text.
     """
-    apply_defaults(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(F.col(name), "$[1]", "bigint") == seal
-    parsed = rows.withColumn(name, evaluated_once(F.try_parse_json(sealed)))
-    return parsed.withColumn(name, F.when(intact, member(name, "$[0]")))
+    return F.from_json(text, fields, _STRICT)
 
 
-def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at `path`, or null where the path leads nowhere."""
-    return F.try_variant_get(column(value), path, "variant")
+def with_flawless(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add `text` as a struct, null unless it is exactly one JSON object whose `fields` all fit.
 
+    This is the fastest way to read JSON, but it cannot say what is wrong with the other texts.
+    """
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f",{_SEAL}]}}"))
+    parsed = read_object(sealed, f"pair array<struct<{fields}, _is_seal boolean>>, _faulty string")
+    pair = F.col(f"{name}.pair")
+    is_flawless = F.isnull(f"{name}._faulty") & F.get(pair, 1)["_is_seal"]
+    return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, F.when(is_flawless, pair[0]))
 
-def is_object(value: ColumnOrName) -> Column:
-    return F.try_variant_get(column(value), "$", "struct<_: int>").isNotNull()
+
+def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add `text` in parsed form for `json_at`, or null unless it is exactly one valid JSON value."""
+    apply_defaults(rows.sparkSession)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_SEAL}]")))
+    is_sealed = F.try_variant_get(F.col(name), "$[1]._is_seal", "boolean")
+    return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, F.when(is_sealed, F.col(name)))
 
 
-def elements(value: ColumnOrName) -> Column:
-    """The elements of a JSON array, or null for any other value."""
-    return F.try_variant_get(column(value), "$", "array<variant>")
+def json_at(parsed: ColumnOrName, path: str, data_type: str) -> Column:
+    """What a column made by `with_json` holds at a path such as `$.data.id`, if it fits `data_type`."""
+    return F.try_variant_get(column(parsed), path.replace("$", "$[0]", 1), data_type)
 
 
-def one_or_many(value: ColumnOrName) -> Column:
-    """A JSON array's elements, an object as an array of one, and null for anything else."""
-    return F.when(is_object(value), F.array(value)).otherwise(elements(value))
+def string_at(parsed: ColumnOrName, path: str) -> Column:
+    """Like `json_at` for a JSON string, and null for a number or any other value."""
+    return json_at(parsed, path, "binary").cast("string")
 
 
 def json_type(value: ColumnOrName) -> Column:
-    """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
+    """'null', 'boolean', 'number', 'string', 'array' or 'object', for a variant."""
     schema = F.substring_index(F.schema_of_variant(column(value)), "<", 1)
-    named = schema.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT")
     return (
-        F.when(named, F.lower(schema))
-        .when(schema == "VOID", "null")
-        .when(schema.isNotNull(), "number")
+        F.when(column(value).isNull() | (schema == "VOID"), "null")
+        .when(schema.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(schema))
+        .otherwise("number")
     )
 
 
-def typed_field(value: ColumnOrName, path: str, data_type: str) -> Column:
-    """The field at `path` as 'string', 'timestamp' or a number type; null if absent or mistyped.
-
-    Strings take any other value as its JSON text. Timestamps must be ISO 8601 with an offset.
-    """
-    text = F.try_variant_get(column(value), path, "string")
-    if data_type == "string":
-        return text
-    if data_type == "timestamp":
-        return F.regexp_extract(text, _ISO_INSTANT, 0).try_cast("timestamp")
-    # In JSON text a quoted number keeps its quotes, and a fraction its point, so the cast fails.
-    return F.to_json(member(value, path)).try_cast(data_type)
+def iso_instant(text: ColumnOrName) -> Column:
+    """`text` as a timestamp, or null unless it is ISO 8601 with an offset."""
+    return F.when(column(text).rlike(_ISO_INSTANT), column(text).try_cast("timestamp"))
 
 
 def json_string(text: ColumnOrName) -> Column:

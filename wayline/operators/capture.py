@@ -139,21 +139,20 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason"))
 
 
+def envelope() -> Column:
+    """An accepted line as the bytes of an `{"event", "data"}` message, with its payload as received."""
+    payload = F.trim(payload_text(F.col("line")))
+    return F.concat(F.lit('{"event":'), json_string("event"), F.lit(',"data":'), payload, F.lit("}")).cast("binary")
+
+
 def encode_messages(judged: DataFrame, time: str, origin: Sequence[str]) -> DataFrame:
-    """One `{"event", "data"}` message per accepted line, keyed by the second of its `time`.
+    """One message per accepted line, keyed by the second of its `time`.
 
-    The payload is passed on as it was received. `origin` names the columns that identify the line.
+    `origin` names the columns that identify the line.
     """
-    value = F.concat(
-        F.lit('{"event":'),
-        json_string("event"),
-        F.lit(',"data":'),
-        F.trim(payload_text(F.col("line"))),
-        F.lit("}"),
-    )
     return judged.where(F.isnull("reason")).select(
         epoch_seconds_text(time).cast("binary").alias("msg_key"),
-        value.cast("binary").alias("msg_value"),
+        envelope().alias("msg_value"),
         F.col(time).alias("msg_time"),
         F.to_json(F.struct(*origin)).alias("origin"),
     )

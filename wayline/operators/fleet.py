@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.geo import has_point
-from wayline.functions.json_values import one_or_many, with_json
 from wayline.functions.times import report_time
-from wayline.operators.capture import name_lines, payload_text
-from wayline.operators.messages import expand_vehicles, flatten_vehicles
+from wayline.operators.capture import envelope, judge_lines, name_lines
+from wayline.operators.messages import parse_envelopes, unpack
 from wayline.operators.ordered import (
     Sequences,
     following,
@@ -83,20 +82,22 @@ def fleet_after_capture(lines: DataFrame) -> DataFrame:
     """
     named = name_lines(lines.select("capture_id", "line_no", "line"))
 
-    def payloads(rows: DataFrame) -> DataFrame:
-        return with_json(rows, "data", payload_text(F.col("line"))).drop("line")
+    def as_messages(rows: DataFrame) -> DataFrame:
+        accepted = judge_lines(rows).where(F.isnull("reason"))
+        return accepted.select("capture_id", "line_no", envelope().alias("msg_value"))
 
     last_resets = (
-        payloads(named.where(F.col("event") == RESET))
-        .where(one_or_many("data").isNotNull())
+        parse_envelopes(as_messages(named.where(F.col("event") == RESET)))
+        .where(F.isnull("reason"))
         .groupBy("capture_id")
         .agg(F.max("line_no").alias("last_reset"))
     )
     in_force = named.join(last_resets, "capture_id", "left").where(
         F.isnull("last_reset") | (F.col("line_no") >= F.col("last_reset"))
     )
-    vehicles = flatten_vehicles(expand_vehicles(payloads(in_force), CHANGE_EVENTS))
-    state = F.struct("line_no", "event", "current_status", *COORDINATES, "trip")
+    shown = ("current_status", *COORDINATES, "trip")
+    vehicles = unpack(as_messages(in_force), CHANGE_EVENTS, ["id", *shown])
+    state = F.struct("line_no", "event", *shown)
     return (
         vehicles.where(F.isnotnull("id"))
         .groupBy("capture_id", "id")

@@ -1,6 +1,7 @@
 """Between the topic's nested `{"event", "data"}` messages and flat rows of vehicles.
 
-The readers work on batches and on streams alike, and parse every message once.
+The readers work on batches and on streams alike. Nearly every message is one well-formed vehicle
+and is read in a single pass. Only snapshots and faulty messages are taken apart value by value.
 """
 
 from __future__ import annotations
@@ -12,75 +13,105 @@ from pyspark.sql import functions as F
 
 from wayline import schemas
 from wayline.functions.columns import finite
-from wayline.functions.json_values import is_object, member, one_or_many, typed_field, with_json
+from wayline.functions.json_values import ANY_OBJECT, iso_instant, json_at, read_object, with_flawless, with_json
 from wayline.functions.times import epoch_seconds_text
 from wayline.schemas import ATTRIBUTES, CHANGE_EVENTS, MESSAGE_KEY, RELATIONSHIPS, REPORT_EVENTS
 
-VEHICLE_COLUMNS = ("id", "resource_type", *ATTRIBUTES, *RELATIONSHIPS)
+# Where each column lies in a vehicle object.
+_PATHS = {
+    "id": "id",
+    "resource_type": "type",
+    **{name: f"attributes.{name}" for name in ATTRIBUTES},
+    **{name: f"relationships.{name}.data.id" for name in RELATIONSHIPS},
+}
+
+VEHICLE_COLUMNS = tuple(_PATHS)
 POSITION_COLUMNS = ("msg_time", "event", *VEHICLE_COLUMNS, *schemas.REPORT_KEY)
 
 _INSTANTS_IN_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def parse_envelopes(messages: DataFrame) -> DataFrame:
-    """Add `event`, the variant `data`, and `reason`: why a message is unusable, or null."""
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    opened = with_json(messages, "_envelope", text).withColumns(
+def message_text() -> Column:
+    """`msg_value` as text, or null if it isn't valid UTF-8."""
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
+def _vehicle_layout(columns: Sequence[str]) -> str:
+    """The part of a vehicle object that holds `columns`. The parser skips the rest."""
+    as_sent = {name: "string" if data_type == "timestamp" else data_type for name, data_type in ATTRIBUTES.items()}
+    attributes = ", ".join(f"{name} {as_sent[name]}" for name in ATTRIBUTES if name in columns)
+    relationships = ", ".join(f"{name} struct<data struct<id string>>" for name in RELATIONSHIPS if name in columns)
+    return f"struct<id string, type string, attributes struct<{attributes}>, relationships struct<{relationships}>>"
+
+
+def _open(messages: DataFrame, layout: str) -> DataFrame:
+    """Add `event`, `reason`, and the data: a `_lone` flawless vehicle, or else `_items` of JSON text."""
+    rows = messages.withColumn("_text", message_text())
+    rows = with_flawless(rows, "_usual", F.col("_text"), f"event string, data {layout}")
+    rows = with_json(rows, "_other", F.when(F.isnull("_usual"), F.col("_text")))
+
+    is_other_object = json_at("_other", "$", ANY_OBJECT).isNotNull()
+    other = read_object(F.when(is_other_object, F.col("_text")), "event string, data string")
+    lone_object = json_at("_other", "$.data", ANY_OBJECT)
+    objects = F.when(lone_object.isNotNull(), F.array(lone_object)).otherwise(
+        json_at("_other", "$.data", f"array<{ANY_OBJECT}>")
+    )
+    texts = F.when(lone_object.isNotNull(), F.array(other["data"])).otherwise(
+        F.from_json(other["data"], "array<string>")
+    )
+    opened = rows.withColumns(
         {
-            "event": typed_field("_envelope", "$.event", "string"),
-            "data": member("_envelope", "$.data"),
+            "event": F.coalesce("_usual.event", other["event"]),
+            "_lone": F.col("_usual.data"),
+            "_items": F.arrays_zip(objects.alias("object"), texts.alias("text")),
         }
     )
     reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
-        .when(text.isNull(), "bad_utf8")
-        .when(~is_object("_envelope"), "bad_json")
+        .when(F.isnull("_text"), "bad_utf8")
+        .when(F.isnull("_usual") & ~is_other_object, "bad_json")
         .when(F.isnull("event"), "no_event")
         .when(~F.col("event").isin(*CHANGE_EVENTS), "unknown_event")
-        .when(one_or_many("data").isNull(), "bad_data")
+        .when(F.isnull("_lone") & F.isnull("_items"), "bad_data")
     )
-    return opened.withColumn("reason", reason).drop("_envelope")
+    return opened.withColumn("reason", reason).drop("_text", "_usual", "_other")
 
 
-def expand_vehicles(envelopes: DataFrame, events: Sequence[str]) -> DataFrame:
-    """One row per element of `data` under one of `events`, as `item_pos` and the variant `vehicle`.
-
-    Every input row gives at least one row. `vehicle` is null where there is no object to give.
-    """
-    items = F.when(F.col("event").isin(*events), one_or_many("data"))
-    expanded = envelopes.select("*", F.posexplode_outer(items).alias("item_pos", "_item"))
-    return expanded.withColumn("vehicle", F.when(is_object("_item"), F.col("_item"))).drop(
-        "data", "_item"
-    )
-
-
-def flatten_vehicles(expanded: DataFrame) -> DataFrame:
-    """Replace `vehicle` by its typed fields and `is_vehicle`. A mistyped field is null, alone."""
-    fields = {
-        "is_vehicle": F.isnotnull("vehicle"),
-        "id": typed_field("vehicle", "$.id", "string"),
-        "resource_type": typed_field("vehicle", "$.type", "string"),
-    }
-    for name, data_type in ATTRIBUTES.items():
-        fields[name] = typed_field("vehicle", f"$.attributes.{name}", data_type)
-    for name in RELATIONSHIPS:
-        fields[name] = typed_field("vehicle", f"$.relationships.{name}.data.id", "string")
-    return expanded.withColumns(fields).drop("vehicle")
+def parse_envelopes(messages: DataFrame) -> DataFrame:
+    """Add `event`, and `reason`: why a message is unusable, or null."""
+    return _open(messages, _vehicle_layout(())).drop("_lone", "_items")
 
 
-def unpack(messages: DataFrame, events: Sequence[str] = REPORT_EVENTS) -> DataFrame:
-    """Vehicles and rejects in one table, for jobs that store both from a single parse.
+def unpack(
+    messages: DataFrame, events: Sequence[str] = REPORT_EVENTS, columns: Sequence[str] = VEHICLE_COLUMNS
+) -> DataFrame:
+    """One row per element of `data` under one of `events`, and one for every other message.
 
-    Take it apart with `vehicles_of` and `rejects_of`. Only rejects keep their bytes.
+    A row that `is_vehicle` has its `item_pos` and `columns`; a mistyped field is null, alone. Only
+    rejects keep their bytes. Take the result apart with `vehicles_of` and `rejects_of`.
     """
-    envelopes = parse_envelopes(messages).withColumns(
-        {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("msg_key", "msg_value")}
+    layout, is_wanted = _vehicle_layout(columns), F.col("event").isin(*events)
+    opened = _open(messages, layout).withColumns(
+        {"msg_value": F.when(F.isnotnull("reason"), F.col("msg_value")), "_lone": F.when(is_wanted, F.col("_lone"))}
+    )
+    is_item = F.isnotnull("_item.object")
+    expanded = opened.select("*", F.posexplode_outer(F.when(is_wanted, F.col("_items"))).alias("item_pos", "_item"))
+    typed = expanded.withColumns(
+        {
+            "item_pos": F.coalesce("item_pos", F.lit(0)),
+            "is_vehicle": F.isnotnull("_lone") | is_item,
+            "_vehicle": F.coalesce("_lone", read_object(F.when(is_item, F.col("_item.text")), layout)),
+        }
     )
-    return flatten_vehicles(expand_vehicles(envelopes, events))
+    fields = {name: F.col(f"_vehicle.{_PATHS[name]}") for name in columns}
+    times = {name: iso_instant(field) for name, field in fields.items() if ATTRIBUTES.get(name) == "timestamp"}
+    return typed.withColumns(fields | times).drop("_lone", "_items", "_item", "_vehicle")
 
 
 def vehicles_of(unpacked: DataFrame, *extra: str) -> DataFrame:
-    return unpacked.where("is_vehicle").select(*POSITION_COLUMNS, *extra)
+    """The vehicles of `unpack`, as in `schemas.POSITIONS` but for the columns that it left out."""
+    present = set(unpacked.columns)
+    return unpacked.where("is_vehicle").select(*(name for name in POSITION_COLUMNS if name in present), *extra)
 
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
@@ -96,14 +127,14 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def changes(messages: DataFrame) -> DataFrame:
-    """One row per vehicle in a snapshot, update or removal, as in `schemas.POSITIONS`."""
-    return vehicles_of(unpack(messages, CHANGE_EVENTS))
+def changes(messages: DataFrame, columns: Sequence[str] = VEHICLE_COLUMNS) -> DataFrame:
+    """One row per vehicle in a snapshot, update or removal. Fewer `columns` are faster to read."""
+    return vehicles_of(unpack(messages, CHANGE_EVENTS, columns))
 
 
-def positions(messages: DataFrame) -> DataFrame:
+def positions(messages: DataFrame, columns: Sequence[str] = VEHICLE_COLUMNS) -> DataFrame:
     """One row per report, that is, per vehicle in a snapshot or update."""
-    return vehicles_of(unpack(messages, REPORT_EVENTS))
+    return vehicles_of(unpack(messages, REPORT_EVENTS, columns))
 
 
 def _vehicle_object() -> Column:

@@ -24,8 +24,9 @@ from wayline.functions.columns import ColumnOrName, column
 MIN_PIECE_ROWS_SETTING = "spark.wayline.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 25_000
 
-# These two bound the sample, the cuts that are collected, and the carries that are broadcast.
+# These bound the sample, the cuts that are collected, and the carries that are broadcast.
 MAX_PIECES = 20_000
+PIECES_PER_TASK = 4
 SAMPLES_PER_PIECE = 16
 
 PIECE = "_piece"
@@ -42,7 +43,8 @@ class Step:
     """One window column: how it is computed inside a piece and carried between pieces.
 
     `scan` runs over the rows of a piece in the frame `within`, and again over the pieces'
-    summaries in the frame `across`. `merge` combines the two results.
+    summaries in the frame `across`. `merge` combines the two results. Unless a step
+    `minds_copies`, it gives a row's first copy the right value even while the others are still there.
     """
 
     value: Column
@@ -52,6 +54,7 @@ class Step:
     within: Frame | None = None
     across: Frame | None = None
     backward: bool = False
+    minds_copies: bool = False
 
     def over(
         self, value: Column, groups: Sequence[str], order: Sequence[str], frame: Frame | None
@@ -68,7 +71,7 @@ def previous(*values: ColumnOrName) -> Step:
 
 def following(*values: ColumnOrName) -> Step:
     """A struct of `values` from the row after, or null on the last row."""
-    return Step(F.struct(*values), F.lead, F.min_by)
+    return Step(F.struct(*values), F.lead, F.min_by, minds_copies=True)
 
 
 def first_value(value: ColumnOrName) -> Step:
@@ -92,6 +95,7 @@ def running_sum(value: ColumnOrName) -> Step:
         lambda own, carried: own + F.coalesce(carried, F.lit(0)),
         _UP_TO_HERE,
         _BEFORE_HERE,
+        minds_copies=True,
     )
 
 
@@ -109,6 +113,7 @@ def sequence_sum(value: ColumnOrName) -> Step:
         lambda own, carried: F.coalesce(carried, own),
         _EVERYTHING,
         _EVERYTHING,
+        minds_copies=True,
     )
 
 
@@ -148,29 +153,37 @@ class _Cuts:
     has_many_copies: bool
 
 
+def _estimate_sizes(rows: DataFrame, key_hash: Column, fraction: float) -> tuple[float, float]:
+    """About how many `rows` there are in all, and how many the largest key has."""
+    counts = rows.select(key_hash.alias("key")).sample(fraction, seed=0).rollup("key").count()
+    n_all, n_largest = [row["count"] for row in counts.orderBy(F.desc("count")).take(2)] or (0, 0)
+    return n_all / fraction, n_largest / fraction
+
+
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Sample `rows` and cut every key that would fill more than two pieces.
+    """Sample `rows` and cut every key that is more than one task's fair share and fills two pieces.
 
     The cuts end up as constants in the plan, so a task that is run again puts every row in the
     same piece. They affect only the balance of the work, never the result.
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    n_rows = rows.count()
-    n_pieces = min(n_rows // min_rows, 4 * n_tasks, MAX_PIECES)
-    if n_pieces <= 2:
+    n_tasks = min(int(settings.get("spark.sql.shuffle.partitions")), MAX_PIECES // PIECES_PER_TASK)
+    key_hash = F.xxhash64(*keys)
+    n_rows, n_largest = _estimate_sizes(rows, key_hash, min(1.0, SAMPLES_PER_PIECE / min_rows))
+    heavy_rows = max(2 * min_rows, n_rows / n_tasks)
+    if n_largest <= heavy_rows:
         return None
 
-    stride = min(SAMPLES_PER_PIECE, n_rows // n_pieces)
-    key_hash = F.xxhash64(*keys)
+    piece_rows = max(min_rows, int(heavy_rows / PIECES_PER_TASK))
+    stride = min(SAMPLES_PER_PIECE, piece_rows)
     place = F.struct(key_hash.alias("_key_hash"), *order)
-    sample = rows.select(place.alias("place")).sample(stride * n_pieces / n_rows, seed=0)
+    sample = rows.select(place.alias("place")).sample(stride / piece_rows, seed=0)
     every_stride = F.filter("places", lambda _, i: i % stride == stride - 1)
     heavy_keys = (
         sample.groupBy("place._key_hash")
         .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .where(F.size("places") > 2 * stride)
+        .where(F.size("places") > heavy_rows * stride / piece_rows)
         .select("_key_hash", every_stride.alias("cuts"))
         .select(
             "_key_hash",
@@ -204,10 +217,11 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
 class Sequences:
     """Rows that form one ordered sequence per key. Any number of steps share one shuffle."""
 
-    pieces: DataFrame
+    _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_heavy: Column | None = None
+    _is_heavy: Column | None = None
+    _has_copies: bool = False
 
     @classmethod
     def of(
@@ -215,24 +229,25 @@ class Sequences:
     ) -> Sequences:
         """Arrange `rows` by `keys` and by `order`, in which no two rows of a key may tie.
 
-        With `distinct`, copies of a row count once. `rows` is counted and sampled right away and
+        With `distinct`, rows that tie are copies and count once. `rows` is sampled right away and
         read again later, so materialize it first if it is costly to compute.
         """
         cuts = _find_cuts(rows, keys, order)
-        if distinct and cuts and cuts.has_many_copies:
+        if cuts is None:
+            return cls(rows, tuple(keys), tuple(order), None, distinct)
+        if distinct and cuts.has_many_copies:
             # Copies cannot be cut apart, so this many have to be merged before they are shuffled.
             rows, distinct = rows.distinct(), False
-        if cuts:
-            rows = rows.withColumn(PIECE, cuts.piece)
-        sequences = cls(rows, tuple(keys), tuple(order), cuts.is_heavy if cuts else None)
-        if distinct:
-            return replace(sequences, pieces=rows.repartition(*sequences.piece_keys).distinct())
-        return sequences
+        return cls(rows.withColumn(PIECE, cuts.piece), tuple(keys), tuple(order), cuts.is_heavy, distinct)
 
     @property
     def piece_keys(self) -> tuple[str, ...]:
         """The columns of `pieces` whose groups are small enough for one task."""
-        return self.keys if self.is_heavy is None else (*self.keys, PIECE)
+        return self.keys if self._is_heavy is None else (*self.keys, PIECE)
+
+    @property
+    def pieces(self) -> DataFrame:
+        return self._scan({})
 
     @property
     def rows(self) -> DataFrame:
@@ -240,37 +255,37 @@ class Sequences:
 
     def where(self, condition: Column) -> Sequences:
         """Drop rows; later steps see only those that are left."""
-        return replace(self, pieces=self.pieces.where(condition))
+        return replace(self, _rows=self._rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Sequences:
-        return replace(self, pieces=self.pieces.withColumns(columns))
+        return replace(self, _rows=self._rows.withColumns(columns))
 
     def add(self, **steps: Step) -> Sequences:
         """Add one window column for each of `steps`."""
-        own = self.pieces.withColumns(
-            {
-                name: step.over(step.value, self.piece_keys, self.order, step.within)
-                for name, step in steps.items()
-            }
-        )
-        if self.is_heavy is None:
-            return replace(self, pieces=own)
-        key = F.struct(*self.keys).alias("_key")
-        merged = {
-            name: step.merge(F.col(name), F.col(f"_carried_{name}")) for name, step in steps.items()
-        }
-        joined = (
-            own.select("*", key)
-            .join(F.broadcast(self._carries(key, steps)), ["_key", PIECE], "left")
-            .withColumns(merged)
-        )
-        return replace(self, pieces=joined.select(*own.columns))
+        if self._has_copies and any(step.minds_copies for step in steps.values()):
+            return replace(self, _rows=self.pieces, _has_copies=False).add(**steps)
+        rows = self._scan(steps)
+        if self._is_heavy is not None:
+            key = F.struct(*self.keys).alias("_key")
+            merged = {name: step.merge(F.col(name), F.col(f"_carried_{name}")) for name, step in steps.items()}
+            joined = rows.select("*", key).join(F.broadcast(self._carries(key, steps)), ["_key", PIECE], "left")
+            rows = joined.withColumns(merged).select(*rows.columns)
+        return replace(self, _rows=rows, _has_copies=False)
+
+    def _scan(self, steps: dict[str, Step]) -> DataFrame:
+        """Run `steps` inside each piece. Copies lie side by side there, and go in the same pass."""
+        columns = {name: step.over(step.value, self.piece_keys, self.order, step.within) for name, step in steps.items()}
+        if not self._has_copies:
+            return self._rows.withColumns(columns)
+        place = F.struct(*self.order)
+        is_copy = F.lag(place).over(Window.partitionBy(*self.piece_keys).orderBy(*self.order)).eqNullSafe(place)
+        return self._rows.withColumns({**columns, "_is_copy": is_copy}).where(~F.col("_is_copy")).drop("_is_copy")
 
     def _carries(self, key: Column, steps: dict[str, Step]) -> DataFrame:
         """One row per piece of a heavy key, with what the other pieces contribute to each step."""
         place = F.struct(*self.order)
         summaries = (
-            self.pieces.where(self.is_heavy)
+            self._rows.where(self._is_heavy)
             .groupBy(key, PIECE)
             .agg(*(step.summarize(step.value, place).alias(name) for name, step in steps.items()))
         )

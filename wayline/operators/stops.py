@@ -9,7 +9,7 @@ from wayline.functions.columns import present
 from wayline.functions.geo import haversine_km
 from wayline.functions.times import MICROS_PER_SECOND, micros_between, seconds_between, utc_day
 from wayline.operators.activity import report_bursts
-from wayline.operators.ordered import Sequences, following, previous, running_sum
+from wayline.operators.ordered import Sequences, previous, running_sum
 from wayline.operators.percentiles import exact_percentiles, median_points
 from wayline.operators.proximity import cells_within, home_cell
 from wayline.operators.reports import (
@@ -19,7 +19,7 @@ from wayline.operators.reports import (
     located,
     timed,
 )
-from wayline.schemas import REPORT_KEY, STOPPED
+from wayline.schemas import PATH_ORDER, REPORT_KEY, STOPPED
 from wayline.scratch import materialize
 
 PLATFORM = ("route", "stop", "current_stop_sequence")
@@ -41,19 +41,17 @@ def hops(positions: DataFrame) -> DataFrame:
     and `arrival_time`.
     """
     paired = in_path_order(halts(positions), ["id", "trip"], "stop", "route").add(
-        arrival=following("stop", "route", "report_time")
+        departure=previous(*PATH_ORDER, "stop", "route")
     )
-    return paired.rows.where(F.col("stop") != F.col("arrival.stop")).select(
+    return paired.rows.where(F.col("stop") != F.col("departure.stop")).select(
         "id",
         "trip",
-        *REPORT_KEY,
-        "route",
-        "report_time",
-        F.col("stop").alias("from_stop"),
-        F.col("arrival.stop").alias("to_stop"),
-        F.col("arrival.route").alias("arrival_route"),
-        F.col("arrival.report_time").alias("arrival_time"),
-        seconds_between("report_time", "arrival.report_time").alias("seconds"),
+        *(f"departure.{name}" for name in (*REPORT_KEY, "route", "report_time")),
+        F.col("departure.stop").alias("from_stop"),
+        F.col("stop").alias("to_stop"),
+        F.col("route").alias("arrival_route"),
+        F.col("report_time").alias("arrival_time"),
+        seconds_between("departure.report_time", "report_time").alias("seconds"),
     )
 
 

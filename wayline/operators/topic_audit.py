@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.columns import present
-from wayline.functions.json_values import json_type
+from wayline.functions.json_values import json_at, json_type, with_json
 from wayline.functions.times import epoch_seconds_text, millis_between
-from wayline.operators.messages import expand_vehicles, parse_envelopes, unpack
+from wayline.operators.messages import message_text, unpack
 from wayline.operators.ordered import Sequences, max_before, previous
 from wayline.schemas import ATTRIBUTES, MESSAGE_KEY, REPORT_EVENTS, RESET, UPDATE
 from wayline.scratch import materialize
@@ -16,12 +16,13 @@ from wayline.scratch import materialize
 
 def field_census(messages: DataFrame) -> DataFrame:
     """How often each key of `attributes` came with each JSON type, and when; shows schema drift."""
-    reports = expand_vehicles(parse_envelopes(messages), REPORT_EVENTS)
-    attributes = F.try_variant_get(F.col("vehicle"), "$.attributes", "map<string, variant>")
+    parsed = with_json(messages, "json", message_text()).where(json_at("json", "$.event", "string").isin(*REPORT_EVENTS))
+    report = "struct<attributes: map<string, variant>>"
+    reports = F.coalesce(json_at("json", "$.data", f"array<{report}>"), F.array(json_at("json", "$.data", report)))
     return (
-        reports.select("msg_time", F.explode(attributes).alias("field", "value"))
-        # A JSON null arrives in the map as a missing value.
-        .groupBy("field", F.coalesce(json_type("value"), F.lit("null")).alias("json_type"))
+        parsed.select("msg_time", F.inline(reports))
+        .select("msg_time", F.explode("attributes").alias("field", "value"))
+        .groupBy("field", json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("n_reports"),
             F.min("msg_time").alias("first_seen"),
@@ -55,7 +56,7 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 def reconcile_resets(messages: DataFrame) -> DataFrame:
     """Per fleet snapshot, how many of its reports also came as an update and how many were missed."""
     report_id = ["id", "updated_at"]
-    usable = unpack(messages).where(F.isnull("reason"))
+    usable = unpack(messages, columns=report_id).where(F.isnull("reason"))
     reports = materialize(
         usable.select(*MESSAGE_KEY, "msg_time", "event", "is_vehicle", *report_id), "reports"
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.json_values import elements, json_type, member, typed_field
+from wayline.functions.json_values import ANY_OBJECT, json_at, string_at, with_json
 from wayline.jobs import distances, producer
 from wayline.operators import capture, fleet
-from wayline.operators.messages import parse_envelopes
+from wayline.operators.messages import message_text
 from wayline.plans import sql_parts as sql
 from wayline.scratch import new_folder
 from wayline.sources import dataset
@@ -25,12 +25,16 @@ _VEHICLE_ID = "CASE WHEN json_type(data, '$.id') = 'VARCHAR' THEN data ->> '$.id
 
 def _published(topic: FolderTopic, origin: str) -> DataFrame:
     """The messages as a consumer finds them on `topic`, opened, with the line that each came from."""
-    return parse_envelopes(topic.read()).withColumn(ORIGIN, F.from_json(ORIGIN, origin))
-
-
-def _vehicle_id() -> Column:
-    is_text = json_type(member("data", "$.id")) == "string"
-    return F.when(is_text, typed_field("data", "$.id", "string")).alias("vehicle_id")
+    return with_json(topic.read(), "json", message_text()).withColumns(
+        {
+            ORIGIN: F.from_json(ORIGIN, origin),
+            "msg_key": F.col("msg_key").cast("string"),
+            "msg_value": message_text(),
+            "event": string_at("json", "$.event"),
+            "vehicle_id": string_at("json", "$.data.id"),
+            "n_elements": F.array_size(json_at("json", "$.data", f"array<{ANY_OBJECT}>")),
+        }
+    )
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,13 +43,7 @@ def feed_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None
     topic = FolderTopic(spark, f"{out_dir}/topic")
     producer.publish_lines(dataset.feed_lines(spark, data_dir), topic, out_dir)
     return _published(topic, producer.LINE_ORIGIN).select(
-        f"{ORIGIN}.*",
-        "msg_time",
-        F.col("msg_key").cast("string"),
-        F.col("msg_value").cast("string"),
-        "event",
-        _vehicle_id(),
-        F.array_size(elements("data")).alias("n_elements"),
+        f"{ORIGIN}.*", "msg_time", "msg_key", "msg_value", "event", "vehicle_id", "n_elements"
     )
 
 
@@ -67,7 +65,7 @@ def stream_capture_files_to_topic(spark: SparkSession, data_dir: str, out_dir: s
     replay(publisher, dataset.feed_files(spark, data_dir), "landed_at", f"{out_dir}/inbox")
     publisher.flush()
     return _published(topic, producer.FILE_LINE_ORIGIN).select(
-        f"{ORIGIN}.file_name", f"{ORIGIN}.file_line", "event", F.col("msg_key").cast("string"), _vehicle_id()
+        f"{ORIGIN}.file_name", f"{ORIGIN}.file_line", "event", "msg_key", "vehicle_id"
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.json_values import one_or_many, typed_field
+from wayline.functions.json_values import json_at, with_json
 from wayline.jobs import distances, producer
 from wayline.operators import activity, fleet, messages, topic_audit
 from wayline.operators.reports import COORDINATES
@@ -130,7 +130,8 @@ WHERE event = 'reset' AND json_type(data) IN ('OBJECT', 'ARRAY') GROUP BY ALL
 
 def removal_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each removed vehicle was last seen."""
-    return fleet.last_position_before_removal(messages.changes(dataset.topic_messages(spark, data_dir)))
+    changes = messages.changes(dataset.topic_messages(spark, data_dir), ["id", *COORDINATES, "trip"])
+    return fleet.last_position_before_removal(changes)
 
 
 REMOVAL_LAST_POSITION_SQL = f"""
@@ -162,7 +163,7 @@ SELECT trip, count(*) AS n_points, sum(leg) / 100 AS total_distance_km FROM legs
 
 def status_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per status in 30-second windows that slide by 15 seconds, as a batch."""
-    return activity.status_counts(messages.positions(dataset.topic_messages(spark, data_dir)))
+    return activity.status_counts(messages.positions(dataset.topic_messages(spark, data_dir), ["current_status"]))
 
 
 STATUS_WINDOW_COUNTS_SQL = f"""
@@ -187,20 +188,19 @@ def positions_replay_messages(spark: SparkSession, data_dir: str, out_dir: str |
     """Publish the stored positions as feed messages again, and return what is on the topic."""
     topic = FolderTopic(spark, out_dir or new_folder(spark, "replay-topic"))
     producer.replay_positions(dataset.vehicle_positions(spark, data_dir), topic)
-    opened = messages.parse_envelopes(topic.read()).withColumns(
-        {ORIGIN: F.from_json(ORIGIN, producer.REPLAY_ORIGIN), "objects": one_or_many("data")}
+    ids = F.coalesce(
+        json_at("json", "$.data", "array<struct<id: string>>")["id"], F.array(json_at("json", "$.data.id", "string"))
+    )
+    opened = with_json(topic.read(), "json", messages.message_text()).withColumns(
+        {ORIGIN: F.from_json(ORIGIN, producer.REPLAY_ORIGIN), "event": json_at("json", "$.event", "string"), "ids": ids}
     )
-
-    def id_at(place: int) -> Column:
-        return typed_field(F.try_element_at("objects", F.lit(place)), "$.id", "string")
-
     return opened.select(
         f"{ORIGIN}.*",
         "msg_time",
         "event",
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),
-        F.array_size("objects").alias("n_objects"),
-        id_at(1).alias("first_id"),
-        id_at(-1).alias("last_id"),
+        F.array_size("ids").alias("n_objects"),
+        F.element_at("ids", 1).alias("first_id"),
+        F.element_at("ids", -1).alias("last_id"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayline.operators import activity, messages
 from wayline.operators.activity import Clock
 from wayline.operators.documents import live_position_documents, with_doc_id
+from wayline.operators.point_files import POINT
 from wayline.scratch import cached
 from wayline.sources.files import point_exports
 from wayline.sources.folders import BatchFolder
@@ -73,7 +74,7 @@ class VisitCounter(LiveTableJob):
         self.exports = point_exports(spark, f"{work_dir}/exports")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return activity.visit_counts(messages.positions(stream))
+        return activity.visit_counts(messages.positions(stream, POINT))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.write(batch, batch_id)
@@ -107,7 +108,7 @@ class StatusCounter(LiveTableJob):
         self.counts = KeyedTable(spark, f"{work_dir}/counts", STATUS_WINDOW, STATUS_COUNTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return activity.status_counts(messages.positions(stream))
+        return activity.status_counts(messages.positions(stream, ["current_status"]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch, batch_id)

@@ -144,7 +144,7 @@ class SilenceWatcher(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Messages without a vehicle form stretches of their own, which only move the clock.
-        heard = messages.unpack(stream, CHANGE_EVENTS).select(
+        heard = messages.unpack(stream, CHANGE_EVENTS, ["id"]).select(
             "id", (F.isnotnull("id") & fleet.is_removal()).alias("is_removal"), "msg_time"
         )
         return (
