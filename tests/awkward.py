@@ -170,14 +170,29 @@ def _feed_files(draw: random.Random) -> list[dict]:
 
 def _point_lines(draw: random.Random) -> list[dict]:
     trips = ["all-day"] * 6 + ["t1", "t1 ", "T1", "007", '"a,b"', '"say \\"x\\""', "", '""']
-    points = [f"{draw.choice(trips)},{-31.5 + draw.randrange(40) / 500},{47.3 + draw.randrange(3) / 500}" for _ in range(150)]
-    odd = ["", "trip,longitude,latitude,count", "t1,NaN,47.3,1", "t1,-3.15E+01, 47.3 ,2,spare", "t1,181,47.3,x", "t1", ",,,"]
+    points = [
+        f"{draw.choice(trips)},{-31.5 + draw.randrange(40) / 500},{47.3 + draw.randrange(3) / 500}" for _ in range(150)
+    ]
+    odd = [
+        "",
+        "trip,longitude,latitude,count",
+        "t1,NaN,47.3,1",
+        "t1,-3.15E+01, 47.3 ,2,spare",
+        "t1,181,47.3,x",
+        "t1",
+        ",,,",
+    ]
     rows = []
     for snapshot in (3, 4, 9, 10):
         lines = [f"{point},{draw.randrange(1, 4)}" for point in draw.sample(points, 120)] + odd
         draw.shuffle(lines)
         rows += [
-            {"snapshot_id": snapshot, "file_name": f"{snapshot}/part-{number % 2}", "line_no": number // 2, "line": line}
+            {
+                "snapshot_id": snapshot,
+                "file_name": f"{snapshot}/part-{number % 2}",
+                "line_no": number // 2,
+                "line": line,
+            }
             for number, line in enumerate(lines)
         ]
     return rows

@@ -63,7 +63,9 @@ def positions(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, rows, schemas.POSITIONS)
 
 
-def vehicle(id: object = "v1", trip: object = "t1", route: object = "r1", stop: object = None, **attributes: object) -> dict:
+def vehicle(
+    id: object = "v1", trip: object = "t1", route: object = "r1", stop: object = None, **attributes: object
+) -> dict:
     """A vehicle object as the feed sends it."""
     related = {"route": route, "stop": stop, "trip": trip}
     return {

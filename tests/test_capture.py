@@ -18,7 +18,8 @@ def test_files_split_at_every_kind_of_line_end(spark):
         capture_file(1, b""),
         capture_file(0, b"\n\nEvent: b", capture_id="c2"),
     ]
-    assert values(capture.number_lines(capture_files(spark, files)), "capture_id", "line_no", "kind", "n_bytes", "line") == [
+    lines = capture.number_lines(capture_files(spark, files))
+    assert values(lines, "capture_id", "line_no", "kind", "n_bytes", "line") == [
         ("c1", 0, "event", 8, "event: a"),
         ("c1", 2, "other", 1, " "),
         ("c1", 3, "bad_utf8", 7, None),

@@ -46,7 +46,9 @@ def test_from_capture_files_to_distances(spark, tmp_path):
 def test_a_plan_takes_its_parameters_from_the_command_line(spark, tiny_dir, tmp_path):
     main(["run", "longest_trips", "--data", tiny_dir, "--set", "n=3", "--result", f"{tmp_path}/top"])
     assert values(spark.read.parquet(f"{tmp_path}/top"), "place") == [(1,), (2,), (3,)]
-    main(["run", "latest_closed_window", "--data", tiny_dir, "--set", "as_of=2000-01-01", "--result", f"{tmp_path}/none"])
+    main(
+        ["run", "latest_closed_window", "--data", tiny_dir, "--set", "as_of=2000-01-01", "--result", f"{tmp_path}/none"]
+    )
     assert spark.read.parquet(f"{tmp_path}/none").count() == 0
     with pytest.raises(SystemExit, match="It takes: n"):
         main(["run", "longest_trips", "--data", tiny_dir, "--set", "top=3"])

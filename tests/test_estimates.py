@@ -39,8 +39,12 @@ def test_distinct_counts_are_within_five_percent(stored):
     table, rows = stored
     exact = defaultdict(lambda: defaultdict(set))
     for row in rows:
-        members = {"n_vehicles": row["id"], "n_trips": row["trip"], "n_points": _point(row) if is_located(row) else None}
-        for group in (("route_day", row["route"], row["msg_time"].date()), ("route", row["route"], None), ("all", None, None)):
+        members = {
+            "n_vehicles": row["id"], "n_trips": row["trip"], "n_points": _point(row) if is_located(row) else None
+        }
+        for group in (
+            ("route_day", row["route"], row["msg_time"].date()), ("route", row["route"], None), ("all", None, None)
+        ):
             for name, member in members.items():
                 exact[group][name].update({member} - {None})
 
@@ -63,10 +67,14 @@ def test_speed_percentiles_lie_near_their_ranks(stored):
     speeds = defaultdict(list)
     for row in rows:
         if row["current_status"] == "MOVING" and row["speed"] is not None and 0 <= row["speed"] <= 60:
-            bisect.insort(speeds[row["route"], (row["updated_at"] or row["msg_time"]).astimezone(UTC).hour], row["speed"])
+            bisect.insort(
+                speeds[row["route"], (row["updated_at"] or row["msg_time"]).astimezone(UTC).hour], row["speed"]
+            )
 
     found = records(sketches.speed_percentiles(table))
-    assert {(row["route"], row["hour_of_day"]): row["n_reports"] for row in found} == {key: len(group) for key, group in speeds.items()}
+    assert {(row["route"], row["hour_of_day"]): row["n_reports"] for row in found} == {
+        key: len(group) for key, group in speeds.items()
+    }
     for row in found:
         group = speeds[row["route"], row["hour_of_day"]]
         for name, share in (("p50", 0.5), ("p85", 0.85), ("p99", 0.99)):
@@ -148,7 +156,9 @@ def test_centres_beat_an_even_split_and_count_their_nearest_reports(stored):
 
 
 def test_few_points_are_their_own_centres(spark):
-    rows = [report(latitude=47.0), report(latitude=47.0), report(latitude=47.5), report(latitude=0.0), report(latitude=None)]
+    rows = [
+        report(latitude=47.0), report(latitude=47.0), report(latitude=47.5), report(latitude=0.0), report(latitude=None)
+    ]
     found = centres.activity_centres(positions(spark, rows))
     assert values(found, "centre_no", "latitude", "n_reports") == [(1, 47.0, 2), (2, 47.5, 1)]
 
@@ -171,7 +181,12 @@ def test_status_model_never_looks_at_later_statuses(spark, tmp_path):
     rows = awkward.tables()["vehicle_positions"]
     hidden = [row | {"current_status": None} if row["msg_time"] >= LEARN_BEFORE else row for row in rows]
     with_statuses, without = (
-        values(status.train_and_predict(positions(spark, given), LEARN_BEFORE, str(tmp_path)), "msg_offset", "item_pos", "predicted_status")
+        values(
+            status.train_and_predict(positions(spark, given), LEARN_BEFORE, str(tmp_path)),
+            "msg_offset",
+            "item_pos",
+            "predicted_status",
+        )
         for given in (rows, hidden)
     )
     assert with_statuses == without
@@ -186,10 +201,14 @@ def test_travel_times_beat_the_median_on_later_rides(spark, small_dir, tmp_path)
 
 
 def test_travel_times_fall_back_for_stops_that_were_never_seen(spark, tmp_path):
-    halts = [(0, "a"), (100, "b"), (5_000, "a"), (5_090, "b"), (5_090, "b"), (5_130, "new"), (5_200, None), (9_000, "a")]
+    halts = [
+        (0, "a"), (100, "b"), (5_000, "a"), (5_090, "b"), (5_090, "b"), (5_130, "new"), (5_200, None), (9_000, "a")
+    ]
     stored = positions(spark, [report(seconds, stop=stop, current_status="STOPPED") for seconds, stop in halts])
     rides = travel_time.train_and_predict(stored, at(1_000), str(tmp_path))
-    assert values(rides, "from_stop", "to_stop", "actual_seconds", "predicted_seconds") == [("a", "b", 90, 100), ("b", "new", 40, 100)]
+    assert values(rides, "from_stop", "to_stop", "actual_seconds", "predicted_seconds") == [
+        ("a", "b", 90, 100), ("b", "new", 40, 100)
+    ]
 
 
 def test_a_detour_and_a_crawl_stand_out_from_ordinary_runs(spark):
@@ -200,7 +219,11 @@ def test_a_detour_and_a_crawl_stand_out_from_ordinary_runs(spark):
             seconds += draw.uniform(13, 17) * (2 if trip == "crawl" else 1)
             east = 900 if trip == "detour" and 10 < step < 20 else draw.gauss(0, 5)
             status_now = "MOVING" if step % 5 else "STOPPED"
-            rows.append(report(seconds, trip=trip, stop=f"s{-(-step // 5)}", current_status=status_now, **place(100 * step, east)))
+            rows.append(
+                report(
+                    seconds, trip=trip, stop=f"s{-(-step // 5)}", current_status=status_now, **place(100 * step, east)
+                )
+            )
     rows += [rows[0], report(route=None), report(latitude=math.nan), report(route="lone", trip="lone")]
 
     runs = {run["trip"]: run for run in records(anomalies.unusual_runs(positions(spark, rows)))}

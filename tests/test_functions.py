@@ -22,7 +22,9 @@ points = st.fixed_dictionaries({"latitude": st.floats(-90, 90), "longitude": st.
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(pairs=st.lists(st.tuples(points, points), min_size=20, max_size=50))
-@example(pairs=[({"latitude": n / 7, "longitude": 40.0}, {"latitude": -n / 7, "longitude": -140.0}) for n in range(600)])
+@example(
+    pairs=[({"latitude": n / 7, "longitude": 40.0}, {"latitude": -n / 7, "longitude": -140.0}) for n in range(600)]
+)
 def test_distance_is_symmetric_bounded_and_that_of_the_chord(spark, pairs):
     rows = frame(spark, [{**a, "other": b} for a, b in pairs], PAIR)
     back = geo.haversine_km("latitude", "longitude", "other.latitude", "other.longitude")
@@ -49,7 +51,16 @@ def test_geo_point_is_longitude_first_and_never_half_null(spark):
 
 @pytest.mark.parametrize(
     ("longitude", "latitude", "is_inside"),
-    [(1, 1, True), (2, 3, False), (2, 2, True), (0, 4, True), (2, 0, True), (3, 3, True), (5, 2, False), (math.nan, 1, False)],
+    [
+        (1, 1, True),
+        (2, 3, False),
+        (2, 2, True),
+        (0, 4, True),
+        (2, 0, True),
+        (3, 3, True),
+        (5, 2, False),
+        (math.nan, 1, False),
+    ],
 )
 def test_a_concave_polygon_includes_its_boundary(spark, longitude, latitude, is_inside):
     notched = geo.in_polygon([(0, 0), (4, 0), (4, 4), (2, 2), (0, 4)])

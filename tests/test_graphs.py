@@ -38,5 +38,7 @@ def test_shortest_paths_prefer_fewer_links_at_equal_cost(spark):
                     heapq.heappush(queue, (cost + price, n_links + 1, target))
 
     rows = [dict(zip(("source", "target", "cost"), link)) for link in links]
-    found = shortest_paths(frame(spark, rows, "source int, target int, cost bigint"), frame(spark, [{"node": 0}], "node int"))
+    found = shortest_paths(
+        frame(spark, rows, "source int, target int, cost bigint"), frame(spark, [{"node": 0}], "node int")
+    )
     assert values(found, "node", "cost", "n_links") == sorted((node, *path) for node, path in best.items())

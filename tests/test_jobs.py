@@ -39,7 +39,8 @@ def _files_under(path) -> set:
 
 
 def test_the_producer_publishes_only_what_is_new_when_run_again(spark, tmp_path):
-    topic, lines = FolderTopic(spark, f"{tmp_path}/topic"), ["event: update", "data: 1", "data: 1", ": note", "", "data: 2"]
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    lines = ["event: update", "data: 1", "data: 1", ": note", "", "data: 2"]
     for n_lines in (4, 6, 6):
         producer.publish_lines(feed_lines(spark, c=lines[:n_lines]), topic, str(tmp_path))
     sent = values(topic.read(), "msg_time", "msg_value", "msg_partition", "msg_offset")
@@ -51,7 +52,9 @@ def test_the_producer_publishes_only_what_is_new_when_run_again(spark, tmp_path)
 
 def test_the_backfill_repeats_no_row_when_run_again(spark, tmp_path):
     first, second = (json.dumps(vehicle(**place(north_m=metres))).encode() for metres in (0, 2_000))
-    files = capture_files(spark, [capture_file(1, b"data: " + second + b"\n\xff"), capture_file(0, b"event: update\ndata: " + first)])
+    files = capture_files(
+        spark, [capture_file(1, b"data: " + second + b"\n\xff"), capture_file(0, b"event: update\ndata: " + first)]
+    )
     index = FolderIndex(spark, f"{tmp_path}/index")
     for _ in range(2):
         distances.distances_from_captures(files, index, str(tmp_path))
@@ -91,7 +94,9 @@ def test_an_older_change_neither_overwrites_nor_revives_a_vehicle(spark, tmp_pat
     table = tables.FleetTable(spark, str(tmp_path))
     table.apply_positions(positions(spark, [report(50, id="stays"), report(50, id="goes")]))
     removal = messages(spark, [message("remove", {"id": "goes"}, 60)])
-    stale = messages(spark, [message("update", vehicle(id, updated_at=at(40).isoformat()), 70) for id in ("stays", "goes")])
+    stale = messages(
+        spark, [message("update", vehicle(id, updated_at=at(40).isoformat()), 70) for id in ("stays", "goes")]
+    )
     for changes in (removal, stale, removal):
         table.apply_messages(changes)
     assert values(table.read(), "id", "as_of", "source") == [("stays", at(50), "stored")]
@@ -104,7 +109,9 @@ def test_a_distance_load_corrects_late_points_and_can_be_repeated(spark, tmp_pat
     for load_no in (1, 2, 2, 1):
         distances.DistanceTable(spark, str(tmp_path), slice_seconds=600).load(positions(spark, loads[load_no]), load_no)
     upserts = distances.DistanceTable(spark, str(tmp_path), slice_seconds=600).upserts()
-    assert values(upserts, *upserts.columns) == [(1, "other", "insert", 2, 0.1), (1, "t1", "insert", 2, 0), (2, "t1", "update", 3, 2)]
+    assert values(upserts, *upserts.columns) == [
+        (1, "other", "insert", 2, 0.1), (1, "t1", "insert", 2, 0), (2, "t1", "update", 3, 2)
+    ]
 
 
 @pytest.mark.parametrize("order", [(1, 2, 2), (2, 1, 1)])
@@ -112,7 +119,9 @@ def test_snapshots_merge_the_same_in_any_order_and_more_than_once(spark, tmp_pat
     snapshots = {1: ["a,1,1,5", "b,1,1,5"], 2: ["a,1,1,2"]}
     for snapshot in order:
         merged = tables.merge_point_files(point_lines(spark, {snapshot: snapshots[snapshot]}), str(tmp_path))
-    assert values(merged, "trip", "count", "first_snapshot", "last_snapshot", "is_current") == [("a", 2, 1, 2, True), ("b", 5, 1, 1, False)]
+    assert values(merged, "trip", "count", "first_snapshot", "last_snapshot", "is_current") == [
+        ("a", 2, 1, 2, True), ("b", 5, 1, 1, False)
+    ]
 
 
 def test_thinning_twice_changes_nothing(spark):

@@ -9,9 +9,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.building import (
+    HOME,
+    at,
     great_circle_km,
     is_located,
     once_each,
@@ -70,7 +73,9 @@ def test_the_sample_fills_each_cell_fairly_and_the_same_way_every_time(spark):
         cells[math.floor(row["latitude"] * 100), math.floor(row["longitude"] * 100)].append(report_key(row))
     drawn = records(sample)
     assert len({report_key(row) for row in drawn}) == len(drawn)
-    assert Counter((row["cell_y"], row["cell_x"]) for row in drawn) == {cell: min(len(keys), 100) for cell, keys in cells.items()}
+    assert Counter((row["cell_y"], row["cell_x"]) for row in drawn) == {
+        cell: min(len(keys), 100) for cell, keys in cells.items()
+    }
 
     scores = []
     for row in drawn:
@@ -82,10 +87,25 @@ def test_the_sample_fills_each_cell_fairly_and_the_same_way_every_time(spark):
 
 def test_encounters_are_the_same_when_crowds_are_dealt_into_lanes(spark):
     draw = random.Random(6)
-    depot = [report(draw.uniform(0, 60), id=f"d{n % 12}", **place(draw.uniform(0, 150), draw.uniform(0, 150))) for n in range(150)]
+    depot = [
+        report(draw.uniform(0, 60), id=f"d{n % 12}", **place(draw.uniform(0, 150), draw.uniform(0, 150)))
+        for n in range(150)
+    ]
     parked = [report(n / 10, id="parked", **place(north_m=5_000)) for n in range(100)]
     stored = positions(spark, [*depot, *parked, report(20, id="passer", **place(north_m=5_040))])
-    assert_same_rows(proximity.vehicle_encounters(stored, crowd_rows=7), proximity.vehicle_encounters(stored))
+    assert_same_rows(proximity.vehicle_encounters(stored, lane_rows=7), proximity.vehicle_encounters(stored))
+
+
+def test_a_stuck_clock_is_not_compared_with_itself(spark):
+    creeping = spark.range(200_000).select(
+        F.lit("stuck").alias("id"),
+        *(F.lit(at(0)).alias(name) for name in ("msg_time", "updated_at")),
+        (HOME["latitude"] + F.col("id") / 1e9).alias("latitude"),
+        F.lit(HOME["longitude"]).alias("longitude"),
+    )
+    passer = positions(spark, [report(3, id="passer", **place(east_m=30))]).select(*creeping.columns)
+    (found,) = records(proximity.vehicle_encounters(creeping.union(passer)))
+    assert (found["id_a"], found["id_b"], found["min_distance_m"]) == ("passer", "stuck", pytest.approx(30, abs=0.01))
 
 
 # The true road: two kilometres north, then one east, with a stop every 500 metres.
@@ -111,14 +131,20 @@ def test_smoothing_comes_closer_to_the_true_path(request, session):
     progress = [0] * 60 + list(range(0, _ROAD_M, 50)) + [_ROAD_M] * 60
     fixes = [report(15 * n, **_noisy(draw, metres)) for n, metres in enumerate(progress)]
     fixes[80].update(place(east_m=9_000))
-    odd = [report(5, id=None), report(5, latitude=math.nan), fixes[3], report(0, id="lone", latitude=90.0, longitude=180.0)]
-    smoothed = records(smoothing.smooth_trajectories(positions(request.getfixturevalue(session), fixes + odd)), "id", "report_time")
+    odd = [
+        report(5, id=None), report(5, latitude=math.nan), fixes[3], report(0, id="lone", latitude=90.0, longitude=180.0)
+    ]
+    smoothed = records(
+        smoothing.smooth_trajectories(positions(request.getfixturevalue(session), fixes + odd)), "id", "report_time"
+    )
 
     lone, *path = smoothed
     assert (lone["latitude"], lone["longitude"], lone["shift_m"]) == (90, 180, 0)
     assert [n for n, row in enumerate(path) if row["is_spike"]] == [80]
     truth = [place(*_on_road(metres)) for metres in progress]
-    errors, raw_errors = ([1000 * great_circle_km(a, b) for a, b in zip(rows, truth, strict=True)] for rows in (path, fixes))
+    errors, raw_errors = (
+        [1000 * great_circle_km(a, b) for a, b in zip(rows, truth, strict=True)] for rows in (path, fixes)
+    )
     assert max(errors) < 25
     assert sum(errors) < 0.7 * (sum(raw_errors) - raw_errors[80])
     assert _length_km(path) - 3 < 0.4 * (_length_km(fixes[:80] + fixes[81:]) - 3)
@@ -128,7 +154,9 @@ def test_route_shapes_follow_the_road_in_both_directions(spark):
     draw, rows = random.Random(8), []
     for lap in range(24):
         is_back = lap % 2
-        along = [0, 0, *itertools.chain(*([*sorted(draw.uniform(m, m + 500) for _ in range(8)), m + 500] for m in range(0, _ROAD_M, 500)))]
+        along = [0, 0]
+        for start in range(0, _ROAD_M, 500):
+            along += [*sorted(draw.uniform(start, start + 500) for _ in range(8)), start + 500]
         for n, metres in enumerate(along):
             section = math.ceil(metres / 500)
             fields = _noisy(draw, _ROAD_M - metres if is_back else metres)
@@ -136,11 +164,22 @@ def test_route_shapes_follow_the_road_in_both_directions(spark):
                 fields = place(east_m=draw.uniform(800, 900))
             status = "MOVING" if metres % 500 else "STOPPED"
             stop = f"s{6 - section if is_back else section}"
-            rows.append(report(2_000 * lap + 15 * n, trip=f"t{lap // 4}", stop=stop, current_stop_sequence=section, current_status=status, **fields))
+            rows.append(
+                report(
+                    2_000 * lap + 15 * n,
+                    trip=f"t{lap // 4}",
+                    stop=stop,
+                    current_stop_sequence=section,
+                    current_status=status,
+                    **fields,
+                )
+            )
     rows += [report(route=None), report(stop=None), report(route="lone", stop="s", current_stop_sequence=1), rows[0]]
 
     lines = records(shapes.route_shapes(positions(spark, rows)), "first_stop")
-    assert [(line["route"], line["first_stop"], line["n_laps"]) for line in lines] == [("r1", "s0", 12), ("r1", "s6", 12)]
+    assert [(line["route"], line["first_stop"], line["n_laps"]) for line in lines] == [
+        ("r1", "s0", 12), ("r1", "s6", 12)
+    ]
     road = [place(*_on_road(metres)) for metres in range(0, _ROAD_M + 1, 5)]
     for line, (start, end) in zip(lines, [(road[0], road[-1]), (road[-1], road[0])]):
         vertices = [{"longitude": x, "latitude": y} for x, y in json.loads(line["geojson"])["coordinates"]]

@@ -103,7 +103,9 @@ def test_a_mistyped_field_is_null_alone(strained, in_snapshot):
     assert {(row["id"], row["speed"], row["trip"]) for row in rows} == {("v1", 2.0, "t1")}
 
 
-@pytest.mark.parametrize("relationships", [None, 5, {"trip": None}, {"trip": {"data": []}}, {"Trip": {"data": {"id": "t"}}}])
+@pytest.mark.parametrize(
+    "relationships", [None, 5, {"trip": None}, {"trip": {"data": []}}, {"Trip": {"data": {"id": "t"}}}]
+)
 def test_a_broken_relationship_gives_a_null_key(spark, relationships):
     topic = messages(spark, [message("update", {**vehicle(), "relationships": relationships})])
     assert values(flatten(topic), "id", "trip") == [("v1", None)]
@@ -116,7 +118,9 @@ def test_packing_and_flattening_gives_back_the_stored_reports(strained):
     again = flatten(packed.withColumn("origin", origin).select("*", "origin.*"))
 
     def fields(row: dict) -> tuple:
-        kept = (row.get(name) for name in ("msg_partition", "msg_offset", "item_pos", "msg_time", "event", *VEHICLE_COLUMNS))
+        kept = (
+            row.get(name) for name in ("msg_partition", "msg_offset", "item_pos", "msg_time", "event", *VEHICLE_COLUMNS)
+        )
         return tuple(None if isinstance(value, float) and not math.isfinite(value) else value for value in kept)
 
     found = list(map(fields, records(again)))

@@ -37,7 +37,9 @@ def _by_loop(rows: list[dict]) -> dict[tuple, dict]:
     for sequence in sequences.values():
         numbers = [row["value"] for row in sequence]
         for i, row in enumerate(sequence):
-            earlier, so_far, to_come = ([n for n in part if n is not None] for part in (numbers[:i], numbers[: i + 1], numbers[i:]))
+            earlier, so_far, to_come = (
+                [n for n in part if n is not None] for part in (numbers[:i], numbers[: i + 1], numbers[i:])
+            )
             expected[row["time"], row["tie"]] = {
                 **row,
                 "before": {"value": numbers[i - 1]} if i else None,

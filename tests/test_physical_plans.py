@@ -44,6 +44,8 @@ def test_text_is_parsed_once(explain, name):
     assert len(re.findall(r"parseJson|from_csv", explain(name))) == 1
 
 
-@pytest.mark.parametrize("name", ["change_log", "capture_file_lines", "nearest_stop", "vehicle_encounters", "off_route_reports"])
+@pytest.mark.parametrize(
+    "name", ["change_log", "capture_file_lines", "nearest_stop", "vehicle_encounters", "off_route_reports"]
+)
 def test_no_python_and_no_join_without_a_key(explain, name):
     assert not re.search(r"Python|Cartesian|NestedLoop|SinglePartition", explain(name))

@@ -65,9 +65,12 @@ def test_point_files_keep_the_order_of_their_lines_when_read_in_blocks(spark, tm
 
 def test_addresses_choose_between_a_service_and_a_folder(spark, tmp_path):
     kafka = open_topic(spark, "kafka://one:9092,two:9092/vehicles", {"startingOffsets": "latest"})
-    assert kafka.read_options().items() >= {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "vehicles", "startingOffsets": "latest"}.items()
+    wanted = {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "vehicles", "startingOffsets": "latest"}
+    assert kafka.read_options().items() >= wanted.items()
     search = open_index(spark, "es://search/positions")
-    assert (search.name, search.write_options()["es.port"], search.write_options()["es.mapping.id"]) == ("positions", "9200", "doc_id")
+    assert search.name == "positions"
+    wanted = {"es.nodes": "search", "es.port": "9200", "es.mapping.id": "doc_id"}
+    assert search.write_options().items() >= wanted.items()
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
     assert isinstance(open_index(spark, str(tmp_path)), FolderIndex)
     for open_target, address in [(open_topic, "kafka://one:9092"), (open_index, "es://search")]:

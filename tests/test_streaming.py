@@ -146,9 +146,13 @@ def test_the_consumer_writes_all_outputs_once_and_passes_a_failure_on(spark, tmp
     assert values(indexes[0].read(), "id", "coordinates") == [(id, [-31.512, 47.292]) for id in "aab"]
     assert values(job.positions.quarantine.read(), "msg_value", "reason") == [(b'{"ev', "bad_json")]
     assert values(indexes[1].read(), "window_start", "count") == [(at(0), 3)]
-    assert values(spark.table("status_counts"), "window_start", "count", "is_closed") == [(at(-15), 3, True), (at(0), 3, True)]
+    assert values(spark.table("status_counts"), "window_start", "count", "is_closed") == [
+        (at(-15), 3, True), (at(0), 3, True)
+    ]
     assert values(spark.table("visit_counts"), "trip", "count") == [(None, 1), ('x,"y"', 2)]
-    exported = [sorted(row.value for row in spark.read.text(job.visits.exports.batch_path(n)).collect()) for n in (0, 1)]
+    exported = [
+        sorted(row.value for row in spark.read.text(job.visits.exports.batch_path(n)).collect()) for n in (0, 1)
+    ]
     assert exported == [[f'"x,\\"y\\"",-31.512,47.292,{count}', ",-31.512,47.292,1"] for count in (1, 2)]
 
 
@@ -180,7 +184,9 @@ def test_a_line_waits_for_the_file_that_names_it(spark, tmp_path):
 def test_a_window_is_final_ten_minutes_after_its_end(spark, tmp_path):
     job = windows.FinalStatusCounter(spark, str(tmp_path))
     wrong_clock = report(5, updated_at=at(9_000))
-    deliveries = [[report(0), wrong_clock, report(614)], [report(614, updated_at=at(14)), report(615, updated_at=at(9_000))]]
+    deliveries = [
+        [report(0), wrong_clock, report(614)], [report(614, updated_at=at(14)), report(615, updated_at=at(9_000))]
+    ]
     frames = [frame(spark, rows, POSITIONS) for rows in deliveries]
     deliver(job, frames[:1], f"{tmp_path}/inbox")
     assert job.windows.read().count() == 0
@@ -192,7 +198,11 @@ def test_a_window_is_final_ten_minutes_after_its_end(spark, tmp_path):
 def test_an_alert_needs_no_further_word_from_its_vehicle(spark, tmp_path):
     job = vehicles.SilenceWatcher(spark, str(tmp_path))
     heard = [message("update", vehicle(id), 0) for id in ("silent", "removed", "punctual")]
-    later = [message("remove", {"id": "removed"}, 120), message("update", vehicle("punctual"), 120), message("ping", None, 121)]
+    later = [
+        message("remove", {"id": "removed"}, 120),
+        message("update", vehicle("punctual"), 120),
+        message("ping", None, 121),
+    ]
     deliver(job, [messages(spark, heard), messages(spark, later)], f"{tmp_path}/inbox")
     assert values(job.alerts.read(), "id", "last_seen", "resumed_at") == [("silent", at(0), None)]
 
@@ -203,4 +213,6 @@ def test_a_late_report_joins_two_sessions(spark, tmp_path):
     deliver(job, deliveries[:1], f"{tmp_path}/inbox")
     assert job.sessions.read().count() == 2
     deliver(job, deliveries, f"{tmp_path}/inbox")
-    assert values(job.sessions.read(), "session_start", "session_end", "n_reports", "n_trips") == [(at(0), at(1_200), 3, 2)]
+    assert values(job.sessions.read(), "session_start", "session_end", "n_reports", "n_trips") == [
+        (at(0), at(1_200), 3, 2)
+    ]

@@ -62,12 +62,16 @@ def test_every_report_falls_in_two_windows(spark):
 
 def test_a_window_closes_strictly_after_its_end(spark):
     counts = activity.status_counts(positions(spark, [report(0)]))
-    newest = {seconds: values(activity.latest_closed_window(counts, at(seconds)), "window_end") for seconds in (15, 30, 900)}
+    newest = {
+        seconds: values(activity.latest_closed_window(counts, at(seconds)), "window_end") for seconds in (15, 30, 900)
+    }
     assert newest == {15: [], 30: [(at(15),)], 900: [(at(30),)]}
 
 
 def test_a_bad_field_of_a_point_file_is_null_alone(spark):
-    lines = ['"a,\\"b\\"", -3.15E+01 ,47,2,spare', "t ,NaN,47,1.5", "t,1d,Infinity, 3 ", "t,181,47", '"",1,2,3', "", "007"]
+    lines = [
+        '"a,\\"b\\"", -3.15E+01 ,47,2,spare', "t ,NaN,47,1.5", "t,1d,Infinity, 3 ", "t,181,47", '"",1,2,3', "", "007"
+    ]
     parsed = point_files.parse_points(point_lines(spark, {1: lines}))
     assert [row[1:] for row in values(parsed, "line_no", "trip", "longitude", "latitude", "count", "usable")] == [
         ('a,"b"', -31.5, 47.0, 2, True),

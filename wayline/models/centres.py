@@ -19,6 +19,10 @@ CENTRES = "centre_no int, latitude double, longitude double, n_reports bigint"
 
 Point = tuple[float, float]
 
+# Training cells are this much finer than the standard distance of the points from their mean.
+_CELLS_PER_SPREAD = 200
+_LEAST_CELL_DEGREES = 1e-12
+
 
 def activity_centres(positions: DataFrame, k: int = 16, reach_degrees: float = 3) -> DataFrame:
     """`k` centres, numbered from south to north, each with the number of reports nearest to it.
@@ -34,27 +38,35 @@ def activity_centres(positions: DataFrame, k: int = 16, reach_degrees: float = 3
         points = points.where(F.abs(F.col(axis) - middle[axis]) <= reach_degrees)
     east_scale = math.cos(math.radians(middle["latitude"]))
 
-    centres = [(row.latitude, row.longitude) for row in points.limit(k + 1).collect()]
-    if len(centres) > k:
-        centres = _k_means(points, k, east_scale)
-    wanted = len(centres) if len(centres) < k else k
+    centres = _first_centres(points, k, east_scale)
     while centres:
         centres = sorted(set(centres))
         clusters = materialize(_clusters(points, centres, east_scale), "clusters")
         rows = clusters.collect()
         outliers = sorted((row.farthest for row in rows if row.farthest.distance > 0), reverse=True)
-        if len(rows) == len(centres) and (len(rows) == wanted or not outliers):
+        if len(rows) == len(centres) and (len(rows) == k or not outliers):
             return clusters.drop("farthest")
-        # A centre that nothing is nearest to gives way to a point that is far from its own.
-        centres = [(row.latitude, row.longitude) for row in (*rows, *outliers)][:wanted]
+        # A centre that is missing, or that nothing is nearest to, gives way to a point far from its own.
+        centres = [(row.latitude, row.longitude) for row in (*rows, *outliers)][:k]
     return no_rows(positions.sparkSession, CENTRES)
 
 
-def _k_means(points: DataFrame, k: int, east_scale: float) -> list[Point]:
-    on_plane = array_to_vector(F.array(F.col("latitude"), F.col("longitude") * east_scale))
-    training = points.select(on_plane.alias("features"), F.col("count").cast("double").alias("weight"))
-    model = KMeans(k=k, weightCol="weight", maxIter=20, tol=1e-5, seed=0).fit(training)
-    return [(float(north), float(east) / east_scale) for north, east in model.clusterCenters()]
+def _first_centres(points: DataFrame, k: int, east_scale: float) -> list[Point]:
+    """Run k-means on the weighted means of fine grid cells, so that its passes don't grow with the data."""
+    few = points.limit(k + 1).collect()
+    if len(few) <= k:
+        return [(row.latitude, row.longitude) for row in few]
+
+    north, east, count = F.col("latitude"), F.col("longitude") * east_scale, F.col("count")
+    spread = points.agg(F.sqrt(F.var_pop(north) + F.var_pop(east))).first()[0]
+    cell_size = max(spread / _CELLS_PER_SPREAD, _LEAST_CELL_DEGREES)
+    mean = F.array(F.sum(north * count) / F.sum(count), F.sum(east * count) / F.sum(count))
+    cells = points.groupBy(F.floor(north / cell_size), F.floor(east / cell_size)).agg(
+        mean.alias("mean"), F.sum(count).cast("double").alias("weight")
+    )
+    training = materialize(cells.select("mean", "weight"), "cells").withColumn("features", array_to_vector("mean"))
+    model = KMeans(k=k, weightCol="weight", maxIter=20, tol=cell_size, seed=0).fit(training)
+    return [(float(y), float(x) / east_scale) for y, x in model.clusterCenters()]
 
 
 def _clusters(points: DataFrame, centres: list[Point], east_scale: float) -> DataFrame:

@@ -40,10 +40,8 @@ def _level(model: DataFrame, name: str, keys: list[str]) -> DataFrame:
 
 def fit(rides: DataFrame) -> DataFrame:
     """The model as rows of `level`, the columns that the level is kept by, and `value`."""
-    medians = rides.groupingSets([*_LEVELS.values(), []], "from_stop", "to_stop").agg(
-        F.element_at(F.lit(["link", "departure", "arrival", "overall"]), F.grouping_id().cast("int") + 1).alias("level"),
-        _median("seconds").alias("value"),
-    )
+    level = F.get(F.lit(["link", "departure", "arrival", "overall"]), F.grouping_id().cast("int"))
+    medians = rides.cube("from_stop", "to_stop").agg(level.alias("level"), _median("seconds").alias("value"))
     trust = F.count("*") / (F.count("*") + _HALF_TRUST_RIDES)
     factors = (
         rides.join(_level(medians, "link", _LEVELS["link"]), _LEVELS["link"])

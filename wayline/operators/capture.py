@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.columns import evaluated_once
-from wayline.functions.json_values import json_string, with_json
+from wayline.functions.json_values import with_json
 from wayline.functions.times import epoch_seconds_text, seconds_between
+from wayline.operators.messages import envelope
 from wayline.operators.ordered import Sequences, last_known, next_known, previous, running_sum
 
 EVENT_PREFIX = "event:"
@@ -139,10 +140,9 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason"))
 
 
-def envelope() -> Column:
-    """An accepted line as the bytes of an `{"event", "data"}` message, with its payload as received."""
-    payload = F.trim(payload_text(F.col("line")))
-    return F.concat(F.lit('{"event":'), json_string("event"), F.lit(',"data":'), payload, F.lit("}")).cast("binary")
+def line_message() -> Column:
+    """An accepted line as the bytes of a message, with its payload as it was received."""
+    return envelope(F.col("event"), F.trim(payload_text(F.col("line"))))
 
 
 def encode_messages(judged: DataFrame, time: str, origin: Sequence[str]) -> DataFrame:
@@ -152,7 +152,7 @@ def encode_messages(judged: DataFrame, time: str, origin: Sequence[str]) -> Data
     """
     return judged.where(F.isnull("reason")).select(
         epoch_seconds_text(time).cast("binary").alias("msg_key"),
-        envelope().alias("msg_value"),
+        line_message().alias("msg_value"),
         F.col(time).alias("msg_time"),
         F.to_json(F.struct(*origin)).alias("origin"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.geo import has_point
 from wayline.functions.times import report_time
-from wayline.operators.capture import envelope, judge_lines, name_lines
+from wayline.operators.capture import judge_lines, line_message, name_lines
 from wayline.operators.messages import parse_envelopes, unpack
 from wayline.operators.ordered import (
     Sequences,
@@ -84,7 +84,7 @@ def fleet_after_capture(lines: DataFrame) -> DataFrame:
 
     def as_messages(rows: DataFrame) -> DataFrame:
         accepted = judge_lines(rows).where(F.isnull("reason"))
-        return accepted.select("capture_id", "line_no", envelope().alias("msg_value"))
+        return accepted.select("capture_id", "line_no", line_message().alias("msg_value"))
 
     last_resets = (
         parse_envelopes(as_messages(named.where(F.col("event") == RESET)))

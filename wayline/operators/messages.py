@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from wayline import schemas
 from wayline.functions.columns import finite
-from wayline.functions.json_values import ANY_OBJECT, iso_instant, json_at, read_object, with_flawless, with_json
+from wayline.functions.json_values import (
+    ANY_OBJECT,
+    iso_instant,
+    json_at,
+    json_string,
+    read_object,
+    with_flawless,
+    with_json,
+)
 from wayline.functions.times import epoch_seconds_text
 from wayline.schemas import ATTRIBUTES, CHANGE_EVENTS, MESSAGE_KEY, RELATIONSHIPS, REPORT_EVENTS
 
@@ -88,7 +96,7 @@ def unpack(
     """One row per element of `data` under one of `events`, and one for every other message.
 
     A row that `is_vehicle` has its `item_pos` and `columns`; a mistyped field is null, alone. Only
-    rejects keep their bytes. Take the result apart with `vehicles_of` and `rejects_of`.
+    rejects keep their `msg_value`. Take the result apart with `vehicles_of` and `rejects_of`.
     """
     layout, is_wanted = _vehicle_layout(columns), F.col("event").isin(*events)
     opened = _open(messages, layout).withColumns(
@@ -137,6 +145,11 @@ def positions(messages: DataFrame, columns: Sequence[str] = VEHICLE_COLUMNS) ->
     return vehicles_of(unpack(messages, REPORT_EVENTS, columns))
 
 
+def envelope(event: Column, data: Column) -> Column:
+    """The bytes of a message, given its event name and the JSON text of its data."""
+    return F.concat(F.lit('{"event":'), json_string(event), F.lit(',"data":'), data, F.lit("}")).cast("binary")
+
+
 def _vehicle_object() -> Column:
     attributes = (
         finite(name).alias(name) if data_type == "double" else F.col(name)
@@ -157,25 +170,17 @@ def _vehicle_object() -> Column:
 def pack_positions(stored: DataFrame) -> DataFrame:
     """Turn stored positions back into the messages that they came in, ready to be sent.
 
-    A group is the content of one message, so it is as small as a message has to be. `origin`
-    holds the message's old place in the topic.
+    A group is the distinct content of one message, so it is as small as a message has to be.
+    `origin` holds the message's old place in the topic.
     """
-    item = F.struct("item_pos", "msg_time", "event", _vehicle_object().alias("vehicle"))
-    packed = (
-        stored.distinct()
-        .groupBy(*MESSAGE_KEY)
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
-    )
-    first, vehicles = F.col("items")[0], F.col("items.vehicle")
-
-    def envelope(data: Column) -> Column:
-        return F.to_json(F.struct(first["event"].alias("event"), data.alias("data")), _INSTANTS_IN_UTC)
-
+    item = F.struct("item_pos", "msg_time", "event", F.to_json(_vehicle_object(), _INSTANTS_IN_UTC).alias("json"))
+    packed = stored.groupBy(*MESSAGE_KEY).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    first = F.col("items")[0]
     is_array = (first["event"] == schemas.RESET) | (F.size("items") > 1)
-    value = F.when(is_array, envelope(vehicles)).otherwise(envelope(first["vehicle"]))
+    data = F.when(is_array, F.concat(F.lit("["), F.array_join("items.json", ","), F.lit("]"))).otherwise(first["json"])
     return packed.select(
         epoch_seconds_text(first["msg_time"]).cast("binary").alias("msg_key"),
-        value.cast("binary").alias("msg_value"),
+        envelope(first["event"], data).alias("msg_value"),
         first["msg_time"].alias("msg_time"),
         F.to_json(F.struct(*MESSAGE_KEY)).alias("origin"),
     )

@@ -146,12 +146,26 @@ def next_known(value: ColumnOrName) -> Step:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Which keys are cut, and the expression that numbers their pieces in order."""
+    """Where the heavy keys are cut. `places` is a sorted array of `n_places` values of `place`."""
 
     is_heavy: Column
-    piece: Column
+    place: Column
+    places: Column
+    n_places: int
     has_many_copies: bool
 
+    def number_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add how many cuts lie at or before each row of a heavy key, and 0 for other rows.
+
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        rows = rows.withColumns({"_place": F.when(self.is_heavy, self.place), PIECE: F.lit(0)})
+        for bit in reversed(range(self.n_places.bit_length())):
+            farther = F.col(PIECE) + 2**bit
+            is_passed = F.get(self.places, farther - 1) <= F.col("_place")
+            rows = rows.withColumn(PIECE, F.when(is_passed, farther).otherwise(F.col(PIECE)))
+        return rows.drop("_place")
+
 
 def _estimate_sizes(rows: DataFrame, key_hash: Column, fraction: float) -> tuple[float, float]:
     """About how many `rows` there are in all, and how many the largest key has."""
@@ -198,17 +212,11 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
 
     heavy_keys.sort(key=lambda key: key["_key_hash"])
     all_cuts = "[" + ",".join(key.cuts[1:-1] for key in heavy_keys) + "]"
-    cuts = F.from_json(F.lit(all_cuts), ArrayType(sample.schema["place"].dataType))
-    n_cuts = sum(key.n_cuts for key in heavy_keys)
-    n_cuts_passed = F.aggregate(
-        F.lit([2**bit for bit in reversed(range(n_cuts.bit_length()))]),
-        F.lit(0),
-        lambda at, leap: F.when(F.get(cuts, at + leap - 1) <= place, at + leap).otherwise(at),
-    )
-    is_heavy = key_hash.isin([key["_key_hash"] for key in heavy_keys])
     return _Cuts(
-        is_heavy=is_heavy,
-        piece=F.when(is_heavy, n_cuts_passed).otherwise(0),
+        is_heavy=key_hash.isin([key["_key_hash"] for key in heavy_keys]),
+        place=place,
+        places=F.from_json(F.lit(all_cuts), ArrayType(sample.schema["place"].dataType)),
+        n_places=sum(key.n_cuts for key in heavy_keys),
         has_many_copies=any(key.has_many_copies for key in heavy_keys),
     )
 
@@ -238,7 +246,7 @@ class Sequences:
         if distinct and cuts.has_many_copies:
             # Copies cannot be cut apart, so this many have to be merged before they are shuffled.
             rows, distinct = rows.distinct(), False
-        return cls(rows.withColumn(PIECE, cuts.piece), tuple(keys), tuple(order), cuts.is_heavy, distinct)
+        return cls(cuts.number_pieces(rows), tuple(keys), tuple(order), cuts.is_heavy, distinct)
 
     @property
     def piece_keys(self) -> tuple[str, ...]:
@@ -274,7 +282,9 @@ class Sequences:
 
     def _scan(self, steps: dict[str, Step]) -> DataFrame:
         """Run `steps` inside each piece. Copies lie side by side there, and go in the same pass."""
-        columns = {name: step.over(step.value, self.piece_keys, self.order, step.within) for name, step in steps.items()}
+        columns = {
+            name: step.over(step.value, self.piece_keys, self.order, step.within) for name, step in steps.items()
+        }
         if not self._has_copies:
             return self._rows.withColumns(columns)
         place = F.struct(*self.order)

@@ -19,6 +19,9 @@ from wayline.scratch import materialize
 # Searches reach this much farther than asked, so that rounding cannot lose a match at the edge.
 _MARGIN = 1.0001
 
+_FIX = ("id", "report_time", *COORDINATES)
+_BUCKET = ["cell", "slot"]
+
 
 def _degrees(metres: float) -> float:
     return math.degrees(metres / 1000 / EARTH_RADIUS_KM)
@@ -72,53 +75,67 @@ def cells_within(points: DataFrame, radius_m: float, cell_m: float) -> DataFrame
     )
 
 
+def _crowds(homes: DataFrame, lane_rows: int) -> DataFrame:
+    """The groups of fixes that need more than one lane, with their bucket, `owner` and `n_lanes`.
+
+    A vehicle that would fill a lane alone owns its fixes. The other vehicles' have no owner.
+    """
+    crowded = materialize(homes.groupBy(*_BUCKET).count().where(F.col("count") > lane_rows), "crowded-buckets")
+    groups = (
+        homes.join(crowded, _BUCKET, "left_semi")
+        .groupBy(*_BUCKET, "id")
+        .count()
+        .groupBy(*_BUCKET, F.when(F.col("count") > lane_rows, F.col("id")).alias("owner"))
+        .agg(F.ceil(F.sum("count") / lane_rows).alias("n_lanes"))
+    )
+    return materialize(groups.where(F.col("n_lanes") > 1), "crowds")
+
+
+def _pair_in_buckets(homes: DataFrame, probes: DataFrame, lane_rows: int) -> DataFrame:
+    """Each of `probes` with every `other` fix that is at home in its bucket and not its vehicle's.
+
+    A crowded bucket is dealt into lanes of about `lane_rows` fixes, which different tasks search.
+    No vehicle searches the lanes that it owns, so a stuck clock doesn't pair a vehicle with itself.
+    """
+    crowds = _crowds(homes, lane_rows)
+    owned = crowds.where(F.isnotnull("owner"))
+    shared = crowds.where(F.isnull("owner")).select(*_BUCKET, F.col("n_lanes").alias("n_shared"))
+    n_shared, fix = F.coalesce("n_shared", F.lit(1)), F.struct(*_FIX)
+
+    lane_no = F.pmod(F.xxhash64(fix), F.coalesce("n_lanes", n_shared))
+    dealt = (
+        homes.join(owned.withColumn("id", F.col("owner")), [*_BUCKET, "id"], "left")
+        .join(shared, _BUCKET, "left")
+        .select(*_BUCKET, F.xxhash64("owner", lane_no).alias("lane"), fix.alias("other"))
+    )
+    of_others = probes.join(owned, _BUCKET).where(F.col("owner") != F.col("id"))
+    searches = (
+        probes.join(shared, _BUCKET, "left")
+        .select(*probes.columns, n_shared.alias("n_lanes"))
+        .unionByName(of_others, allowMissingColumns=True)
+        .withColumn("lane_no", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+        .select(*probes.columns, F.xxhash64("owner", "lane_no").alias("lane"))
+    )
+    return searches.join(dealt.hint("merge"), [*_BUCKET, "lane"]).where(F.col("id") != F.col("other.id"))
+
+
 def vehicle_encounters(
-    positions: DataFrame, radius_m: float = 50, seconds: int = 15, crowd_rows: int = 1_000
+    positions: DataFrame, radius_m: float = 50, seconds: int = 15, lane_rows: int = 200
 ) -> DataFrame:
     """Pairs of vehicles that reported within `radius_m` and `seconds` of each other, per day.
 
-    Each fix looks only forward in time, into the few buckets of cell and time slot that it can
-    reach. A bucket with a single vehicle is not searched by that vehicle, and one with more than
-    `crowd_rows` fixes is dealt into lanes of that size, which different tasks search.
+    Each fix looks only forward in time, into the few buckets of cell and time slot that it can reach.
     """
     cell_m, slot_seconds = 4 * radius_m, 2 * seconds
-    fixes = materialize(
-        located(positions, "id").select("id", "report_time", *COORDINATES).distinct(), "fixes"
-    )
-    bucket = ["cell", "slot"]
-    homes = fixes.select(
-        home_cell(cell_m).alias("cell"),
-        slot_number("report_time", slot_seconds).alias("slot"),
-        F.struct(*fixes.columns).alias("other"),
-    )
-    crowds = materialize(
-        homes.groupBy(*bucket)
-        .agg(
-            F.ceil(F.count("*") / crowd_rows).alias("n_lanes"),
-            F.when(F.min("other.id") == F.max("other.id"), F.min("other.id")).alias("only_id"),
-        )
-        .where(F.col("n_lanes") > 1),
-        "crowds",
-    )
-    n_lanes = F.coalesce("n_lanes", F.lit(1))
-    homes = homes.join(crowds, bucket, "left").select(
-        *bucket, F.pmod(F.xxhash64("other"), n_lanes).alias("lane"), "other"
-    )
-    slots = F.sequence(
-        slot_number("report_time", slot_seconds),
-        slot_number(plus_seconds("report_time", seconds), slot_seconds),
-    )
-    probes = (
-        cells_within(fixes, radius_m, cell_m)
-        .withColumn("slot", F.explode(slots))
-        .join(crowds, bucket, "left")
-        .where(~F.col("id").eqNullSafe(F.col("only_id")))
-        .select(*bucket, F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane"), *fixes.columns)
-    )
+    fixes = materialize(located(positions, "id").select(*_FIX).distinct(), "fixes")
+    own_slot = slot_number("report_time", slot_seconds)
+    slots = F.sequence(own_slot, slot_number(plus_seconds("report_time", seconds), slot_seconds))
+    homes = fixes.withColumns({"cell": home_cell(cell_m), "slot": own_slot})
+    probes = cells_within(fixes, radius_m, cell_m).withColumn("slot", F.explode(slots))
+
     metres = 1000 * haversine_km(*COORDINATES, "other.latitude", "other.longitude")
     contacts = (
-        probes.join(homes.hint("merge"), [*bucket, "lane"])
-        .where(F.col("id") != F.col("other.id"))
+        _pair_in_buckets(homes, probes, lane_rows)
         .where(seconds_between("report_time", "other.report_time").between(0, seconds))
         .where(metres <= radius_m)
     )

@@ -19,6 +19,8 @@ _PULL = 2 / 3
 # An offset of up to this many times the noise is taken for noise, and any more for a real turn.
 _NOISE_REACH = 4
 
+_AXES = ("north", "east")
+
 
 def smooth_trajectories(
     positions: DataFrame, noise_m: float = 5, max_gap_seconds: int = 120, passes: int = 2
@@ -33,12 +35,11 @@ def smooth_trajectories(
     paths = in_path_order(located(positions, "id"), ["id"], *COORDINATES, "trip").with_columns(
         raw_latitude=F.col("latitude"), raw_longitude=F.col("longitude")
     )
-    marked = _with_offsets(mark_spikes(paths))
-    paths = _moved(marked, {axis: F.when(F.col("is_spike"), _on_schedule(axis)) for axis in ("north", "east")})
+    paths = _moved(_with_offsets(mark_spikes(paths)), F.when(F.col("is_spike"), 1.0), "schedule")
     neighbour = ("report_time", *COORDINATES)
     for _ in range(passes):
         paired = paths.add(before=previous(*neighbour), after=following(*neighbour))
-        paths = _moved(_with_offsets(paired), _noise_correction(noise_m, max_gap_seconds))
+        paths = _moved(_with_target(_with_offsets(paired), noise_m), _pull(max_gap_seconds), "target")
     return paths.rows.select(
         *REPORT_KEY,
         "id",
@@ -57,59 +58,65 @@ def _wrapped(degrees: Column) -> Column:
 
 
 def _with_offsets(paths: Sequences) -> Sequences:
-    """Add where both neighbours lie, in degrees north and east of the row's own point."""
+    """Add three offsets from the row's own point, each as degrees `<name>_north` and `<name>_east`.
+
+    `before` and `after` are the neighbours, and `schedule` is where steady travel between them would be.
+    """
     offsets = {}
     for side in ("before", "after"):
         offsets[f"{side}_north"] = F.col(f"{side}.latitude") - F.col("latitude")
         offsets[f"{side}_east"] = _wrapped(F.col(f"{side}.longitude") - F.col("longitude"))
-    return paths.with_columns(**offsets)
-
-
-def _between(axis: str, progress: Column) -> Column:
-    before, after = F.col(f"before_{axis}"), F.col(f"after_{axis}")
-    return before + (after - before) * progress
-
-
-def _on_schedule(axis: str) -> Column:
-    """The offset of the point that steady travel between the neighbours would have reached."""
     progress = F.try_divide(
         micros_between("before.report_time", "report_time"),
         micros_between("before.report_time", "after.report_time"),
     )
-    return _between(axis, F.coalesce(progress, F.lit(0.5)))
-
+    measured = paths.with_columns(**offsets, progress=F.coalesce(progress, F.lit(0.5)))
+    return measured.with_columns(**{f"schedule_{axis}": _between(axis, "progress") for axis in _AXES})
 
-def _noise_correction(noise_m: float, max_gap_seconds: int) -> dict[str, Column]:
-    """The pull towards the point on schedule or, failing that, across to the neighbours' chord."""
-    east_scale = F.pow(F.cos(F.radians("latitude")), 2)
 
-    def dot(north_a: Column, east_a: Column, north_b: Column, east_b: Column) -> Column:
-        return north_a * north_b + east_a * east_b * east_scale
+def _between(axis: str, share: str) -> Column:
+    before, after = F.col(f"before_{axis}"), F.col(f"after_{axis}")
+    return before + (after - before) * F.col(share)
+
+
+def _dot(a: str, b: str) -> Column:
+    """The scalar product of two offsets, in degrees of latitude squared."""
+    return F.col(f"{a}_north") * F.col(f"{b}_north") + F.col(f"{a}_east") * F.col(f"{b}_east") * F.col("east_scale")
+
+
+def _with_target(paths: Sequences, noise_m: float) -> Sequences:
+    """Add the offset `target`: on schedule, or else across on the neighbours' chord, if noise explains it."""
+    chord = {f"chord_{axis}": F.col(f"after_{axis}") - F.col(f"before_{axis}") for axis in _AXES}
+    reach = (_NOISE_REACH * noise_m / METRES_PER_DEGREE) ** 2
+    measured = (
+        paths.with_columns(**chord, east_scale=(1 + F.cos(2 * F.radians("latitude"))) / 2)
+        .with_columns(foot=F.try_divide(-_dot("before", "chord"), _dot("chord", "chord")))
+        .with_columns(**{f"across_{axis}": _between(axis, "foot") for axis in _AXES})
+        .with_columns(
+            is_on_schedule=_dot("schedule", "schedule") <= reach,
+            is_on_chord=F.col("foot").between(0, 1) & (_dot("across", "across") <= reach),
+        )
+    )
+    target = {
+        f"target_{axis}": F.when(F.col("is_on_schedule"), F.col(f"schedule_{axis}")).when(
+            F.col("is_on_chord"), F.col(f"across_{axis}")
+        )
+        for axis in _AXES
+    }
+    return measured.with_columns(**target)
 
-    def is_noise(target: dict[str, Column]) -> Column:
-        offset = (target["north"], target["east"])
-        return dot(*offset, *offset) <= (_NOISE_REACH * noise_m / METRES_PER_DEGREE) ** 2
 
-    start = (F.col("before_north"), F.col("before_east"))
-    chord = (F.col("after_north") - start[0], F.col("after_east") - start[1])
-    foot = F.try_divide(-dot(*start, *chord), dot(*chord, *chord))
-    on_schedule = {axis: _on_schedule(axis) for axis in ("north", "east")}
-    on_chord = {axis: _between(axis, foot) for axis in ("north", "east")}
-    has_gap = (seconds_between("before.report_time", "report_time") > max_gap_seconds) | (
-        seconds_between("report_time", "after.report_time") > max_gap_seconds
+def _pull(max_gap_seconds: int) -> Column:
+    longer_gap = F.greatest(
+        seconds_between("before.report_time", "report_time"), seconds_between("report_time", "after.report_time")
     )
-    return {
-        axis: _PULL
-        * F.when(has_gap, 0.0)
-        .when(is_noise(on_schedule), on_schedule[axis])
-        .when(foot.between(0, 1) & is_noise(on_chord), on_chord[axis])
-        for axis in ("north", "east")
-    }
+    return F.when(longer_gap <= max_gap_seconds, _PULL)
 
 
-def _moved(paths: Sequences, offset: dict[str, Column]) -> Sequences:
-    """Move each point by `offset`, where null means that it stays."""
-    return paths.with_columns(
-        latitude=F.col("latitude") + F.coalesce(offset["north"], F.lit(0.0)),
-        longitude=_wrapped(F.col("longitude") + F.coalesce(offset["east"], F.lit(0.0))),
+def _moved(paths: Sequences, share: Column, offset: str) -> Sequences:
+    """Move each point by `share` of an `offset`. Where either is null, it stays."""
+    steps = {axis: F.coalesce(F.col("share") * F.col(f"{offset}_{axis}"), F.lit(0.0)) for axis in _AXES}
+    moved = paths.with_columns(share=share).with_columns(
+        latitude=F.col("latitude") + steps["north"], longitude=F.col("longitude") + steps["east"]
     )
+    return moved.with_columns(longitude=_wrapped(F.col("longitude")))

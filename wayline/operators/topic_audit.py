@@ -16,11 +16,12 @@ from wayline.scratch import materialize
 
 def field_census(messages: DataFrame) -> DataFrame:
     """How often each key of `attributes` came with each JSON type, and when; shows schema drift."""
-    parsed = with_json(messages, "json", message_text()).where(json_at("json", "$.event", "string").isin(*REPORT_EVENTS))
     report = "struct<attributes: map<string, variant>>"
     reports = F.coalesce(json_at("json", "$.data", f"array<{report}>"), F.array(json_at("json", "$.data", report)))
     return (
-        parsed.select("msg_time", F.inline(reports))
+        with_json(messages, "json", message_text())
+        .where(json_at("json", "$.event", "string").isin(*REPORT_EVENTS))
+        .select("msg_time", F.inline(reports))
         .select("msg_time", F.explode("attributes").alias("field", "value"))
         .groupBy("field", json_type("value").alias("json_type"))
         .agg(

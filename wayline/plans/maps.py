@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,9 @@ SEARCH_POLYGON = (
 SEARCH_START = datetime(2025, 3, 3, 6, tzinfo=UTC)
 SEARCH_END = datetime(2025, 3, 5, 12, tzinfo=UTC)
 
+_SEARCH_EDGES = ", ".join(
+    f"({x1}e0, {y1}e0, {x2}e0, {y2}e0)" for (x1, y1), (x2, y2) in pairwise((*SEARCH_POLYGON, SEARCH_POLYGON[0]))
+)
 _VEHICLE_POINTS = f"{sql.REPORTS}, points AS (SELECT * FROM reports WHERE id IS NOT NULL AND {sql.HAS_POINT})"
 
 
@@ -93,8 +97,7 @@ def map_area_search(
 
 MAP_AREA_SEARCH_SQL = f"""
 WITH {sql.REPORTS},
-edges(x1, y1, x2, y2) AS (VALUES {", ".join(
-    f"({a[0]}e0, {a[1]}e0, {b[0]}e0, {b[1]}e0)" for a, b in zip(SEARCH_POLYGON, (*SEARCH_POLYGON[1:], SEARCH_POLYGON[0])))})
+edges(x1, y1, x2, y2) AS (VALUES {_SEARCH_EDGES})
 SELECT id, trip, count(*) AS n_reports, min(report_time) AS first_time, max(report_time) AS last_time,
        last(latitude ORDER BY {sql.PATH_ORDER}) AS latitude, last(longitude ORDER BY {sql.PATH_ORDER}) AS longitude
 FROM reports
@@ -114,7 +117,8 @@ def fleet_playback(spark: SparkSession, data_dir: str) -> DataFrame:
 FLEET_PLAYBACK_SQL = f"""
 WITH {_VEHICLE_POINTS},
 fixes AS (
-    SELECT id, trip, latitude, longitude, epoch_us(report_time) AS t, {sql.slot("report_time", 60)} AS minute FROM points
+    SELECT id, trip, latitude, longitude, epoch_us(report_time) AS t, {sql.slot("report_time", 60)} AS minute
+    FROM points
     QUALIFY row_number() OVER (PARTITION BY id, report_time ORDER BY {sql.PATH_ORDER_BACKWARDS}) = 1),
 steps AS (
     SELECT *, lead(t) OVER path AS next_t, lead(latitude) OVER path AS next_lat, lead(longitude) OVER path AS next_lon
@@ -166,7 +170,8 @@ contacts AS (
     FROM (SELECT *, unnest([slot - 1, slot, slot + 1]) AS near_slot FROM fixes) AS a
     JOIN fixes AS b ON b.slot = a.near_slot AND a.id < b.id
     WHERE abs({sql.seconds("a.report_time", "b.report_time")}) <= 15)
-SELECT id_a, id_b, {sql.day("time")} AS day, min(time) AS first_time, max(time) AS last_time, min(metres) AS min_distance_m
+SELECT id_a, id_b, {sql.day("time")} AS day, min(time) AS first_time, max(time) AS last_time,
+       min(metres) AS min_distance_m
 FROM contacts WHERE metres <= 50 GROUP BY 1, 2, 3
 """
 

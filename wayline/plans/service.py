@@ -107,8 +107,9 @@ arrivals AS (
 headways AS (
     SELECT *, {sql.seconds("lag(report_time) OVER platform", "report_time")} AS gap FROM arrivals
     WINDOW platform AS (PARTITION BY route, stop, current_stop_sequence, day ORDER BY report_time))
-SELECT route, stop, current_stop_sequence, day, count(*) AS n_headways, avg(gap) AS mean_seconds, max(gap) AS max_seconds,
-       count(*) FILTER (gap < 120) AS n_bunched, sum(gap * gap) / nullif(2 * sum(gap), 0) AS mean_wait_seconds
+SELECT route, stop, current_stop_sequence, day, count(*) AS n_headways, avg(gap) AS mean_seconds,
+       max(gap) AS max_seconds, count(*) FILTER (gap < 120) AS n_bunched,
+       sum(gap * gap) / nullif(2 * sum(gap), 0) AS mean_wait_seconds
 FROM headways WHERE gap IS NOT NULL GROUP BY ALL
 """
 

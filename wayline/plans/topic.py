@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.json_values import json_at, with_json
+from wayline.functions.json_values import read_object
 from wayline.jobs import distances, producer
 from wayline.operators import activity, fleet, messages, topic_audit
 from wayline.operators.reports import COORDINATES
 from wayline.plans import sql_parts as sql
 from wayline.schemas import REPORT_KEY
-from wayline.scratch import new_folder
+from wayline.scratch import materialize, new_folder
 from wayline.sources import dataset
 from wayline.sources.folders import BatchFolder
 from wayline.sources.indexes import DOC_ID, FolderIndex
@@ -175,7 +175,7 @@ SELECT current_status, window_start, window_end, count(*) AS count FROM ({sql.in
 def latest_closed_window(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """The status counts of the newest window closed by `as_of`, or by the topic's latest message."""
     clock = F.lit(as_of) if as_of else dataset.topic_clock(spark, data_dir)
-    return activity.latest_closed_window(status_window_counts(spark, data_dir), clock)
+    return activity.latest_closed_window(materialize(status_window_counts(spark, data_dir), "window-counts"), clock)
 
 
 LATEST_CLOSED_WINDOW_SQL = f"""
@@ -188,16 +188,18 @@ def positions_replay_messages(spark: SparkSession, data_dir: str, out_dir: str |
     """Publish the stored positions as feed messages again, and return what is on the topic."""
     topic = FolderTopic(spark, out_dir or new_folder(spark, "replay-topic"))
     producer.replay_positions(dataset.vehicle_positions(spark, data_dir), topic)
-    ids = F.coalesce(
-        json_at("json", "$.data", "array<struct<id: string>>")["id"], F.array(json_at("json", "$.data.id", "string"))
-    )
-    opened = with_json(topic.read(), "json", messages.message_text()).withColumns(
-        {ORIGIN: F.from_json(ORIGIN, producer.REPLAY_ORIGIN), "event": json_at("json", "$.event", "string"), "ids": ids}
+    text, lone = messages.message_text(), F.col("message.data")
+    several = read_object(F.when(lone.isNull(), text), "data array<struct<id string>>")["data"]
+    opened = (
+        topic.read()
+        .withColumn("message", read_object(text, "event string, data struct<id string>"))
+        .withColumn("ids", F.coalesce(several, F.array(lone))["id"])
+        .withColumn(ORIGIN, F.from_json(ORIGIN, producer.REPLAY_ORIGIN))
     )
     return opened.select(
         f"{ORIGIN}.*",
         "msg_time",
-        "event",
+        "message.event",
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),
         F.array_size("ids").alias("n_objects"),

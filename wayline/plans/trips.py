@@ -158,7 +158,8 @@ runs AS (
            coalesce(sum(leg), 0) / 100 AS distance_km,
            list(latitude ORDER BY {sql.PATH_ORDER}) AS lats, list(longitude ORDER BY {sql.PATH_ORDER}) AS lons
     FROM legs GROUP BY ALL)
-SELECT * EXCLUDE (lats, lons), {sql.hundredths(sql.km("lats[1]", "lons[1]", "lats[-1]", "lons[-1]"))} / 100 AS straight_km,
+SELECT * EXCLUDE (lats, lons),
+       {sql.hundredths(sql.km("lats[1]", "lons[1]", "lats[-1]", "lons[-1]"))} / 100 AS straight_km,
        distance_km / nullif({sql.seconds("start_time", "end_time")} / 3600, 0) AS mean_kmh
 FROM runs
 """

@@ -37,7 +37,8 @@ SELECT sha256(CAST(to_json({{msg_partition: msg_partition, msg_offset: msg_offse
        resource_type AS type, CASE WHEN isfinite(bearing) THEN bearing END AS bearing, current_status,
        current_stop_sequence, label, CASE WHEN isfinite(latitude) THEN latitude END AS latitude,
        CASE WHEN isfinite(longitude) THEN longitude END AS longitude,
-       CASE WHEN {sql.HAS_POINT} THEN longitude END AS point_lon, CASE WHEN {sql.HAS_POINT} THEN latitude END AS point_lat,
+       CASE WHEN {sql.HAS_POINT} THEN longitude END AS point_lon,
+       CASE WHEN {sql.HAS_POINT} THEN latitude END AS point_lat,
        CASE WHEN isfinite(speed) THEN speed END AS speed,
        make_timestamptz({sql.floor_div("epoch_us(updated_at)", 1000)} * 1000) AS updated_at, route, stop, trip
 FROM reports
@@ -112,8 +113,8 @@ def vehicle_assignment_history(spark: SparkSession, data_dir: str, out_dir: str
 VEHICLE_ASSIGNMENT_HISTORY_SQL = f"""
 WITH {sql.REPORTS},
 flagged AS (
-    SELECT *, [route, trip] IS DISTINCT FROM lag([route, trip]) OVER (PARTITION BY id ORDER BY {sql.PATH_ORDER}) AS is_new
-    FROM reports WHERE id IS NOT NULL),
+    SELECT *, [route, trip] IS DISTINCT FROM lag([route, trip]) OVER path AS is_new
+    FROM reports WHERE id IS NOT NULL WINDOW path AS (PARTITION BY id ORDER BY {sql.PATH_ORDER})),
 numbered AS (
     SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY id ORDER BY {sql.PATH_ORDER}) AS version_no FROM flagged)
 SELECT id, version_no, route, trip, min(report_time) AS valid_from,
@@ -162,8 +163,8 @@ SELECT route, {sql.day("msg_time")} AS day, count(*) AS n_rows, CAST(sum(n_copie
        count(*) FILTER (zero_point) AS n_zero_point, count(*) FILTER (no_vehicle) AS n_no_vehicle,
        count(*) FILTER (no_trip) AS n_no_trip, count(*) FILTER (no_clock) AS n_no_clock,
        count(*) FILTER (ahead) AS n_ahead, count(*) FILTER (late) AS n_late,
-       count(*) FILTER (NOT (no_point OR out_of_range OR zero_point OR no_vehicle OR no_trip OR no_clock OR ahead OR late))
-           AS n_clean
+       count(*) FILTER (NOT (no_point OR out_of_range OR zero_point OR no_vehicle OR no_trip OR no_clock
+                             OR ahead OR late)) AS n_clean
 FROM inspected GROUP BY 1, 2
 """
 

@@ -34,7 +34,7 @@ class History:
 
     def append(self, rows: DataFrame) -> None:
         shelved = rows.withColumn(_SHELF, F.pmod(F.col(SLICE), F.lit(N_SHELVES)))
-        shelved.hint("rebalance", _SHELF).write.partitionBy(_SHELF).mode("append").parquet(self.path)
+        shelved.write.partitionBy(_SHELF).mode("append").parquet(self.path)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their keys and slice with any of `rows`."""
@@ -49,5 +49,6 @@ class History:
 
     def extend(self, rows: DataFrame) -> DataFrame:
         """Append `rows`, and return them with the older rows of the same keys and slices."""
+        older = self.matching(rows)
         self.append(rows)
-        return self.matching(rows)
+        return rows.unionByName(older)

@@ -125,8 +125,9 @@ class ArrivalMatcher(StreamJob):
             F.col("msg_time")
         )
         slices = F.sequence(slot_number(serves_from, self.slice_seconds), slot_number("msg_time", self.slice_seconds))
+        is_approach = (status == ARRIVING).alias("is_approach")
         return stream.where(present("id", "stop") & status.isin(ARRIVING, STOPPED)).select(
-            "id", "stop", F.explode(slices).alias(SLICE), "msg_time", (status == ARRIVING).alias("is_approach"), *REPORT_KEY
+            "id", "stop", F.explode(slices).alias(SLICE), "msg_time", is_approach, *REPORT_KEY
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -58,7 +58,8 @@ class CapturePublisher(StreamJob):
             self.segments.upsert(capture.file_summaries(files).drop("n_lines"), number)
             waiting = self.waiting.latest(before=number)
             arriving = capture.name_within_files(capture.split_files(files))
-            self._publish(waiting.unionByName(arriving.select(*waiting.columns)), number, give_up=False)
+            captures = files.select("capture_id").union(waiting.select("capture_id"))
+            self._publish(waiting.unionByName(arriving.select(*waiting.columns)), captures, number, give_up=False)
 
     def flush(self) -> None:
         """With the stream stopped, publish the waiting lines as if their missing files were empty."""
@@ -67,10 +68,10 @@ class CapturePublisher(StreamJob):
             raise RuntimeError("The last micro-batch is unfinished; resume the stream before a flush.")
         waiting = self.waiting.latest()
         if not waiting.isEmpty():
-            self._publish(waiting, finished, give_up=True)
+            self._publish(waiting, waiting.select("capture_id"), finished, give_up=True)
 
-    def _publish(self, lines: DataFrame, number: int, *, give_up: bool) -> None:
-        names = inherited_names(self.segments.read(before=number + 1))
+    def _publish(self, lines: DataFrame, captures: DataFrame, number: int, *, give_up: bool) -> None:
+        names = inherited_names(self.segments.read(among=captures.distinct(), before=number + 1))
         is_ready = F.isnotnull("event") | F.col("is_certain") | F.lit(give_up)
         with cached(lines.join(names, list(FILE_KEY)).withColumn("is_ready", is_ready)) as settled:
             ready = settled.where("is_ready").withColumn("event", F.coalesce("event", "inherited_name"))

@@ -60,7 +60,9 @@ class ReportDeduplicator(StreamJob):
         with cached(batch) as reports:
             keyed = reports.where(present(*key))
             keys = keyed.select(
-                *key, slot_number("updated_at", self.slice_seconds).alias(SLICE), F.lit(batch_id).cast("bigint").alias("batch_id")
+                *key,
+                slot_number("updated_at", self.slice_seconds).alias(SLICE),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
             seen_before = self.seen.matching(keys).where(F.col("batch_id") < batch_id)
             first = F.min_by(F.struct(*reports.columns), F.struct("msg_time", *REPORT_KEY))
@@ -92,9 +94,8 @@ class SessionTracker(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         slot = slot_number("msg_time", self.gap_seconds)
-        return stream.where(F.isnotnull("id")).select(
-            "id", slot.alias("slot"), floor_div(slot, self.slots_per_slice).alias(SLICE), "trip", "msg_time", *REPORT_KEY
-        )
+        reports = stream.where(F.isnotnull("id")).select("id", "trip", "msg_time", *REPORT_KEY)
+        return reports.withColumns({"slot": slot, SLICE: floor_div(slot, self.slots_per_slice)})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as reports:
