@@ -4,15 +4,29 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.building import at, message, messages, once_each, positions, raw_message, records, report, values, vehicle
+from tests.building import (
+    at,
+    message,
+    messages,
+    once_each,
+    positions,
+    raw_message,
+    records,
+    report,
+    report_key,
+    values,
+    vehicle,
+)
 from wayline.operators import documents
 from wayline.operators.messages import VEHICLE_COLUMNS, changes, pack_positions, parse_envelopes, unpack, vehicles_of
 from wayline.operators.messages import positions as flatten
+from wayline.plans.topic import positions_replay_messages
 
 REASONS = {
     None: "empty",
@@ -128,6 +142,18 @@ def test_packing_and_flattening_gives_back_the_stored_reports(strained):
     assert set(found) == set(map(fields, stored))
 
 
+def test_the_replay_plan_reads_back_what_it_packed(spark, awkward_dir):
+    packed = defaultdict(list)
+    for row in sorted(once_each(awkward.tables()["vehicle_positions"]), key=report_key):
+        packed[row["msg_partition"], row["msg_offset"]].append(row)
+    expected = []
+    for place, rows in packed.items():
+        key = str(math.floor(rows[0]["msg_time"].timestamp()))
+        expected.append((*place, rows[0]["event"], key, len(rows), rows[0]["id"], rows[-1]["id"]))
+    found = positions_replay_messages(spark, awkward_dir).drop("msg_time", "msg_value")
+    assert values(found, *found.columns) == expected
+
+
 def test_only_snapshots_and_several_objects_are_packed_as_arrays(spark):
     several = [report(msg_offset=-1, item_pos=place, id=f"v{place}") for place in (10, 2)]
     stored = positions(spark, [report(0), report(1, event="reset"), *(row | {"msg_time": at(2)} for row in several)])

@@ -34,20 +34,22 @@ class PositionsTable:
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/days")
 
     def insert(self, positions: DataFrame, load_id: str) -> None:
-        """Add the reports that the table lacks, marked with `load_id`."""
-        new = positions.distinct()
+        """Add the reports that the table lacks, each once and marked with `load_id`."""
+        self._add(positions.distinct(), load_id)
+
+    def load_messages(self, messages: DataFrame, load_id: str) -> None:
+        """Insert the reports of `messages`. The unreadable ones are quarantined in `incoming`."""
+        self._add(sift_messages(messages, f"{self.path}/incoming").accepted, load_id)
+
+    def _add(self, reports: DataFrame, load_id: str) -> None:
         if exists(self.spark, f"{self.path}/days"):
             # Offsets grow with time, so this bound lets the scan skip the files of older loads.
-            least_offset = positions.agg(F.min("msg_offset")).first()[0]
+            least_offset = reports.agg(F.min("msg_offset")).first()[0]
             recent = self.read().where(F.col("msg_offset") >= F.lit(least_offset))
-            new = new.join(recent, list(REPORT_KEY), "left_anti")
-        dated = new.withColumns({"load_id": F.lit(load_id), "day": utc_day(report_time())})
+            reports = reports.join(recent, list(REPORT_KEY), "left_anti")
+        dated = reports.withColumns({"load_id": F.lit(load_id), "day": utc_day(report_time())})
         dated.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(f"{self.path}/days")
 
-    def load_messages(self, messages: DataFrame, load_id: str) -> None:
-        """Insert the reports of `messages`. The unreadable ones are quarantined in `incoming`."""
-        self.insert(sift_messages(messages, f"{self.path}/incoming").accepted, load_id)
-
     def day_totals(self, load_id: str) -> DataFrame:
         """Per day, the number of rows, of those that came with `load_id`, and of vehicles."""
         return self.read().groupBy("day").agg(

@@ -16,6 +16,7 @@ from wayline.functions.json_values import with_json
 from wayline.functions.times import epoch_seconds_text, seconds_between
 from wayline.operators.messages import envelope
 from wayline.operators.ordered import Sequences, last_known, next_known, previous, running_sum
+from wayline.scratch import materialize
 
 EVENT_PREFIX = "event:"
 DATA_PREFIX = "data:"
@@ -77,7 +78,8 @@ def file_summaries(files: DataFrame) -> DataFrame:
 
 def _with_earlier_files(files: DataFrame) -> DataFrame:
     """`files` with the number of their `first_line` in the capture, and the name they inherit."""
-    earlier = Sequences.of(file_summaries(files), ["capture_id"], ["segment"]).add(
+    summaries = materialize(file_summaries(files), "file-summaries")
+    earlier = Sequences.of(summaries, ["capture_id"], ["segment"]).add(
         lines_so_far=running_sum("n_lines"),
         inherited_name=last_known("last_name", include_own=False),
     )

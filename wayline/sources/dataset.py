@@ -17,7 +17,7 @@ def vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_messages(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
     """A copy of the topic, one row per record."""
     messages = _read(spark, data_dir, "topic_messages", schemas.MESSAGES)
-    return _on_every_core(messages, *schemas.MESSAGE_KEY) if for_parsing else messages
+    return on_every_core(messages, *schemas.MESSAGE_KEY) if for_parsing else messages
 
 
 def topic_clock(spark: SparkSession, data_dir: str) -> Column:
@@ -33,7 +33,7 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured connections to the feed, one row per landed file."""
-    return _on_every_core(_read(spark, data_dir, "feed_files", schemas.CAPTURE_FILES), "file_name")
+    return on_every_core(_read(spark, data_dir, "feed_files", schemas.CAPTURE_FILES), "file_name")
 
 
 def point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,10 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFr
     return apply_defaults(spark).read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
-def _on_every_core(rows: DataFrame, *key: str) -> DataFrame:
-    """Spread a table that has far fewer splits than there are cores; leave any other alone.
+def on_every_core(rows: DataFrame, *key: str, share: float = 1) -> DataFrame:
+    """Spread `rows` if they would leave half of the cores idle, given the `share` of splits that hold any.
 
     Feed text compresses so well that a file too small to be split still takes long to parse.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores, *key) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+    return rows.repartition(n_cores, *key) if 2 * share * rows.rdd.getNumPartitions() <= n_cores else rows

@@ -7,6 +7,7 @@ needs a file system that renames atomically, and one writer per folder. Nothing
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -25,6 +26,13 @@ def _file_system(spark: SparkSession, path: str):
     return _hadoop_path(spark, path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
+def _listing(spark: SparkSession, pattern: str) -> str:
+    """The paths that match a glob as the text `{a,b}`. Fetching them one by one would be slow."""
+    found = _file_system(spark, pattern).globStatus(_hadoop_path(spark, pattern))
+    apache = spark._jvm.org.apache
+    return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found)) if found else "{}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
@@ -53,9 +61,7 @@ class BatchFolder:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        pattern = _hadoop_path(self.spark, f"{self.path}/{BATCH}=*")
-        found = _file_system(self.spark, self.path).globStatus(pattern) or []
-        numbers = (int(status.getPath().getName().partition("=")[2]) for status in found)
+        numbers = map(int, re.findall(rf"/{BATCH}=(\d+)[,}}]", _listing(self.spark, f"{self.path}/{BATCH}=*")))
         return sorted(number for number in numbers if before is None or number < before)
 
     def has(self, number: int) -> bool:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.schemas import MESSAGE_KEY
 from wayline.sources import dataset
 from wayline.sources.folders import BatchFolder
 from wayline.streaming.job import Startable, wait_for
@@ -38,9 +39,12 @@ def replay(job: Startable, rows: DataFrame, time: str, inbox_dir: str, n_deliver
     deliver(job, split_by_time(rows, time, n_deliveries), inbox_dir)
 
 
-def replay_topic(job: Startable, spark: SparkSession, data_dir: str, work_dir: str) -> None:
+def replay_topic(job: Startable, spark: SparkSession, data_dir: str, work_dir: str, n_deliveries: int = 2) -> None:
     """Replay a dataset's topic messages through `job`."""
-    replay(job, dataset.topic_messages(spark, data_dir), "msg_time", f"{work_dir}/inbox")
+    messages = dataset.topic_messages(spark, data_dir, for_parsing=False)
+    deliveries = split_by_time(messages, "msg_time", n_deliveries)
+    spread = (dataset.on_every_core(part, *MESSAGE_KEY, share=1 / n_deliveries) for part in deliveries)
+    deliver(job, spread, f"{work_dir}/inbox")
 
 
 def replay_positions(job: Startable, spark: SparkSession, data_dir: str, work_dir: str) -> None:
