@@ -28,8 +28,10 @@ def test_from_capture_files_to_distances(spark, tmp_path):
     (connection / "2.sse").write_text("event: update\n" + _update(0, 0))
     (connection / "10.sse").write_text(_update(15, 1_500))
 
-    run("produce --captures ~/captures --topic ~/topic --work ~/producer")
-    run("consume --topic ~/topic --position-index ~/positions --window-index ~/windows --work ~/consumer --once")
+    produce = "produce --captures ~/captures --topic ~/topic --work ~/producer"
+    consume = "consume --topic ~/topic --position-index ~/positions --window-index ~/windows --work ~/consumer --once"
+    run(produce)
+    run(consume)
     assert values(index("positions"), "updated_at", "trip") == [(at(0), "t1"), (at(15), "t1")]
 
     sources = {"points": "~/consumer/visits/exports", "topic": "~/topic", "captures": "~/captures"}
@@ -42,6 +44,13 @@ def test_from_capture_files_to_distances(spark, tmp_path):
     run("replay --positions ~/stored/days --topic ~/again")
     assert index("positions").count() == FolderTopic(spark, f"{tmp_path}/again").read().count() == 2
 
+    # The consumer carries on although another job has written to its index meanwhile.
+    (connection / "11.sse").write_text(_update(30, 1_600))
+    run(produce)
+    run("flush --topic ~/topic --work ~/producer")
+    run(consume)
+    assert index("positions").count() == 3
+
 
 def test_a_plan_takes_its_parameters_from_the_command_line(spark, tiny_dir, tmp_path):
     main(["run", "longest_trips", "--data", tiny_dir, "--set", "n=3", "--result", f"{tmp_path}/top"])

@@ -29,7 +29,8 @@ from tests.comparing import assert_same_rows, query
 from wayline.operators import activity
 from wayline.plans import consumer as consumer_plans
 from wayline.plans import live
-from wayline.schemas import POSITIONS
+from wayline.schemas import MESSAGES, POSITIONS
+from wayline.sources.files import read_capture_files
 from wayline.sources.indexes import DOC_ID, FolderIndex
 from wayline.sources.topics import FolderTopic
 from wayline.streaming import consumer, paths, vehicles, windows
@@ -181,6 +182,30 @@ def test_a_line_waits_for_the_file_that_names_it(spark, tmp_path):
     assert values(publisher.rejects.read(), "line", "reason") == [(": note", "not_data")]
 
 
+def test_files_flow_to_the_index_while_both_jobs_keep_running(spark, tmp_path):
+    def land(segment: int, text: str) -> None:
+        (tmp_path / "landing").write_text(text)
+        (tmp_path / "landing").rename(tmp_path / "captures" / "c1" / f"{segment}.sse")
+
+    (tmp_path / "captures" / "c1").mkdir(parents=True)
+    topic, index = FolderTopic(spark, f"{tmp_path}/topic"), FolderIndex(spark, f"{tmp_path}/index")
+    topic.send(frame(spark, [message("update", vehicle("earlier")) | {"origin": "x"}], f"{MESSAGES}, origin string"))
+    captures = read_capture_files(spark, f"{tmp_path}/captures", streaming=True)
+    queries = [
+        *CapturePublisher(spark, f"{tmp_path}/producer", topic).start(captures, every="1 second"),
+        *consumer.PositionIndexer(spark, f"{tmp_path}/consumer", index).start(topic.stream(), every="1 second"),
+    ]
+    try:
+        for segment, text in enumerate(['event: update\ndata: {"id": "a"}\n', 'data: {"id": "b"}\n']):
+            land(segment, text)
+            for running in queries:
+                running.processAllAvailable()
+    finally:
+        for running in queries:
+            running.stop()
+    assert values(index.read(), "id") == [("a",), ("b",), ("earlier",)]
+
+
 def test_a_window_is_final_ten_minutes_after_its_end(spark, tmp_path):
     job = windows.FinalStatusCounter(spark, str(tmp_path))
     wrong_clock = report(5, updated_at=at(9_000))

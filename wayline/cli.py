@@ -62,6 +62,11 @@ def _produce(args: argparse.Namespace) -> None:
         producer.publish_files(captures, _topic(args), args.work)
 
 
+def _flush(args: argparse.Namespace) -> None:
+    """Publish the lines that a stopped continuous producer still holds for a file that never landed."""
+    CapturePublisher(_session(args), args.work, _topic(args)).flush()
+
+
 def _consume(args: argparse.Namespace) -> None:
     """Index positions, export visit counts and publish status windows from the topic."""
     config = ConsumerConfig(args.work, _index(args, args.position_index), _index(args, args.window_index))
@@ -162,6 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     produce = command(_produce, captures="folder of <capture>/<segment> files", topic="target", work=_WORK_HELP)
     produce.add_argument("--every", help="keep running and look for new files this often, such as '15 seconds'")
+    command(_flush, topic="target", work="the continuous producer's work folder")
 
     consume = command(
         _consume, topic="source", position_index="target for reports", window_index="target for counts", work=_WORK_HELP

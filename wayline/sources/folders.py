@@ -2,7 +2,7 @@
 
 A batch is written out of sight and then renamed to `<path>/batch=<number>`, so a reader sees all
 of it or nothing, and a stop midway harms nothing. Like Spark's own streaming checkpoints, this
-needs a file system that renames atomically, and one writer per folder. Nothing is ever deleted.
+needs a file system that renames atomically, and one writer at a time. Nothing is ever deleted.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ DOC_ID = "doc_id"
 class Index(Protocol):
     """Writing a document replaces the one with the same `doc_id`, so a rerun repeats nothing."""
 
-    def write(self, documents: DataFrame, batch_id: int | None = None) -> None: ...
+    def write(self, documents: DataFrame) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class SearchIndex:
             **self.options,
         }
 
-    def write(self, documents: DataFrame, batch_id: int | None = None) -> None:
+    def write(self, documents: DataFrame) -> None:
         writer = documents.write.format(self.format).options(**self.write_options())
         writer.mode("append").save(self.name)
 
@@ -50,8 +50,8 @@ class FolderIndex:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, [DOC_ID], compact_every=None)
 
-    def write(self, documents: DataFrame, batch_id: int | None = None) -> None:
-        self.table.upsert(documents, batch_id)
+    def write(self, documents: DataFrame) -> None:
+        self.table.upsert(documents)
 
     def read(self) -> DataFrame:
         return self.table.read()

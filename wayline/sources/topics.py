@@ -28,7 +28,7 @@ class Topic(Protocol):
 
     def stream(self) -> DataFrame: ...
 
-    def send(self, messages: DataFrame, batch_id: int | None = None) -> None: ...
+    def send(self, messages: DataFrame) -> None: ...
 
 
 def send_new(topic: Topic, messages: DataFrame) -> None:
@@ -40,8 +40,8 @@ def send_new(topic: Topic, messages: DataFrame) -> None:
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector on the class path.
 
-    `origin` travels as a record header. Kafka cannot take a micro-batch back, so one that fails
-    midway is sent again, and the header is what tells a consumer so.
+    `origin` travels as a record header. Kafka cannot take records back, so a task that fails
+    midway sends some twice, and the header is what tells a consumer so.
     """
 
     spark: SparkSession
@@ -68,7 +68,7 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options())
         return from_records(reader.load())
 
-    def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
+    def send(self, messages: DataFrame) -> None:
         to_records(messages).write.format("kafka").options(**self.write_options()).save()
 
 
@@ -110,9 +110,9 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return self.folder.stream()
 
-    def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
+    def send(self, messages: DataFrame) -> None:
         """Each task appends to a partition of its own, at offsets above those of older batches."""
-        number = self.folder.next_number() if batch_id is None else batch_id
+        number = self.folder.next_number()
         place_in_task = F.monotonically_increasing_id() % 2**self._OFFSET_BITS
         records = messages.select(
             "msg_key",

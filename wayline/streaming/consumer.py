@@ -37,7 +37,7 @@ class PositionIndexer(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as unpacked:
-            self.index.write(live_position_documents(messages.vehicles_of(unpacked)), batch_id)
+            self.index.write(live_position_documents(messages.vehicles_of(unpacked)))
             self.quarantine.write(messages.rejects_of(unpacked), batch_id)
 
 
@@ -115,7 +115,7 @@ class StatusCounter(LiveTableJob):
         self.refresh_view()
         if self.index:
             newest = activity.latest_closed_window(self.counts.read(), self.clock)
-            self.index.write(with_doc_id(newest, STATUS_WINDOW), batch_id)
+            self.index.write(with_doc_id(newest, STATUS_WINDOW))
 
     def read(self) -> DataFrame:
         return self.counts.read().withColumn("is_closed", activity.is_closed(self.clock))

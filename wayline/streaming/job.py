@@ -27,7 +27,7 @@ class StreamJob(ABC):
 
     The checkpoint and the job's tables live together under `work_dir`, which must be on shared
     storage. After a failure Spark repeats the last micro-batch under the same number, and
-    `process` writes under that number, so nothing is lost or stored twice.
+    `process` writes the job's own tables under that number, so nothing is lost or stored twice.
     """
 
     output_mode = "append"

@@ -39,7 +39,7 @@ class DistanceTracker(StreamJob):
         self.odometer = Odometer(spark, work_dir, slice_seconds)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.write(with_doc_id(self.odometer.add(batch, batch_id), ["trip"]), batch_id)
+        self.index.write(with_doc_id(self.odometer.add(batch, batch_id), ["trip"]))
 
 
 class Zone(NamedTuple):

@@ -13,7 +13,7 @@ from wayline.schemas import column_names
 from wayline.scratch import cached
 from wayline.sources.folders import BatchFolder
 from wayline.sources.keyed import KeyedTable
-from wayline.sources.topics import Topic
+from wayline.sources.topics import Topic, send_new
 from wayline.streaming.job import StreamJob
 
 _SEGMENTS = "capture_id string, segment int, last_name string"
@@ -54,29 +54,41 @@ class CapturePublisher(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Micro-batches take the even numbers, which leaves room for a flush after each.
         number = 2 * batch_id
+        is_repeat = self.segments.changes.has(number)
         with cached(batch) as files:
             self.segments.upsert(capture.file_summaries(files).drop("n_lines"), number)
             waiting = self.waiting.latest(before=number)
-            arriving = capture.name_within_files(capture.split_files(files))
+            arriving = capture.name_within_files(capture.split_files(files)).select(*waiting.columns)
             captures = files.select("capture_id").union(waiting.select("capture_id"))
-            self._publish(waiting.unionByName(arriving.select(*waiting.columns)), captures, number, give_up=False)
+            with cached(self._name(waiting.union(arriving), captures, number)) as lines:
+                self._publish(lines.where("is_certain"), number, is_repeat)
+                self.waiting.write(lines.where(~F.col("is_certain")).select(*waiting.columns), number)
 
     def flush(self) -> None:
-        """With the stream stopped, publish the waiting lines as if their missing files were empty."""
-        started, finished = self.segments.changes.next_number(), self.waiting.next_number()
-        if started > finished:
+        """With the stream stopped, publish the waiting lines as if their missing files were empty.
+
+        If this fails, run it again before the stream is resumed.
+        """
+        started, number = self.segments.changes.next_number(), self.waiting.next_number()
+        if started > number:
             raise RuntimeError("The last micro-batch is unfinished; resume the stream before a flush.")
         waiting = self.waiting.latest()
         if not waiting.isEmpty():
-            self._publish(waiting, waiting.select("capture_id"), finished, give_up=True)
+            self._publish(self._name(waiting, waiting.select("capture_id"), number), number, may_be_repeat=True)
+            self.waiting.write(waiting.limit(0), number)
 
-    def _publish(self, lines: DataFrame, captures: DataFrame, number: int, *, give_up: bool) -> None:
+    def _name(self, lines: DataFrame, captures: DataFrame, number: int) -> DataFrame:
+        """Add to the `lines` of `captures` their `inherited_name`, and whether their name `is_certain`."""
         names = inherited_names(self.segments.read(among=captures.distinct(), before=number + 1))
-        is_ready = F.isnotnull("event") | F.col("is_certain") | F.lit(give_up)
-        with cached(lines.join(names, list(FILE_KEY)).withColumn("is_ready", is_ready)) as settled:
-            ready = settled.where("is_ready").withColumn("event", F.coalesce("event", "inherited_name"))
-            with cached(capture.judge_lines(ready.select(*lines.columns))) as judged:
-                origin = column_names(FILE_LINE_ORIGIN)
-                self.topic.send(capture.encode_messages(judged, "landed_at", origin), number)
-                self.rejects.write(capture.rejected_lines(judged), number)
-            self.waiting.write(settled.where(~F.col("is_ready")).select(*lines.columns), number)
+        return lines.join(names, list(FILE_KEY)).withColumn("is_certain", F.isnotnull("event") | F.col("is_certain"))
+
+    def _publish(self, lines: DataFrame, number: int, may_be_repeat: bool) -> None:
+        """Send the messages of `lines`. Only a repeat has to look at what is on the topic already."""
+        named = lines.withColumn("event", F.coalesce("event", "inherited_name")).select(*column_names(_LINES))
+        with cached(capture.judge_lines(named)) as judged:
+            messages = capture.encode_messages(judged, "landed_at", column_names(FILE_LINE_ORIGIN))
+            if may_be_repeat:
+                send_new(self.topic, messages)
+            else:
+                self.topic.send(messages)
+            self.rejects.write(capture.rejected_lines(judged), number)
