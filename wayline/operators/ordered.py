@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wayline.functions.columns import ColumnOrName, column
+from wayline.session import SHUFFLE_PARTITIONS_SETTING
 
 MIN_PIECE_ROWS_SETTING = "spark.wayline.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 25_000
@@ -182,7 +183,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    n_tasks = min(int(settings.get("spark.sql.shuffle.partitions")), MAX_PIECES // PIECES_PER_TASK)
+    n_tasks = min(int(settings.get(SHUFFLE_PARTITIONS_SETTING)), MAX_PIECES // PIECES_PER_TASK)
     key_hash = F.xxhash64(*keys)
     n_rows, n_largest = _estimate_sizes(rows, key_hash, min(1.0, SAMPLES_PER_PIECE / min_rows))
     heavy_rows = max(2 * min_rows, n_rows / n_tasks)

@@ -22,17 +22,9 @@ from wayline.sources.topics import ORIGIN, FolderTopic
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots, updates and removals as one flat log of vehicle changes."""
-    return messages.changes(dataset.topic_messages(spark, data_dir)).select(
-        *REPORT_KEY,
-        "msg_time",
-        "event",
-        "id",
-        F.col("resource_type").alias("type"),
-        "current_status",
-        *COORDINATES,
-        "updated_at",
-        "trip",
-    )
+    columns = ["id", "resource_type", "current_status", *COORDINATES, "updated_at", "trip"]
+    changes = messages.changes(dataset.topic_messages(spark, data_dir), columns)
+    return changes.select(*REPORT_KEY, "msg_time", "event", *columns).withColumnRenamed("resource_type", "type")
 
 
 CHANGE_LOG_SQL = f"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 DEFAULT_SETTINGS = {
@@ -21,6 +23,10 @@ DEFAULT_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give `spark` each of `DEFAULT_SETTINGS` that its owner has not chosen a value for."""
     for name, value in DEFAULT_SETTINGS.items():
@@ -37,4 +43,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     chosen = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    return apply_defaults(builder.config(map=chosen).getOrCreate())
+    spark = builder.config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        # A stateful stream keeps a store per partition, and Spark's 200 would swamp one machine.
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return apply_defaults(spark)

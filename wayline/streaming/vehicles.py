@@ -32,7 +32,7 @@ class FleetTracker(StreamJob):
         self.fleet = KeyedTable(spark, f"{work_dir}/fleet", ["id"], self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return fleet.live_fleet(messages.changes(stream))
+        return fleet.live_fleet(messages.changes(stream, ["id", "updated_at", *fleet.WHEREABOUTS]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.fleet.upsert(batch.where(F.isnotnull("as_of")), batch_id)
