@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wayline.functions.columns import ColumnOrName, column
+from wayline.scratch import materialize
 from wayline.session import SHUFFLE_PARTITIONS_SETTING
 
 MIN_PIECE_ROWS_SETTING = "spark.wayline.minPieceRows"
@@ -175,14 +176,14 @@ def _estimate_sizes(rows: DataFrame, key_hash: Column, fraction: float) -> tuple
     return n_all / fraction, n_largest / fraction
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int) -> _Cuts | None:
     """Sample `rows` and cut every key that is more than one task's fair share and fills two pieces.
 
     The cuts end up as constants in the plan, so a task that is run again puts every row in the
     same piece. They affect only the balance of the work, never the result.
     """
     settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    min_rows = int(settings.get(MIN_PIECE_ROWS_SETTING, str(min_rows)))
     n_tasks = min(int(settings.get(SHUFFLE_PARTITIONS_SETTING)), MAX_PIECES // PIECES_PER_TASK)
     key_hash = F.xxhash64(*keys)
     n_rows, n_largest = _estimate_sizes(rows, key_hash, min(1.0, SAMPLES_PER_PIECE / min_rows))
@@ -234,14 +235,21 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        distinct: bool = False,
+        min_piece_rows: int = DEFAULT_MIN_PIECE_ROWS,
     ) -> Sequences:
         """Arrange `rows` by `keys` and by `order`, in which no two rows of a key may tie.
 
         With `distinct`, rows that tie are copies and count once. `rows` is sampled right away and
-        read again later, so materialize it first if it is costly to compute.
+        read again later, so materialize it first if it is costly to compute. Lower `min_piece_rows`
+        for rows that are large or slow to work on; the session's setting overrides it.
         """
-        cuts = _find_cuts(rows, keys, order)
+        cuts = _find_cuts(rows, keys, order, min_piece_rows)
         if cuts is None:
             return cls(rows, tuple(keys), tuple(order), None, distinct)
         if distinct and cuts.has_many_copies:
@@ -277,7 +285,9 @@ class Sequences:
         if self._is_heavy is not None:
             key = F.struct(*self.keys).alias("_key")
             merged = {name: step.merge(F.col(name), F.col(f"_carried_{name}")) for name, step in steps.items()}
-            joined = rows.select("*", key).join(F.broadcast(self._carries(key, steps)), ["_key", PIECE], "left")
+            # Stored, so that a later step builds on these few rows and not on the plan that led to them.
+            carries = materialize(self._carries(key, steps), "carries")
+            joined = rows.select("*", key).join(F.broadcast(carries), ["_key", PIECE], "left")
             rows = joined.withColumns(merged).select(*rows.columns)
         return replace(self, _rows=rows, _has_copies=False)
 
