@@ -20,7 +20,10 @@ from wayline.session import apply_defaults
 SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _LIBRARY_FOLDER = str(Path(__file__).resolve().parents[2])
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
@@ -37,15 +40,16 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Materialize `rows` in the shared folder, and free the shuffle files that it took right away."""
+    """Materialize `rows` compactly in the shared folder, and free the shuffle files that it took right away."""
     settings = rows.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        return materialize(rows, label)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    unchosen = [name for name in _STORE_SETTINGS if settings.get(name, None) is None]
+    for name in unchosen:
+        settings.set(name, _STORE_SETTINGS[name])
     try:
         return materialize(rows, label)
     finally:
-        settings.unset(_SHUFFLE_CLEANUP_SETTING)
+        for name in unchosen:
+            settings.unset(name)
 
 
 def whole_text(name: str = "text") -> Column:
