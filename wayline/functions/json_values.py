@@ -2,11 +2,13 @@
 
 Spark's parsers stop at the end of the first value and ignore what follows. Each reader here
 therefore puts the text in an array, followed by a seal, and accepts it only if that seal is found
-as the second element.
+as the second element. The seal is drawn at random in each process, so that no input can hold it.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from wayline.session import apply_defaults
 # Only a JSON object can be read as this type, whatever its keys.
 ANY_OBJECT = "struct<_: int>"
 
-_SEAL = '{"_is_seal":true}'
+_SEAL_VALUE = secrets.token_hex(8)
+_SEAL = f'{{"_seal":"{_SEAL_VALUE}"}}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_faulty"}
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# Also without separators, without seconds or minutes, and with a decimal comma.
+_ANY_ISO_INSTANT = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def read_object(text: ColumnOrName, fields: str) -> Column:
@@ -35,9 +40,9 @@ def with_flawless(rows: DataFrame, name: str, text: Column, fields: str) -> Data
     This is the fastest way to read JSON, but it cannot say what is wrong with the other texts.
     """
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(f",{_SEAL}]}}"))
-    parsed = read_object(sealed, f"pair array<struct<{fields}, _is_seal boolean>>, _faulty string")
+    parsed = read_object(sealed, f"pair array<struct<{fields}, _seal string>>, _faulty string")
     pair = F.col(f"{name}.pair")
-    is_flawless = F.isnull(f"{name}._faulty") & F.get(pair, 1)["_is_seal"]
+    is_flawless = F.isnull(f"{name}._faulty") & (F.get(pair, 1)["_seal"] == _SEAL_VALUE)
     return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, F.when(is_flawless, pair[0]))
 
 
@@ -45,7 +50,7 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add `text` in parsed form for `json_at`, or null unless it is exactly one valid JSON value."""
     apply_defaults(rows.sparkSession)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_SEAL}]")))
-    is_sealed = F.try_variant_get(F.col(name), "$[1]._is_seal", "boolean")
+    is_sealed = F.try_variant_get(F.col(name), "$[1]._seal", "string") == _SEAL_VALUE
     return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, F.when(is_sealed, F.col(name)))
 
 
@@ -71,7 +76,11 @@ def json_type(value: ColumnOrName) -> Column:
 
 def iso_instant(text: ColumnOrName) -> Column:
     """`text` as a timestamp, or null unless it is ISO 8601 with an offset."""
-    return F.when(column(text).rlike(_ISO_INSTANT), column(text).try_cast("timestamp"))
+    text = column(text)
+    with_gaps = F.regexp_replace(text, _ANY_ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$7$8")
+    spelt_out = F.regexp_replace(with_gaps, r"(?<=[:.])(?!\d)", "00")
+    usual = F.when(text.rlike(_ISO_INSTANT), text).when(text.rlike(_ANY_ISO_INSTANT), spelt_out)
+    return usual.try_cast("timestamp")
 
 
 def json_string(text: ColumnOrName) -> Column:

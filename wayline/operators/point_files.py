@@ -13,6 +13,10 @@ from wayline.scratch import materialize
 POINT = ("trip", "longitude", "latitude")
 
 _FIELDS = "trip string, longitude string, latitude string, count string"
+# The CSV parser fails on more than 20,480 fields, which takes a line of at least as many bytes.
+_MAX_SAFE_BYTES = 20_000
+_FIELD = r'(?:"(?:[^"\\]++|\\.?)*+"?)?[^,]*+'
+_FIRST_FOUR_FIELDS = rf"(?s)^{_FIELD}(?:,{_FIELD}){{0,3}}"
 _DECIMAL_NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 _WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 
@@ -32,7 +36,9 @@ def parse_points(lines: DataFrame) -> DataFrame:
 
     `usable` says whether a distance can be measured: there is a trip and a point in range.
     """
-    fields = evaluated_once(F.from_csv("line", _FIELDS))
+    is_safe = F.octet_length("line") <= _MAX_SAFE_BYTES
+    wanted = F.when(is_safe, F.col("line")).otherwise(F.regexp_extract("line", _FIRST_FOUR_FIELDS, 0))
+    fields = evaluated_once(F.from_csv(wanted, _FIELDS))
     split = lines.where(F.col("line") != "").withColumn("_fields", fields)
     typed = split.withColumns(
         {
