@@ -186,3 +186,20 @@ def test_route_shapes_follow_the_road_in_both_directions(spark):
         assert great_circle_km(vertices[0], start) < 0.02 and great_circle_km(vertices[-1], end) < 0.02
         assert max(min(great_circle_km(vertex, point) for point in road) for vertex in vertices) < 0.02
         assert line["length_km"] == pytest.approx(3, rel=0.03)
+
+
+def test_a_rare_return_direction_and_a_rare_branch_get_their_lines(spark):
+    def lap(number, stops):
+        fields = {"trip": f"t{number}", "current_status": "STOPPED"}
+        return [
+            report(1_000 * number + n, stop=stop, current_stop_sequence=n + 3 * (stops[0] == "c"), **fields, **where)
+            for n, stop in enumerate(stops)
+            for where in [place(north_m=500 * "abcxy".index(stop))]
+        ]
+
+    laps = [*["abc"] * 30, "cba", "abcxy"]
+    rows = [row for number, stops in enumerate(laps) for row in lap(number, stops)]
+    lines = shapes.route_shapes(positions(spark, rows))
+    assert values(lines, "direction", "variant", "first_stop", "n_laps", "n_vertices", "n_reports") == [
+        (0, 0, "a", 31, 3, 93), (0, 1, "a", 31, 2, 2), (1, 0, "c", 1, 3, 3)
+    ]

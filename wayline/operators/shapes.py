@@ -15,10 +15,7 @@ from wayline.scratch import materialize
 _SEQUENCE = "current_stop_sequence"
 _LINE = ["route", "origin"]
 
-# A second starting point is a direction if it has this share of the first one's laps.
-_MIN_DIRECTION_SHARE = 0.25
-
-# A section belongs to the line if it has this share of the reports of a typical section.
+# A section belongs to the main line if it has this share of the reports of a typical section.
 _MIN_SECTION_SHARE = 0.1
 
 
@@ -26,29 +23,35 @@ def route_shapes(positions: DataFrame, spacing_m: float = 50) -> DataFrame:
     """One GeoJSON line per route and direction, with a vertex about every `spacing_m`.
 
     A lap is one pass along the route; it ends where the stop sequence falls back. Its direction is
-    the stop that it starts from, and a route has one or two. A section is the way to one stop.
+    the stop that it starts from, numbered from 0 by `n_laps`. A section is the way to one stop.
     Within a section, reports are grouped by how far they still are from the stop, and the median
     of each group is a vertex, so that jitter, spikes and occasional detours leave no trace.
+
+    Nothing is left out for being rare. Sections that few laps take make further lines of their
+    direction, with a `variant` above 0, and laps that join midway make a direction of their own. A base
+    map can keep `variant` 0 where `lap_share`, the direction's share of its route's laps, is large.
     """
     points = materialize(_lap_points(positions), "laps")
-    directions = _directions(points)
-    sections = materialize(_sections(points.join(directions, _LINE, "left_semi")), "sections")
+    sections = materialize(_sections(points), "sections")
 
     step = F.round(1000 * km_to("stop_place") / spacing_m)
     vertices = (
         points.join(sections, [*_LINE, _SEQUENCE, "stop"])
         .where((step == 0) | (step * spacing_m < 1000 * F.col("length_km") - spacing_m / 2))
-        .groupBy(*_LINE, _SEQUENCE, (-step).alias("progress"))
-        .agg(*(_median(F.col(axis)).alias(axis) for axis in COORDINATES))
+        .groupBy(*_LINE, "variant", _SEQUENCE, (-step).alias("progress"))
+        .agg(F.count("*").alias("n_reports"), *(_median(F.col(axis)).alias(axis) for axis in COORDINATES))
     )
     # A line has one vertex per step along its route, however many reports went into it.
     line = F.sort_array(F.collect_list(F.struct(_SEQUENCE, "progress", *COORDINATES)))
-    lines = vertices.groupBy(*_LINE).agg(line.alias("line")).where(F.size("line") >= 2)
-    return lines.join(directions, _LINE).select(
+    lines = vertices.groupBy(*_LINE, "variant").agg(line.alias("line"), F.sum("n_reports").alias("n_reports"))
+    return lines.where(F.size("line") >= 2).join(_directions(points), _LINE).select(
         "route",
         "direction",
+        "variant",
         F.col("origin.stop").alias("first_stop"),
         "n_laps",
+        "lap_share",
+        "n_reports",
         F.size("line").alias("n_vertices"),
         _length_km(F.col("line")).alias("length_km"),
         line_string(vertex_list(F.col("line"))).alias("geojson"),
@@ -74,42 +77,37 @@ def _lap_points(positions: DataFrame) -> DataFrame:
 
 
 def _directions(points: DataFrame) -> DataFrame:
-    """Each route's one or two usual origins, numbered from 0 with the more common first."""
-    by_laps = Window.partitionBy("route").orderBy(F.desc("n_laps"), "origin")
-    return (
-        points.where("starts_lap")
-        .groupBy(*_LINE)
-        .agg(F.count("*").alias("n_laps"))
-        .withColumn("rank", F.row_number().over(by_laps))
-        .where(F.col("rank") <= 2)
-        .withColumn("usual", F.first(F.struct("n_laps", "origin")).over(by_laps))
-        # Laps that join the route midway are the same direction again, not another.
-        .where(F.col(f"origin.{_SEQUENCE}") == F.col(f"usual.origin.{_SEQUENCE}"))
-        .where(F.col("n_laps") >= _MIN_DIRECTION_SHARE * F.col("usual.n_laps"))
-        .select(*_LINE, (F.col("rank") - 1).alias("direction"), "n_laps")
+    """Each route's origins, numbered from 0 with the more common first."""
+    route = Window.partitionBy("route")
+    origins = points.where("starts_lap").groupBy(*_LINE).agg(F.count("*").alias("n_laps"))
+    return origins.withColumns(
+        {
+            "direction": F.row_number().over(route.orderBy(F.desc("n_laps"), "origin")) - 1,
+            "lap_share": F.col("n_laps") / F.sum("n_laps").over(route),
+        }
     )
 
 
 def _sections(points: DataFrame) -> DataFrame:
-    """Per line and place in its sequence: the usual stop, where that is, and how far from the last."""
+    """Per line, place in its sequence and stop: its `variant`, where it is, and how far from the main line's last."""
     place = (
         F.coalesce(_median(F.when(F.col("is_stopped"), F.col(axis))), _median(F.col(axis))).alias(axis)
         for axis in COORDINATES
     )
-    candidates = points.groupBy(*_LINE, _SEQUENCE, "stop").agg(
+    sections = points.groupBy(*_LINE, _SEQUENCE, "stop").agg(
         F.count("*").alias("n_reports"), F.struct(*place).alias("stop_place")
     )
-    usual = F.max(F.struct("n_reports", "stop", "stop_place")).alias("usual")
     whole_line = Window.partitionBy(*_LINE)
-    before = F.lag("stop_place").over(whole_line.orderBy(_SEQUENCE))
+    rivals = Window.partitionBy(*_LINE, _SEQUENCE).orderBy(F.desc("n_reports"), F.desc("stop"))
+    ranked = sections.withColumns({"rank": F.row_number().over(rivals) - 1, "most": F.first("n_reports").over(rivals)})
+    typical = F.avg(F.when(F.col("rank") == 0, F.col("n_reports"))).over(whole_line)
+    variant = F.col("rank") + (F.col("most") < _MIN_SECTION_SHARE * typical).cast("int")
+
+    earlier = whole_line.orderBy(F.col(_SEQUENCE).cast("bigint")).rangeBetween(Window.unboundedPreceding, -1)
+    before = F.last(F.when(F.col("variant") == 0, F.col("stop_place")), ignorenulls=True).over(earlier)
     length_km = haversine_km(before["latitude"], before["longitude"], "stop_place.latitude", "stop_place.longitude")
-    return (
-        candidates.groupBy(*_LINE, _SEQUENCE)
-        .agg(usual)
-        .select(*_LINE, _SEQUENCE, "usual.*")
-        .withColumn("typical", F.avg("n_reports").over(whole_line))
-        .where(F.col("n_reports") >= _MIN_SECTION_SHARE * F.col("typical"))
-        .select(*_LINE, _SEQUENCE, "stop", "stop_place", length_km.alias("length_km"))
+    return ranked.withColumn("variant", variant).select(
+        *_LINE, "variant", _SEQUENCE, "stop", "stop_place", length_km.alias("length_km")
     )
 
 
