@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,10 @@ SLICE = "slice"
 N_SHELVES = 4096
 _SHELF = "shelf"
 
+# Files are sorted by a hash of slice and keys. Up to this many of those are handed to the scan as a filter.
+_GROUP = "group_hash"
+_MAX_FILTER_GROUPS = 1000
+
 
 @dataclass(frozen=True)
 class History:
@@ -24,7 +31,8 @@ class History:
 
     A job that accepts rows however late they are has to remember all of them. Keeping them here
     rather than in Spark's state store puts them on cheap shared storage, and a batch reads back
-    only the slices that it touches. A batch that is run again appends its rows again, so readers
+    only the slices that it touches; of a slice that only a few late rows touch, just the pages that
+    hold their keys. A batch that is run again appends its rows again, so readers
     must not mind copies.
     """
 
@@ -32,20 +40,38 @@ class History:
     path: str
     keys: Sequence[str]
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        shelf = F.pmod(F.col(SLICE), F.lit(N_SHELVES))
+        return rows.withColumns({_SHELF: shelf, _GROUP: F.xxhash64(SLICE, *self.keys)})
+
     def append(self, rows: DataFrame) -> None:
-        shelved = rows.withColumn(_SHELF, F.pmod(F.col(SLICE), F.lit(N_SHELVES)))
+        """Add a file to each shelf that `rows` touch, or several if they are many."""
+        shelved = self._placed(rows).hint("rebalance", _SHELF).sortWithinPartitions(_SHELF, _GROUP)
         shelved.write.partitionBy(_SHELF).mode("append").parquet(self.path)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their keys and slice with any of `rows`."""
-        shelves = rows.select(F.pmod(F.col(SLICE), F.lit(N_SHELVES))).distinct().collect()
-        folders = [f"{self.path}/{_SHELF}={shelf}" for (shelf,) in shelves]
-        folders = [folder for folder in folders if exists(self.spark, folder)]
-        if not folders:
-            return no_rows(self.spark, rows.schema)
         groups = [*self.keys, SLICE]
-        stored = self.spark.read.schema(rows.schema).parquet(*folders)
-        return join_groups(stored, rows.select(*groups).distinct(), groups, "left_semi")
+        touched = self._placed(rows.select(*groups).distinct())
+        sizes = touched.groupBy(_SHELF).count().orderBy("count", _SHELF).collect()
+        sizes = [(shelf, size) for shelf, size in sizes if exists(self.spark, self._folder(shelf))]
+        if not sizes:
+            return no_rows(self.spark, rows.schema)
+        n_sparse = bisect_right(list(accumulate(size for _, size in sizes)), _MAX_FILTER_GROUPS)
+        sparse, dense = ([shelf for shelf, _ in part] for part in (sizes[:n_sparse], sizes[n_sparse:]))
+
+        reader = self.spark.read.schema(self._placed(rows).drop(_SHELF).schema)
+        parts = [reader.parquet(*map(self._folder, dense))] if dense else []
+        if sparse:
+            wanted = [group for (group,) in touched.where(F.col(_SHELF).isin(sparse)).select(_GROUP).collect()]
+            # Rows stored without the hash must still be found.
+            is_wanted = F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in wanted)})") | F.isnull(_GROUP)
+            parts.append(reader.parquet(*map(self._folder, sparse)).where(is_wanted))
+        stored = reduce(DataFrame.union, parts).drop(_GROUP)
+        return join_groups(stored, touched.select(*groups), groups, "left_semi")
+
+    def _folder(self, shelf: int) -> str:
+        return f"{self.path}/{_SHELF}={shelf}"
 
     def extend(self, rows: DataFrame) -> DataFrame:
         """Append `rows`, and return them with the older rows of the same keys and slices."""
