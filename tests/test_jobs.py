@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -31,7 +32,7 @@ from wayline.sources.topics import FolderTopic
 
 
 def _quarantined(spark, path):
-    return BatchFolder(spark, str(path)).latest().where("verdict = 'quarantined'")
+    return spark.read.parquet(str(path)).where("verdict = 'quarantined'")
 
 
 def _files_under(path) -> set:
@@ -61,6 +62,50 @@ def test_the_backfill_repeats_no_row_when_run_again(spark, tmp_path):
     assert values(index.read(), "trip", "n_points", "total_distance_km") == [("t1", 2, 2.0)]
     assert FolderTopic(spark, f"{tmp_path}/topic").read().count() == 2
     assert values(_quarantined(spark, tmp_path / "lines"), "reason") == [("bad_utf8",)]
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("lines", "positions")] == [3, 2]
+
+
+class _WatchedTopic(FolderTopic):
+    """Counts how often it is read, and can fail just after a send."""
+
+    n_reads, fails = 0, False
+
+    def read(self):
+        self.n_reads += 1
+        return super().read()
+
+    def send(self, messages):
+        super().send(messages)
+        if self.fails:
+            raise RuntimeError("stopped on purpose")
+
+
+def test_the_producer_keeps_line_order_and_reads_the_topic_only_after_a_failure(strained, tmp_path):
+    topic = _WatchedTopic(strained, f"{tmp_path}/topic")
+    lines = ["event: update", *(f"data: {n}" for n in range(1, 120))]
+    reads = []
+    for n_lines, topic.fails in ((30, False), (60, False), (80, True), (100, False), (120, False)):
+        with suppress(RuntimeError):
+            producer.publish_lines(feed_lines(strained, c=lines[:n_lines]), topic, str(tmp_path))
+        reads.append(topic.n_reads)
+    assert reads == [0, 0, 0, 1, 1]
+    sent = values(topic.read(), "msg_partition", "msg_offset", "msg_value")
+    in_topic_order = [(partition, json.loads(value)["data"]) for partition, _, value in sent]
+    assert in_topic_order == sorted(in_topic_order)
+    assert sorted(n for _, n in in_topic_order) == list(range(1, 120))
+
+
+def test_a_trip_that_falls_to_zero_or_vanishes_leaves_the_index(spark, tmp_path):
+    index = FolderIndex(spark, f"{tmp_path}/index")
+    moving = [f"{trip},0,{latitude},1" for trip in "abc" for latitude in (0, 1)]
+
+    def indexed(snapshots):
+        distances.distances_from_point_files(point_lines(spark, snapshots), index, str(tmp_path))
+        return values(index.read(), "snapshot_id", "trip")
+
+    assert len(indexed({1: moving[:2], 2: moving})) == 4
+    assert indexed({2: ["a,0,0,1", "a,0,0,2", *moving[4:]]}) == [(1, "a"), (2, "c")]
+    assert indexed({2: moving[:2]}) == [(1, "a"), (2, "a")]
 
 
 def test_a_second_distance_run_replaces_the_documents_of_the_first(spark, tmp_path):

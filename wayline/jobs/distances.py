@@ -1,4 +1,4 @@
-"""The distance job, starting from any stage of the feed. Each run replaces its documents."""
+"""The distance job, starting from any stage of the feed. A run also removes the trips that no longer moved."""
 
 from __future__ import annotations
 
@@ -24,20 +24,21 @@ def distances_from_point_files(lines: DataFrame, index: Index, work_dir: str) ->
     """Measure each trip in each snapshot of the point files.
 
     The files hold no times, so a trip's points follow the order of the files and their lines.
-    Lines without a usable trip and point are quarantined in `points`.
+    Lines without a usable trip and point are quarantined in `points`. The documents of these
+    snapshots are replaced, and those of others stay.
     """
     usable = F.col("usable")
     parsed = parse_points(lines).withColumn("line", F.when(~usable, F.col("line")))
-    points = sift(parsed, ~usable, f"{work_dir}/points").accepted
+    points = sift(parsed, ~usable, f"{work_dir}/points", "snapshot_id").accepted
     path, order = ["snapshot_id", "trip"], ["file_name", "line_no"]
     paths = Sequences.of(points.select(*path, *order, *COORDINATES), path, order)
-    index.write(with_doc_id(path_distances(paths).drop("n_points"), path))
+    index.replace(with_doc_id(path_distances(paths).drop("n_points"), path), lines.select("snapshot_id").distinct())
 
 
 def distances_from_messages(messages: DataFrame, index: Index, work_dir: str) -> None:
     """Measure each trip in true travel order. Positions and rejects are stored in `positions`."""
     positions = sift_messages(messages, f"{work_dir}/positions").accepted
-    index.write(with_doc_id(trip_distances(positions), ["trip"]))
+    index.replace(with_doc_id(trip_distances(positions), ["trip"]))
 
 
 def distances_from_captures(files: DataFrame, index: Index, work_dir: str) -> None:
@@ -51,7 +52,7 @@ def distances_from_captures(files: DataFrame, index: Index, work_dir: str) -> No
     positions = sift_messages(messages, f"{work_dir}/positions", ORIGIN).accepted
     order = ["report_time", "capture_id", "segment", "file_line", "item_pos"]
     points = located(positions, "trip").select("*", f"{ORIGIN}.*").select("trip", *order, *COORDINATES)
-    index.write(with_doc_id(path_distances(Sequences.of(points, ["trip"], order)), ["trip"]))
+    index.replace(with_doc_id(path_distances(Sequences.of(points, ["trip"], order)), ["trip"]))
 
 
 class Odometer:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.jobs.quarantine import sift
+from wayline.jobs.quarantine import sift, store_new
 from wayline.operators import capture
 from wayline.operators.messages import pack_positions
 from wayline.schemas import column_names
@@ -18,13 +18,44 @@ FILE_LINE_ORIGIN = "capture_id string, segment int, file_name string, file_line
 REPLAY_ORIGIN = "msg_partition int, msg_offset bigint"
 
 
+class SendLedger:
+    """Notes which lines have gone to a topic, so that only a send that was cut off has to consult the topic.
+
+    A run notes the keys of its new lines in `begun`, sends them, and then marks that batch in `finished`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, origin: str) -> None:
+        self.origin = origin
+        self.begun = BatchFolder(spark, f"{path}/begun", origin)
+        self.finished = BatchFolder(spark, f"{path}/finished")
+
+    def send(self, lines: DataFrame, time: str, topic: Topic) -> None:
+        """Send the accepted `lines` that no earlier run has sent, in their order within each partition."""
+        key = column_names(self.origin)
+        begun, finished = self.begun.batches(), self.finished.batches()
+        if finished:
+            lines = lines.join(self.begun.read(finished), key, "left_anti")
+        number = self.begun.write(lines.select(*key))
+        if self._has_doubts(begun, finished):
+            send_new(topic, capture.encode_messages(lines, time, key), self.origin)
+        else:
+            topic.send(capture.encode_messages(lines.sortWithinPartitions(*key), time, key))
+        self.finished.mark(number)
+
+    def _has_doubts(self, begun: list[int], finished: list[int]) -> bool:
+        """True while a send that was cut off has lines that no finished one has made up for."""
+        cut_off = sorted(set(begun) - set(finished))
+        key = column_names(self.origin)
+        return bool(cut_off) and not self.begun.read(cut_off).join(self.begun.read(finished), key, "left_anti").isEmpty()
+
+
 def _publish(named: DataFrame, time: str, origin: str, topic: Topic, work_dir: str) -> None:
-    lines = sift(capture.judge_lines(named), F.isnotnull("reason"), f"{work_dir}/lines")
-    send_new(topic, capture.encode_messages(lines.accepted, time, column_names(origin)))
+    lines = sift(capture.judge_lines(named), F.isnotnull("reason"), f"{work_dir}/lines", time)
+    SendLedger(named.sparkSession, f"{work_dir}/ledger", origin).send(lines.accepted, time, topic)
 
 
 def publish_lines(lines: DataFrame, topic: Topic, work_dir: str) -> None:
-    """Publish the messages in captured `lines`, except those that an earlier run has published.
+    """Publish the messages in captured `lines`, except those that an earlier run with this `work_dir` has.
 
     Skipped lines are quarantined with their reasons in `lines`, and `volume` says how much each
     capture received.
@@ -34,10 +65,14 @@ def publish_lines(lines: DataFrame, topic: Topic, work_dir: str) -> None:
 
 
 def publish_files(files: DataFrame, topic: Topic, work_dir: str) -> None:
-    """Like `publish_lines` for landed files. A message takes the time at which its file landed."""
-    _publish(capture.name_file_lines(files), "landed_at", FILE_LINE_ORIGIN, topic, work_dir)
+    """Like `publish_lines` for landed files. A message takes the time at which its file landed.
+
+    Files that are not named like segments are listed in `stray_files`.
+    """
+    store_new(capture.stray_files(files), f"{work_dir}/stray_files")
+    _publish(capture.name_file_lines(capture.segments_of(files)), "landed_at", FILE_LINE_ORIGIN, topic, work_dir)
 
 
 def replay_positions(positions: DataFrame, topic: Topic) -> None:
     """Publish stored positions as the messages that they once came in, each message once."""
-    send_new(topic, pack_positions(positions))
+    send_new(topic, pack_positions(positions), REPLAY_ORIGIN)

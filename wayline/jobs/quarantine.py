@@ -1,13 +1,15 @@
-"""Storing good rows and faulty ones apart, in a single pass over the input."""
+"""Storing good rows and faulty ones apart, each once however often a job is run."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.messages import rejects_of, unpack, vehicles_of
+from wayline.scratch import materialize
 from wayline.sources.folders import BatchFolder
 
 _VERDICT = "verdict"
@@ -18,15 +20,31 @@ class Sifted(NamedTuple):
     quarantined: DataFrame
 
 
-def sift(rows: DataFrame, is_faulty: Column, path: str) -> Sifted:
-    """Store `rows` in the partitions `verdict=accepted` and `verdict=quarantined` of a new batch."""
+def store_new(rows: DataFrame, path: str, rising: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add the `rows` that the batches at `path` lack as a further batch, and return all `rows`, computed once.
+
+    `rising` names a column that grows from run to run, so that the files of older runs can be skipped.
+    """
+    folder = BatchFolder(rows.sparkSession, path, rows.schema)
+    if not folder.batches():
+        return folder.replace(rows, partition_by)
+    rows = materialize(rows, "rerun")
+    stored = folder.read().select(*rows.columns)
+    if rising:
+        stored = stored.where(F.col(rising) >= F.lit(rows.agg(F.min(rising)).first()[0]))
+    folder.write(rows.exceptAll(stored), partition_by=partition_by)
+    return rows
+
+
+def sift(rows: DataFrame, is_faulty: Column, path: str, rising: str | None = None) -> Sifted:
+    """Part `rows`, and store the new ones in the partitions `verdict=accepted` and `verdict=quarantined`."""
     judged = rows.withColumn(_VERDICT, F.when(is_faulty, "quarantined").otherwise("accepted"))
-    stored = BatchFolder(rows.sparkSession, path).replace(judged, partition_by=[_VERDICT])
+    stored = store_new(judged, path, rising, [_VERDICT])
     return Sifted(*(stored.where(F.col(_VERDICT) == name).drop(_VERDICT) for name in Sifted._fields))
 
 
 def sift_messages(messages: DataFrame, path: str, *carried: str) -> Sifted:
     """Store the messages' flattened positions, and the unreadable messages with their reasons."""
     is_reject = F.isnotnull("reason")
-    stored = sift(unpack(messages).where(F.col("is_vehicle") | is_reject), is_reject, path)
+    stored = sift(unpack(messages).where(F.col("is_vehicle") | is_reject), is_reject, path, "msg_offset")
     return Sifted(vehicles_of(stored.accepted, *carried), rejects_of(stored.quarantined))

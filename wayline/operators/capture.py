@@ -51,6 +51,16 @@ def _as_text(raw_line: Column) -> Column:
     return F.try_validate_utf8(F.encode(raw_line, _BYTES_AS_TEXT).cast("string"))
 
 
+def segments_of(files: DataFrame) -> DataFrame:
+    """The `files` that have a place in a capture."""
+    return files.where(F.isnotnull("segment"))
+
+
+def stray_files(files: DataFrame) -> DataFrame:
+    """The other `files`, with the `reason` why they are not read."""
+    return files.where(F.isnull("segment")).select("file_name", "landed_at", F.lit("bad_file_name").alias("reason"))
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """One row per non-empty line, with `file_line`, `n_bytes` and `line` in place of `body`.
 

@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayline.sources.folders import BATCH, BatchFolder
+from wayline.sources.folders import BATCH, FILE_STREAM_OPTIONS, BatchFolder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_CAPTURE_AND_SEGMENT = r"([^/]+)/(\d+)[^/]*$"
+_CAPTURE_AND_SEGMENT = r"([^/]+)/(?:(\d+)\.sse|[^/]*)$"
 
 # Headerless, and without the trimming that would merge trips that differ in their spaces.
 _POINT_FILE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_capture_files(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
-    """Files at `<path>/<capture>/<segment>.<anything>`, as in `schemas.CAPTURE_FILES`."""
-    reader = spark.readStream if streaming else spark.read
-    files = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .options(recursiveFileLookup="true", pathGlobFilter="[0-9]*")
-        .load(path)
-    )
+    """All files under `path`, however old, as in `schemas.CAPTURE_FILES`.
+
+    A file that is not named `<capture>/<segment>.sse`, such as one still being written, has a null
+    `segment`. Only names that start with a dot or an underscore are hidden, as everywhere in Spark.
+    """
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
+    files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true").load(path)
     return files.select(
         F.regexp_extract("path", _CAPTURE_AND_SEGMENT, 0).alias("file_name"),
         F.regexp_extract("path", _CAPTURE_AND_SEGMENT, 1).alias("capture_id"),
-        F.regexp_extract("path", _CAPTURE_AND_SEGMENT, 2).cast("int").alias("segment"),
+        F.regexp_extract("path", _CAPTURE_AND_SEGMENT, 2).try_cast("int").alias("segment"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("body"),
     )

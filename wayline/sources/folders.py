@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 BATCH = "batch"
 
+# A file stream by default skips files a week older than its newest, and takes a whole backlog as one batch.
+FILE_STREAM_OPTIONS = {"maxFileAge": "365000d", "maxFilesPerTrigger": "1000"}
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,6 +36,11 @@ def _listing(spark: SparkSession, pattern: str) -> str:
     return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found)) if found else "{}"
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The paths in a folder whose names hold no comma."""
+    return sorted(filter(None, _listing(spark, f"{path}/*").strip("{}").split(",")))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
@@ -87,6 +95,10 @@ class BatchFolder:
             raise OSError(f"Could not publish {self.batch_path(number)}; is there a second writer?")
         return number
 
+    def mark(self, number: int) -> None:
+        """Create the given batch without any rows, where only its being there matters."""
+        make_folder(self.spark, self.batch_path(number))
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` as the newest version, and return them as stored."""
         path = self.batch_path(self.write(rows, partition_by=partition_by))
@@ -114,7 +126,8 @@ class BatchFolder:
         """All batches, present and future, as a stream. The schema must be declared."""
         make_folder(self.spark, self.path)
         reader = self.spark.readStream.format(self.format).schema(self.schema)
-        return reader.options(recursiveFileLookup="true", **self.options, **options).load(self.path)
+        chosen = {"recursiveFileLookup": "true", **FILE_STREAM_OPTIONS, **self.options, **options}
+        return reader.options(**chosen).load(self.path)
 
     def _reader(self, schema: StructType | str | None):
         reader = self.spark.read.format(self.format).options(**self.options)

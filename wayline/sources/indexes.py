@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayline.operators.joins import join_groups
+from wayline.scratch import materialize
+from wayline.sources.folders import BatchFolder, subfolders
 from wayline.sources.keyed import KeyedTable
 
 DOC_ID = "doc_id"
@@ -19,6 +23,12 @@ class Index(Protocol):
 
     def write(self, documents: DataFrame) -> None: ...
 
+    def append(self, documents: DataFrame, writer: str, number: int) -> None:
+        """Like `write` for documents that never change, as a batch that its `writer` has numbered."""
+
+    def replace(self, documents: DataFrame, among: DataFrame | None = None) -> None:
+        """Write `documents` and remove all others, or all others that match a row of `among`."""
+
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -40,21 +50,58 @@ class SearchIndex:
         }
 
     def write(self, documents: DataFrame) -> None:
-        writer = documents.write.format(self.format).options(**self.write_options())
-        writer.mode("append").save(self.name)
+        self._send(documents, self.write_options())
+
+    def append(self, documents: DataFrame, writer: str, number: int) -> None:
+        self.write(documents)
+
+    def replace(self, documents: DataFrame, among: DataFrame | None = None) -> None:
+        """The new documents go in first, so a reader never misses one that stays."""
+        documents = materialize(documents, "documents")
+        self.write(documents)
+        options = {**self.write_options(), "es.index.read.missing.as.empty": "true"}
+        stored = documents.sparkSession.read.format(self.format).options(**options).schema(documents.schema)
+        stored = stored.load(self.name)
+        if among is not None:
+            stored = join_groups(stored, among, among.columns, "left_semi")
+        stale = materialize(stored.select(DOC_ID).join(documents, DOC_ID, "left_anti"), "stale-documents")
+        self._send(stale, {**self.write_options(), "es.write.operation": "delete"})
+
+    def _send(self, documents: DataFrame, options: Mapping[str, str]) -> None:
+        documents.write.format(self.format).options(**options).mode("append").save(self.name)
 
 
 class FolderIndex:
-    """Documents in a keyed Parquet table. Most are written once, so it is never compacted."""
+    """Documents in a keyed Parquet table, and beside it the plain batches of each writer that only appends.
+
+    An index that one writer has only appended to is read without a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, [DOC_ID], compact_every=None)
+        self.spark = spark
+        self.table = KeyedTable(spark, path, [DOC_ID])
+        self.appended_dir = f"{path}/appended"
 
     def write(self, documents: DataFrame) -> None:
         self.table.upsert(documents)
 
+    def append(self, documents: DataFrame, writer: str, number: int) -> None:
+        BatchFolder(self.spark, f"{self.appended_dir}/{writer}").write(documents, number)
+
+    def replace(self, documents: DataFrame, among: DataFrame | None = None) -> None:
+        """Appended documents stay."""
+        self.table.synchronize(documents, among=among)
+
     def read(self) -> DataFrame:
-        return self.table.read()
+        folders = (BatchFolder(self.spark, path) for path in subfolders(self.spark, self.appended_dir))
+        logs = [folder.read(numbers) for folder in folders if (numbers := folder.batches())]
+        if not logs:
+            return self.table.read()
+        appended = logs[0] if len(logs) == 1 else reduce(DataFrame.unionByName, logs).dropDuplicates([DOC_ID])
+        if not self.table.changes.batches():
+            return appended
+        written = self.table.read()
+        return written.unionByName(appended.join(written, DOC_ID, "left_anti"))
 
 
 def open_index(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Index:

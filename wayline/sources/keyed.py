@@ -37,7 +37,7 @@ class KeyedTable:
     def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were `before` a batch.
 
-        `among` holds some of the key columns, and keeps only the rows that match one of its own.
+        `among` holds some columns that never change for a key, and keeps only the rows that match one of its own.
         """
         base, newer = self._live_batches(before)
         versions = self.changes.read_numbered(newer) if newer or not base else None
@@ -72,7 +72,9 @@ class KeyedTable:
             .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("_new", "_old")))
             .where(~F.col("_new").eqNullSafe(F.col("_old")))
         )
-        changes = differing.select(*self.key, "_new.*", F.isnull("_new").alias(DELETED))
+        # A deleted row keeps its last values, so that reading `among` any of its columns finds the deletion.
+        changes = differing.select(*self.key, F.coalesce("_new", "_old").alias("_row"), F.isnull("_new").alias(DELETED))
+        changes = changes.select(*self.key, "_row.*", DELETED)
         self._write(changes.select(*rows.columns, DELETED), number)
 
     def _values(self, columns: Sequence[str]) -> list[str]:

@@ -16,6 +16,9 @@ ORIGIN = "origin"
 _LAYOUT = f"{schemas.MESSAGES}, {ORIGIN} string"
 _KAFKA_SCHEME = "kafka://"
 
+# A backlog is worked off in micro-batches of this many records, unless the options say otherwise.
+MAX_RECORDS_PER_TRIGGER = 10_000_000
+
 
 class Topic(Protocol):
     """Messages are read in the layout of `schemas.MESSAGES`, plus `origin`.
@@ -31,9 +34,13 @@ class Topic(Protocol):
     def send(self, messages: DataFrame) -> None: ...
 
 
-def send_new(topic: Topic, messages: DataFrame) -> None:
-    """Send the `messages` that are not on the topic yet, so that a rerun repeats none."""
-    topic.send(messages.join(topic.read().select(ORIGIN), ORIGIN, "left_anti"))
+def send_new(topic: Topic, messages: DataFrame, origin: str) -> None:
+    """Send the `messages` that are not on the topic yet, in the order of their origins, whose columns `origin` gives.
+
+    This reads the whole topic, so it is for when nothing else tells what has been sent.
+    """
+    unsent = messages.join(topic.read().select(ORIGIN), ORIGIN, "left_anti")
+    topic.send(unsent.sortWithinPartitions(F.from_json(ORIGIN, origin)))
 
 
 @dataclass(frozen=True)
@@ -65,8 +72,8 @@ class KafkaTopic:
         return from_records(self.spark.read.format("kafka").options(**self.read_options()).load())
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options())
-        return from_records(reader.load())
+        options = {"maxOffsetsPerTrigger": str(MAX_RECORDS_PER_TRIGGER), **self.read_options()}
+        return from_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame) -> None:
         to_records(messages).write.format("kafka").options(**self.write_options()).save()
@@ -101,14 +108,15 @@ class FolderTopic:
     # Room for this many messages per task and batch, as in `monotonically_increasing_id`.
     _OFFSET_BITS = 33
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> None:
         self.folder = BatchFolder(spark, path, _LAYOUT)
+        self.stream_options = options or {}
 
     def read(self) -> DataFrame:
         return self.folder.read()
 
     def stream(self) -> DataFrame:
-        return self.folder.stream()
+        return self.folder.stream(**self.stream_options)
 
     def send(self, messages: DataFrame) -> None:
         """Each task appends to a partition of its own, at offsets above those of older batches."""
@@ -126,9 +134,9 @@ class FolderTopic:
 
 
 def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
-    """The topic at `kafka://<servers>/<name>`, with connector `options`, or at a folder's path."""
+    """The topic at `kafka://<servers>/<name>` or at a folder's path, with `options` for its source."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, options)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}<servers>/<topic>, not {address!r}.")

@@ -41,7 +41,7 @@ class CapturePublisher(StreamJob):
 
     Only the lines before a file's first event line can depend on a file that has not landed. They
     are kept in `waiting` until it does, or until `flush` gives up on it. Skipped lines go to
-    `rejects` with their reasons.
+    `rejects` with their reasons, and files that are not named like segments to `stray_files`.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, topic: Topic) -> None:
@@ -50,12 +50,15 @@ class CapturePublisher(StreamJob):
         self.segments = KeyedTable(spark, f"{work_dir}/segments", FILE_KEY, _SEGMENTS)
         self.waiting = BatchFolder(spark, f"{work_dir}/waiting", _LINES)
         self.rejects = BatchFolder(spark, f"{work_dir}/rejects", f"{_LINES}, reason string")
+        self.stray_files = BatchFolder(spark, f"{work_dir}/stray_files")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Micro-batches take the even numbers, which leaves room for a flush after each.
         number = 2 * batch_id
         is_repeat = self.segments.changes.has(number)
-        with cached(batch) as files:
+        with cached(batch) as landed:
+            self.stray_files.write(capture.stray_files(landed), number)
+            files = capture.segments_of(landed)
             self.segments.upsert(capture.file_summaries(files).drop("n_lines"), number)
             waiting = self.waiting.latest(before=number)
             arriving = capture.name_within_files(capture.split_files(files)).select(*waiting.columns)
@@ -86,9 +89,10 @@ class CapturePublisher(StreamJob):
         """Send the messages of `lines`. Only a repeat has to look at what is on the topic already."""
         named = lines.withColumn("event", F.coalesce("event", "inherited_name")).select(*column_names(_LINES))
         with cached(capture.judge_lines(named)) as judged:
-            messages = capture.encode_messages(judged, "landed_at", column_names(FILE_LINE_ORIGIN))
+            key = column_names(FILE_LINE_ORIGIN)
+            messages = capture.encode_messages(judged.sortWithinPartitions(*key), "landed_at", key)
             if may_be_repeat:
-                send_new(self.topic, messages)
+                send_new(self.topic, messages, FILE_LINE_ORIGIN)
             else:
                 self.topic.send(messages)
             self.rejects.write(capture.rejected_lines(judged), number)
