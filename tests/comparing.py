@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 TABLES = ("vehicle_positions", "topic_messages", "feed_lines", "feed_files", "point_lines")
 
 # JSON text may be spelt in many ways, so these columns are compared by what they hold.
-_JSON_COLUMNS = ("geojson", "msg_value")
+_JSON_COLUMNS = ("geojson", "shape", "msg_value")
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

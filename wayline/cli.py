@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline import schemas
 from wayline.jobs import distances, producer
 from wayline.jobs.tables import PositionsTable
+from wayline.jobs.trajectories import index_trajectories
 from wayline.operators import documents
 from wayline.plans import Plan, all_plans
 from wayline.session import build_session
@@ -24,12 +25,14 @@ from wayline.sources.indexes import Index, open_index
 from wayline.sources.topics import Topic, open_topic
 from wayline.streaming.consumer import Consumer, ConsumerConfig
 from wayline.streaming.job import DEFAULT_INTERVAL, wait_for
+from wayline.streaming.paths import TrajectoryIndexer
 from wayline.streaming.producer import CapturePublisher
 
 _MAPPINGS = {
     "positions": documents.POSITION_MAPPING,
     "windows": documents.WINDOW_MAPPING,
     "distances": documents.DISTANCE_MAPPING,
+    "trajectories": documents.TRAJECTORY_MAPPING,
 }
 
 _WORK_HELP = "shared folder for the job's checkpoints, quarantine and tables"
@@ -94,6 +97,17 @@ def _reindex(args: argparse.Namespace) -> None:
     _index(args, args.index).write(documents.conformed_position_documents(_positions(args)))
 
 
+def _trajectories(args: argparse.Namespace) -> None:
+    """Write the map's lines to an index, one per vehicle, trip and day of the stored positions."""
+    index_trajectories(_positions(args), _index(args, args.index))
+
+
+def _trace(args: argparse.Namespace) -> None:
+    """Keep the map's lines current in an index as reports arrive on the topic."""
+    indexer = TrajectoryIndexer(_session(args), args.work, _index(args, args.index))
+    wait_for(indexer.start(_topic(args).stream(), None if args.once else args.every))
+
+
 def _replay(args: argparse.Namespace) -> None:
     """Publish stored positions to a topic, as the messages that they came in."""
     producer.replay_positions(_positions(args), _topic(args))
@@ -165,15 +179,16 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{name.replace('_', '-')}", required=True, help=meaning)
         return added
 
-    produce = command(_produce, captures="folder of <capture>/<segment> files", topic="target", work=_WORK_HELP)
+    produce = command(_produce, captures="folder of <capture>/<segment>.sse files", topic="target", work=_WORK_HELP)
     produce.add_argument("--every", help="keep running and look for new files this often, such as '15 seconds'")
     command(_flush, topic="target", work="the continuous producer's work folder")
 
     consume = command(
         _consume, topic="source", position_index="target for reports", window_index="target for counts", work=_WORK_HELP
     )
-    consume.add_argument("--every", default=DEFAULT_INTERVAL, help="time between triggers (default: %(default)s)")
-    consume.add_argument("--once", action="store_true", help="work off what is on the topic, then stop")
+    for job in (consume, command(_trace, topic="source", index="target", work=_WORK_HELP)):
+        job.add_argument("--every", default=DEFAULT_INTERVAL, help="time between triggers (default: %(default)s)")
+        job.add_argument("--once", action="store_true", help="work off what is on the topic, then stop")
 
     source = command(_distances, index="target", work=_WORK_HELP).add_mutually_exclusive_group(required=True)
     source.add_argument("--points", help="measure exported point files, in the order of their lines")
@@ -182,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_load, topic="source", table="folder of the table", load_id="name stored with the new rows")
     command(_reindex, positions="Parquet table of positions", index="target")
+    command(_trajectories, positions="Parquet table of positions", index="target")
     command(_replay, positions="Parquet table of positions", topic="target")
     command(_mapping).add_argument("name", choices=_MAPPINGS)
     command(_plans)

@@ -55,6 +55,25 @@ def latest_closed_window(counts: DataFrame, as_of: Clock) -> DataFrame:
     return closed.where(F.col("window_end") == closed.agg(F.max("window_end")).scalar())
 
 
+def publications(counts: DataFrame, as_of: Clock, tick_seconds: int) -> DataFrame:
+    """The rows of `counts` that were the newest closed window at some tick up to `as_of`, and at which.
+
+    Ticks are the multiples of `tick_seconds`. A window is the newest from the first tick after its end
+    up to the last at which the next window with a report has not closed yet.
+    """
+    ends = materialize(counts.select(F.lit(0).alias("feed"), "window_end").distinct(), "window-ends")
+    followed = Sequences.of(ends, ["feed"], ["window_end"]).add(next=following("window_end")).rows
+    first = slot_number("window_end", tick_seconds) + 1
+    last = slot_number(F.least("next.window_end", F.lit(as_of)), tick_seconds)
+    ticks = followed.where(first <= last).select(
+        "window_end",
+        F.timestamp_seconds(first * tick_seconds).alias("first_tick"),
+        F.timestamp_seconds(last * tick_seconds).alias("last_tick"),
+        (last - first + 1).alias("n_ticks"),
+    )
+    return counts.join(ticks, "window_end").select(*counts.columns, "first_tick", "last_tick", "n_ticks")
+
+
 def latest_closed_window_by_route(positions: DataFrame, as_of: Clock) -> DataFrame:
     """Each route's status counts in its own newest closed window, however old that is.
 

@@ -48,6 +48,17 @@ WINDOW_MAPPING = {
     "window_end": "date",
     "count": "long",
 }
+TRAJECTORY_MAPPING = {
+    "id": "keyword",
+    "trip": "keyword",
+    "day": "date",
+    "start_time": "date",
+    "end_time": "date",
+    "n_points": "long",
+    "n_vertices": "long",
+    **dict.fromkeys(("min_lon", "min_lat", "max_lon", "max_lat", "last_lon", "last_lat"), "double"),
+    "shape": "geo_shape",
+}
 
 
 def _point_in_range(point: Column) -> Column:
@@ -109,6 +120,17 @@ def conformed_position_documents(stored: DataFrame) -> DataFrame:
     return with_doc_id(conform(_position_fields(stored.distinct()), POSITION_MAPPING), REPORT_KEY)
 
 
+def trajectory_documents(lines: DataFrame, key: Sequence[str], geojson: str) -> DataFrame:
+    """A document per line, with its GeoJSON text as the object `shape` that a map draws."""
+    shape = F.from_json(geojson, "type string, coordinates array<array<double>>")
+    return with_doc_id(lines.select(*lines.drop(geojson).columns, shape.alias("shape")), key)
+
+
+def trajectory_rows(documents: DataFrame, geojson: str) -> DataFrame:
+    """The lines that `trajectory_documents` were made from."""
+    return documents.select(*documents.drop("doc_id", "shape").columns, F.to_json("shape").alias(geojson))
+
+
 def split_coordinates(documents: DataFrame) -> DataFrame:
     """Show `coordinates` as the flat columns `point_lon` and `point_lat`, in the same place."""
     point = [F.col("coordinates")[0].alias("point_lon"), F.col("coordinates")[1].alias("point_lat")]

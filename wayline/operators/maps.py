@@ -18,7 +18,7 @@ from wayline.functions.times import (
     slot_number,
     utc_day,
 )
-from wayline.operators.ordered import following
+from wayline.operators.ordered import following, last_known, previous
 from wayline.operators.reports import (
     COORDINATES,
     distinct_reports,
@@ -84,6 +84,33 @@ def trajectories(positions: DataFrame) -> DataFrame:
     return lines.where(F.col("n_points") >= 2).select(*TRAJECTORY, "n_points", *extent, "geojson")
 
 
+def unbroken_lines(points: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Each trajectory cut at its gaps, as GeoJSON lines of two or more vertices. A standstill is one vertex.
+
+    `points` has the columns of `TRAJECTORY`, the path order and the coordinates, and may hold copies.
+    """
+    paired = in_path_order(points, TRAJECTORY, *COORDINATES).add(before=previous("report_time", *COORDINATES))
+    starts_line = F.coalesce(seconds_between("before.report_time", "report_time") > max_gap_seconds, F.lit(True))
+    has_moved = (F.col("latitude") != F.col("before.latitude")) | (F.col("longitude") != F.col("before.longitude"))
+    paths = paired.add(start_time=last_known(F.when(starts_line, F.col("report_time"))))
+    vertex = F.when(starts_line | has_moved, F.struct(path_place().alias("place"), *COORDINATES))
+    pieces = paths.pieces.groupBy(*paths.piece_keys, "start_time").agg(
+        F.max("report_time").alias("end_time"),
+        F.count(vertex).alias("n_vertices"),
+        F.max(vertex).alias("last"),
+        vertex_list(F.sort_array(F.collect_list(vertex))).alias("vertices"),
+    )
+    texts = F.sort_array(F.collect_list(F.when(F.col("n_vertices") > 0, F.struct("last", "vertices"))))["vertices"]
+    lines = pieces.groupBy(*TRAJECTORY, "start_time").agg(
+        F.max("end_time").alias("end_time"),
+        F.sum("n_vertices").alias("n_vertices"),
+        F.max("last")["longitude"].alias("last_lon"),
+        F.max("last")["latitude"].alias("last_lat"),
+        line_string(F.array_join(texts, ",")).alias("shape"),
+    )
+    return lines.where(F.col("n_vertices") >= 2)
+
+
 def _zoom_out(tiles: DataFrame, levels: Column) -> DataFrame:
     """Move per-vehicle tile totals up by `levels`; a parent's index is its child's, halved."""
     return tiles.withColumn("_up", levels).withColumns(

@@ -7,15 +7,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.times import plus_seconds
 from wayline.operators import activity
-from wayline.operators.documents import split_coordinates
+from wayline.operators.documents import split_coordinates, trajectory_rows
 from wayline.plans import sql_parts as sql
 from wayline.plans.topic import LATEST_CLOSED_WINDOW_SQL, STATUS_WINDOW_COUNTS_SQL
 from wayline.scratch import new_folder
 from wayline.sources import dataset
 from wayline.sources.indexes import DOC_ID, FolderIndex
-from wayline.streaming.consumer import Consumer, ConsumerConfig, PositionIndexer, StatusCounter, VisitCounter
-from wayline.streaming.replay import replay_topic
+from wayline.streaming.consumer import (
+    Consumer,
+    ConsumerConfig,
+    PositionIndexer,
+    StatusCounter,
+    TickPublisher,
+    VisitCounter,
+)
+from wayline.streaming.paths import TrajectoryIndexer
+from wayline.streaming.replay import deliver_one, replay_topic, split_by_time
 
 
 def stream_positions_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +72,7 @@ SELECT *, window_end < (SELECT max(msg_time) FROM topic_messages) AS is_closed F
 
 
 def stream_latest_window_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the newest closed window on every trigger, and return the last publication."""
+    """Publish the newest closed window after each delivery, and return the last publication."""
     out_dir = out_dir or new_folder(spark, "window-stream")
     index, clock = FolderIndex(spark, f"{out_dir}/window_index"), dataset.topic_clock(spark, data_dir)
     replay_topic(StatusCounter(spark, out_dir, index, clock), spark, data_dir, out_dir)
@@ -73,6 +82,63 @@ def stream_latest_window_to_index(spark: SparkSession, data_dir: str, out_dir: s
 STREAM_LATEST_WINDOW_TO_INDEX_SQL = LATEST_CLOSED_WINDOW_SQL
 
 
+def stream_clock_publications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tick_seconds: int = 15, run_on_seconds: int = 120
+) -> DataFrame:
+    """Publish the newest closed window at every tick of the topic's clock, and return when each was published."""
+    out_dir = out_dir or new_folder(spark, "tick-stream")
+    index = FolderIndex(spark, f"{out_dir}/window_index")
+    deliveries = split_by_time(dataset.topic_messages(spark, data_dir, for_parsing=False), "msg_time", 2)
+    # After a delivery, the clock may run up to the first message of the next.
+    later = [part.agg(F.min(F.unix_micros("msg_time"))).first()[0] for part in deliveries[1:]]
+    clocks = [F.timestamp_micros(F.lit(time).cast("bigint")) for time in later]
+    clocks.append(plus_seconds(dataset.topic_clock(spark, data_dir), run_on_seconds))
+    for number, (rows, clock) in enumerate(zip(deliveries, clocks)):
+        deliver_one(TickPublisher(spark, out_dir, index, clock, tick_seconds), rows, f"{out_dir}/inbox", number)
+    return index.read().drop(DOC_ID)
+
+
+STREAM_CLOCK_PUBLICATIONS_SQL = f"""
+WITH counts AS ({STATUS_WINDOW_COUNTS_SQL}),
+span AS (SELECT {sql.slot("min(msg_time)", 15)} AS low, {sql.slot("max(msg_time)", 15)} + 8 AS high FROM topic_messages),
+ticks AS (SELECT {sql.instant("n * 15")} AS tick FROM (SELECT unnest(range(low, high + 1)) AS n FROM span)),
+published AS (SELECT * FROM ticks ASOF JOIN (SELECT DISTINCT window_end FROM counts) ON tick > window_end)
+SELECT current_status, window_start, window_end, count, min(tick) AS first_tick, max(tick) AS last_tick,
+       count(*) AS n_ticks
+FROM counts JOIN published USING (window_end) GROUP BY ALL
+"""
+
+
+def stream_trajectories_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the map's lines current as reports arrive, cut at gaps of over five minutes, and return the index."""
+    out_dir = out_dir or new_folder(spark, "trajectory-stream")
+    index = FolderIndex(spark, f"{out_dir}/trajectory_index")
+    replay_topic(TrajectoryIndexer(spark, out_dir, index), spark, data_dir, out_dir)
+    return trajectory_rows(index.read(), "shape")
+
+
+STREAM_TRAJECTORIES_TO_INDEX_SQL = f"""
+WITH {sql.CHANGES},
+points AS (
+    SELECT *, coalesce(updated_at, msg_time) AS report_time, {sql.day("coalesce(updated_at, msg_time)")} AS day
+    FROM topic_reports WHERE id IS NOT NULL AND {sql.HAS_POINT}),
+paired AS (
+    SELECT *, coalesce({sql.seconds("from_time", "report_time")} > 300, true) AS starts
+    FROM ({sql.legs("SELECT * FROM points", "id, trip, day")})),
+marked AS (
+    SELECT *, starts OR latitude <> from_lat OR longitude <> from_lon AS is_vertex,
+           sum(starts::INTEGER) OVER (PARTITION BY id, trip, day ORDER BY {sql.PATH_ORDER}) AS piece
+    FROM paired),
+lines AS (
+    SELECT id, trip, day, min(report_time) AS start_time, max(report_time) AS end_time,
+           list([longitude, latitude] ORDER BY {sql.PATH_ORDER}) FILTER (is_vertex) AS vertices
+    FROM marked GROUP BY id, trip, day, piece)
+SELECT * EXCLUDE (vertices), len(vertices) AS n_vertices, vertices[-1][1] AS last_lon, vertices[-1][2] AS last_lat,
+       CAST(json_object('type', 'LineString', 'coordinates', vertices) AS VARCHAR) AS shape
+FROM lines WHERE len(vertices) >= 2
+"""
+
+
 def stream_consumer_fanout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all three outputs together, and count the rows and reports that each has stored."""
     out_dir = out_dir or new_folder(spark, "consumer")

@@ -8,13 +8,14 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayline.jobs.trajectories import index_trajectories
 from wayline.operators import maps, proximity, shapes, simplify, smoothing
-from wayline.operators.documents import with_doc_id
+from wayline.operators.documents import trajectory_rows
 from wayline.plans import sql_parts as sql
 from wayline.scratch import new_folder
 from wayline.sources.dataset import vehicle_positions
 from wayline.sources.folders import BatchFolder
-from wayline.sources.indexes import DOC_ID, FolderIndex
+from wayline.sources.indexes import FolderIndex
 
 # The default search: a concave area around the town centre, as (longitude, latitude) vertices.
 SEARCH_POLYGON = (
@@ -36,8 +37,8 @@ _VEHICLE_POINTS = f"{sql.REPORTS}, points AS (SELECT * FROM reports WHERE id IS
 def trajectory_map_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index one GeoJSON line per vehicle, trip and day, showing the path travelled."""
     index = FolderIndex(spark, out_dir or new_folder(spark, "trajectory-index"))
-    index.write(with_doc_id(maps.trajectories(vehicle_positions(spark, data_dir)), maps.TRAJECTORY))
-    return index.read().drop(DOC_ID)
+    index_trajectories(vehicle_positions(spark, data_dir), index)
+    return trajectory_rows(index.read(), "geojson")
 
 
 TRAJECTORY_MAP_LAYER_SQL = f"""

@@ -12,12 +12,12 @@ from wayline.operators import activity, messages
 from wayline.operators.activity import Clock
 from wayline.operators.documents import live_position_documents, with_doc_id
 from wayline.operators.point_files import POINT
-from wayline.scratch import cached
+from wayline.scratch import cached, materialize
 from wayline.sources.files import point_exports
 from wayline.sources.folders import BatchFolder
 from wayline.sources.indexes import Index
 from wayline.sources.keyed import KeyedTable
-from wayline.streaming.job import DEFAULT_INTERVAL, StreamJob
+from wayline.streaming.job import DEFAULT_INTERVAL, StreamJob, wait_for
 
 VISIT_COUNTS = "trip string, longitude double, latitude double, count bigint"
 STATUS_COUNTS = "current_status string, window_start timestamp, window_end timestamp, count bigint"
@@ -37,7 +37,7 @@ class PositionIndexer(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as unpacked:
-            self.index.write(live_position_documents(messages.vehicles_of(unpacked)))
+            self.index.append(live_position_documents(messages.vehicles_of(unpacked)), self.query_id(), batch_id)
             self.quarantine.write(messages.rejects_of(unpacked), batch_id)
 
 
@@ -88,8 +88,8 @@ class VisitCounter(LiveTableJob):
 class StatusCounter(LiveTableJob):
     """Counts reports per status in sliding windows. No report is too late to be counted.
 
-    With an `index`, every trigger also publishes the newest window that has closed by `clock`,
-    which is the current time unless given.
+    With an `index`, a second query publishes the newest window that has closed by `clock`, which is the
+    current time unless given. It runs on a timer, so a window also appears when the feed is silent.
     """
 
     output_mode = "update"
@@ -113,14 +113,56 @@ class StatusCounter(LiveTableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch, batch_id)
         self.refresh_view()
-        if self.index:
-            newest = activity.latest_closed_window(self.counts.read(), self.clock)
-            self.index.write(with_doc_id(newest, STATUS_WINDOW))
+
+    def publish(self) -> None:
+        newest = activity.latest_closed_window(self.counts.read(), self.clock)
+        self.index.write(with_doc_id(newest, STATUS_WINDOW))
+
+    def start(self, stream: DataFrame, every: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+        """With an index and `every=None`, this returns when the input has been counted and published once."""
+        queries = super().start(stream, every)
+        if self.index is None:
+            return queries
+        if every is None:
+            wait_for(queries)
+            self.publish()
+            return queries
+        try:
+            seconds = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+            return [*queries, self._start_query("timer", seconds, lambda *_: self.publish(), every)]
+        except Exception:
+            queries[0].stop()
+            raise
 
     def read(self) -> DataFrame:
         return self.counts.read().withColumn("is_closed", activity.is_closed(self.clock))
 
 
+class TickPublisher(StatusCounter):
+    """A `StatusCounter` that publishes at every multiple of `tick_seconds`, and notes when it published what.
+
+    Each document has its `first_tick`, `last_tick` and `n_ticks`. Ticks that passed while the job was
+    stopped or busy are made up for, so no window is skipped.
+    """
+
+    def __init__(
+        self, spark: SparkSession, work_dir: str, index: Index, clock: Clock | None = None, tick_seconds: int = 15
+    ) -> None:
+        super().__init__(spark, work_dir, index, clock)
+        self.tick_seconds = tick_seconds
+        self.ticks = BatchFolder(spark, f"{work_dir}/ticks", "window_end timestamp")
+
+    def publish(self) -> None:
+        """Publish anew from the window that was the newest last time. A failure midway leaves that mark alone."""
+        counts = self.counts.read()
+        mark = self.ticks.latest().select(F.unix_micros("window_end")).first()
+        if mark and mark[0] is not None:
+            counts = counts.where(F.col("window_end") >= F.timestamp_micros(F.lit(mark[0])))
+        published = materialize(activity.publications(counts, self.clock, self.tick_seconds), "publications")
+        self.index.write(with_doc_id(published, STATUS_WINDOW))
+        self.ticks.write(published.agg(F.max("window_end").alias("window_end")))
+
+
 @dataclass(frozen=True)
 class ConsumerConfig:
     work_dir: str

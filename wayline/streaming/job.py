@@ -46,6 +46,10 @@ class StreamJob(ABC):
         """Start or resume. With `every=None`, work off the input that is there and then stop."""
         return [self._start_query("main", self.transform(stream), self.process, every, self.output_mode)]
 
+    def query_id(self) -> str:
+        """Within `process`, the id that the stream keeps for as long as its checkpoint lives."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
     def _start_query(
         self,
         name: str,

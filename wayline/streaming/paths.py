@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wayline.functions.columns import present
 from wayline.functions.geo import haversine_km
-from wayline.functions.times import plus_seconds, seconds_between, slot_number
+from wayline.functions.times import DAY, plus_seconds, seconds_between, slot_number, utc_day
 from wayline.jobs.distances import Odometer
-from wayline.operators.documents import with_doc_id
+from wayline.operators.documents import trajectory_documents, with_doc_id
+from wayline.operators.maps import TRAJECTORY, unbroken_lines
+from wayline.operators.messages import positions
 from wayline.operators.ordered import Sequences, next_known, previous
 from wayline.operators.reports import COORDINATES, in_path_order, located
 from wayline.schemas import ARRIVING, PATH_ORDER, REPORT_KEY, STOPPED
@@ -42,6 +44,31 @@ class DistanceTracker(StreamJob):
         self.index.write(with_doc_id(self.odometer.add(batch, batch_id), ["trip"]))
 
 
+class TrajectoryIndexer(StreamJob):
+    """Keeps in `index` a line for every stretch of a vehicle's trip and day without a gap of over `max_gap_seconds`.
+
+    A batch redraws only the trajectories that it has a point of. A late point can join two lines or
+    move a line's start, and the documents that this supersedes are removed.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, index: Index, max_gap_seconds: int = 300) -> None:
+        super().__init__(spark, work_dir)
+        self.index = index
+        self.max_gap_seconds = max_gap_seconds
+        self.history = History(spark, f"{work_dir}/history", ["id", "trip"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        day_number = slot_number("report_time", DAY).alias(SLICE)
+        return located(positions(stream), "id").select("id", "trip", day_number, *PATH_ORDER, *COORDINATES)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as arriving, cached(self.history.extend(arriving)) as points:
+            dated = points.withColumn("day", utc_day("report_time"))
+            lines = unbroken_lines(dated, self.max_gap_seconds)
+            documents = trajectory_documents(lines, ["id", "trip", "start_time"], "shape")
+            self.index.replace(documents, among=dated.select(*TRAJECTORY).distinct())
+
+
 class Zone(NamedTuple):
     """All points within `radius_m` of a centre."""
 

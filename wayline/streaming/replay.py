@@ -22,16 +22,20 @@ def split_by_time(rows: DataFrame, time: str, n_parts: int) -> list[DataFrame]:
     return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in zip(bounds, bounds[1:])]
 
 
+def deliver_one(job: Startable, rows: DataFrame, inbox_dir: str, number: int) -> None:
+    inbox = BatchFolder(rows.sparkSession, inbox_dir, rows.schema)
+    if not inbox.has(number):
+        inbox.write(rows, number)
+    wait_for(job.start(inbox.stream(), every=None))
+
+
 def deliver(job: Startable, deliveries: Iterable[DataFrame], inbox_dir: str) -> None:
     """Land each of `deliveries` in a folder, then have `job` resume from its checkpoint and read it.
 
     Called again with the same arguments after a stop, it carries on where it was.
     """
     for number, rows in enumerate(deliveries):
-        inbox = BatchFolder(rows.sparkSession, inbox_dir, rows.schema)
-        if not inbox.has(number):
-            inbox.write(rows, number)
-        wait_for(job.start(inbox.stream(), every=None))
+        deliver_one(job, rows, inbox_dir, number)
 
 
 def replay(job: Startable, rows: DataFrame, time: str, inbox_dir: str, n_deliveries: int = 2) -> None:
