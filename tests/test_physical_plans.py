@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from wayline.operators.ordered import MIN_PIECE_ROWS_SETTING
 from wayline.plans import all_plans
 
 PLANS = all_plans()
@@ -29,6 +30,16 @@ def test_one_shuffle_serves_the_copies_the_windows_and_the_totals(explain, name)
     assert _count("Exchange", explain(name)) == 1
 
 
+@pytest.mark.parametrize("name", ["trip_legs", "stop_visits", "fleet_playback", "trajectory_smoothing"])
+def test_chained_steps_over_a_heavy_key_scan_the_source_once(spark, tiny_dir, capsys, name):
+    session = spark.newSession()
+    session.conf.set(MIN_PIECE_ROWS_SETTING, "20")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    PLANS[name](session, tiny_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "carries" in plan and len(re.findall(r"Location: .*vehicle_positions", plan)) == 1
+
+
 def test_distances_read_only_their_columns_and_filter_in_the_scan(explain):
     plan = explain("trip_distances")
     assert re.search(r"PushedFilters: .*IsNotNull\(trip\).*GreaterThanOrEqual\(latitude", plan)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.operators import activity, network, stops
+from wayline.operators import activity, network, stops, transfers
 from wayline.plans import sql_parts as sql
 from wayline.sources.dataset import vehicle_positions
 
@@ -226,3 +226,28 @@ SELECT cluster[1] AS cell_y, cluster[2] AS cell_x, count(*) AS n_cells, CAST(sum
        sum(lats) / sum(n) AS latitude, sum(lons) / sum(n) AS longitude
 FROM dense JOIN labels USING (y, x) GROUP BY cluster
 """
+
+
+def stop_transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wait from each arrival at a stop to the next departure of every other route there."""
+    return transfers.transfer_waits(vehicle_positions(spark, data_dir))
+
+
+STOP_TRANSFER_WAITS_SQL = f"""
+WITH {sql.REPORTS},
+standing AS (
+    SELECT DISTINCT id, route, stop, epoch_us(report_time) AS t FROM reports
+    WHERE current_status = 'STOPPED' AND id IS NOT NULL AND route IS NOT NULL AND stop IS NOT NULL),
+flanked AS (
+    SELECT *, coalesce(t - lag(t) OVER w > 300e6, true) AS arrives, coalesce(lead(t) OVER w - t > 300e6, true) AS departs
+    FROM standing WINDOW w AS (PARTITION BY id, route, stop ORDER BY t)),
+waits AS (
+    SELECT a.stop, a.route AS from_route, d.route AS to_route,
+           min((d.t - a.t) / 1e6) FILTER (d.t - a.t BETWEEN 0 AND 3600e6) AS wait
+    FROM flanked a JOIN flanked d ON a.stop = d.stop AND a.route <> d.route AND a.arrives AND d.departs
+    GROUP BY a.stop, a.route, d.route, a.id, a.t)
+SELECT stop, from_route, to_route, count(*) AS n_arrivals, count(wait) AS n_connected,
+       list(wait ORDER BY wait NULLS LAST)[(count(wait) + 1) // 2] AS median_seconds,
+       list(wait ORDER BY wait NULLS LAST)[(count(wait) * 9 + 9) // 10] AS p90_seconds
+FROM waits GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayline.jobs.quarantine import sift
 from wayline.jobs.tables import FleetTable, PositionsTable
-from wayline.operators import documents, fleet, quality
+from wayline.operators import documents, fleet, quality, repair
 from wayline.operators.reports import COORDINATES, timed
 from wayline.plans import sql_parts as sql
 from wayline.schemas import REPORT_KEY
@@ -181,3 +181,38 @@ SELECT route, {sql.instant(f"{sql.slot('msg_time', 3600)} * 3600")} AS hour_star
 FROM (SELECT *, {sql.floor_div("epoch_us(msg_time) - epoch_us(updated_at)", 1000)} AS delay FROM reports)
 WHERE event = 'update' AND updated_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+def positions_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a copy of the positions with lost routes, trips and points filled in from neighbouring reports."""
+    table = BatchFolder(spark, out_dir or new_folder(spark, "repaired-positions"))
+    repaired = table.replace(repair.fill_gaps(vehicle_positions(spark, data_dir)))
+    return repaired.select(*REPORT_KEY, "id", "route", "trip", "latitude", "longitude", *repair.MARKS)
+
+
+def _nearest(name: str, value: str, condition: str) -> str:
+    source = f"CASE WHEN id IS NOT NULL AND {condition} THEN {{'t': epoch_us(report_time), 'v': {value}}} END"
+    return f"""last_value({source} IGNORE NULLS) OVER back AS {name}0,
+           first_value({source} IGNORE NULLS) OVER ahead AS {name}1"""
+
+
+POSITIONS_GAP_FILL_SQL = f"""
+WITH {sql.REPORTS},
+flanked AS (
+    SELECT *, coalesce({sql.HAS_POINT}, false) AS usable, {_nearest("r", "route", "route IS NOT NULL")},
+           {_nearest("t", "trip", "trip IS NOT NULL")}, {_nearest("p", "[latitude, longitude]", sql.HAS_POINT)}
+    FROM reports
+    WINDOW back AS (PARTITION BY id ORDER BY {sql.PATH_ORDER} ROWS UNBOUNDED PRECEDING),
+           ahead AS (PARTITION BY id ORDER BY {sql.PATH_ORDER} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+judged AS (
+    SELECT *, coalesce(route IS NULL AND r0.v = r1.v AND r1.t - r0.t <= 120e6, false) AS route_filled,
+           coalesce(trip IS NULL AND t0.v = t1.v AND t1.t - t0.t <= 120e6, false) AS trip_filled,
+           coalesce(NOT usable AND p1.t - p0.t <= 120e6, false) AS point_filled,
+           coalesce((epoch_us(report_time) - p0.t) / nullif(p1.t - p0.t, 0), 0) AS share
+    FROM flanked)
+SELECT {sql.REPORT_KEY}, id, if(route_filled, r0.v, route) AS route, if(trip_filled, t0.v, trip) AS trip,
+       CASE WHEN usable THEN latitude WHEN point_filled THEN p0.v[1] + share * (p1.v[1] - p0.v[1]) END AS latitude,
+       CASE WHEN usable THEN longitude WHEN point_filled THEN p0.v[2] + share * (p1.v[2] - p0.v[2]) END AS longitude,
+       route_filled, trip_filled, point_filled
+FROM judged
+"""
