@@ -18,6 +18,7 @@ from wayline.scratch import materialize
 from wayline.session import apply_defaults
 
 SLICE_BYTES = 1 << 20
+MAX_BROADCAST_KEYS = 500_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STORE_SETTINGS = {
@@ -123,6 +124,10 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """`docs` less those whose `row_key` is in `unwanted`, which is broadcast only if it turns out small."""
+    """`docs` less those whose `row_key` is in `unwanted`.
+
+    Up to `MAX_BROADCAST_KEYS` keys are broadcast, which spares the texts a shuffle. Beyond that they take one.
+    """
     unwanted = store(unwanted.select("row_key"), "unwanted")
-    return docs.join(unwanted, row_key(docs) == unwanted["row_key"], "left_anti")
+    keys = F.broadcast(unwanted) if unwanted.count() <= MAX_BROADCAST_KEYS else unwanted
+    return docs.join(keys, row_key(docs) == unwanted["row_key"], "left_anti")

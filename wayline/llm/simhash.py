@@ -11,7 +11,6 @@ within the distance meets in some shard, whichever number that is.
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 from itertools import combinations
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wayline.llm.batches import map_texts, row_key, store
+from wayline.llm.batches import map_texts, row_key, store, without_rows
 from wayline.llm.buckets import BLOCK_ROWS, components_in_buckets
 from wayline.llm.words import ranges
 
@@ -125,7 +124,11 @@ def drop_near_duplicates(docs: DataFrame, **parameters: int) -> DataFrame:
     Rows without an id stay. Of rows equal in id and text, one stays.
     """
     groups = group_near_duplicates(docs, **parameters)
-    key = f"key_{uuid.uuid4().hex}"
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("row_key").alias(key))
-    kept = docs.withColumn(key, row_key(docs)).join(store(firsts, "firsts"), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    fates = groups.groupBy("row_key").agg(F.bool_and(is_first).alias("stays"), F.count("*").alias("n_rows"))
+    unusual = store(fates.where(~F.col("stays") | (F.col("n_rows") > 1)), "duplicates")
+    kept, repeated = without_rows(docs, unusual), unusual.where("stays")
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(repeated, row_key(docs) == repeated["row_key"], "left_semi")
+    return kept.union(copies.dropDuplicates(["doc_id", "text"]))
