@@ -13,10 +13,10 @@ import codecs
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -33,7 +33,6 @@ DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
 # The kinds of piece in a model file.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _SPACE_MARK = "▁"
-_WORD = re.compile(r" *[^ ]+| +")
 _NO_TOKEN = -1
 _MAX_CACHED = 300_000
 _MAX_CACHED_LENGTH = 64
@@ -77,6 +76,19 @@ class PieceModel:
         return cls(pieces, scores, kinds, *ends, normalizer.add_dummy_prefix, trainer.unk_surface)
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text where no piece can lie across: before spaces, and between punctuation and all else.
+
+    Punctuation is the full stop, the line end, and every character that a chain of pieces joins to those.
+    """
+    neighbours = {pair for piece in pieces for pair in pairwise(piece.lstrip(" "))}
+    punctuation = set(".\n")
+    while joined := {mark for pair in neighbours if not punctuation.isdisjoint(pair) for mark in pair} - punctuation:
+        punctuation |= joined
+    marks = re.escape("".join(sorted(punctuation)))
+    return re.compile(f" *+(?:[^ {marks}]+|[{marks}]+)| +")
+
+
 class _Memo(dict):
     """Remembers a function's results for short arguments, and starts afresh when it is full."""
 
@@ -116,6 +128,7 @@ class Codec:
         surfaces = [special.get(kind, piece).encode() for piece, kind in zip(model.pieces, model.kinds)]
         self._surfaces = pa.array([bytes([byte_values[t]]) if t in byte_values else s for t, s in enumerate(surfaces)])
         self._kinds = np.array(model.kinds, np.uint8)
+        self._word = _word_pattern(ids)
         self._fits = _Memo(self._remerges)
         self._words = _Memo(self._encode_word)
 
@@ -173,7 +186,7 @@ class Codec:
         begin, end = (array("i", [token] * with_ends).tobytes() for token in (model.begin_id, model.end_id))
         encoded = []
         for text in texts:
-            words = _WORD.findall(" " * (model.adds_space and text != "") + text.replace(_SPACE_MARK, " "))
+            words = self._word.findall(" " * (model.adds_space and text != "") + text.replace(_SPACE_MARK, " "))
             encoded.append(begin + b"".join(map(self._words.__getitem__, words)) + end)
         return list_array(np.frombuffer(b"".join(encoded), np.int32), [len(tokens) // 4 for tokens in encoded])
 
