@@ -38,8 +38,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with their count and digests. A null text has only the begin and end ids."""
-    encoded = pieces.encode(docs, pieces.PieceModel.load(), with_decoded=True, keep=["doc_id", "lang", "source"])
-    return encoded.select("doc_id", "lang", "source", "token_ids", *plans.token_digests())
+    keep, outputs = ["doc_id", "lang", "source"], ["token_ids", "packed_ids", "decoded"]
+    encoded = pieces.encode(docs, pieces.PieceModel.load(), outputs=outputs, keep=keep)
+    return encoded.select(*keep, "token_ids", *plans.token_digests())
 
 
 STAGES = [

@@ -34,6 +34,7 @@ DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _SPACE_MARK = "▁"
 _NO_TOKEN = -1
+_OUTPUT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 _MAX_CACHED = 300_000
 _MAX_CACHED_LENGTH = 64
 
@@ -216,26 +217,34 @@ def codec(model: PieceModel) -> Codec:
     return Codec(model)
 
 
+def _packed(token_ids: pa.ListArray) -> list[bytes]:
+    return [ids.astype("<u4").tobytes() for ids in token_ids.to_numpy(zero_copy_only=False)]
+
+
 def encode(
     docs: DataFrame,
     model: PieceModel,
     *,
     with_ends: bool = True,
-    with_decoded: bool = False,
+    outputs: Sequence[str] = ("token_ids",),
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The `keep` columns of each row and the `token_ids` of its whole `text`, between begin and end ids.
+    """The `keep` columns of each row, and its whole `text` as tokens between begin and end ids.
+
+    One pass gives any of these `outputs`: the array `token_ids`; `packed_ids`, the same as little-endian
+    32-bit integers, as training files hold them; and `decoded`, the text that they decode to.
 
-    `with_decoded` adds the text that the ids decode to, in the same pass. A null or empty text has only
-    the begin and end ids. Every row is encoded on its own, repeated or not, and no rows give no rows.
+    A null or empty text has only the begin and end ids. Every row is encoded on its own, repeated or not,
+    and no rows give no rows.
     """
 
     def compute(texts: list[bytes]) -> Columns:
         coder = codec(model)
         token_ids = coder.encode([text.decode() for text in texts], with_ends=with_ends)
-        return {"token_ids": token_ids, "decoded": coder.decode(token_ids) if with_decoded else None}
+        forms = {"token_ids": lambda ids: ids, "packed_ids": _packed, "decoded": coder.decode}
+        return {name: forms[name](token_ids) for name in outputs}
 
-    return map_texts(docs, compute, "token_ids array<int>" + ", decoded string" * with_decoded, keep)
+    return map_texts(docs, compute, ", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs), keep)
 
 
 def decode(encoded: DataFrame, model: PieceModel, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -146,24 +146,19 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def _id_digests(token_ids: pa.Array) -> pa.Array:
-    lists = token_ids.to_numpy(zero_copy_only=False)
-    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def token_digests() -> list[Column]:
-    """The number and the digest of the `token_ids`, as little-endian 32-bit integers, and the digest of `decoded`."""
+    """The number and the digest of the `packed_ids`, and the digest of `decoded`."""
     return [
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        _digest("packed_ids").alias("ids_sha256"),
         _digest("decoded").alias("decoded_sha256"),
     ]
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with the SentencePiece model and decoded again."""
-    encoded = pieces.encode(corpus.documents(spark, data_dir), pieces.PieceModel.load(), with_decoded=True)
-    return encoded.select("doc_id", *token_digests())
+    docs, model = corpus.documents(spark, data_dir), pieces.PieceModel.load()
+    return pieces.encode(docs, model, outputs=["packed_ids", "decoded"]).select("doc_id", *token_digests())
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
