@@ -45,8 +45,10 @@ class SendLedger:
     def _has_doubts(self, begun: list[int], finished: list[int]) -> bool:
         """True while a send that was cut off has lines that no finished one has made up for."""
         cut_off = sorted(set(begun) - set(finished))
-        key = column_names(self.origin)
-        return bool(cut_off) and not self.begun.read(cut_off).join(self.begun.read(finished), key, "left_anti").isEmpty()
+        if not cut_off:
+            return False
+        unsure = self.begun.read(cut_off).join(self.begun.read(finished), column_names(self.origin), "left_anti")
+        return not unsure.isEmpty()
 
 
 def _publish(named: DataFrame, time: str, origin: str, topic: Topic, work_dir: str) -> None:
