@@ -8,6 +8,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from tests.building import (
     values,
 )
 from tests.comparing import assert_same_rows
+from wayline.functions import polylines
 from wayline.operators import maps, proximity, shapes, simplify, smoothing
 
 STORED = awkward.tables()["vehicle_positions"]
@@ -64,6 +66,47 @@ def test_thinning_equals_the_recursive_algorithm(strained, task_points):
     assert values(thinned, "id", "trip", "point_no", "latitude", "longitude") == sorted(expected)
 
 
+def _laps(n_points: int, shape: str) -> list[tuple]:
+    """Made-up paths that the algorithm splits unevenly: laps that repeat, shrink, grow or jitter, and a shuttle."""
+    draw = random.Random(n_points)
+
+    def point(n: int) -> tuple:
+        if shape == "shuttle":
+            return 100.0 * abs(n % 8 - 4), 0.0
+        radius = {"repeating": 400, "shrinking": 900 - n, "growing": 300 + n, "jittering": draw.gauss(400, 9)}[shape]
+        return radius * math.cos(n % 7 * 2 * math.pi / 7), radius * math.sin(n % 7 * 2 * math.pi / 7)
+
+    return [point(n) for n in range(n_points)]
+
+
+LAP_SHAPES = ["repeating", "shrinking", "growing", "jittering", "shuttle"]
+
+
+@pytest.mark.parametrize("shape", LAP_SHAPES)
+@pytest.mark.parametrize("block_points", [1, 3, 16])
+def test_hulls_of_blocks_find_the_same_farthest_points(shape, block_points):
+    plane = _laps(500, shape)
+    line = polylines.Polyline(*np.array(plane).T, block_points)
+    is_kept = line.thin(np.array([0, 130]), np.array([129, 499]), 25_000)
+    assert set(np.flatnonzero(is_kept)) == _douglas_peucker(plane, 0, 129) | _douglas_peucker(plane, 130, 499)
+
+
+def test_laps_longer_than_a_task_are_thinned_exactly_in_a_few_passes(strained, monkeypatch):
+    rows, expected = [], []
+    for shape in LAP_SHAPES:
+        path = [report(n, trip=shape, **place(*point)) for n, point in enumerate(_laps(420, shape))]
+        east_scale = math.cos(math.radians(path[0]["latitude"]))
+        plane = [(row["longitude"] * 111_195 * east_scale, row["latitude"] * 111_195) for row in path]
+        rows += path
+        expected += [(shape, i + 1) for i in _douglas_peucker(plane, 0, len(path) - 1)]
+
+    splits, split = [], simplify._split
+    monkeypatch.setattr(simplify, "_split", lambda *arguments: splits.append(1) or split(*arguments))
+    thinned = simplify.simplify_trajectories(positions(strained, rows), task_points=240)
+    assert values(thinned, "trip", "point_no") == sorted(expected)
+    assert len(splits) <= 4
+
+
 def test_the_sample_fills_each_cell_fairly_and_the_same_way_every_time(spark):
     sample = maps.point_sample(positions(spark, STORED))
     assert_same_rows(sample, maps.point_sample(positions(spark, STORED[::-1]).repartition(3)))

@@ -3,17 +3,23 @@
 The algorithm splits a stretch of path at its farthest point and then treats both halves on their
 own. Stretches too long for one task are split by Spark aggregations until they are short enough.
 The short ones are finished in NumPy, a whole Arrow batch of them at a time.
+
+A path that goes round in laps is split close to one end, again and again. So the splits alternate with
+a step that makes all such splits at once, from the two ends of a stretch and the convex hull of the rest.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions import polylines
 from wayline.functions.geo import METRES_PER_DEGREE
 from wayline.operators.ordered import first_value, running_count
 from wayline.operators.reports import COORDINATES, in_path_order, located
@@ -24,6 +30,10 @@ _PATH = ["id", "trip"]
 # A stretch is named by its first point's number. Neighbouring stretches share an end.
 _STRETCH = [*_PATH, "start_no"]
 _POINT = ["point_no", *COORDINATES, "x", "y"]
+_RESULT = [*_PATH, "point_no", *COORDINATES]
+
+# The array code travels with the tasks, so executors need no copy of this library.
+cloudpickle.register_pickle_by_value(polylines)
 
 
 def simplify_trajectories(
@@ -46,9 +56,9 @@ def simplify_trajectories(
         }
     ).select(*_STRETCH, *_POINT)
     tolerance_mm = tolerance_m * 1000
-    if not reports.groupBy(*_PATH).count().where(F.col("count") > task_points).isEmpty():
-        points = _split_long_stretches(materialize(points, "stretches"), tolerance_mm, task_points)
-    return _finish_stretches(points, tolerance_mm)
+    if reports.groupBy(*_PATH).count().where(F.col("count") > task_points).isEmpty():
+        return _finish_stretches(points, tolerance_mm)
+    return _thin_long_paths(materialize(points, "stretches"), tolerance_mm, task_points)
 
 
 def _millimetres_off(a: Column, b: Column) -> Column:
@@ -61,12 +71,11 @@ def _millimetres_off(a: Column, b: Column) -> Column:
     return F.rint(F.sqrt(off_x * off_x + off_y * off_y) * 1000)
 
 
-def _split_long_stretches(points: DataFrame, tolerance_mm: float, task_points: int) -> DataFrame:
-    """Split stretches at their farthest point until none has more than `task_points`."""
-    point_no, start_no = F.col("point_no"), F.col("start_no")
+def _thin_long_paths(points: DataFrame, tolerance_mm: float, task_points: int) -> DataFrame:
+    """Split and peel in turn until no stretch has more than `task_points`, and then finish them all."""
     plane_point = F.struct("point_no", "x", "y")
-    short = []
-    while True:
+    short, kept = [], []
+    for turn in count():
         ends = materialize(
             points.groupBy(*_STRETCH)
             .agg(F.min(plane_point).alias("a"), F.max(plane_point).alias("b"), F.count("*").alias("n"))
@@ -75,54 +84,80 @@ def _split_long_stretches(points: DataFrame, tolerance_mm: float, task_points: i
         )
         short.append(points.join(ends, _STRETCH, "left_anti"))
         if ends.isEmpty():
-            return reduce(DataFrame.unionByName, short)
-
+            break
         long = points.join(ends, _STRETCH)
-        is_end = (point_no == F.col("a.point_no")) | (point_no == F.col("b.point_no"))
-        off = _millimetres_off(F.col("a"), F.col("b"))
-        cuts = (
-            long.where(~is_end & (off > tolerance_mm))
-            .groupBy(*_STRETCH)
-            .agg(F.min_by(point_no, F.struct(-off, point_no)).alias("cut_no"))
-        )
-        cut_no = F.col("cut_no")
-        halves = F.array(
-            F.when(F.coalesce(point_no <= cut_no, is_end), start_no), F.when(point_no >= cut_no, cut_no)
-        )
-        points = materialize(
-            long.join(materialize(cuts, "cuts"), _STRETCH, "left")
-            .withColumn("start_no", F.explode(F.array_compact(halves)))
-            .select(*_STRETCH, *_POINT),
-            "stretches",
-        )
+        if turn % 2 == 0:
+            points = _split(long, tolerance_mm)
+        else:
+            peeled = materialize(_peel(long, tolerance_mm, task_points), "peeled-ends")
+            kept.append(peeled.select(*_RESULT))
+            points = _unpeeled(long, peeled)
+        points = materialize(points.select(*_STRETCH, *_POINT), "stretches")
+    return reduce(DataFrame.unionByName, kept, _finish_stretches(reduce(DataFrame.unionByName, short), tolerance_mm))
+
+
+def _split(long: DataFrame, tolerance_mm: float) -> DataFrame:
+    """Halve each stretch at its farthest point, or keep only its ends if no point is far enough."""
+    point_no, start_no, cut_no = F.col("point_no"), F.col("start_no"), F.col("cut_no")
+    is_end = (point_no == F.col("a.point_no")) | (point_no == F.col("b.point_no"))
+    off = _millimetres_off(F.col("a"), F.col("b"))
+    cuts = (
+        long.where(~is_end & (off > tolerance_mm))
+        .groupBy(*_STRETCH)
+        .agg(F.min_by(point_no, F.struct(-off, point_no)).alias("cut_no"))
+    )
+    halves = F.array(F.when(F.coalesce(point_no <= cut_no, is_end), start_no), F.when(point_no >= cut_no, cut_no))
+    return long.join(materialize(cuts, "cuts"), _STRETCH, "left").withColumn(
+        "start_no", F.explode(F.array_compact(halves))
+    )
+
+
+def _peel(long: DataFrame, tolerance_mm: float, task_points: int) -> DataFrame:
+    """The points that stay of each stretch's finished ends, with the bounds of what is left of it.
+
+    Each end may fill a third of a task, and so may the hull corners of the middle. A stretch with more
+    corners than that is left as it is.
+    """
+    n_end = max(task_points // 3, 1)
+    point_no = F.col("point_no")
+    is_middle = point_no.between(F.col("a.point_no") + n_end, F.col("b.point_no") - n_end)
+
+    def block_corners(block: pd.DataFrame) -> pd.DataFrame:
+        return block.iloc[polylines.hull_corners(block["x"].to_numpy(), block["y"].to_numpy())]
+
+    blocks = long.where(is_middle).select(*_STRETCH, "point_no", "x", "y", F.floor(point_no / n_end).alias("block"))
+    corners = blocks.groupBy(*_STRETCH, "block").applyInPandas(block_corners, blocks.schema)
+    corners = materialize(corners.groupBy(*_STRETCH, "x", "y").agg(F.min(point_no).alias("point_no")), "corners")
+    fitting = corners.groupBy(*_STRETCH).count().where(F.col("count") <= n_end)
+    outline = long.where(~is_middle).select(*_STRETCH, *_POINT).unionByName(corners, allowMissingColumns=True)
+
+    def peel(stretch: pd.DataFrame) -> pd.DataFrame:
+        stretch = stretch.sort_values("point_no")
+        numbers = stretch["point_no"].to_numpy()
+        line = polylines.Polyline(stretch["x"].to_numpy(), stretch["y"].to_numpy())
+        is_kept, first, last = line.peel(range(n_end, len(stretch) - n_end), tolerance_mm)
+        # A shared end is given by the stretch that ends there.
+        is_kept[0] &= numbers[0] == 1
+        is_kept[last] = False
+        return stretch[is_kept].assign(rest_from=numbers[first], rest_to=numbers[last])
+
+    layout = outline.withColumns({"rest_from": point_no, "rest_to": point_no}).schema
+    return outline.join(fitting, _STRETCH, "left_semi").groupBy(*_STRETCH).applyInPandas(peel, layout)
+
+
+def _unpeeled(long: DataFrame, peeled: DataFrame) -> DataFrame:
+    rests = long.join(peeled.select(*_STRETCH, "rest_from", "rest_to").distinct(), _STRETCH, "left")
+    is_left = F.coalesce(F.col("point_no").between(F.col("rest_from"), F.col("rest_to")), F.lit(True))
+    return rests.where(is_left).withColumn("start_no", F.coalesce("rest_from", "start_no"))
 
 
 def _finish_stretches(points: DataFrame, tolerance_mm: float) -> DataFrame:
     @F.pandas_udf("array<int>")
     def kept_indexes(xs: pd.Series, ys: pd.Series) -> pd.Series:
-        """Run all stretches of a batch together, one level of splits per turn of the loop."""
         sizes = xs.map(len).to_numpy()
-        x, y = np.concatenate(xs.to_list()), np.concatenate(ys.to_list())
         bounds = np.cumsum(sizes)
-        lo, hi = bounds - sizes, bounds - 1
-        is_kept = np.zeros(len(x), dtype=bool)
-        is_kept[lo] = is_kept[hi] = True
-        while (has_inner := hi - lo > 1).any():
-            lo, hi = lo[has_inner], hi[has_inner]
-            n_inner = hi - lo - 1
-            firsts = np.cumsum(n_inner) - n_inner
-            a, b = np.repeat(lo, n_inner), np.repeat(hi, n_inner)
-            inner = a + 1 + np.arange(len(a)) - np.repeat(firsts, n_inner)
-            dx, dy, px, py = x[b] - x[a], y[b] - y[a], x[inner] - x[a], y[inner] - y[a]
-            length2 = dx * dx + dy * dy
-            along = np.clip((px * dx + py * dy) / np.where(length2 > 0, length2, 1), 0, 1)
-            off = np.rint(np.sqrt((px - along * dx) ** 2 + (py - along * dy) ** 2) * 1000)
-            farthest = np.maximum.reduceat(off, firsts)
-            is_farthest = off == np.repeat(farthest, n_inner)
-            splits = farthest > tolerance_mm
-            cuts = np.minimum.reduceat(np.where(is_farthest, inner, len(x)), firsts)[splits]
-            is_kept[cuts] = True
-            lo, hi = np.concatenate([lo[splits], cuts]), np.concatenate([cuts, hi[splits]])
+        line = polylines.Polyline(np.concatenate(xs.to_list()), np.concatenate(ys.to_list()))
+        is_kept = line.thin(bounds - sizes, bounds - 1, tolerance_mm)
         return pd.Series([np.flatnonzero(part) for part in np.split(is_kept, bounds[:-1])])
 
     stretches = points.groupBy(*_STRETCH).agg(
