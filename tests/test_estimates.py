@@ -112,16 +112,17 @@ def _check_matches(table, rows: list[dict]) -> None:
     def alike(a: str, b: str) -> float:
         return len(footprints[a] & footprints[b]) / len(footprints[a] | footprints[b])
 
-    found = records(similarity.similar_trips(table))
-    matches = {row["trip"]: row for row in found}
-    assert found and len(matches) == len(found)
-    for trip, row in matches.items():
-        assert row["match_trip"] != trip and row["n_cells"] == len(footprints[trip])
-        assert row["similarity"] == alike(trip, row["match_trip"]) >= 0.5
-    for trip in footprints:
-        best = max(alike(trip, other) for other in footprints if other != trip)
-        if best >= 0.7:
-            assert matches[trip]["similarity"] >= best - 0.1 - 1e-9
+    bests = {trip: max(alike(trip, other) for other in footprints if other != trip) for trip in footprints}
+    goals = {trip: best - 0.1 - 1e-9 for trip, best in bests.items() if best >= 0.7}
+    for exact, recall in ((True, 1), (False, 0.95)):
+        found = records(similarity.similar_trips(table, exact=exact))
+        matches = {row["trip"]: row for row in found}
+        assert found and len(matches) == len(found)
+        for trip, row in matches.items():
+            assert row["match_trip"] != trip and row["n_cells"] == len(footprints[trip])
+            assert row["similarity"] == alike(trip, row["match_trip"]) >= 0.5
+        n_reached = sum(trip in matches and matches[trip]["similarity"] >= goal for trip, goal in goals.items())
+        assert n_reached >= recall * len(goals)
 
 
 def test_every_trip_with_a_near_twin_gets_a_match_nearly_as_good(stored):

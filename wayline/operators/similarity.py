@@ -1,8 +1,9 @@
 """For each trip, another that covered nearly the same ground.
 
 A trip's footprint is its set of grid cells, and two footprints are as similar as the share of
-their cells that they have in common. Most trips have a near twin, which a MinHash sort finds with
-work in proportion to the number of trips. The others are then searched exactly.
+their cells that they have in common. Trips are sorted by each of several MinHash bands, which puts
+similar ones side by side, and only neighbours are compared: work in proportion to the number of trips,
+however many share a street. On request, an exact search then looks for what the sorts have missed.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from wayline.operators.reports import located
 from wayline.scratch import materialize
 
 _CELL = ["cell_y", "cell_x"]
-_N_HASHES = 24
-_N_SORTS = 6
+_N_HASHES = 48
+_N_SORTS = 16
+_BAND_HASHES = 12
 
 # Keeps a pair that lies exactly on a bound from being lost to floating-point error.
 _SLACK = 1e-9
@@ -28,13 +30,15 @@ def similar_trips(
     cells_per_degree: int = 500,
     min_cells: int = 10,
     min_similarity: float = 0.5,
+    exact: bool = False,
     sure_from: float = 0.7,
     tolerance: float = 0.1,
 ) -> DataFrame:
     """At most one `match_trip` per trip, with the exact `similarity`, at least `min_similarity`.
 
-    Every trip whose best possible match reaches `sure_from` gets one within `tolerance` of that
-    best. Trips with fewer than `min_cells` cells take no part.
+    Of the trips whose best possible match reaches `sure_from`, nearly all get one within `tolerance` of
+    that best. With `exact` all do, at a cost that grows with the square of the trips that share a street.
+    Trips with fewer than `min_cells` cells take no part.
     """
     cells = materialize(
         located(positions, "trip").withColumns(grid_cell(cells_per_degree)).select("trip", *_CELL).distinct(),
@@ -43,7 +47,11 @@ def similar_trips(
     trips = materialize(_signatures(cells).where(F.col("n_cells") >= min_cells), "signatures")
     sizes, bitmaps = trips.select("trip", "n_cells"), _bitmaps(cells)
 
-    first_matches = materialize(_best(_measure(_sort_neighbours(trips), bitmaps)), "first-matches")
+    first_matches = _best(_measure(_sort_neighbours(trips), bitmaps))
+    if not exact:
+        return first_matches.where(F.col("similarity") >= min_similarity)
+
+    first_matches = materialize(first_matches, "first-matches")
     # Of trips with one and the same footprint, the exact search needs to see only one.
     is_twin = (F.col("similarity") == 1) & (F.col("match_trip") < F.col("trip"))
     goals = (
@@ -75,19 +83,12 @@ def _bitmaps(cells: DataFrame) -> DataFrame:
 
 
 def _sort_neighbours(trips: DataFrame) -> DataFrame:
-    """Pairs of trips that are neighbours when sorted by one of several rotations of the signature."""
-    signature = F.col("signature")
-    rotations = F.array(
-        *(
-            F.concat(F.slice(signature, at + 1, _N_HASHES - at), F.slice(signature, 1, at))
-            for at in range(0, _N_HASHES, _N_HASHES // _N_SORTS)
-        )
-    )
-    rotated = trips.select("trip", "n_cells", "digest", F.explode(rotations).alias("rotation"))
-    bucketed = rotated.withColumn("bucket", F.col("rotation")[0])
-    paired = Sequences.of(bucketed, ["bucket"], ["rotation", "digest", "trip"]).add(
-        before=previous("trip", "n_cells")
-    )
+    """Pairs of trips that are neighbours when sorted by one of the signature's overlapping bands."""
+    twice = F.concat("signature", "signature")
+    bands = F.array(*(F.slice(twice, at + 1, _BAND_HASHES) for at in range(0, _N_HASHES, _N_HASHES // _N_SORTS)))
+    banded = trips.select("trip", "n_cells", "digest", F.explode(bands).alias("band"))
+    bucketed = banded.withColumn("bucket", F.col("band")[0])
+    paired = Sequences.of(bucketed, ["bucket"], ["band", "digest", "trip"]).add(before=previous("trip", "n_cells"))
     one_way = paired.rows.where(F.isnotnull("before")).select(
         "trip", "n_cells", F.col("before.trip").alias("match_trip"), F.col("before.n_cells").alias("match_cells")
     )
