@@ -62,27 +62,27 @@ class LiveTableJob(StreamJob):
 class VisitCounter(LiveTableJob):
     """Counts reports per trip and point, and exports the whole table as CSV on every trigger.
 
-    The counts live in Spark's state store, spread over the executors. Each export is a folder of
-    its own under `exports`.
+    The counts live in Spark's state store, spread over the executors, and a trigger adds only those
+    that changed to `counts`. Each export is a folder of its own under `exports`.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, work_dir: str, view: str = "visit_counts") -> None:
         super().__init__(spark, work_dir, view)
-        self.counts = BatchFolder(spark, f"{work_dir}/counts", VISIT_COUNTS)
+        self.counts = KeyedTable(spark, f"{work_dir}/counts", POINT, VISIT_COUNTS)
         self.exports = point_exports(spark, f"{work_dir}/exports")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return activity.visit_counts(messages.positions(stream, POINT))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.write(batch, batch_id)
-        self.exports.write(self.counts.read([batch_id]), batch_id)
+        self.counts.upsert(batch, batch_id)
+        self.exports.write(self.counts.read(before=batch_id + 1), batch_id)
         self.refresh_view()
 
     def read(self) -> DataFrame:
-        return self.counts.latest()
+        return self.counts.read()
 
 
 class StatusCounter(LiveTableJob):
