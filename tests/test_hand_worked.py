@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward import write_dataset
-from tests.building import at, place, raw_message, report, values
+from tests.building import at, message, place, raw_message, report, values, vehicle
 from wayline.plans import all_plans
 
 PLANS = all_plans()
@@ -104,3 +104,136 @@ def test_a_silence_is_longer_than_30_seconds(run):
     assert run("feed_silences", rows, "line_no", "seconds", "resumed_with", table="feed_lines") == [
         (2, 30.5, "b"), (4, 39, None)
     ]
+
+
+def test_a_hop_leaves_at_the_last_halt_and_takes_the_later_route(run):
+    halts = [(0, "a", "r1"), (20, "a", "r1"), (50.5, "b", None), (60, "a", "r1"), (160, "b", None), (160, "a", "r1")]
+    rows = [report(time, current_status="STOPPED", stop=stop, route=route) for time, stop, route in halts]
+    rows += [report(30, stop="c"), report(40, current_status="stopped", stop="c"), rows[2]]
+    columns = ("route", "from_stop", "n_hops", "min_seconds", "median_seconds", "p90_seconds")
+    assert run("stop_to_stop_times", rows, *columns) == [(None, "a", 2, 30.5, 30.5, 100), ("r1", "b", 2, 0, 0, 9.5)]
+
+
+def test_a_stop_lies_at_the_lower_median_of_each_coordinate(run):
+    fixes = [(0.0, 0.0, "r1"), (0.0, 1.0, "r1"), (1.0, 0.0, "r2"), (2.0, 0.0, None), (90.5, 0.0, "r3")]
+    rows = [report(latitude=north, longitude=east, route=route, **STANDING) for north, east, route in fixes]
+    assert run("stop_locations", [*rows, rows[3]], "n_reports", "latitude", "longitude", "spread_m", "n_routes") == [
+        (4, 0, 0, pytest.approx(222_389.85, abs=0.01), 2)
+    ]
+
+
+def test_the_nearest_stop_lies_within_300_metres_and_a_tie_goes_to_the_least(run):
+    stops = [report(**{**STANDING, "stop": stop}) for stop in ("a", "B")]
+    stops.append(report(latitude=0.0, longitude=180.0, **STANDING))
+    probes = [place(north_m=299.99), place(north_m=300.01), {"latitude": 0.0, "longitude": -179.999}]
+    rows = stops + [report(**probe) for probe in probes]
+    found = run("nearest_stop", rows, "msg_offset", "nearest_stop", "distance_m")
+    assert [(stop, metres and round(metres, 2)) for _, stop, metres in found] == [
+        ("B", 0), ("B", 0), ("s", 0), ("B", 299.99), (None, None), ("s", 111.19)
+    ]
+
+
+def test_patterns_tie_by_text_and_the_fourth_still_counts_in_the_shares(run):
+    runs = {"t1": "ba", "t2": "ba", "t3": "c", "t4": "ab", "t5": "aa"}
+    rows = [
+        report(-n, trip=trip, stop=stop, current_stop_sequence=9 + n)
+        for trip, stops in runs.items()
+        for n, stop in [*enumerate(stops)] * 2
+    ]
+    assert run("route_stop_patterns", rows, "place", "pattern", "n_runs", "share") == [
+        (1, "b>a", 2, 0.4), (2, "a>a", 1, 0.2), (3, "a>b", 1, 0.2)
+    ]
+
+
+def test_tiles_hold_the_date_line_and_the_equator_and_end_at_85_05_degrees(run):
+    fixes = [(0.0, 180.0, "a"), (0.0, 0.0, "a"), (85.05, -180.0, None), (85.051, 0.0, "b")]
+    rows = [report(latitude=north, longitude=east, id=id) for north, east, id in fixes]
+    tiles = run("map_tile_pyramid", [*rows, rows[0]], "zoom", "tile_x", "tile_y", "n_reports", "n_vehicles", "mean_lon")
+    assert tiles[:3] == [(0, 0, 0, 3, 1, 0), (1, 0, 0, 1, 0, -180), (1, 1, 1, 2, 1, 90)]
+    assert tiles[-1] == (18, 2**18 - 1, 2**17, 1, 1, 180)
+
+
+def test_speeds_from_0_to_60_count_and_a_cell_at_rest_has_no_ratio(run):
+    fixes = [(0, 60.0), (3_599.999, 30.0), (3_600, 0.0), (3_601, 60.001), (3_602, -0.001), (3_603, float("nan"))]
+    rows = [report(time, speed=speed, latitude=0.0) for time, speed in fixes] + [report(speed=0.0, latitude=-0.001)]
+    assert run("speed_grid", [*rows, rows[0]], "cell_y", "hour_of_day", "n_reports", "mean_speed", "relative_speed") == [
+        (-1, 8, 1, 0, None), (0, 8, 2, 45, 1.5), (0, 9, 1, 0, 0)
+    ]
+
+
+def test_a_corridor_takes_three_runs_and_reaches_one_cell_further(run):
+    cells = [("t1", 0), ("t2", 0), ("t3", 0), ("t1", 1), ("t1", 2), ("t1", 2), ("t2", 2)]
+    rows = [report(trip=trip, latitude=(cell + 0.5) / 1000) for trip, cell in cells] + [report(route="seldom")]
+    assert run("off_route_reports", rows, "trip", "latitude") == [("t1", 0.0025), ("t1", 0.0025), ("t2", 0.0025)]
+
+
+def test_spikes_are_judged_once_and_never_at_an_end(run):
+    paths = {"t1": (0, 0, 5_000, 200, 200), "t2": (9_000, 0, 0), "t3": (0, 700, 0), "t4": (0,)}
+    rows = [
+        report(10 * n, trip=trip, **place(north_m=metres)) for trip, path in paths.items() for n, metres in enumerate(path)
+    ]
+    assert run("despiked_trip_distances", rows, "trip", "n_spikes", "raw_km", "clean_km") == [
+        ("t1", 1, 9.8, 0.2), ("t2", 0, 9, 9), ("t3", 0, 1.4, 1.4), ("t4", 0, 0, 0)
+    ]
+
+
+def test_a_leg_of_5_km_goes_to_the_route_and_day_of_its_later_point(run):
+    midnight = 16 * 3_600
+    fixes = [(0, 0, "r1"), (midnight - 1, 5_004, None), (midnight, 6_004, "r1"), (midnight + 1, 11_014, "r2")]
+    rows = [report(time, route=route, **place(north_m=metres)) for time, metres, route in fixes]
+    assert run("route_distance_rollup", rows, "grain", "route", "day", "distance_km", "n_trips") == [
+        ("all", None, None, 6, 1),
+        ("route", None, None, 5, 1),
+        ("route", "r1", None, 1, 1),
+        ("route_day", None, at(0).date(), 5, 1),
+        ("route_day", "r1", at(midnight).date(), 1, 1),
+    ]
+
+
+def test_a_later_update_confirms_the_same_instant_in_another_zone(run):
+    noon = "2025-03-04T12:00:00Z"
+    fleet = [vehicle("a", updated_at=noon)] * 2 + [vehicle("A", updated_at=noon), vehicle("a"), {}]
+    update = message("update", vehicle("a", updated_at="2025-03-04T13:00:00+01:00"), 9)
+    rows = [message("reset", fleet), message("reset", [], 1), message("reset", None, 2), update]
+    columns = ("msg_time", "n_reports", "n_unkeyed", "n_confirmed", "n_missed")
+    assert run("reset_reconciliation", rows, *columns, table="topic_messages") == [(at(0), 5, 2, 2, 1), (at(1), 0, 0, 0, 0)]
+
+
+def test_the_census_tells_null_from_absent_and_heeds_case(run):
+    sent = [{"speed": 1}, {"speed": None, "Speed": [1]}, {"speed": 2.5}, {}, ["speed"]]
+    rows = [message("update", {"attributes": attributes}, time) for time, attributes in enumerate(sent)]
+    rows.append(message("remove", {"attributes": {"speed": 1}}, 9))
+    columns = ("field", "json_type", "n_reports", "first_seen", "last_seen", "is_known")
+    assert run("message_field_census", rows, *columns, table="topic_messages") == [
+        ("Speed", "array", 1, at(1), at(1), False),
+        ("speed", "null", 1, at(1), at(1), True),
+        ("speed", "number", 2, at(0), at(2), True),
+    ]
+
+
+def test_a_clock_may_be_off_by_ten_minutes_and_a_missing_point_is_not_out_of_range(run):
+    rows = [report(updated_at=at(time)) for time in (600, 600.001, -600, -600.001)]
+    rows += [report(latitude=float("nan"), longitude=181.0), report(latitude=90.0, longitude=-180.0)]
+    rows += [report(latitude=0.0, longitude=-0.0, id=""), report(latitude=90.001, trip=None, updated_at=None)]
+    defects = ("no_point", "out_of_range", "zero_point", "no_vehicle", "no_trip", "no_clock", "ahead", "late")
+    columns = ("n_rows", "n_repeats", "n_clean", *(f"n_{defect}" for defect in defects))
+    assert run("position_quality", [*rows, rows[1], rows[1]], *columns) == [(8, 2, 3, *[1] * 8)]
+
+
+def test_a_removal_sees_reports_of_its_own_instant_but_none_without_a_point(run):
+    rows = [
+        message("remove", [{"id": "a"}, {"id": "b"}, {"id": None}], 5),
+        message("reset", [vehicle("a", "first"), vehicle("a", "second"), vehicle("a", "lost", latitude=91)], 5),
+        message("update", [vehicle("a", "later"), vehicle("b", "later")], 5.001),
+    ]
+    assert run("removal_last_position", rows, "id", "last_seen", "trip", table="topic_messages") == [
+        ("a", at(5), "second"), ("b", None, None)
+    ]
+
+
+def test_delays_are_rounded_down_and_ranked_without_interpolation(run):
+    rows = [report(updated_at=at(-n)) for n in range(1, 21)] + [report(event="reset", updated_at=at(-99))]
+    rows += [report(3_600, updated_at=at(3_600.0005)), report(updated_at=None), rows[19]]
+    assert run("feed_latency", rows, "hour_start", "n_reports", "p50_ms", "p95_ms", "max_ms") == [
+        (at(0), 20, 10_000, 19_000, 20_000), (at(3_600), 1, -1, -1, -1)
+    ]
