@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.building import at, is_located, once_each, place, positions, records, report, report_key, values
+from tests.building import at, is_located, once_each, path_place, place, positions, records, report, report_key, values
 from wayline.models import centres, status, travel_time
 from wayline.operators import anomalies, similarity, sketches
 from wayline.plans.estimates import LEARN_BEFORE
@@ -232,3 +232,38 @@ def test_a_detour_and_a_crawl_stand_out_from_ordinary_runs(spark):
     assert runs["detour"]["path_score"] > runs["detour"]["timing_score"]
     assert runs["crawl"]["timing_score"] > runs["crawl"]["path_score"]
     assert (runs["t0"]["n_points"], runs["lone"]["score"], runs["lone"]["pace"]) == (30, 0, None)
+
+
+@pytest.fixture(scope="module")
+def planted(spark, small_dir):
+    """The flagged trips, after ten stored ones were slowed down and ten sent on a detour, and those three groups."""
+    rows = once_each(pq.read_table(f"{small_dir}/vehicle_positions.parquet").to_pylist())
+    trips = defaultdict(list)
+    for row in sorted(rows, key=path_place):
+        trips[row["trip"]].append(row)
+    usual = sorted(trip for trip, path in trips.items() if trip and 60 <= len(path) <= 300)
+    chosen = random.Random(12).sample(usual, 20)
+    slow, detoured = set(chosen[:10]), set(chosen[10:])
+    # The delays and detours are made up for the test: twice the time, or a third of the way 2 km off.
+    for trip in slow:
+        middle = path_place(trips[trip][len(trips[trip]) // 2])[0]
+        for row in trips[trip]:
+            row["updated_at"] = middle + 2 * (path_place(row)[0] - middle)
+    for trip in detoured:
+        third = len(trips[trip]) // 3
+        for row in filter(is_located, trips[trip][third : 2 * third]):
+            row.update(latitude=row["latitude"] + 0.013, longitude=row["longitude"] + 0.019)
+
+    flagged = {trip for (trip,) in values(anomalies.unusual_runs(positions(spark, rows)).where("is_unusual"), "trip")}
+    return flagged, slow, detoured, set(usual) - slow - detoured
+
+
+def test_planted_slow_runs_and_detours_are_flagged(planted):
+    flagged, slow, detoured, _ = planted
+    assert len(flagged & slow) >= 8 and len(flagged & detoured) >= 8
+
+
+@pytest.mark.xfail(strict=True, reason="About 3% are flagged, and the stored trips do not say which really were odd.")
+def test_few_other_runs_are_flagged(planted):
+    flagged, _, _, ordinary = planted
+    assert len(flagged & ordinary) <= 0.02 * len(ordinary)

@@ -18,7 +18,7 @@ _LINK = ["route", "from_stop", "to_stop"]
 _QUARTILE_SPAN = 1.349
 
 # On a very regular route, deviations are still measured in units no smaller than these.
-_LEAST_SPREAD = {"off_route_share": 0.02, "log_pace": 0.05}
+_LEAST_SPREAD = {"off_route_share": 0.02, "log_pace": 0.05, "log_median_pace": 0.05}
 
 # A run needs this many rides between stops before its timing says anything.
 _MIN_HOPS = 3
@@ -28,12 +28,14 @@ def unusual_runs(positions: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score every run, that is, every route, trip, vehicle and day.
 
     `off_route_share` is the share of its reports outside the route's corridor. `pace` is its
-    riding time divided by the usual time for the same rides. `path_score` and `timing_score` say
-    by how many robust standard deviations these differ from the route's median, and are null where
-    there is too little to go by. `score` is the greater one; from `threshold` on, a run `is_unusual`.
+    riding time divided by the usual time for the same rides, which shows one long hold-up, and
+    `median_pace` is the median of that ratio over its rides, which shows a run that is slow throughout.
+    `path_score` and `timing_score` say by how many robust standard deviations the share and the more
+    extreme pace differ from the route's median, and are null where there is too little to go by.
+    `score` is the greater one; from `threshold` on, a run `is_unusual`.
     """
-    runs = materialize(_path_measures(positions).join(_pace(positions), RUN, "left"), "runs").withColumn(
-        "log_pace", F.log("pace")
+    runs = materialize(_path_measures(positions).join(_pace(positions), RUN, "left"), "runs").withColumns(
+        {"log_pace": F.log("pace"), "log_median_pace": F.log("median_pace")}
     )
     norms = runs.groupBy("route").agg(
         *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in _LEAST_SPREAD)
@@ -45,7 +47,7 @@ def unusual_runs(positions: DataFrame, threshold: float = 4.0) -> DataFrame:
     scored = runs.join(norms, "route").withColumns(
         {
             "path_score": F.when(deviations["off_route_share"] < 0, 0.0).otherwise(deviations["off_route_share"]),
-            "timing_score": F.abs(deviations["log_pace"]),
+            "timing_score": F.greatest(F.abs(deviations["log_pace"]), F.abs(deviations["log_median_pace"])),
         }
     )
     score = F.greatest("path_score", "timing_score", F.lit(0.0))
@@ -54,6 +56,7 @@ def unusual_runs(positions: DataFrame, threshold: float = 4.0) -> DataFrame:
         "n_points",
         "off_route_share",
         "pace",
+        "median_pace",
         "path_score",
         "timing_score",
         score.alias("score"),
@@ -80,8 +83,12 @@ def _pace(positions: DataFrame) -> DataFrame:
         "rides",
     )
     usual = rides.groupBy(*_LINK).agg(F.percentile_approx("seconds", 0.5, 1_000).alias("usual_seconds"))
+    has_enough = F.count("*") >= _MIN_HOPS
     return (
         rides.join(usual, _LINK)
         .groupBy(*RUN)
-        .agg(F.when(F.count("*") >= _MIN_HOPS, F.try_divide(F.sum("seconds"), F.sum("usual_seconds"))).alias("pace"))
+        .agg(
+            F.when(has_enough, F.try_divide(F.sum("seconds"), F.sum("usual_seconds"))).alias("pace"),
+            F.when(has_enough, F.median(F.try_divide("seconds", "usual_seconds"))).alias("median_pace"),
+        )
     )
