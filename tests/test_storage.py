@@ -9,8 +9,10 @@ from tests.building import at, frame, records, values
 from wayline import scratch
 from wayline.sources import files
 from wayline.sources.folders import BatchFolder
+from wayline.sources.history import History
 from wayline.sources.indexes import FolderIndex, open_index
 from wayline.sources.keyed import KeyedTable
+from wayline.sources.lookups import MAX_LOOKUPS
 from wayline.sources.topics import FolderTopic, from_records, open_topic, to_records
 
 LAYOUT = "key string, value int"
@@ -83,3 +85,39 @@ def test_a_message_keeps_its_origin_through_the_kafka_record_layout(spark):
     sent = to_records(frame(spark, [message], "msg_key binary, msg_value binary, origin string"))
     received = sent.withColumns({"partition": F.lit(2), "offset": F.lit(9), "timestamp": F.lit(at(0))})
     assert records(from_records(received)) == [{**message, "msg_partition": 2, "msg_offset": 9, "msg_time": at(0)}]
+
+
+def _n_rows_scanned(rows) -> int:
+    """Run `rows`, and add up what its Parquet scans handed on."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """A session whose executed plans stay as they were planned, so that their scans can be inspected."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_a_few_keys_are_read_from_a_compacted_table_without_scanning_it(fixed_plans, tmp_path):
+    table = KeyedTable(fixed_plans, str(tmp_path), ["key"], LAYOUT, compact_every=1)
+    table.upsert(fixed_plans.range(400_000).selectExpr("nullif(string(id), '0') AS key", "int(id) AS value"))
+    few = _rows(fixed_plans, (None, 0), ("absent", 0), *((str(number), 0) for number in range(1, 25))).select("key")
+    assert values(table.read(among=few), "value") == [(number,) for number in range(25)]
+    assert 0 < _n_rows_scanned(table.read(among=few)) < 60_000
+    many = fixed_plans.range(1, MAX_LOOKUPS + 2).selectExpr("string(id) AS key")
+    assert table.read(among=many).count() == MAX_LOOKUPS + 1
+    assert table.read(among=many.limit(MAX_LOOKUPS)).count() == MAX_LOOKUPS
+    assert table.read(among=few.limit(0)).count() == 0
+
+
+def test_a_few_late_rows_read_only_their_own_pages_of_a_history(spark, fixed_plans, tmp_path):
+    columns = ["id % 100000 AS key", "id AS value", "7L AS slice"]
+    History(spark, str(tmp_path), ["key"]).append(spark.range(400_000).selectExpr(*columns))
+    older = History(fixed_plans, str(tmp_path), ["key"]).matching(fixed_plans.range(25).selectExpr(*columns))
+    assert older.count() == 100
+    assert 0 < _n_rows_scanned(older) < 60_000

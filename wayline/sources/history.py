@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wayline.operators.joins import join_groups
 from wayline.sources.folders import exists, no_rows
+from wayline.sources.lookups import MAX_LOOKUPS, SMALL_PAGES, may_be_among
 
 SLICE = "slice"
 
@@ -20,9 +21,8 @@ SLICE = "slice"
 N_SHELVES = 4096
 _SHELF = "shelf"
 
-# Files are sorted by a hash of slice and keys. Up to this many of those are handed to the scan as a filter.
+# Files are sorted by this hash of slice and keys.
 _GROUP = "group_hash"
-_MAX_FILTER_GROUPS = 1000
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class History:
     def append(self, rows: DataFrame) -> None:
         """Add a file to each shelf that `rows` touch, or several if they are many."""
         shelved = self._placed(rows).hint("rebalance", _SHELF).sortWithinPartitions(_SHELF, _GROUP)
-        shelved.write.partitionBy(_SHELF).mode("append").parquet(self.path)
+        shelved.write.options(**SMALL_PAGES).partitionBy(_SHELF).mode("append").parquet(self.path)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their keys and slice with any of `rows`."""
@@ -57,16 +57,14 @@ class History:
         sizes = [(shelf, size) for shelf, size in sizes if exists(self.spark, self._folder(shelf))]
         if not sizes:
             return no_rows(self.spark, rows.schema)
-        n_sparse = bisect_right(list(accumulate(size for _, size in sizes)), _MAX_FILTER_GROUPS)
+        n_sparse = bisect_right(list(accumulate(size for _, size in sizes)), MAX_LOOKUPS)
         sparse, dense = ([shelf for shelf, _ in part] for part in (sizes[:n_sparse], sizes[n_sparse:]))
 
         reader = self.spark.read.schema(self._placed(rows).drop(_SHELF).schema)
         parts = [reader.parquet(*map(self._folder, dense))] if dense else []
         if sparse:
             wanted = [group for (group,) in touched.where(F.col(_SHELF).isin(sparse)).select(_GROUP).collect()]
-            # Rows stored without the hash must still be found.
-            is_wanted = F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in wanted)})") | F.isnull(_GROUP)
-            parts.append(reader.parquet(*map(self._folder, sparse)).where(is_wanted))
+            parts.append(reader.parquet(*map(self._folder, sparse)).where(may_be_among(_GROUP, wanted)))
         stored = reduce(DataFrame.union, parts).drop(_GROUP)
         return join_groups(stored, touched.select(*groups), groups, "left_semi")
 

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from wayline.operators.joins import join_groups
 from wayline.sources.folders import BATCH, BatchFolder
+from wayline.sources.lookups import MAX_LOOKUPS, SMALL_PAGES, may_be_among
 
 DELETED = "_deleted"
 
+_LEAD_HASH = "_lead_hash"
+
 
 class KeyedTable:
     """Each write adds a batch of changed rows, and reading takes the newest row of every key.
 
     A write costs only as much as it changes. After `compact_every` writes the current rows are
-    stored whole, and reading starts from there.
+    stored whole, and reading starts from there. They are then sorted by a hash of the key's first
+    column, so that a read `among` a few values of that column skips the pages of all others.
     """
 
     def __init__(
@@ -31,7 +35,8 @@ class KeyedTable:
         stored_schema = schema and f"{schema}, {DELETED} boolean"
         self.key = tuple(key)
         self.changes = BatchFolder(spark, f"{path}/changes", stored_schema)
-        self.compacted = BatchFolder(spark, f"{path}/compacted", stored_schema)
+        compacted_schema = stored_schema and f"{stored_schema}, {_LEAD_HASH} bigint"
+        self.compacted = BatchFolder(spark, f"{path}/compacted", compacted_schema, options=SMALL_PAGES)
         self.compact_every = compact_every
 
     def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
@@ -42,7 +47,7 @@ class KeyedTable:
         base, newer = self._live_batches(before)
         versions = self.changes.read_numbered(newer) if newer or not base else None
         if base:
-            whole = self.compacted.read_numbered(base)
+            whole = self._narrowed(self.compacted.read_numbered(base), among).drop(_LEAD_HASH)
             versions = whole if versions is None else whole.unionByName(versions)
         columns = versions.drop(BATCH, DELETED).columns
         if among is not None:
@@ -77,6 +82,15 @@ class KeyedTable:
         changes = changes.select(*self.key, "_row.*", DELETED)
         self._write(changes.select(*rows.columns, DELETED), number)
 
+    def _narrowed(self, compacted: DataFrame, among: DataFrame | None) -> DataFrame:
+        """Let the scan skip what cannot match `among`, if that names few enough values of the key's first column."""
+        lead = self.key[0]
+        if among is None or lead not in among.columns or _LEAD_HASH not in compacted.columns:
+            return compacted
+        hashes = among.select(F.xxhash64(F.col(lead).cast(compacted.schema[lead].dataType))).distinct()
+        wanted = [value for (value,) in hashes.take(MAX_LOOKUPS + 1)]
+        return compacted.where(may_be_among(_LEAD_HASH, wanted)) if len(wanted) <= MAX_LOOKUPS else compacted
+
     def _values(self, columns: Sequence[str]) -> list[str]:
         return [name for name in columns if name not in self.key]
 
@@ -89,4 +103,5 @@ class KeyedTable:
         number = self.changes.write(changes, number)
         if self.compact_every and len(self._live_batches(number + 1)[1]) >= self.compact_every:
             current = self.read(before=number + 1)
-            self.compacted.write(current.withColumn(DELETED, F.lit(False)), number)
+            current = current.withColumns({DELETED: F.lit(False), _LEAD_HASH: F.xxhash64(self.key[0])})
+            self.compacted.write(current.orderBy(_LEAD_HASH, *self.key), number)
