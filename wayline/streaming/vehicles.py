@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.columns import floor_div, present
-from wayline.functions.times import plus_seconds, seconds_between, slot_number
-from wayline.operators import fleet, messages
-from wayline.operators.ordered import Sequences, following, max_before, next_known, running_sum
+from wayline.functions.times import seconds_between, slot_number
+from wayline.operators import fleet, messages, silences
+from wayline.operators.ordered import Sequences, max_before, running_sum
 from wayline.schemas import CHANGE_EVENTS, POSITIONS, REPORT_KEY
 from wayline.scratch import cached
 from wayline.sources.folders import BatchFolder
@@ -129,42 +129,44 @@ class SessionTracker(StreamJob):
 class SilenceWatcher(StreamJob):
     """Keeps in `alerts` each time a vehicle said nothing for `seconds` without being removed.
 
-    Spark's session windows hold the stretches in which each vehicle was heard, and merge late
-    reports into them. Time is the topic's own, so an alert needs no further word from its vehicle.
-    A late report that fills a silence withdraws the alert.
-    """
+    Time is the topic's own, so an alert needs no further word from its vehicle. A late report that
+    fills a silence withdraws the alert.
 
-    output_mode = "complete"
+    A vehicle that keeps reporting only extends its stretch in `recent`, which has about one row per
+    vehicle in service. Its past, in `ended`, is looked at only when a stretch begins or ends.
+    """
 
     SCHEMA = "id string, last_seen timestamp, resumed_at timestamp"
 
     def __init__(self, spark: SparkSession, work_dir: str, seconds: int = 120) -> None:
         super().__init__(spark, work_dir)
         self.seconds = seconds
+        self.recent = BatchFolder(spark, f"{work_dir}/recent", silences.STRETCHES)
+        self.ended = KeyedTable(spark, f"{work_dir}/ended", [*silences.SPEAKER, "first", "last"], silences.STRETCHES)
         self.alerts = KeyedTable(spark, f"{work_dir}/alerts", ["id", "last_seen"], self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Messages without a vehicle form stretches of their own, which only move the clock.
-        heard = messages.unpack(stream, CHANGE_EVENTS, ["id"]).select(
+        return messages.unpack(stream, CHANGE_EVENTS, ["id"]).select(
             "id", (F.isnotnull("id") & fleet.is_removal()).alias("is_removal"), "msg_time"
         )
-        return (
-            heard.groupBy("id", "is_removal", F.session_window("msg_time", f"{self.seconds} seconds"))
-            .agg(F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
-            .drop("session_window")
-        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as stretches:
-            timeline = Sequences.of(stretches.where(F.isnotnull("id")), ["id"], ["last", "is_removal"])
-            reported = (
-                timeline.add(removed_at=next_known(F.when(F.col("is_removal"), F.col("first"))))
-                .where(~F.col("is_removal"))
-                .add(after=following("first"))
-            )
-            deadline = plus_seconds("last", self.seconds)
-            is_silent = ~F.coalesce(F.least("removed_at", "after.first") <= deadline, F.lit(False))
-            alerts = reported.rows.where(is_silent & (deadline < stretches.agg(F.max("last")).scalar())).select(
-                "id", F.col("last").alias("last_seen"), F.col("after.first").alias("resumed_at")
-            )
-            self.alerts.synchronize(alerts, batch_id)
+        before = self.recent.latest(before=batch_id)
+        carried = before.where(~silences.has_ended(self._clock(before), self.seconds))
+        heard = carried.unionByName(silences.short_stretches(batch, self.seconds))
+        self.recent.write(silences.join_stretches(heard, self.seconds), batch_id)
+
+        recent = self.recent.read([batch_id])
+        clock, of_vehicles = self._clock(recent), recent.where(F.isnotnull("id"))
+        self.ended.upsert(of_vehicles.where(silences.has_ended(clock, self.seconds)), batch_id)
+        begun = of_vehicles.join(carried, [*silences.SPEAKER, "first"], "left_anti")
+        changed = self.ended.changes.read([batch_id]).select("id").union(begun.select("id"))
+        with cached(changed.distinct()) as vehicles:
+            past = self.ended.read(among=vehicles, before=batch_id)
+            stretches = of_vehicles.join(vehicles, "id", "left_semi").unionByName(past)
+            self.alerts.synchronize(silences.find_silences(stretches, clock, self.seconds), batch_id, among=vehicles)
+
+    @staticmethod
+    def _clock(stretches: DataFrame) -> Column:
+        return stretches.agg(F.max("last")).scalar()
