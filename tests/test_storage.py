@@ -31,6 +31,17 @@ def test_a_batch_that_is_written_again_stays_as_it_was(spark, tmp_path):
     assert values(folder.latest(), "value") == [(2,)]
 
 
+def test_recent_batches_are_found_without_listing_the_folder(spark, tmp_path, monkeypatch):
+    folder = BatchFolder(spark, str(tmp_path), LAYOUT)
+    for number in (3, 500, 503):
+        folder.mark(number)
+    folder.write(_rows(spark, ("a", 1)), 502)
+    assert folder.between(3, 503) == [500, 502]
+    monkeypatch.delattr(BatchFolder, "batches")
+    assert folder.between(499, 503) == [500, 502] and folder.between(500, 502) == []
+    assert values(folder.latest(before=503), "value") == [(1,)]
+
+
 def test_a_failed_write_leaves_no_batch(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path), "id bigint")
     with pytest.raises(Exception, match="midway"):

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 BATCH = "batch"
 
+_MAX_PROBES = 128
+
 # A file stream by default skips files a week older than its newest, and takes a whole backlog as one batch.
 FILE_STREAM_OPTIONS = {"maxFileAge": "365000d", "maxFilesPerTrigger": "1000"}
 
@@ -72,6 +74,13 @@ class BatchFolder:
         numbers = map(int, re.findall(rf"/{BATCH}=(\d+)[,}}]", _listing(self.spark, f"{self.path}/{BATCH}=*")))
         return sorted(number for number in numbers if before is None or number < before)
 
+    def between(self, after: int, before: int) -> list[int]:
+        """The batches in a short range of numbers. Asking for each spares listing a folder that only ever grows."""
+        if before - after > _MAX_PROBES:
+            return [number for number in self.batches(before) if number > after]
+        files, path_of = _file_system(self.spark, self.path), self.spark._jvm.org.apache.hadoop.fs.Path
+        return [number for number in range(after + 1, before) if files.exists(path_of(self.batch_path(number)))]
+
     def has(self, number: int) -> bool:
         return exists(self.spark, self.batch_path(number))
 
@@ -120,6 +129,8 @@ class BatchFolder:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch."""
+        if before is not None and self.has(before - 1):
+            return self.read([before - 1])
         return self.read(self.batches(before)[-1:])
 
     def stream(self, **options: str) -> DataFrame:

@@ -66,7 +66,7 @@ class KeyedTable:
     ) -> None:
         """Make the table, or its part that matches `among`, equal `rows`; write only what differs."""
         number = self.changes.next_number() if number is None else number
-        if not self.changes.batches(before=number):
+        if not any(self._live_batches(number)):
             return self.upsert(rows, number)
         values = F.struct(*self._values(rows.columns))
         wanted = rows.select(*self.key, values.alias("_new"))
@@ -97,6 +97,8 @@ class KeyedTable:
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest compacted batch, if any, and the changes that came after it."""
         base = self.compacted.batches(before)[-1:]
+        if base and before is not None:
+            return base, self.changes.between(base[0], before)
         return base, [n for n in self.changes.batches(before) if not base or n > base[0]]
 
     def _write(self, changes: DataFrame, number: int | None) -> None:
