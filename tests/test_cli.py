@@ -41,7 +41,7 @@ def test_from_capture_files_to_distances(spark, tmp_path):
 
     run("load --topic ~/topic --table ~/stored --load-id monday")
     run("reindex --positions ~/stored/days --index ~/positions")
-    run("replay --positions ~/stored/days --topic ~/again")
+    run("replay --positions ~/stored/days --topic ~/again --work ~/replay")
     assert index("positions").count() == FolderTopic(spark, f"{tmp_path}/again").read().count() == 2
 
     # The consumer carries on although another job has written to its index meanwhile.

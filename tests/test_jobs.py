@@ -51,6 +51,28 @@ def test_the_producer_publishes_only_what_is_new_when_run_again(spark, tmp_path)
     assert values(BatchFolder(spark, f"{tmp_path}/volume").latest(), "n_lines", "bytes_received") == [(5, 40)]
 
 
+def test_a_replay_reads_the_topic_only_after_a_send_was_cut_off(spark, tmp_path):
+    class WatchedTopic(FolderTopic):
+        n_reads, stops = 0, False
+
+        def read(self):
+            self.n_reads += 1
+            return super().read()
+
+        def send(self, messages):
+            super().send(messages)
+            if self.stops:
+                raise RuntimeError("stopped on purpose")
+
+    topic, reports = WatchedTopic(spark, f"{tmp_path}/topic"), [report(second) for second in range(4)]
+    for n_reports, stops, n_reads in [(2, False, 0), (2, False, 0), (3, True, 0), (4, False, 1), (4, False, 1)]:
+        topic.stops = stops
+        with suppress(RuntimeError):
+            producer.replay_positions(positions(spark, reports[:n_reports]), topic, str(tmp_path))
+        assert topic.n_reads == n_reads
+    assert values(topic.read(), "msg_time") == [(at(second),) for second in range(4)]
+
+
 def test_the_backfill_repeats_no_row_when_run_again(spark, tmp_path):
     first, second = (json.dumps(vehicle(**place(north_m=metres))).encode() for metres in (0, 2_000))
     files = capture_files(

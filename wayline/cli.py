@@ -110,7 +110,7 @@ def _trace(args: argparse.Namespace) -> None:
 
 def _replay(args: argparse.Namespace) -> None:
     """Publish stored positions to a topic, as the messages that they came in."""
-    producer.replay_positions(_positions(args), _topic(args))
+    producer.replay_positions(_positions(args), _topic(args), args.work)
 
 
 def _mapping(args: argparse.Namespace) -> None:
@@ -198,7 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_load, topic="source", table="folder of the table", load_id="name stored with the new rows")
     command(_reindex, positions="Parquet table of positions", index="target")
     command(_trajectories, positions="Parquet table of positions", index="target")
-    command(_replay, positions="Parquet table of positions", topic="target")
+    command(_replay, positions="Parquet table of positions", topic="target", work=_WORK_HELP)
     command(_mapping).add_argument("name", choices=_MAPPINGS)
     command(_plans)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from wayline.operators import capture
 from wayline.operators.messages import pack_positions
 from wayline.schemas import column_names
 from wayline.sources.folders import BatchFolder
-from wayline.sources.topics import Topic, send_new
+from wayline.sources.topics import Topic, in_origin_order, send_new
 
 # The columns that a message's `origin` is made of, by what it was read from.
 LINE_ORIGIN = "capture_id string, line_no bigint"
@@ -19,9 +21,9 @@ REPLAY_ORIGIN = "msg_partition int, msg_offset bigint"
 
 
 class SendLedger:
-    """Notes which lines have gone to a topic, so that only a send that was cut off has to consult the topic.
+    """Notes which rows have gone to a topic, so that only a send that was cut off has to consult the topic.
 
-    A run notes the keys of its new lines in `begun`, sends them, and then marks that batch in `finished`.
+    A run notes the origins of its new rows in `begun`, sends them, and then marks that batch in `finished`.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: str) -> None:
@@ -29,21 +31,21 @@ class SendLedger:
         self.begun = BatchFolder(spark, f"{path}/begun", origin)
         self.finished = BatchFolder(spark, f"{path}/finished")
 
-    def send(self, lines: DataFrame, time: str, topic: Topic) -> None:
-        """Send the accepted `lines` that no earlier run has sent, in their order within each partition."""
+    def send(self, rows: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic) -> None:
+        """Send the `rows` that no earlier run has sent, as the messages that `encode` makes and puts in order."""
         key = column_names(self.origin)
         begun, finished = self.begun.batches(), self.finished.batches()
         if finished:
-            lines = lines.join(self.begun.read(finished), key, "left_anti")
-        number = self.begun.write(lines.select(*key))
+            rows = rows.join(self.begun.read(finished), key, "left_anti")
+        number = self.begun.write(rows.select(*key))
         if self._has_doubts(begun, finished):
-            send_new(topic, capture.encode_messages(lines, time, key), self.origin)
+            send_new(topic, encode(rows), self.origin)
         else:
-            topic.send(capture.encode_messages(lines.sortWithinPartitions(*key), time, key))
+            topic.send(encode(rows))
         self.finished.mark(number)
 
     def _has_doubts(self, begun: list[int], finished: list[int]) -> bool:
-        """True while a send that was cut off has lines that no finished one has made up for."""
+        """True while a send that was cut off has rows that no finished one has made up for."""
         cut_off = sorted(set(begun) - set(finished))
         if not cut_off:
             return False
@@ -52,8 +54,12 @@ class SendLedger:
 
 
 def _publish(named: DataFrame, time: str, origin: str, topic: Topic, work_dir: str) -> None:
+    def encode(lines: DataFrame) -> DataFrame:
+        key = column_names(origin)
+        return capture.encode_messages(lines.sortWithinPartitions(*key), time, key)
+
     lines = sift(capture.judge_lines(named), F.isnotnull("reason"), f"{work_dir}/lines", time)
-    SendLedger(named.sparkSession, f"{work_dir}/ledger", origin).send(lines.accepted, time, topic)
+    SendLedger(named.sparkSession, f"{work_dir}/ledger", origin).send(lines.accepted, encode, topic)
 
 
 def publish_lines(lines: DataFrame, topic: Topic, work_dir: str) -> None:
@@ -75,6 +81,7 @@ def publish_files(files: DataFrame, topic: Topic, work_dir: str) -> None:
     _publish(capture.name_file_lines(capture.segments_of(files)), "landed_at", FILE_LINE_ORIGIN, topic, work_dir)
 
 
-def replay_positions(positions: DataFrame, topic: Topic) -> None:
-    """Publish stored positions as the messages that they once came in, each message once."""
-    send_new(topic, pack_positions(positions), REPLAY_ORIGIN)
+def replay_positions(positions: DataFrame, topic: Topic, work_dir: str) -> None:
+    """Publish stored positions as the messages that they once came in, each once for as long as `work_dir` is kept."""
+    ledger = SendLedger(positions.sparkSession, f"{work_dir}/replay_ledger", REPLAY_ORIGIN)
+    ledger.send(positions, lambda unsent: in_origin_order(pack_positions(unsent), REPLAY_ORIGIN), topic)

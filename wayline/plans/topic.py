@@ -178,8 +178,9 @@ QUALIFY window_end = max(window_end) OVER ()
 
 def positions_replay_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the stored positions as feed messages again, and return what is on the topic."""
-    topic = FolderTopic(spark, out_dir or new_folder(spark, "replay-topic"))
-    producer.replay_positions(dataset.vehicle_positions(spark, data_dir), topic)
+    out_dir = out_dir or new_folder(spark, "replay")
+    topic = FolderTopic(spark, f"{out_dir}/topic")
+    producer.replay_positions(dataset.vehicle_positions(spark, data_dir), topic, out_dir)
     text, lone = messages.message_text(), F.col("message.data")
     several = read_object(F.when(lone.isNull(), text), "data array<struct<id string>>")["data"]
     opened = (

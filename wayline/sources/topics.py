@@ -34,13 +34,18 @@ class Topic(Protocol):
     def send(self, messages: DataFrame) -> None: ...
 
 
+def in_origin_order(messages: DataFrame, origin: str) -> DataFrame:
+    """Sort each partition of `messages` by their origins, whose columns `origin` gives."""
+    return messages.sortWithinPartitions(F.from_json(ORIGIN, origin))
+
+
 def send_new(topic: Topic, messages: DataFrame, origin: str) -> None:
     """Send the `messages` that are not on the topic yet, in the order of their origins, whose columns `origin` gives.
 
     This reads the whole topic, so it is for when nothing else tells what has been sent.
     """
     unsent = messages.join(topic.read().select(ORIGIN), ORIGIN, "left_anti")
-    topic.send(unsent.sortWithinPartitions(F.from_json(ORIGIN, origin)))
+    topic.send(in_origin_order(unsent, origin))
 
 
 @dataclass(frozen=True)
