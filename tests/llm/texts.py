@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 _SYLLABLES = "ba be bi do du fa fe gi ko la le mi mo na ni pa po ra re si so ta te vo zu é ñ".split()
 # Names that the operators use for columns of their own.
-_CLASHING = "score fingerprint row_key spans n_words token_ids owner node bucket others rank part page a.b".split()
+_CLASHING = (
+    "score fingerprint row_key spans n_words token_ids owner node bucket others rank part page a.b "
+    "term count weight shard block n_tokens row_no place"
+).split()
 
 
 def prose(n_words: int, seed: int) -> str:

@@ -19,11 +19,14 @@ from wayline.llm import (
     corpus,
     decontamination,
     extraction,
+    lexical,
     pieces,
     pii,
     quality,
+    resampling,
     simhash,
     substrings,
+    token_counts,
     top_k,
     toxicity,
 )
@@ -34,6 +37,10 @@ QUALITY_CUTOFF = 0.3
 QUERY_ID_STEP = 20
 N_NEIGHBOURS = 20
 VECTOR_SCALE = 64
+N_SEARCH_RESULTS = 20
+CONTEXT_TOKENS = 1024
+DRAWN_PERCENT = 5
+DRAW_SEED = 42
 
 
 def _digest(text: Column | str) -> Column:
@@ -215,3 +222,48 @@ WITH vectors AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that match its words best by BM25."""
+    index = lexical.build_index(corpus.documents(spark, data_dir))
+    return lexical.search(index, corpus.read(spark, data_dir, "benchmark"), N_SEARCH_RESULTS)
+
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT side, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents
+          UNION ALL SELECT DISTINCT 'item', item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE side = 'document' GROUP BY ALL
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
+), lengths AS (
+    SELECT doc_id, 100 - 25 + 25 * sum(tf) * n_docs // n_terms AS m FROM postings, totals GROUP BY doc_id, n_docs, n_terms
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals GROUP BY term, n_docs
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM terms JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)
+    WHERE side = 'item' GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in byte-level tokens, and whether that is more than a context holds."""
+    docs = corpus.documents(spark, data_dir)
+    counts = token_counts.count_tokens(docs, token_counts.TokenCounter.for_corpus(docs))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the twentieth that is drawn by it."""
+    weights = resampling.importance_weights(corpus.documents(spark, data_dir), corpus.read(spark, data_dir, "benchmark"))
+    return resampling.draw(weights, DRAWN_PERCENT, seed=DRAW_SEED).drop("n_words")
