@@ -43,6 +43,14 @@ def strained(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def narrow(spark: SparkSession) -> SparkSession:
+    """A session with two shuffle partitions, for streams that are restarted many times."""
+    session = apply_defaults(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

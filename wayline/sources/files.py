@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayline.sources.folders import BATCH, FILE_STREAM_OPTIONS, BatchFolder
+from wayline.sources import numbered
+from wayline.sources.folders import BATCH, FILE_STREAM_OPTIONS, BatchFolder, arrow_uri
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _CAPTURE_AND_SEGMENT = r"([^/]+)/(?:(\d+)\.sse|[^/]*)$"
@@ -18,10 +19,14 @@ def read_capture_files(spark: SparkSession, path: str, *, streaming: bool = Fals
     """All files under `path`, however old, as in `schemas.CAPTURE_FILES`.
 
     A file that is not named `<capture>/<segment>.sse`, such as one still being written, has a null
-    `segment`. Only names that start with a dot or an underscore are hidden, as everywhere in Spark.
+    `segment`. Only names that start with a dot or an underscore are hidden, as everywhere in Spark. A stream
+    keeps its progress as runs of segments where `wayline.sources.numbered` can read the folder.
     """
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true").load(path)
+    if streaming and (uri := arrow_uri(spark, path)):
+        files = numbered.open_stream(spark, numbered.NumberedCaptures, uri, _BINARY_FILES, FILE_STREAM_OPTIONS)
+    else:
+        reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
+        files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true").load(path)
     return files.select(
         F.regexp_extract("path", _CAPTURE_AND_SEGMENT, 0).alias("file_name"),
         F.regexp_extract("path", _CAPTURE_AND_SEGMENT, 1).alias("capture_id"),

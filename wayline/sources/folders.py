@@ -7,14 +7,18 @@ needs a file system that renames atomically, and one writer at a time. Nothing i
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wayline.sources import numbered
+
 BATCH = "batch"
 
 _MAX_PROBES = 128
@@ -43,6 +47,18 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(filter(None, _listing(spark, f"{path}/*").strip("{}").split(",")))
 
 
+def numbers_after(spark: SparkSession, prefix: str) -> list[int]:
+    """The numbers that follow `prefix` in the paths that exist, ascending."""
+    stem = re.escape(prefix.rpartition("/")[2])
+    return sorted(map(int, re.findall(rf"/{stem}(-?\d+)[,}}]", _listing(spark, f"{prefix}*"))))
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str | None:
+    """The full address of `path` if the sources of `wayline.sources.numbered` can open it."""
+    uri = _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toUri()
+    return uri.toASCIIString() if uri.getScheme() in numbered.SCHEMES else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
@@ -56,6 +72,54 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _publish(spark: SparkSession, staged: str, path: str) -> None:
+    source, target = _hadoop_path(spark, staged), _hadoop_path(spark, path)
+    files = _file_system(spark, path)
+    if files.exists(target) or not files.rename(source, target):
+        raise OSError(f"Could not publish {path}; is there a second writer?")
+
+
+class Numbering:
+    """Follows paths `<prefix><number>` whose numbers rise without gaps, while the oldest may expire."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self.spark = spark
+        self.prefix = prefix
+        self._newest = -1
+
+    def has(self, number: int) -> bool:
+        return exists(self.spark, f"{self.prefix}{number}")
+
+    def newest(self) -> int:
+        """The greatest number, or -1. Once one is known, this asks for the next instead of listing them all."""
+        newest = self._newest
+        if newest < 0 or not self.has(newest):
+            newest = max(numbers_after(self.spark, self.prefix), default=-1)
+        while self.has(newest + 1):
+            newest += 1
+        self._newest = newest
+        return newest
+
+
+class Journal(Numbering):
+    """A folder of small numbered JSON records, each written once and whole."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, f"{path}/")
+
+    def read(self, number: int) -> dict:
+        stream = _file_system(self.spark, self.prefix).open(_hadoop_path(self.spark, f"{self.prefix}{number}"))
+        with closing(stream):
+            return json.loads(stream.readAllBytes())
+
+    def write(self, number: int, record: dict) -> None:
+        if not self.has(number):
+            staged = f"{self.prefix}_{uuid.uuid4().hex}"
+            with closing(_file_system(self.spark, staged).create(_hadoop_path(self.spark, staged))) as stream:
+                stream.write(json.dumps(record).encode())
+            _publish(self.spark, staged, f"{self.prefix}{number}")
+
+
 @dataclass(frozen=True)
 class BatchFolder:
     """Use `read` where the batches add up to a table, and `latest` where each replaces the last."""
@@ -71,8 +135,12 @@ class BatchFolder:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        numbers = map(int, re.findall(rf"/{BATCH}=(\d+)[,}}]", _listing(self.spark, f"{self.path}/{BATCH}=*")))
-        return sorted(number for number in numbers if before is None or number < before)
+        numbers = numbers_after(self.spark, f"{self.path}/{BATCH}=")
+        return [number for number in numbers if before is None or number < before]
+
+    def numbering(self) -> Numbering:
+        """For a writer that keeps adding the next batch."""
+        return Numbering(self.spark, f"{self.path}/{BATCH}=")
 
     def between(self, after: int, before: int) -> list[int]:
         """The batches in a short range of numbers. Asking for each spares listing a folder that only ever grows."""
@@ -99,9 +167,7 @@ class BatchFolder:
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         writer = rows.write.format(self.format).options(**self.options)
         writer.partitionBy(*partition_by).save(staging)
-        source, target = (_hadoop_path(self.spark, p) for p in (staging, self.batch_path(number)))
-        if self.has(number) or not _file_system(self.spark, self.path).rename(source, target):
-            raise OSError(f"Could not publish {self.batch_path(number)}; is there a second writer?")
+        _publish(self.spark, staging, self.batch_path(number))
         return number
 
     def mark(self, number: int) -> None:
@@ -134,11 +200,15 @@ class BatchFolder:
         return self.read(self.batches(before)[-1:])
 
     def stream(self, **options: str) -> DataFrame:
-        """All batches, present and future, as a stream. The schema must be declared."""
+        """All batches, present and future, as a stream. The schema must be declared, and no number be left out.
+
+        Progress is kept by batch number where `wayline.sources.numbered` can read the folder, and else by file name.
+        """
         make_folder(self.spark, self.path)
-        reader = self.spark.readStream.format(self.format).schema(self.schema)
         chosen = {"recursiveFileLookup": "true", **FILE_STREAM_OPTIONS, **self.options, **options}
-        return reader.options(**chosen).load(self.path)
+        if self.format == "parquet" and (uri := arrow_uri(self.spark, self.path)):
+            return numbered.open_stream(self.spark, numbered.NumberedBatches, uri, self.schema, chosen)
+        return self.spark.readStream.format(self.format).schema(self.schema).options(**chosen).load(self.path)
 
     def _reader(self, schema: StructType | str | None):
         reader = self.spark.read.format(self.format).options(**self.options)

@@ -116,6 +116,7 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> None:
         self.folder = BatchFolder(spark, path, _LAYOUT)
         self.stream_options = options or {}
+        self._sent = self.folder.numbering()
 
     def read(self) -> DataFrame:
         return self.folder.read()
@@ -125,7 +126,7 @@ class FolderTopic:
 
     def send(self, messages: DataFrame) -> None:
         """Each task appends to a partition of its own, at offsets above those of older batches."""
-        number = self.folder.next_number()
+        number = self._sent.newest() + 1
         place_in_task = F.monotonically_increasing_id() % 2**self._OFFSET_BITS
         records = messages.select(
             "msg_key",
