@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.jobs.quarantine import sift, store_new
-from wayline.operators import capture
+from wayline.operators import capture, intervals
 from wayline.operators.messages import pack_positions
 from wayline.schemas import column_names
 from wayline.sources.folders import BatchFolder
@@ -19,47 +19,84 @@ LINE_ORIGIN = "capture_id string, line_no bigint"
 FILE_LINE_ORIGIN = "capture_id string, segment int, file_name string, file_line int"
 REPLAY_ORIGIN = "msg_partition int, msg_offset bigint"
 
+# The lines of a capture's files are numbered as if every segment had this many.
+_LINES_PER_SEGMENT = 2**31
+
 
 class SendLedger:
     """Notes which rows have gone to a topic, so that only a send that was cut off has to consult the topic.
 
-    A run notes the origins of its new rows in `begun`, sends them, and then marks that batch in `finished`.
+    A row is known by the first column of its `origin` and by an integer `position`. The ledger is a set of
+    such positions in the form of `wayline.operators.intervals`, so it grows with the gaps in what was sent
+    and not with the messages. A run notes in `begun` what the set will be, sends, and then marks that batch
+    in `finished`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, origin: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, origin: str, position: Column) -> None:
         self.origin = origin
-        self.begun = BatchFolder(spark, f"{path}/begun", origin)
+        self.key = column_names(origin)[0]
+        self.position = position
+        self.begun = BatchFolder(spark, f"{path}/begun", f"{origin.partition(',')[0]}, {intervals.EDGES}")
         self.finished = BatchFolder(spark, f"{path}/finished")
+        self.made_up_for = BatchFolder(spark, f"{path}/made_up_for")
+
+    def positions_of(self, rows: DataFrame) -> DataFrame:
+        return intervals.of_members(rows, self.key, self.position)
+
+    def runs(self) -> DataFrame:
+        """The `first` and `last` position of each unbroken run that has been dealt with."""
+        return intervals.runs(self.begun.read(self.finished.batches()[-1:]), self.key)
 
-    def send(self, rows: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic) -> None:
-        """Send the `rows` that no earlier run has sent, as the messages that `encode` makes and puts in order."""
-        key = column_names(self.origin)
-        begun, finished = self.begun.batches(), self.finished.batches()
+    def send(self, rows: DataFrame, dealt_with: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic) -> None:
+        """Send the `rows` that no earlier run has sent, as the messages that `encode` makes and puts in order.
+
+        The set `dealt_with` has the positions of `rows`, and any between them that will never give a message.
+        """
+        finished = self.finished.batches()
+        sent = self.begun.read(finished[-1:])
+        has_doubts = self._has_doubts(sent, finished)
         if finished:
-            rows = rows.join(self.begun.read(finished), key, "left_anti")
-        number = self.begun.write(rows.select(*key))
-        if self._has_doubts(begun, finished):
+            rows = intervals.outside(rows, sent, self.key, self.position)
+            dealt_with = intervals.union(sent, dealt_with, self.key)
+        number = self.begun.write(dealt_with)
+        if has_doubts:
             send_new(topic, encode(rows), self.origin)
         else:
             topic.send(encode(rows))
         self.finished.mark(number)
 
-    def _has_doubts(self, begun: list[int], finished: list[int]) -> bool:
-        """True while a send that was cut off has rows that no finished one has made up for."""
-        cut_off = sorted(set(begun) - set(finished))
-        if not cut_off:
-            return False
-        unsure = self.begun.read(cut_off).join(self.begun.read(finished), column_names(self.origin), "left_anti")
-        return not unsure.isEmpty()
+    def _has_doubts(self, sent: DataFrame, finished: list[int]) -> bool:
+        """True while a send that was cut off has positions that no finished one has made up for."""
+        for number in sorted(set(self.begun.batches()) - {*finished, *self.made_up_for.batches()}):
+            if not intervals.union(sent, self.begun.read([number]), self.key).exceptAll(sent).isEmpty():
+                return True
+            self.made_up_for.mark(number)
+        return False
+
+
+def line_ledger(spark: SparkSession, work_dir: str) -> SendLedger:
+    """What `publish_lines` has dealt with, by line number."""
+    return SendLedger(spark, f"{work_dir}/sent_lines", LINE_ORIGIN, F.col("line_no"))
 
 
-def _publish(named: DataFrame, time: str, origin: str, topic: Topic, work_dir: str) -> None:
+def _segment_start() -> Column:
+    return F.col("segment").cast("bigint") * _LINES_PER_SEGMENT
+
+
+def file_ledger(spark: SparkSession, work_dir: str) -> SendLedger:
+    """What `publish_files` has dealt with. Consecutive segments form one run."""
+    return SendLedger(spark, f"{work_dir}/sent_files", FILE_LINE_ORIGIN, _segment_start() + F.col("file_line"))
+
+
+def _publish(named: DataFrame, seen: DataFrame, time: str, ledger: SendLedger, topic: Topic, work_dir: str) -> None:
     def encode(lines: DataFrame) -> DataFrame:
-        key = column_names(origin)
+        key = column_names(ledger.origin)
         return capture.encode_messages(lines.sortWithinPartitions(*key), time, key)
 
     lines = sift(capture.judge_lines(named), F.isnotnull("reason"), f"{work_dir}/lines", time)
-    SendLedger(named.sparkSession, f"{work_dir}/ledger", origin).send(lines.accepted, encode, topic)
+    # A line without an event name may still get one from an earlier line that has not come yet.
+    nameless = ledger.positions_of(lines.quarantined.where(F.col("reason") == "no_event"))
+    ledger.send(lines.accepted, intervals.without(seen, nameless, ledger.key), encode, topic)
 
 
 def publish_lines(lines: DataFrame, topic: Topic, work_dir: str) -> None:
@@ -68,20 +105,28 @@ def publish_lines(lines: DataFrame, topic: Topic, work_dir: str) -> None:
     Skipped lines are quarantined with their reasons in `lines`, and `volume` says how much each
     capture received.
     """
-    _publish(capture.name_lines(lines), "received_at", LINE_ORIGIN, topic, work_dir)
+    ledger = line_ledger(lines.sparkSession, work_dir)
+    _publish(capture.name_lines(lines), ledger.positions_of(lines), "received_at", ledger, topic, work_dir)
     BatchFolder(lines.sparkSession, f"{work_dir}/volume").write(capture.capture_totals(lines))
 
 
 def publish_files(files: DataFrame, topic: Topic, work_dir: str) -> None:
     """Like `publish_lines` for landed files. A message takes the time at which its file landed.
 
-    Files that are not named like segments are listed in `stray_files`.
+    A segment must land whole, for it is sent only once. Files that are not named like segments are listed
+    in `stray_files`.
     """
     store_new(capture.stray_files(files), f"{work_dir}/stray_files")
-    _publish(capture.name_file_lines(capture.segments_of(files)), "landed_at", FILE_LINE_ORIGIN, topic, work_dir)
+    segments, ledger = capture.segments_of(files), file_ledger(files.sparkSession, work_dir)
+    seen = intervals.of_ranges(segments, ledger.key, _segment_start(), _segment_start() + _LINES_PER_SEGMENT)
+    _publish(capture.name_file_lines(segments), seen, "landed_at", ledger, topic, work_dir)
 
 
 def replay_positions(positions: DataFrame, topic: Topic, work_dir: str) -> None:
     """Publish stored positions as the messages that they once came in, each once for as long as `work_dir` is kept."""
-    ledger = SendLedger(positions.sparkSession, f"{work_dir}/replay_ledger", REPLAY_ORIGIN)
-    ledger.send(positions, lambda unsent: in_origin_order(pack_positions(unsent), REPLAY_ORIGIN), topic)
+
+    def encode(unsent: DataFrame) -> DataFrame:
+        return in_origin_order(pack_positions(unsent), REPLAY_ORIGIN)
+
+    ledger = SendLedger(positions.sparkSession, f"{work_dir}/sent_offsets", REPLAY_ORIGIN, F.col("msg_offset"))
+    ledger.send(positions, ledger.positions_of(positions), encode, topic)
