@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame, records, values
 from wayline import scratch
+from wayline.jobs.trajectories import TRAJECTORY_ORDER
+from wayline.operators.documents import with_doc_id
 from wayline.sources import files
 from wayline.sources.folders import BatchFolder
 from wayline.sources.history import History
 from wayline.sources.indexes import FolderIndex, open_index
 from wayline.sources.keyed import KeyedTable
-from wayline.sources.lookups import MAX_LOOKUPS
+from wayline.sources.lookups import MAX_LOOKUPS, scope_filter
 from wayline.sources.topics import FolderTopic, from_records, open_topic, to_records
 
 LAYOUT = "key string, value int"
@@ -132,3 +134,34 @@ def test_a_few_late_rows_read_only_their_own_pages_of_a_history(spark, fixed_pla
     older = History(fixed_plans, str(tmp_path), ["key"]).matching(fixed_plans.range(25).selectExpr(*columns))
     assert older.count() == 100
     assert 0 < _n_rows_scanned(older) < 60_000
+
+
+@pytest.mark.parametrize("n_values", [0, 25, MAX_LOOKUPS + 1])
+def test_a_scope_filter_passes_every_value_of_its_scope(spark, n_values):
+    times = spark.range(-5, 3_000).select("id", F.when(F.col("id") != 2, F.timestamp_micros("id")).alias("time"))
+    scope = times.where(F.col("id").between(0, n_values - 1))
+    assert values(times.where(scope_filter(scope, "time")), "id") == [(number,) for number in range(n_values)]
+
+
+def test_replacing_one_line_reads_about_as_much_of_an_index_ten_times_as_large(spark, tmp_path):
+    session = spark.newSession()
+    # Hadoop does not count the bytes of vectored reads.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+
+    def lines(first: int, stop: int, version: int):
+        columns = ["string(id) AS id", "date_from_unix_date(int(id % 2)) AS day", f"{version} AS version"]
+        return with_doc_id(session.range(first, stop).selectExpr(*columns, "sha2(string(id), 512) AS shape"), ["id"])
+
+    def n_bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def cost_of_replacing(n_lines: int) -> int:
+        index = FolderIndex(session, f"{tmp_path}/{n_lines}", TRAJECTORY_ORDER)
+        index.replace(lines(0, n_lines, 1))
+        before = n_bytes_read()
+        index.replace(lines(7_777, 7_778, 2), among=lines(7_777, 7_778, 0).select("id", "day"))
+        cost = n_bytes_read() - before
+        assert values(index.read().groupBy("version").count(), "version", "count") == [(1, n_lines - 1), (2, 1)]
+        return cost
+
+    assert 0 < cost_of_replacing(300_000) < 1.25 * cost_of_replacing(30_000)

@@ -3,12 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayline.operators import maps
 from wayline.operators.documents import trajectory_documents
+from wayline.operators.reports import located
+from wayline.scratch import materialize
 from wayline.sources.indexes import Index
+from wayline.sources.lookups import within
+
+# A folder that stands in for the index is best sorted by these.
+TRAJECTORY_ORDER = ("day", "id")
+
+
+def _documents(positions: DataFrame) -> DataFrame:
+    return trajectory_documents(maps.trajectories(positions), maps.TRAJECTORY, "geojson")
 
 
 def index_trajectories(positions: DataFrame, index: Index) -> None:
     """Make `index` hold exactly one line per vehicle, trip and day of `positions`."""
-    index.replace(trajectory_documents(maps.trajectories(positions), maps.TRAJECTORY, "geojson"))
+    index.replace(_documents(positions))
+
+
+def redraw_trajectories(table: DataFrame, load_id: str, index: Index) -> None:
+    """Draw anew the lines to which one load of a `PositionsTable` added a point, and leave all others alone.
+
+    Only the days of those lines are read from `table`, and only their documents from `index`.
+    """
+    loaded = located(table.where(F.col("load_id") == load_id), "id")
+    touched = materialize(loaded.select(*maps.TRAJECTORY).distinct(), "touched-trajectories")
+    index.replace(_documents(within(table, touched, ["day"])), among=touched)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from wayline.operators.joins import join_groups
 from wayline.scratch import materialize
 from wayline.sources.folders import BatchFolder, subfolders
 from wayline.sources.keyed import KeyedTable
+from wayline.sources.lookups import within
 
 DOC_ID = "doc_id"
 
@@ -27,7 +27,13 @@ class Index(Protocol):
         """Like `write` for documents that never change, as a batch that its `writer` has numbered."""
 
     def replace(self, documents: DataFrame, among: DataFrame | None = None) -> None:
-        """Write `documents` and remove all others, or all others that match a row of `among`."""
+        """Write `documents` and remove all others, or all others that match a row of `among`.
+
+        The scan of the index is given the values in `among`, so it does not read the documents out of scope.
+        """
+
+    def apply(self, documents: DataFrame, is_removal: Column) -> None:
+        """Remove the `documents` for which `is_removal` holds and write the others, without reading the index."""
 
 
 @dataclass(frozen=True)
@@ -63,9 +69,16 @@ class SearchIndex:
         stored = documents.sparkSession.read.format(self.format).options(**options).schema(documents.schema)
         stored = stored.load(self.name)
         if among is not None:
-            stored = join_groups(stored, among, among.columns, "left_semi")
-        stale = materialize(stored.select(DOC_ID).join(documents, DOC_ID, "left_anti"), "stale-documents")
-        self._send(stale, {**self.write_options(), "es.write.operation": "delete"})
+            stored = within(stored, among, among.columns)
+        self._remove(materialize(stored.select(DOC_ID).join(documents, DOC_ID, "left_anti"), "stale-documents"))
+
+    def apply(self, documents: DataFrame, is_removal: Column) -> None:
+        documents = materialize(documents, "documents")
+        self.write(documents.where(~is_removal))
+        self._remove(documents.where(is_removal))
+
+    def _remove(self, documents: DataFrame) -> None:
+        self._send(documents.select(DOC_ID), {**self.write_options(), "es.write.operation": "delete"})
 
     def _send(self, documents: DataFrame, options: Mapping[str, str]) -> None:
         documents.write.format(self.format).options(**options).mode("append").save(self.name)
@@ -74,23 +87,28 @@ class SearchIndex:
 class FolderIndex:
     """Documents in a keyed Parquet table, and beside it the plain batches of each writer that only appends.
 
-    An index that one writer has only appended to is read without a shuffle.
+    An index that one writer has only appended to is read without a shuffle. Where parts of it are to be
+    replaced, have it `sorted_by` the columns that name those parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, sorted_by: Sequence[str] = ()) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, path, [DOC_ID])
+        self.table = KeyedTable(spark, path, [DOC_ID], sorted_by=sorted_by)
+        self._written = self.table.changes.numbering()
         self.appended_dir = f"{path}/appended"
 
     def write(self, documents: DataFrame) -> None:
-        self.table.upsert(documents)
+        self.table.upsert(documents, self._written.newest() + 1)
+
+    def apply(self, documents: DataFrame, is_removal: Column) -> None:
+        self.table.upsert(documents, self._written.newest() + 1, is_removal)
 
     def append(self, documents: DataFrame, writer: str, number: int) -> None:
         BatchFolder(self.spark, f"{self.appended_dir}/{writer}").write(documents, number)
 
     def replace(self, documents: DataFrame, among: DataFrame | None = None) -> None:
         """Appended documents stay."""
-        self.table.synchronize(documents, among=among)
+        self.table.synchronize(documents, self._written.newest() + 1, among)
 
     def read(self) -> DataFrame:
         folders = (BatchFolder(self.spark, path) for path in subfolders(self.spark, self.appended_dir))
@@ -104,11 +122,13 @@ class FolderIndex:
         return written.unionByName(appended.join(written, DOC_ID, "left_anti"))
 
 
-def open_index(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Index:
-    """The index at `es://<host>[:<port>]/<name>`, with connector `options`, or at a folder's path."""
+def open_index(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None, sorted_by: Sequence[str] = ()
+) -> Index:
+    """The index at `es://<host>[:<port>]/<name>` with connector `options`, or a folder `sorted_by` some columns."""
     url = urlsplit(address)
     if url.scheme != "es":
-        return FolderIndex(spark, address)
+        return FolderIndex(spark, address, sorted_by)
     name = url.path.strip("/")
     if not url.hostname or not name:
         raise ValueError(f"Expected es://<host>[:<port>]/<index>, not {address!r}.")

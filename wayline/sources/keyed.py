@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators.joins import join_groups
+from wayline.scratch import cached
 from wayline.sources.folders import BATCH, BatchFolder
-from wayline.sources.lookups import MAX_LOOKUPS, SMALL_PAGES, may_be_among
+from wayline.sources.lookups import SELF_CONTAINED_PAGES, within
 
 DELETED = "_deleted"
 
-_LEAD_HASH = "_lead_hash"
-
 
 class KeyedTable:
     """Each write adds a batch of changed rows, and reading takes the newest row of every key.
 
     A write costs only as much as it changes. After `compact_every` writes the current rows are
-    stored whole, and reading starts from there. They are then sorted by a hash of the key's first
-    column, so that a read `among` a few values of that column skips the pages of all others.
+    stored whole, and reading starts from there. They are then sorted by the key's first column, so
+    that a read `among` a few values of that column skips the pages of all others. A table that is
+    `sorted_by` some columns keeps every batch in their order instead.
     """
 
     def __init__(
@@ -31,12 +30,15 @@ class KeyedTable:
         key: Sequence[str],
         schema: str | None = None,
         compact_every: int | None = 64,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         stored_schema = schema and f"{schema}, {DELETED} boolean"
         self.key = tuple(key)
-        self.changes = BatchFolder(spark, f"{path}/changes", stored_schema)
-        compacted_schema = stored_schema and f"{stored_schema}, {_LEAD_HASH} bigint"
-        self.compacted = BatchFolder(spark, f"{path}/compacted", compacted_schema, options=SMALL_PAGES)
+        self.sorted_by = tuple(sorted_by)
+        self._order = self.sorted_by or self.key[:1]
+        options = SELF_CONTAINED_PAGES if sorted_by else {}
+        self.changes = BatchFolder(spark, f"{path}/changes", stored_schema, options=options)
+        self.compacted = BatchFolder(spark, f"{path}/compacted", stored_schema, options=SELF_CONTAINED_PAGES)
         self.compact_every = compact_every
 
     def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
@@ -47,19 +49,19 @@ class KeyedTable:
         base, newer = self._live_batches(before)
         versions = self.changes.read_numbered(newer) if newer or not base else None
         if base:
-            whole = self._narrowed(self.compacted.read_numbered(base), among).drop(_LEAD_HASH)
+            whole = self.compacted.read_numbered(base)
             versions = whole if versions is None else whole.unionByName(versions)
         columns = versions.drop(BATCH, DELETED).columns
         if among is not None:
-            versions = join_groups(versions, among, among.columns, "left_semi")
+            versions = within(versions, among, self._order if base else self.sorted_by)
         if len(base) + len(newer) > 1:
             newest = F.max_by(F.struct(*self._values(columns), DELETED), BATCH).alias("_row")
             versions = versions.groupBy(*self.key).agg(newest).select(*self.key, "_row.*")
         return versions.where(~F.col(DELETED)).select(*columns)
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace `rows`, which must have distinct keys."""
-        self._write(rows.withColumn(DELETED, F.lit(False)), number)
+    def upsert(self, rows: DataFrame, number: int | None = None, is_deletion: Column | bool = False) -> None:
+        """Insert, replace or delete `rows`, which must have distinct keys."""
+        self._write(rows.withColumn(DELETED, F.lit(is_deletion)), number)
 
     def synchronize(
         self, rows: DataFrame, number: int | None = None, among: DataFrame | None = None
@@ -82,15 +84,6 @@ class KeyedTable:
         changes = changes.select(*self.key, "_row.*", DELETED)
         self._write(changes.select(*rows.columns, DELETED), number)
 
-    def _narrowed(self, compacted: DataFrame, among: DataFrame | None) -> DataFrame:
-        """Let the scan skip what cannot match `among`, if that names few enough values of the key's first column."""
-        lead = self.key[0]
-        if among is None or lead not in among.columns or _LEAD_HASH not in compacted.columns:
-            return compacted
-        hashes = among.select(F.xxhash64(F.col(lead).cast(compacted.schema[lead].dataType))).distinct()
-        wanted = [value for (value,) in hashes.take(MAX_LOOKUPS + 1)]
-        return compacted.where(may_be_among(_LEAD_HASH, wanted)) if len(wanted) <= MAX_LOOKUPS else compacted
-
     def _values(self, columns: Sequence[str]) -> list[str]:
         return [name for name in columns if name not in self.key]
 
@@ -102,8 +95,11 @@ class KeyedTable:
         return base, [n for n in self.changes.batches(before) if not base or n > base[0]]
 
     def _write(self, changes: DataFrame, number: int | None) -> None:
-        number = self.changes.write(changes, number)
+        if self.sorted_by:
+            with cached(changes):
+                number = self.changes.write(changes.orderBy(*self.sorted_by, *self.key), number)
+        else:
+            number = self.changes.write(changes, number)
         if self.compact_every and len(self._live_batches(number + 1)[1]) >= self.compact_every:
-            current = self.read(before=number + 1)
-            current = current.withColumns({DELETED: F.lit(False), _LEAD_HASH: F.xxhash64(self.key[0])})
-            self.compacted.write(current.orderBy(_LEAD_HASH, *self.key), number)
+            current = self.read(before=number + 1).withColumn(DELETED, F.lit(False))
+            self.compacted.write(current.orderBy(*self._order, *self.key), number)

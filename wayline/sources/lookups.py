@@ -1,22 +1,29 @@
-"""Reading the rows of a few keys from Parquet files without scanning the rest.
+"""Reading the rows of a few keys from a table without scanning the rest.
 
-The files are sorted by a hash of the key and cut into small pages. Parquet notes the range of each page,
-so a scan that is given the wanted hashes skips all other pages.
+A join cannot tell a scan what to skip, but a filter can. Parquet files that are sorted by the key, or by a hash
+of it, note the range of each of their small pages, and a search index answers the filter as a query.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# More hashes than this would slow the scan down by more than they save.
+from wayline.operators.joins import join_groups
+
+# More values than this would slow the scan down by more than they save.
 MAX_LOOKUPS = 1000
 
 SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
+# Reading one page would mean reading the dictionary of its whole row group.
+SELF_CONTAINED_PAGES = {**SMALL_PAGES, "parquet.enable.dictionary": "false"}
+
 # Of a longer IN list, Parquet compares only the least and the greatest value with a page's range.
 _MAX_IN_LIST = 10
 
@@ -26,3 +33,28 @@ def may_be_among(name: str, hashes: Sequence[int]) -> Column:
     tests = [f"{name} IS NULL"]
     tests += [f"{name} IN ({', '.join(f'{value}L' for value in some)})" for some in batched(hashes, _MAX_IN_LIST)]
     return F.expr(" OR ".join(tests))
+
+
+def scope_filter(among: DataFrame, name: str) -> Column:
+    """A filter that a scan can apply, and that passes every value in the column `name` of `among`.
+
+    It lists the values while there are `MAX_LOOKUPS` at most, and beyond that takes their range.
+    """
+    column = F.col(name)
+    values = among.select(name).distinct().limit(MAX_LOOKUPS + 1).toArrow()[name]
+    if len(values) > MAX_LOOKUPS:
+        extremes = among.agg(F.min(name), F.max(name), F.bool_or(column.isNull())).toArrow()
+        least, greatest, has_null = (extreme[0].as_py() for extreme in extremes.columns)
+        tests = [column.between(least, greatest)]
+    else:
+        has_null = values.null_count > 0
+        tests = [column.isin(*some) for some in batched(values.drop_null().to_pylist(), _MAX_IN_LIST)]
+    return reduce(operator.or_, tests, column.isNull() if has_null else F.lit(False))
+
+
+def within(rows: DataFrame, among: DataFrame, pushed: Sequence[str]) -> DataFrame:
+    """The `rows` that match a row of `among`. For those of its columns that are in `pushed`, the scan is told so."""
+    for name in pushed:
+        if name in among.columns:
+            rows = rows.where(scope_filter(among, name))
+    return join_groups(rows, among, among.columns, "left_semi")
