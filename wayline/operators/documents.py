@@ -47,6 +47,19 @@ WINDOW_MAPPING = {
     "window_start": "date",
     "window_end": "date",
     "count": "long",
+    "first_tick": "date",
+    "last_tick": "date",
+    "n_ticks": "long",
+    "is_complete": "boolean",
+}
+BOARD_MAPPING = {
+    "id": "keyword",
+    "stops_ahead": "integer",
+    "route": "keyword",
+    "stop": "keyword",
+    "current_stop_sequence": "integer",
+    "as_of": "date",
+    "expected_at": "date",
 }
 TRAJECTORY_MAPPING = {
     "id": "keyword",
