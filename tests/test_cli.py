@@ -44,6 +44,9 @@ def test_from_capture_files_to_distances(spark, tmp_path):
     run("replay --positions ~/stored/days --topic ~/again --work ~/replay")
     assert index("positions").count() == FolderTopic(spark, f"{tmp_path}/again").read().count() == 2
 
+    run("redraw --table ~/stored --load-id monday --index ~/lines")
+    assert values(index("lines"), "trip", "n_points") == [("t1", 2)]
+
     # The consumer carries on although another job has written to its index meanwhile.
     (connection / "11.sse").write_text(_update(30, 1_600))
     run(produce)

@@ -17,11 +17,12 @@ from wayline.sources.files import read_capture_files
 from wayline.sources.folders import BatchFolder
 from wayline.sources.indexes import FolderIndex
 from wayline.sources.topics import FolderTopic
-from wayline.streaming.consumer import PositionIndexer, StatusCounter, TickPublisher
+from wayline.streaming.consumer import PositionIndexer, StatusCounter
 from wayline.streaming.job import wait_for
-from wayline.streaming.paths import TrajectoryIndexer
 from wayline.streaming.producer import CapturePublisher
+from wayline.streaming.publisher import TickPublisher
 from wayline.streaming.replay import deliver, deliver_one
+from wayline.streaming.trajectories import TrajectoryIndexer
 
 
 def test_every_landed_file_is_published_or_quarantined(spark, tmp_path):

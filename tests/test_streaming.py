@@ -6,6 +6,7 @@ import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,6 +28,7 @@ from tests.building import (
 )
 from tests.comparing import assert_same_rows, query
 from wayline.operators import activity
+from wayline.operators.documents import trajectory_rows
 from wayline.plans import consumer as consumer_plans
 from wayline.plans import live
 from wayline.schemas import MESSAGES, POSITIONS
@@ -34,8 +36,11 @@ from wayline.sources.files import read_capture_files
 from wayline.sources.indexes import DOC_ID, FolderIndex
 from wayline.sources.topics import FolderTopic
 from wayline.streaming import consumer, paths, vehicles, windows
+from wayline.streaming.board import BOARD_ORDER, DepartureBoard
 from wayline.streaming.producer import CapturePublisher
+from wayline.streaming.publisher import TickPublisher
 from wayline.streaming.replay import deliver
+from wayline.streaming.trajectories import TrajectoryIndexer
 
 HALF_A_DAY = 43_200
 
@@ -46,6 +51,23 @@ def _distances(spark, work_dir):
     return job, lambda: index.read().drop(DOC_ID).where(F.col("total_distance_km") != 0)
 
 
+def _publications(spark, work_dir):
+    index = FolderIndex(spark, f"{work_dir}/index")
+    clock = max(row["msg_time"] for row in awkward.tables()["topic_messages"]) + timedelta(seconds=120)
+    return TickPublisher(spark, work_dir, index, clock), lambda: index.read().drop(DOC_ID, "is_complete")
+
+
+def _trajectories(spark, work_dir):
+    index = FolderIndex(spark, f"{work_dir}/index")
+    return TrajectoryIndexer(spark, work_dir, index), lambda: trajectory_rows(index.read(), "shape")
+
+
+def _board(spark, work_dir):
+    index = FolderIndex(spark, f"{work_dir}/index", BOARD_ORDER)
+    job = DepartureBoard(spark, work_dir, index, positions(spark, awkward.tables()["vehicle_positions"]))
+    return job, lambda: index.read().drop(DOC_ID)
+
+
 def _table_of(job_type, table: str, **settings):
     def build(spark, work_dir):
         job = job_type(spark, work_dir, **settings)
@@ -56,6 +78,9 @@ def _table_of(job_type, table: str, **settings):
 
 # How to build each job and read its result, the table that it is fed, and the SQL of that result.
 JOBS = {
+    "publications": (_publications, "topic_messages", consumer_plans.STREAM_CLOCK_PUBLICATIONS_SQL),
+    "trajectories": (_trajectories, "topic_messages", consumer_plans.STREAM_TRAJECTORIES_TO_INDEX_SQL),
+    "board": (_board, "topic_messages", live.STREAM_DEPARTURE_BOARD_SQL),
     "distances": (_distances, "vehicle_positions", live.STREAM_TRIP_DISTANCES_SQL),
     "geofence": (
         _table_of(paths.GeofenceWatcher, "crossings", zone=live.TOWN_CENTRE),

@@ -16,23 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline import schemas
 from wayline.jobs import distances, producer
 from wayline.jobs.tables import PositionsTable
-from wayline.jobs.trajectories import index_trajectories
+from wayline.jobs.trajectories import TRAJECTORY_ORDER, index_trajectories, redraw_trajectories
 from wayline.operators import documents
 from wayline.plans import Plan, all_plans
 from wayline.session import build_session
 from wayline.sources import files
 from wayline.sources.indexes import Index, open_index
 from wayline.sources.topics import Topic, open_topic
+from wayline.streaming.board import BOARD_ORDER, DepartureBoard
 from wayline.streaming.consumer import Consumer, ConsumerConfig
-from wayline.streaming.job import DEFAULT_INTERVAL, wait_for
-from wayline.streaming.paths import TrajectoryIndexer
+from wayline.streaming.job import DEFAULT_INTERVAL, Startable, wait_for
 from wayline.streaming.producer import CapturePublisher
+from wayline.streaming.publisher import DEFAULT_TICK_SECONDS, TickPublisher
+from wayline.streaming.trajectories import TrajectoryIndexer
 
 _MAPPINGS = {
     "positions": documents.POSITION_MAPPING,
     "windows": documents.WINDOW_MAPPING,
     "distances": documents.DISTANCE_MAPPING,
     "trajectories": documents.TRAJECTORY_MAPPING,
+    "board": documents.BOARD_MAPPING,
 }
 
 _WORK_HELP = "shared folder for the job's checkpoints, quarantine and tables"
@@ -46,8 +49,12 @@ def _topic(args: argparse.Namespace) -> Topic:
     return open_topic(_session(args), args.topic, dict(args.topic_option))
 
 
-def _index(args: argparse.Namespace, address: str) -> Index:
-    return open_index(_session(args), address, dict(args.index_option))
+def _index(args: argparse.Namespace, address: str, sorted_by: Sequence[str] = ()) -> Index:
+    return open_index(_session(args), address, dict(args.index_option), sorted_by)
+
+
+def _follow_topic(job: Startable, args: argparse.Namespace, every: str) -> None:
+    wait_for(job.start(_topic(args).stream(), None if args.once else every))
 
 
 def _positions(args: argparse.Namespace) -> DataFrame:
@@ -73,7 +80,19 @@ def _flush(args: argparse.Namespace) -> None:
 def _consume(args: argparse.Namespace) -> None:
     """Index positions, export visit counts and publish status windows from the topic."""
     config = ConsumerConfig(args.work, _index(args, args.position_index), _index(args, args.window_index))
-    wait_for(Consumer(_session(args), config).start(_topic(args).stream(), None if args.once else args.every))
+    _follow_topic(Consumer(_session(args), config), args, args.every)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Publish the newest closed status window at every tick of the clock, and correct it for late messages."""
+    publisher = TickPublisher(_session(args), args.work, _index(args, args.index), tick_seconds=args.tick_seconds)
+    _follow_topic(publisher, args, f"{args.tick_seconds} seconds")
+
+
+def _board(args: argparse.Namespace) -> None:
+    """Keep each vehicle's expected times at its remaining stops current in an index."""
+    board = DepartureBoard(_session(args), args.work, _index(args, args.index, BOARD_ORDER), _positions(args))
+    _follow_topic(board, args, args.every)
 
 
 def _distances(args: argparse.Namespace) -> None:
@@ -99,13 +118,18 @@ def _reindex(args: argparse.Namespace) -> None:
 
 def _trajectories(args: argparse.Namespace) -> None:
     """Write the map's lines to an index, one per vehicle, trip and day of the stored positions."""
-    index_trajectories(_positions(args), _index(args, args.index))
+    index_trajectories(_positions(args), _index(args, args.index, TRAJECTORY_ORDER))
+
+
+def _redraw(args: argparse.Namespace) -> None:
+    """Replace only those of the map's lines to which one load added a point."""
+    table = PositionsTable(_session(args), args.table)
+    redraw_trajectories(table.read(), args.load_id, _index(args, args.index, TRAJECTORY_ORDER))
 
 
 def _trace(args: argparse.Namespace) -> None:
     """Keep the map's lines current in an index as reports arrive on the topic."""
-    indexer = TrajectoryIndexer(_session(args), args.work, _index(args, args.index))
-    wait_for(indexer.start(_topic(args).stream(), None if args.once else args.every))
+    _follow_topic(TrajectoryIndexer(_session(args), args.work, _index(args, args.index)), args, args.every)
 
 
 def _replay(args: argparse.Namespace) -> None:
@@ -186,8 +210,13 @@ def build_parser() -> argparse.ArgumentParser:
     consume = command(
         _consume, topic="source", position_index="target for reports", window_index="target for counts", work=_WORK_HELP
     )
-    for job in (consume, command(_trace, topic="source", index="target", work=_WORK_HELP)):
+    trace = command(_trace, topic="source", index="target", work=_WORK_HELP)
+    board = command(_board, topic="source", positions="Parquet table of past positions", index="target", work=_WORK_HELP)
+    publish = command(_publish, topic="source", index="target", work=_WORK_HELP)
+    publish.add_argument("--tick-seconds", type=int, default=DEFAULT_TICK_SECONDS, help="(default: %(default)s)")
+    for job in (consume, trace, board):
         job.add_argument("--every", default=DEFAULT_INTERVAL, help="time between triggers (default: %(default)s)")
+    for job in (consume, trace, board, publish):
         job.add_argument("--once", action="store_true", help="work off what is on the topic, then stop")
 
     source = command(_distances, index="target", work=_WORK_HELP).add_mutually_exclusive_group(required=True)
@@ -198,6 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_load, topic="source", table="folder of the table", load_id="name stored with the new rows")
     command(_reindex, positions="Parquet table of positions", index="target")
     command(_trajectories, positions="Parquet table of positions", index="target")
+    command(_redraw, table="folder of the table", load_id="name of the load", index="target")
     command(_replay, positions="Parquet table of positions", topic="target", work=_WORK_HELP)
     command(_mapping).add_argument("name", choices=_MAPPINGS)
     command(_plans)

@@ -60,3 +60,8 @@ def whole_millis(time: ColumnOrName) -> Column:
 def epoch_seconds_text(time: ColumnOrName) -> Column:
     """Whole seconds since the epoch as decimal text, which is how messages are keyed."""
     return F.unix_seconds(time).cast("string")
+
+
+def instant(micros: int) -> Column:
+    """The constant time so many microseconds after the epoch."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

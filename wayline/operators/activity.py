@@ -56,16 +56,18 @@ def latest_closed_window(counts: DataFrame, as_of: Clock) -> DataFrame:
 
 
 def publications(counts: DataFrame, as_of: Clock, tick_seconds: int) -> DataFrame:
-    """The rows of `counts` that were the newest closed window at some tick up to `as_of`, and at which.
+    """The rows of `counts` that are closed at `as_of`, with the ticks at which their window was the newest such.
 
     Ticks are the multiples of `tick_seconds`. A window is the newest from the first tick after its end
-    up to the last at which the next window with a report has not closed yet.
+    up to the last at which the next window with a report has not closed yet. If that one closes before
+    the same tick, `n_ticks` is 0.
     """
-    ends = materialize(counts.select(F.lit(0).alias("feed"), "window_end").distinct(), "window-ends")
-    followed = Sequences.of(ends, ["feed"], ["window_end"]).add(next=following("window_end")).rows
+    counts = materialize(counts.where(is_closed(as_of)), "closed-windows")
+    ends = counts.select(F.lit(0).alias("feed"), "window_end")
+    followed = Sequences.of(ends, ["feed"], ["window_end"], distinct=True).add(next=following("window_end")).rows
     first = slot_number("window_end", tick_seconds) + 1
     last = slot_number(F.least("next.window_end", F.lit(as_of)), tick_seconds)
-    ticks = followed.where(first <= last).select(
+    ticks = followed.select(
         "window_end",
         F.timestamp_seconds(first * tick_seconds).alias("first_tick"),
         F.timestamp_seconds(last * tick_seconds).alias("last_tick"),

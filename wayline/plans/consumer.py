@@ -11,20 +11,15 @@ from wayline.functions.times import plus_seconds
 from wayline.operators import activity
 from wayline.operators.documents import split_coordinates, trajectory_rows
 from wayline.plans import sql_parts as sql
+from wayline.plans.live import REPLAY_SLICE_SECONDS
 from wayline.plans.topic import LATEST_CLOSED_WINDOW_SQL, STATUS_WINDOW_COUNTS_SQL
 from wayline.scratch import new_folder
 from wayline.sources import dataset
 from wayline.sources.indexes import DOC_ID, FolderIndex
-from wayline.streaming.consumer import (
-    Consumer,
-    ConsumerConfig,
-    PositionIndexer,
-    StatusCounter,
-    TickPublisher,
-    VisitCounter,
-)
-from wayline.streaming.paths import TrajectoryIndexer
-from wayline.streaming.replay import deliver_one, replay_topic, split_by_time
+from wayline.streaming.consumer import Consumer, ConsumerConfig, PositionIndexer, StatusCounter, VisitCounter
+from wayline.streaming.publisher import DEFAULT_TICK_SECONDS, TickPublisher
+from wayline.streaming.replay import deliver, replay_topic
+from wayline.streaming.trajectories import TrajectoryIndexer
 
 
 def stream_positions_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,27 +70,37 @@ def stream_latest_window_to_index(spark: SparkSession, data_dir: str, out_dir: s
     """Publish the newest closed window after each delivery, and return the last publication."""
     out_dir = out_dir or new_folder(spark, "window-stream")
     index, clock = FolderIndex(spark, f"{out_dir}/window_index"), dataset.topic_clock(spark, data_dir)
-    replay_topic(StatusCounter(spark, out_dir, index, clock), spark, data_dir, out_dir)
+    counter = StatusCounter(spark, out_dir, index, clock, period_seconds=REPLAY_SLICE_SECONDS)
+    replay_topic(counter, spark, data_dir, out_dir)
     return activity.latest_closed_window(index.read().drop(DOC_ID), clock)
 
 
 STREAM_LATEST_WINDOW_TO_INDEX_SQL = LATEST_CLOSED_WINDOW_SQL
 
 
+def _published_backlog(
+    spark: SparkSession, data_dir: str, out_dir: str, tick_seconds: int, run_on_seconds: int
+) -> TickPublisher:
+    """Run a publisher whose clock is already past the whole topic, and whose odd partitions come after the even."""
+    clock = plus_seconds(dataset.topic_clock(spark, data_dir), run_on_seconds)
+    index = FolderIndex(spark, f"{out_dir}/window_index")
+    publisher = TickPublisher(spark, out_dir, index, clock, tick_seconds, REPLAY_SLICE_SECONDS)
+    topic, is_even = dataset.topic_messages(spark, data_dir), F.col("msg_partition") % 2 == 0
+    deliver(publisher, [topic.where(is_even), topic.where(~is_even)], f"{out_dir}/inbox")
+    return publisher
+
+
 def stream_clock_publications(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tick_seconds: int = 15, run_on_seconds: int = 120
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tick_seconds: int = DEFAULT_TICK_SECONDS,
+    run_on_seconds: int = 120,
 ) -> DataFrame:
     """Publish the newest closed window at every tick of the topic's clock, and return when each was published."""
     out_dir = out_dir or new_folder(spark, "tick-stream")
-    index = FolderIndex(spark, f"{out_dir}/window_index")
-    deliveries = split_by_time(dataset.topic_messages(spark, data_dir, for_parsing=False), "msg_time", 2)
-    # After a delivery, the clock may run up to the first message of the next.
-    later = [part.agg(F.min(F.unix_micros("msg_time"))).first()[0] for part in deliveries[1:]]
-    clocks = [F.timestamp_micros(F.lit(time).cast("bigint")) for time in later]
-    clocks.append(plus_seconds(dataset.topic_clock(spark, data_dir), run_on_seconds))
-    for number, (rows, clock) in enumerate(zip(deliveries, clocks)):
-        deliver_one(TickPublisher(spark, out_dir, index, clock, tick_seconds), rows, f"{out_dir}/inbox", number)
-    return index.read().drop(DOC_ID)
+    publisher = _published_backlog(spark, data_dir, out_dir, tick_seconds, run_on_seconds)
+    return publisher.index.read().drop(DOC_ID, "is_complete")
 
 
 STREAM_CLOCK_PUBLICATIONS_SQL = f"""
@@ -109,6 +114,19 @@ FROM counts JOIN published USING (window_end) GROUP BY ALL
 """
 
 
+def stream_partition_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far the published counts have come in each partition of the topic, and which partitions hold them back."""
+    out_dir = out_dir or new_folder(spark, "tick-stream")
+    return _published_backlog(spark, data_dir, out_dir, DEFAULT_TICK_SECONDS, run_on_seconds=0).progress()
+
+
+STREAM_PARTITION_PROGRESS_SQL = f"""
+SELECT msg_partition, max(msg_offset) AS last_offset, max(msg_time) AS last_time,
+       {sql.seconds("max(msg_time)", "(SELECT max(msg_time) FROM topic_messages)")} AS seconds_behind
+FROM topic_messages GROUP BY msg_partition
+"""
+
+
 def stream_trajectories_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the map's lines current as reports arrive, cut at gaps of over five minutes, and return the index."""
     out_dir = out_dir or new_folder(spark, "trajectory-stream")
@@ -144,7 +162,8 @@ def stream_consumer_fanout(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or new_folder(spark, "consumer")
     positions = FolderIndex(spark, f"{out_dir}/position_index")
     windows = FolderIndex(spark, f"{out_dir}/window_index")
-    consumer = Consumer(spark, ConsumerConfig(out_dir, positions, windows, dataset.topic_clock(spark, data_dir)))
+    clock = dataset.topic_clock(spark, data_dir)
+    consumer = Consumer(spark, ConsumerConfig(out_dir, positions, windows, clock, REPLAY_SLICE_SECONDS))
     replay_topic(consumer, spark, data_dir, out_dir)
 
     def tally(output: str, rows: DataFrame, reports: Column) -> DataFrame:

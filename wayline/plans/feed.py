@@ -15,6 +15,7 @@ from wayline.sources import dataset
 from wayline.sources.folders import BatchFolder
 from wayline.sources.indexes import DOC_ID, FolderIndex
 from wayline.sources.topics import ORIGIN, FolderTopic
+from wayline.streaming.consumer import VisitCounter
 from wayline.streaming.producer import CapturePublisher
 from wayline.streaming.replay import replay
 
@@ -57,6 +58,44 @@ FROM named WHERE event IS NOT NULL AND data IS NOT NULL
 """
 
 
+def feed_ledger_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the feed, and list the unbroken runs of lines that the producer is done with.
+
+    What lies between a capture's runs never arrived, or still lacks an event name.
+    """
+    out_dir = out_dir or new_folder(spark, "feed-to-topic")
+    producer.publish_lines(dataset.feed_lines(spark, data_dir), FolderTopic(spark, f"{out_dir}/topic"), out_dir)
+    return producer.line_ledger(spark, out_dir).runs().toDF("capture_id", "first_line", "last_line")
+
+
+FEED_LEDGER_RUNS_SQL = f"""
+WITH {_NAMED_LINES}
+SELECT capture_id, min(line_no) AS first_line, max(line_no) AS last_line FROM (
+    SELECT capture_id, line_no, line_no - row_number() OVER (PARTITION BY capture_id ORDER BY line_no) AS run
+    FROM named WHERE event IS NOT NULL OR line = '')
+GROUP BY capture_id, run
+"""
+
+
+def stream_feed_to_visit_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run producer and consumer in turn while the captures grow, and return the reports per trip and point."""
+    out_dir = out_dir or new_folder(spark, "feed-to-counts")
+    lines, topic = dataset.feed_lines(spark, data_dir), FolderTopic(spark, f"{out_dir}/topic")
+    counter = VisitCounter(spark, f"{out_dir}/consumer")
+    midway = (lines.agg(F.max("line_no")).first()[0] or 0) // 2
+    for captured in (lines.where(F.col("line_no") <= midway), lines):
+        producer.publish_lines(captured, topic, f"{out_dir}/producer")
+        counter.start(topic.stream(), every=None)
+    return counter.read()
+
+
+STREAM_FEED_TO_VISIT_COUNTS_SQL = f"""
+WITH {_NAMED_LINES}
+SELECT trip, longitude, latitude, count(*) AS count
+FROM ({sql.vehicles("SELECT event, data FROM named WHERE event IN ('reset', 'update')")}) GROUP BY ALL
+"""
+
+
 def stream_capture_files_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish capture files in the order in which they landed, and return what is on the topic."""
     out_dir = out_dir or new_folder(spark, "capture-stream")

@@ -9,7 +9,9 @@ from wayline.functions.times import DAY
 from wayline.operators.reports import COORDINATES
 from wayline.plans import sql_parts as sql
 from wayline.scratch import new_folder
+from wayline.sources.dataset import vehicle_positions
 from wayline.sources.indexes import DOC_ID, FolderIndex
+from wayline.streaming.board import BOARD_ORDER, DepartureBoard
 from wayline.streaming.paths import ArrivalMatcher, DistanceTracker, GeofenceWatcher, Zone
 from wayline.streaming.replay import replay_positions, replay_topic
 from wayline.streaming.vehicles import FleetTracker, ReportDeduplicator, SessionTracker, SilenceWatcher
@@ -172,3 +174,26 @@ FROM reports LEFT JOIN halts ON halts.id = reports.id AND halts.stop = reports.s
 WHERE current_status = 'ARRIVING' AND reports.id IS NOT NULL AND reports.stop IS NOT NULL
 GROUP BY {sql.REPORT_KEY}, reports.id, reports.stop, msg_time
 """
+
+
+def stream_departure_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep each vehicle's expected times at its remaining stops current, from its last halt and the stored history."""
+    out_dir = out_dir or new_folder(spark, "board-stream")
+    index = FolderIndex(spark, f"{out_dir}/board_index", BOARD_ORDER)
+    replay_topic(DepartureBoard(spark, out_dir, index, vehicle_positions(spark, data_dir)), spark, data_dir, out_dir)
+    return index.read().drop(DOC_ID)
+
+
+STREAM_DEPARTURE_BOARD_SQL = f"""
+WITH RECURSIVE {sql.SUCCESSORS}, {sql.CHANGES},
+last_halts AS (
+    SELECT id, {sql.PLATFORM}, report_time AS as_of FROM topic_reports WHERE {sql.IS_HALT}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.PATH_ORDER_BACKWARDS}) = 1),
+board AS (
+    SELECT id, 0 AS stops_ahead, {sql.PLATFORM}, as_of, epoch_us(as_of) AS expected FROM last_halts
+    WHERE NOT EXISTS (SELECT 1 FROM changes WHERE event = 'remove' AND changes.id = last_halts.id AND msg_time >= as_of)
+    UNION ALL
+    SELECT id, stops_ahead + 1, route, next_stop, next_sequence, as_of, expected + micros
+    FROM board JOIN successors USING ({sql.PLATFORM}))
+SELECT * EXCLUDE (expected), make_timestamptz(expected) AS expected_at FROM board WHERE stops_ahead > 0
+"""

@@ -8,12 +8,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.jobs.trajectories import index_trajectories
+from wayline.jobs.tables import PositionsTable
+from wayline.jobs.trajectories import TRAJECTORY_ORDER, index_trajectories, redraw_trajectories
 from wayline.operators import maps, proximity, shapes, simplify, smoothing
 from wayline.operators.documents import trajectory_rows
 from wayline.plans import sql_parts as sql
 from wayline.scratch import new_folder
-from wayline.sources.dataset import vehicle_positions
+from wayline.sources.dataset import topic_messages, vehicle_positions
 from wayline.sources.folders import BatchFolder
 from wayline.sources.indexes import FolderIndex
 
@@ -41,8 +42,7 @@ def trajectory_map_layer(spark: SparkSession, data_dir: str, out_dir: str | None
     return trajectory_rows(index.read(), "geojson")
 
 
-TRAJECTORY_MAP_LAYER_SQL = f"""
-WITH {_VEHICLE_POINTS}
+_LINES_OF_POINTS = f"""
 SELECT id, trip, {sql.day("report_time")} AS day, count(*) AS n_points, min(report_time) AS start_time,
        max(report_time) AS end_time, min(longitude) AS min_lon, min(latitude) AS min_lat, max(longitude) AS max_lon,
        max(latitude) AS max_lat,
@@ -50,6 +50,29 @@ SELECT id, trip, {sql.day("report_time")} AS day, count(*) AS n_points, min(repo
             AS VARCHAR) AS geojson
 FROM points GROUP BY 1, 2, 3 HAVING count(*) >= 2
 """
+TRAJECTORY_MAP_LAYER_SQL = f"WITH {_VEHICLE_POINTS} {_LINES_OF_POINTS}"
+
+
+def trajectory_layer_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the stored positions' lines, load the topic, and redraw only the lines that its reports touch."""
+    out_dir = out_dir or new_folder(spark, "trajectory-refresh")
+    table, index = PositionsTable(spark, out_dir), FolderIndex(spark, f"{out_dir}/trajectory_index", TRAJECTORY_ORDER)
+    table.insert(vehicle_positions(spark, data_dir), load_id="stored")
+    index_trajectories(table.read(), index)
+    table.load_messages(topic_messages(spark, data_dir), load_id="topic")
+    redraw_trajectories(table.read(), "topic", index)
+    return trajectory_rows(index.read(), "geojson")
+
+
+TRAJECTORY_LAYER_REFRESH_SQL = f"""
+WITH {sql.REPORTS}, {sql.CHANGES},
+points AS (
+    SELECT * FROM (
+        SELECT id, trip, latitude, longitude, {sql.PATH_ORDER} FROM reports
+        UNION ALL SELECT id, trip, latitude, longitude, {sql.PATH_ORDER}
+        FROM topic_reports ANTI JOIN reports USING ({sql.REPORT_KEY}))
+    WHERE id IS NOT NULL AND {sql.HAS_POINT})
+{_LINES_OF_POINTS}"""
 
 
 def trajectory_simplify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayline.operators import activity, network, stops, transfers
+from wayline.functions.times import MICROS_PER_SECOND
+from wayline.operators import activity, departures, network, stops, transfers
 from wayline.plans import sql_parts as sql
 from wayline.sources.dataset import vehicle_positions
 
@@ -251,3 +253,14 @@ SELECT stop, from_route, to_route, count(*) AS n_arrivals, count(wait) AS n_conn
        list(wait ORDER BY wait NULLS LAST)[(count(wait) * 9 + 9) // 10] AS p90_seconds
 FROM waits GROUP BY ALL
 """
+
+
+def platform_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable that the feed lacks: the platform that usually follows each one, and the usual time to it."""
+    jumps = departures.successors(vehicle_positions(spark, data_dir))
+    return jumps.withColumn("median_seconds", F.col("micros") / MICROS_PER_SECOND).drop("micros")
+
+
+PLATFORM_SUCCESSORS_SQL = f"""
+WITH {sql.SUCCESSORS} SELECT * EXCLUDE (micros), micros / 1e6 AS median_seconds FROM successors
+"""

@@ -147,3 +147,22 @@ hops AS (
                epoch_us(report_time) - epoch_us(lag(report_time) OVER run) AS micros
         FROM halts WINDOW run AS (PARTITION BY id, trip ORDER BY {PATH_ORDER}))
     WHERE from_stop <> to_stop)"""
+
+PLATFORM = "route, stop, current_stop_sequence"
+IS_HALT = """current_status = 'STOPPED' AND id IS NOT NULL AND route IS NOT NULL AND stop IS NOT NULL
+    AND current_stop_sequence IS NOT NULL"""
+
+SUCCESSORS = f"""{REPORTS},
+departures AS (
+    SELECT * FROM reports WHERE {IS_HALT}
+    QUALIFY lead(({PLATFORM})) OVER (PARTITION BY id ORDER BY {PATH_ORDER}) IS DISTINCT FROM ({PLATFORM})),
+platform_hops AS (
+    SELECT {PLATFORM}, lead(stop) OVER path AS next_stop, lead(current_stop_sequence) OVER path AS next_sequence,
+           epoch_us(lead(report_time) OVER path) - epoch_us(report_time) AS taken
+    FROM departures WINDOW path AS (PARTITION BY id ORDER BY {PATH_ORDER})
+    QUALIFY lead(route) OVER path = route AND next_sequence > current_stop_sequence),
+successors AS (
+    SELECT * FROM (
+        SELECT {PLATFORM}, next_stop, next_sequence, count(*) AS n_hops, {ranked("taken", 50)} AS micros
+        FROM platform_hops GROUP BY {PLATFORM}, next_stop, next_sequence)
+    QUALIFY row_number() OVER (PARTITION BY {PLATFORM} ORDER BY n_hops DESC, next_sequence, next_stop) = 1)"""

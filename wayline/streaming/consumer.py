@@ -12,16 +12,13 @@ from wayline.operators import activity, messages
 from wayline.operators.activity import Clock
 from wayline.operators.documents import live_position_documents, with_doc_id
 from wayline.operators.point_files import POINT
-from wayline.scratch import cached, materialize
+from wayline.scratch import cached
 from wayline.sources.files import point_exports
 from wayline.sources.folders import BatchFolder
 from wayline.sources.indexes import Index
-from wayline.sources.keyed import KeyedTable
-from wayline.streaming.job import DEFAULT_INTERVAL, StreamJob, wait_for
-
-VISIT_COUNTS = "trip string, longitude double, latitude double, count bigint"
-STATUS_COUNTS = "current_status string, window_start timestamp, window_end timestamp, count bigint"
-STATUS_WINDOW = ("current_status", *activity.WINDOW_BOUNDS)
+from wayline.sources.windows import STATUS_COUNTS, STATUS_WINDOW, WindowTable
+from wayline.streaming.job import DEFAULT_INTERVAL, DEFAULT_SLICE_SECONDS, StreamJob, start_together
+from wayline.streaming.live_tables import LiveTableJob
 
 
 class PositionIndexer(StreamJob):
@@ -41,58 +38,39 @@ class PositionIndexer(StreamJob):
             self.quarantine.write(messages.rejects_of(unpacked), batch_id)
 
 
-class LiveTableJob(StreamJob):
-    """A job whose current result can be queried as the temporary view `view`."""
-
-    def __init__(self, spark: SparkSession, work_dir: str, view: str) -> None:
-        super().__init__(spark, work_dir)
-        self.view = view
-
-    def read(self) -> DataFrame:
-        raise NotImplementedError
-
-    def refresh_view(self) -> None:
-        self.read().createOrReplaceTempView(self.view)
-
-    def start(self, stream: DataFrame, every: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        self.refresh_view()
-        return super().start(stream, every)
-
-
 class VisitCounter(LiveTableJob):
-    """Counts reports per trip and point, and exports the whole table as CSV on every trigger.
+    """Counts reports per trip and point, and exports the whole table as CSV on a timer.
 
-    The counts live in Spark's state store, spread over the executors, and a trigger adds only those
-    that changed to `counts`. Each export is a folder of its own under `exports`.
+    Each task copies its own bucket of the state to a file, so an export needs no shuffle, and a slow one
+    does not hold up the counting. It is a folder under `exports` with the number of the last micro-batch
+    in it. While nothing new is counted, the last export stays the current one.
     """
 
-    output_mode = "update"
+    STATE = "trip string, longitude double, latitude double, count bigint"
 
     def __init__(self, spark: SparkSession, work_dir: str, view: str = "visit_counts") -> None:
         super().__init__(spark, work_dir, view)
-        self.counts = KeyedTable(spark, f"{work_dir}/counts", POINT, VISIT_COUNTS)
         self.exports = point_exports(spark, f"{work_dir}/exports")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return activity.visit_counts(messages.positions(stream, POINT))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch, batch_id)
-        self.exports.write(self.counts.read(before=batch_id + 1), batch_id)
-        self.refresh_view()
-
-    def read(self) -> DataFrame:
-        return self.counts.read()
+    def tick(self) -> None:
+        batch_id = self.commits.newest()
+        if batch_id >= 0 and not self.exports.has(batch_id):
+            self.exports.write(self.state(batch_id), batch_id)
+        super().tick()
 
 
 class StatusCounter(LiveTableJob):
     """Counts reports per status in sliding windows. No report is too late to be counted.
 
-    With an `index`, a second query publishes the newest window that has closed by `clock`, which is the
-    current time unless given. It runs on a timer, so a window also appears when the feed is silent.
+    With an `index`, the timer publishes the newest window that has closed by `clock`, which is the current
+    time unless given, so a window also appears when the feed is silent. For that the changed counts are
+    filed in `windows` by periods of `period_seconds`, of which a tick reads one. Keep that length for good.
     """
 
-    output_mode = "update"
+    STATE = STATUS_COUNTS
 
     def __init__(
         self,
@@ -101,66 +79,39 @@ class StatusCounter(LiveTableJob):
         index: Index | None = None,
         clock: Clock | None = None,
         view: str = "status_counts",
+        period_seconds: int = DEFAULT_SLICE_SECONDS,
     ) -> None:
         super().__init__(spark, work_dir, view)
         self.index = index
         self.clock = F.current_timestamp() if clock is None else clock
-        self.counts = KeyedTable(spark, f"{work_dir}/counts", STATUS_WINDOW, STATUS_COUNTS)
+        self.windows = None if index is None else WindowTable(spark, f"{work_dir}/windows", period_seconds)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return activity.status_counts(messages.positions(stream, ["current_status"]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch, batch_id)
-        self.refresh_view()
+        if self.windows is None:
+            return super().process(batch, batch_id)
+        with cached(batch) as changed:
+            self.windows.add(changed)
 
-    def publish(self) -> None:
-        newest = activity.latest_closed_window(self.counts.read(), self.clock)
-        self.index.write(with_doc_id(newest, STATUS_WINDOW))
-
-    def start(self, stream: DataFrame, every: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        """With an index and `every=None`, this returns when the input has been counted and published once."""
-        queries = super().start(stream, every)
-        if self.index is None:
-            return queries
-        if every is None:
-            wait_for(queries)
+    def tick(self) -> None:
+        if self.windows is not None:
             self.publish()
-            return queries
-        try:
-            seconds = self.spark.readStream.format("rate").option("numPartitions", 1).load()
-            return [*queries, self._start_query("timer", seconds, lambda *_: self.publish(), every)]
-        except Exception:
-            queries[0].stop()
-            raise
-
-    def read(self) -> DataFrame:
-        return self.counts.read().withColumn("is_closed", activity.is_closed(self.clock))
-
+        super().tick()
 
-class TickPublisher(StatusCounter):
-    """A `StatusCounter` that publishes at every multiple of `tick_seconds`, and notes when it published what.
+    def now(self) -> int:
+        """The clock in microseconds since the epoch. One that is null has not started."""
+        return self.spark.sql("VALUES (0)").select(F.unix_micros(F.lit(self.clock))).collect()[0][0] or 0
 
-    Each document has its `first_tick`, `last_tick` and `n_ticks`. Ticks that passed while the job was
-    stopped or busy are made up for, so no window is skipped.
-    """
+    def publish(self) -> None:
+        self.index.write(with_doc_id(self.windows.latest_closed(self.now()), STATUS_WINDOW))
 
-    def __init__(
-        self, spark: SparkSession, work_dir: str, index: Index, clock: Clock | None = None, tick_seconds: int = 15
-    ) -> None:
-        super().__init__(spark, work_dir, index, clock)
-        self.tick_seconds = tick_seconds
-        self.ticks = BatchFolder(spark, f"{work_dir}/ticks", "window_end timestamp")
+    def counts_of(self, state: DataFrame) -> DataFrame:
+        return state
 
-    def publish(self) -> None:
-        """Publish anew from the window that was the newest last time. A failure midway leaves that mark alone."""
-        counts = self.counts.read()
-        mark = self.ticks.latest().select(F.unix_micros("window_end")).first()
-        if mark and mark[0] is not None:
-            counts = counts.where(F.col("window_end") >= F.timestamp_micros(F.lit(mark[0])))
-        published = materialize(activity.publications(counts, self.clock, self.tick_seconds), "publications")
-        self.index.write(with_doc_id(published, STATUS_WINDOW))
-        self.ticks.write(published.agg(F.max("window_end").alias("window_end")))
+    def read(self) -> DataFrame:
+        return self.counts_of(self.state()).withColumn("is_closed", activity.is_closed(self.clock))
 
 
 @dataclass(frozen=True)
@@ -169,6 +120,7 @@ class ConsumerConfig:
     position_index: Index
     window_index: Index
     clock: Clock | None = None
+    period_seconds: int = DEFAULT_SLICE_SECONDS
 
 
 class Consumer:
@@ -177,16 +129,10 @@ class Consumer:
     def __init__(self, spark: SparkSession, config: ConsumerConfig) -> None:
         self.positions = PositionIndexer(spark, f"{config.work_dir}/positions", config.position_index)
         self.visits = VisitCounter(spark, f"{config.work_dir}/visits")
-        self.statuses = StatusCounter(spark, f"{config.work_dir}/statuses", config.window_index, config.clock)
+        self.statuses = StatusCounter(
+            spark, f"{config.work_dir}/statuses", config.window_index, config.clock, period_seconds=config.period_seconds
+        )
 
     def start(self, stream: DataFrame, every: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Start all outputs or none. Pass the result to `wait_for` to learn of a failure."""
-        queries: list[StreamingQuery] = []
-        try:
-            for job in (self.positions, self.visits, self.statuses):
-                queries += job.start(stream, every)
-        except Exception:
-            for query in queries:
-                query.stop()
-            raise
-        return queries
+        return start_together([self.positions, self.visits, self.statuses], stream, every)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.session import apply_defaults
+from wayline.sources.numbered import paces_itself
 
 DEFAULT_INTERVAL = "15 seconds"
 
@@ -31,6 +32,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    has_timer = False
 
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         self.spark = apply_defaults(spark)
@@ -42,10 +44,24 @@ class StreamJob(ABC):
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None: ...
 
+    def tick(self) -> None:
+        """What a job that `has_timer` does at every interval, also while no input comes, and at the input's end."""
+
     def start(self, stream: DataFrame, every: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        """Start or resume. With `every=None`, work off the input that is there and then stop."""
+        """Start or resume; see `start_together`."""
+        return start_together([self], stream, every)
+
+    def launch(self, stream: DataFrame, every: str | None) -> list[StreamingQuery]:
+        """Start the queries that read `stream`."""
         return [self._start_query("main", self.transform(stream), self.process, every, self.output_mode)]
 
+    def launch_timer(self, every: str) -> StreamingQuery:
+        seconds = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+        return self._start_query("timer", seconds, lambda *_: self.tick(), every)
+
+    def checkpoint_dir(self, name: str = "main") -> str:
+        return f"{self.work_dir}/checkpoints/{name}"
+
     def query_id(self) -> str:
         """Within `process`, the id that the stream keeps for as long as its checkpoint lives."""
         return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -62,13 +78,39 @@ class StreamJob(ABC):
         return (
             rows.writeStream.queryName(f"{type(self).__name__}-{name}-{zlib.crc32(self.work_dir.encode()):08x}")
             .outputMode(output_mode)
-            .option("checkpointLocation", f"{self.work_dir}/checkpoints/{name}")
+            .option("checkpointLocation", self.checkpoint_dir(name))
             .trigger(**trigger)
             .foreachBatch(process)
             .start()
         )
 
 
+def start_together(jobs: Sequence[StreamJob], stream: DataFrame, every: str | None) -> list[StreamingQuery]:
+    """Start all `jobs` or none, and return their queries. Pass those to `wait_for` to learn of a failure.
+
+    With `every=None`, this returns when the jobs have worked off the input that is there, and ticked once.
+    """
+    queries: list[StreamingQuery] = []
+    is_drained = every is None and paces_itself(stream)
+    try:
+        for job in jobs:
+            queries += job.launch(stream, "0 seconds" if is_drained else every)
+        if every is not None:
+            queries.extend(job.launch_timer(every) for job in jobs if job.has_timer)
+            return queries
+        for query in queries if is_drained else ():
+            query.processAllAvailable()
+            query.stop()
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+    wait_for(queries)
+    for job in jobs:
+        job.tick()
+    return queries
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until all `queries` have ended. The first failure stops the others and is raised."""
     try:

@@ -7,11 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.columns import evaluated_once
 from wayline.schemas import MESSAGE_KEY
 from wayline.sources import dataset
-from wayline.sources.folders import BatchFolder
+from wayline.sources.folders import Journal
 from wayline.streaming.job import Startable, wait_for
 
+_DELIVERY = "delivery"
+
 
 def split_by_time(rows: DataFrame, time: str, n_parts: int) -> list[DataFrame]:
     """Cut `rows` into consecutive parts that span equally long stretches of the column `time`."""
@@ -23,14 +26,21 @@ def split_by_time(rows: DataFrame, time: str, n_parts: int) -> list[DataFrame]:
 
 
 def deliver_one(job: Startable, rows: DataFrame, inbox_dir: str, number: int) -> None:
-    inbox = BatchFolder(rows.sparkSession, inbox_dir, rows.schema)
-    if not inbox.has(number):
-        inbox.write(rows, number)
-    wait_for(job.start(inbox.stream(), every=None))
+    """Have `job` read `rows` as one micro-batch, from where they lie, unless it already has.
+
+    Nothing is copied. The stream itself carries one small ticket per delivery, and a ticket is joined to its rows.
+    """
+    spark, tickets = rows.sparkSession, Journal(rows.sparkSession, inbox_dir)
+    if tickets.has(number + 1):
+        return
+    tickets.write(number, {_DELIVERY: number})
+    due = spark.readStream.schema(f"{_DELIVERY} int").json(inbox_dir)
+    numbered = rows.withColumn(_DELIVERY, evaluated_once(F.lit(number)))
+    wait_for(job.start(F.broadcast(due).join(numbered, _DELIVERY).drop(_DELIVERY), every=None))
 
 
 def deliver(job: Startable, deliveries: Iterable[DataFrame], inbox_dir: str) -> None:
-    """Land each of `deliveries` in a folder, then have `job` resume from its checkpoint and read it.
+    """Have `job` resume from its checkpoint and read each of `deliveries` in turn.
 
     Called again with the same arguments after a stop, it carries on where it was.
     """

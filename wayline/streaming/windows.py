@@ -16,8 +16,8 @@ from wayline.scratch import cached
 from wayline.sources.folders import BatchFolder
 from wayline.sources.history import SLICE, History
 from wayline.sources.keyed import KeyedTable
-from wayline.streaming.consumer import STATUS_COUNTS, STATUS_WINDOW
-from wayline.streaming.job import DEFAULT_INTERVAL, DEFAULT_SLICE_SECONDS, StreamJob
+from wayline.sources.windows import STATUS_COUNTS, STATUS_WINDOW
+from wayline.streaming.job import DEFAULT_SLICE_SECONDS, StreamJob
 
 
 class FinalStatusCounter(StreamJob):
@@ -60,12 +60,12 @@ class FinalStatusCounter(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.write(batch, batch_id)
 
-    def start(self, stream: DataFrame, every: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+    def launch(self, stream: DataFrame, every: str | None) -> list[StreamingQuery]:
         def set_aside(batch: DataFrame, batch_id: int) -> None:
             self.set_aside.write(batch.distinct(), batch_id)
 
         side = self._start_query("set-aside", stream.where(~self._is_credible()), set_aside, every)
-        return [*super().start(stream, every), side]
+        return [*super().launch(stream, every), side]
 
 
 class VehicleStatusCounter(StreamJob):
