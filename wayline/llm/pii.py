@@ -9,9 +9,9 @@ boosted trees judge each by its format and its context, against a threshold cali
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,19 +19,22 @@ from pyspark.sql import functions as F
 
 from wayline.llm.batches import Columns, map_texts, quoted, whole_text
 from wayline.llm.boosting import BoostedTrees, fit_trees
-from wayline.llm.pii_candidates import KINDS, Span, candidates, features, may_hold_data, rule_spans
+from wayline.llm.pii_candidates import KINDS, Span, candidates, features, is_plain, rule_spans
 from wayline.llm.pii_surrogates import Example, planted_examples
 
 MAX_CARRIERS = 1000
+CARRIER_CHARACTERS = 400
 N_EXAMPLES = 10_000
 PRECISION = 0.99
 
 _CALIBRATION_SHARE = 4
 _THRESHOLDS = np.arange(0.5, 1, 0.01)
 _CANDIDATES_AT_ONCE = 4096
-_CARRIER_CHARACTERS = 400
 _SPANS = "spans array<struct<start: int, end: int, kind: string, by_rule: boolean>>"
 
+# A span's start, end and kind, and whether a rule found it.
+Finding = tuple[int, int, str, bool]
+
 
 def _uncovered(spans: list[Span], certain: list[Span]) -> list[Span]:
     """The `spans` that do not lie inside one of the sorted `certain` ones."""
@@ -39,6 +42,17 @@ def _uncovered(spans: list[Span], certain: list[Span]) -> list[Span]:
     return [span for span in spans if reaches[bisect_right(starts, span.start)] < span.end]
 
 
+def _joined(spans: Iterable[Span]) -> list[Span]:
+    """One span for each stretch of overlapping `spans`, of the first one's kind, so that no part of a value stays."""
+    joined: list[Span] = []
+    for span in sorted(spans, key=lambda span: (span.start, -span.end, KINDS.index(span.kind))):
+        if joined and span.start < joined[-1].end:
+            joined[-1] = joined[-1]._replace(end=max(joined[-1].end, span.end))
+        else:
+            joined.append(span)
+    return joined
+
+
 @dataclass(frozen=True)
 class PiiModel:
     """The trees that score candidates, and the score that each kind needs."""
@@ -68,42 +82,57 @@ class PiiModel:
             thresholds[kind] = float(min(_THRESHOLDS[is_precise], default=_THRESHOLDS[-1]))
         return cls(trees, thresholds)
 
-    def _added(self, line: str, certain: list[Span]) -> list[Span]:
-        """The candidates that pass their threshold, best first, unless a rule covers or a better one overlaps them."""
-        proposed = _uncovered(candidates(line), certain)
-        passing = []
-        for first in range(0, len(proposed), _CANDIDATES_AT_ONCE):
-            some = proposed[first : first + _CANDIDATES_AT_ONCE]
-            scores = self.trees.probabilities(np.array([features(line, span) for span in some]))
-            passing += [(-score, span) for score, span in zip(scores, some) if score >= self.thresholds[span.kind]]
-        taken, added = bytearray(len(line)), []
-        for _, span in sorted(passing):
-            if not any(taken[span.start : span.end]):
-                taken[span.start : span.end] = b"\1" * (span.end - span.start)
-                added.append(span)
-        return added
-
-    def find(self, text: str) -> list[tuple[int, int, str, bool]]:
-        """Each span's start, end and kind, and whether a rule found it; by start, then in the order of `KINDS`."""
-        found, offset = [], 0
-        for line in text.split("\n"):
-            if may_hold_data(line):
-                certain = sorted(rule_spans(line))
-                for spans, by_rule in ((certain, True), (self._added(line, certain), False)):
-                    found += [(offset + start, offset + end, kind, by_rule) for start, end, kind in spans]
-            offset += len(line) + 1
-        return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
-
-
-def fit_on_surrogates(docs: DataFrame, *, max_carriers: int = MAX_CARRIERS, n_examples: int = N_EXAMPLES) -> PiiModel:
-    """Train on `n_examples` made-up values, set into a sample of up to `max_carriers` plain lines of `docs`."""
-    first_lines = docs.select(F.substring_index(F.col("text").cast("string"), "\n", 1).alias("text"))
-    short = first_lines.where(F.octet_length("text") <= _CARRIER_CHARACTERS).select(whole_text().alias("line"))
-    drawn = short.distinct().orderBy(F.xxhash64("line"), "line").limit(max_carriers).collect()
-    return PiiModel.fit(planted_examples([row.line for row in drawn if not may_hold_data(row.line)], n_examples))
-
-
-def redacted(text: str, spans: Sequence[tuple[int, int, str, bool]]) -> str:
+    def find_all(self, texts: Sequence[str]) -> list[list[Finding]]:
+        """For each text, what the rules find and the candidates that pass their threshold unless a rule covers them.
+
+        They are ordered by start, and then as in `KINDS`.
+        """
+        certain: list[list[Span]] = [[] for _ in texts]
+        accepted: list[list[Span]] = [[] for _ in texts]
+
+        def proposals() -> Iterator[tuple[int, Span, list[float]]]:
+            for number, text in enumerate(texts):
+                offset = 0
+                for line in text.split("\n"):
+                    by_rule = sorted(rule_spans(line))
+                    certain[number] += [span.shifted(offset) for span in by_rule]
+                    if proposed := candidates(line):
+                        for span in _uncovered(proposed, by_rule):
+                            yield number, span.shifted(offset), features(line, span)
+                    offset += len(line) + 1
+
+        for some in batched(proposals(), _CANDIDATES_AT_ONCE):
+            numbers, spans, rows = zip(*some)
+            for number, span, score in zip(numbers, spans, self.trees.probabilities(np.array(rows))):
+                if score >= self.thresholds[span.kind]:
+                    accepted[number].append(span)
+        found = ([(*a, True) for a in sure] + [(*b, False) for b in _joined(more)] for sure, more in zip(certain, accepted))
+        return [sorted(spans, key=lambda span: (span[0], KINDS.index(span[2]), span[1])) for spans in found]
+
+    def find(self, text: str) -> list[Finding]:
+        return self.find_all([text])[0]
+
+
+def fit_on_surrogates(
+    docs: DataFrame,
+    *,
+    max_carriers: int = MAX_CARRIERS,
+    carrier_characters: int = CARRIER_CHARACTERS,
+    n_examples: int = N_EXAMPLES,
+) -> PiiModel:
+    """Train on `n_examples` made-up values, set into the plain lines of a sample of `docs`.
+
+    The sample is up to `max_carriers` stretches of `carrier_characters`, each from any place in any document.
+    """
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), max(docs.count(), 1)) < max_carriers).select(whole_text().alias("text"))
+    place = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - carrier_characters + 1, F.lit(1)))
+    stretches = drawn.select(F.substr("text", place, F.lit(carrier_characters)).alias("text")).distinct()
+    sample = stretches.orderBy(F.xxhash64("text"), "text").limit(max_carriers).collect()
+    carriers = [line for row in sample for line in row.text.split("\n") if is_plain(line)]
+    return PiiModel.fit(planted_examples(carriers, n_examples))
+
+
+def redacted(text: str, spans: Sequence[Finding]) -> str:
     """`text` with a tag such as `<EMAIL>` for each of the sorted `spans`. Spans that overlap get the first one's."""
     parts, resume = [], 0
     for start, end, kind, _ in spans:
@@ -116,17 +145,20 @@ def redacted(text: str, spans: Sequence[tuple[int, int, str, bool]]) -> str:
 def find_pii(docs: DataFrame, model: PiiModel, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The `keep` columns of each row and the `spans` of personal data in its whole `text`; see `PiiModel.find`.
 
-    Positions are code points, with the end excluded. Spans found by different rules may overlap. A null
+    Positions are code points, with the end excluded. Spans found by different rules may overlap. Accepted
+    candidates that overlap or tie become one span, and neither texts nor values have a greatest length. A null
     or empty text has no spans. Every row is searched on its own, repeated or not, and no rows give no rows.
+    Other columns are ignored, and `spans` replaces a kept column of that name.
     """
-    return map_texts(docs, lambda texts: {"spans": [model.find(text.decode()) for text in texts]}, _SPANS, keep)
+    return map_texts(docs, lambda texts: {"spans": model.find_all([text.decode() for text in texts])}, _SPANS, keep)
 
 
 def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
     """`docs` with the spans of `find_pii` replaced by tags. Other columns stay as they are, and so does a null text."""
 
     def compute(texts: list[bytes]) -> Columns:
-        return {"text": [redacted(text, model.find(text)) for text in map(bytes.decode, texts)]}
+        decoded = [text.decode() for text in texts]
+        return {"text": list(map(redacted, decoded, model.find_all(decoded)))}
 
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"), F.lit(0))
     packed = docs.select("text", F.col("text").isNotNull().alias("has_text"), others.alias("others"))

@@ -20,6 +20,9 @@ class Span(NamedTuple):
     end: int
     kind: str
 
+    def shifted(self, offset: int) -> Span:
+        return Span(self.start + offset, self.end + offset, self.kind)
+
 
 _LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -30,6 +33,8 @@ _NOT_DIGIT = re.compile(r"[^0-9]")
 
 # How the access keys of well-known services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
+
+# Every rule, and every generator but the last two, needs one of these signs to match.
 _TELLTALE = re.compile(r"[0-9@=:(\[{]")
 
 _AT = r"(?: ?[\[({](?:at|AT)[\])}] ?| @ )"
@@ -47,8 +52,11 @@ _GENERATORS = [
         ("phone", r"(?<![\w+])([+(]?\d(?:[ ()./-]{0,2}\d){6,14})(?!\w)"),
         ("iban", r"(?<!\w)([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?)(?!\w)"),
         ("national_id", r"(?<![\w-])(\d{3}([ -]?)\d{2}\2\d{4})(?![\w-])"),
-        ("secret", r"""[=:] ?["']?([^\s"',;]{5,256}[^\s"',;.])"""),
-        ("secret", r"(?<![\w+/-])([\w+/-]{16,}+={0,2})"),
+        ("secret", r"""[=:] ?["']?([^\s"',;]{5,}[^\s"',;.])"""),
+        ("secret", r"://[^\s/:@]*+:([^\s/@]++)@"),
+        ("secret", r"(?<= )([A-Za-z]++\d\w++)"),
+        ("secret", r"(?<![\w+/-])([\w+/-]{16,}+(?:\.[\w+/-]{8,}+)*+={0,2})"),
+        ("email", r"(?<!\w)(\w++(?: dot \w++){0,3} at \w++(?: dot \w++){1,3})"),
     )
 ]
 
@@ -99,13 +107,15 @@ def _emails(line: str) -> Iterator[Span]:
         floor = found.end() if start < found.start() else found.start() + 1
 
 
-def may_hold_data(line: str) -> bool:
-    """False if no rule could match, and no candidate could be worth a look."""
-    return bool(_TELLTALE.search(line)) or any(prefix in line for prefix in KEY_PREFIXES)
+def is_plain(line: str) -> bool:
+    """True for mere words: no sign that a rule needs, no known key, and no address that is spelt out."""
+    return not _TELLTALE.search(line) and not any(mark in line for mark in (*KEY_PREFIXES, " dot "))
 
 
 def rule_spans(line: str) -> Iterator[Span]:
     """Addresses, IPv4 addresses, card numbers that pass the Luhn check, and phone numbers with a country code."""
+    if not _TELLTALE.search(line):
+        return
     yield from _emails(line)
     for found in _IP.finditer(line):
         if all(map(_is_byte, found[0].split("."))):
@@ -119,7 +129,9 @@ def rule_spans(line: str) -> Iterator[Span]:
 
 
 def candidates(line: str) -> list[Span]:
-    return sorted({Span(*found.span(1), kind) for kind, pattern in _GENERATORS for found in pattern.finditer(line)})
+    """What any generator proposes. Those that cannot match `line` are not run."""
+    generators = _GENERATORS[0 if _TELLTALE.search(line) else -2 : None if " dot " in line else -1]
+    return sorted({Span(*found.span(1), kind) for kind, pattern in generators for found in pattern.finditer(line)})
 
 
 def _format_features(value: str, kind: str) -> list[float]:
@@ -166,6 +178,7 @@ def _context_features(before: str, after: str, kind: str) -> list[float]:
         before.endswith(("/", ".", "-", ",")),
         before.endswith(("\"", "'")),
         next_mark.isdigit(),
+        after.startswith("@"),
         after.startswith(("/", ":", "-", "@")) or after[:1] in (".", ",") and after[1:2].isalnum(),
     ]
 

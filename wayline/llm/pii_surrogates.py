@@ -26,7 +26,10 @@ _ALPHABETS = {
 
 # In a format, each key of `_ALPHABETS` stands for one of its characters, and `B` for a number up to 255.
 _PLAIN_FORMATS = {
-    "email": ("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~##(at)~~~~.org", "~~~~~~ @ ~~~~~.net", "~~~~[AT]~~~~~~~ dot de"),
+    "email": (
+        "~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~##(at)~~~~.org", "~~~~~~ @ ~~~~~.net", "~~~~[AT]~~~~~~~ dot de",
+        "~~~~~ at ~~~~~~ dot org", "~~~ dot ~~~~~ at ~~~~ dot com",
+    ),
     "ip": ("B.B.B.B", "B[.]B[.]B[.]B", "2001:&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&", "2a0#:&&&&:&&::&&&&", "fe80::&&&&:&&&&"),
     "phone": (
         "(###) %##-####", "%##-%##-####", "%##.%##.####", "+1 (###) %##-####", "+1-%##-%##-####", "+## %## #######",
@@ -35,19 +38,23 @@ _PLAIN_FORMATS = {
     "national_id": ("###-##-####",),
     "secret": (
         "*" * 32, "*" * 40, "AKIA" + "!" * 16, "ASIA" + "!" * 16, *(prefix + "*" * 30 for prefix in KEY_PREFIXES),
+        "*" * 300, ".".join("*" * n for n in (36, 120, 43)),
     ),
 }
 # These are personal only after a cue of their kind.
 _CUED_FORMATS = {
     "phone": ("%#########", "%## ### ###", "%##-####", "%## ## ## ##"),
     "national_id": ("#########", "### ## ####"),
-    "secret": ("&" * 18, "&" * 32, "&" * 40, "&" * 64, "^~~~~~##", "~~~~##~~", "*" * 10, "*" * 14),
+    "secret": (
+        "&" * 18, "&" * 32, "&" * 40, "&" * 64, "&" * 200, "^~~~~~##", "~~~~##~~", "~~~~~~###", "*" * 10, "*" * 14,
+    ),
 }
 _HARMLESS_FORMATS = (
     "20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-20##", "1#:%#:0#", "20##-0%-2# 1#:0#", "%#.%##.###", "% ### ###",
     "#.#.#", "#.#.####.#", "978-#-###-#####-#", "%" + "#" * 6, "%" + "#" * 9, "%" + "#" * 12, "%" + "#" * 15, "#" * 9,
     "# ## # ## ## #", "%#.######", "####-####", "^^##-####", "^^############", "&" * 8, "&" * 32, "&" * 40, "&" * 64,
     "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "~" * 7, "~" * 18, "^" + "~" * 21, "^" * 17, "^" * 21, "^~~~~~^~~~~~~^~~~~",
+    "~~~##", "^^###", "^~~~~~##", "~~~~~~###",
     "~~~~~_~~~~~~_~~~~#", "~~~~-~~~~~~-~~~~~-20##", "https://~~~~~.org/~~~~/~~~~~~-~~~~/####", "~~~/~~~~~/~~~~~~#/~~~~",
 )
 _CARD_FORMATS = (
@@ -98,7 +105,10 @@ def _surrogate(random: Random, words: Sequence[str]) -> tuple[str, str, str, str
         return *_announced(random, random.choice((CUES["harmless"], words)), _harmless(random), 0.6), None
     if draw < 0.53:
         return f"{random.choice(CUES['secret'])} ", random.choice(words) + _fill(random, "~" * 12), "", None
-    if draw < 0.68:
+    if draw < 0.55:
+        forms = ("~~~~~://~~~~:", random.choice(_CUED_FORMATS["secret"]), "@~~~~~.net/~~")
+        return *(_fill(random, form) for form in forms), "secret"
+    if draw < 0.7:
         kind = random.choice(list(_CUED_FORMATS))
         return *_announced(random, CUES[kind], _fill(random, random.choice(_CUED_FORMATS[kind]))), kind
     kind = random.choice([*_PLAIN_FORMATS, "phone", "secret", "card", "iban"])
