@@ -38,8 +38,9 @@ def test_one_unseen_form_of_an_insult_is_found_anywhere_in_a_long_text(network):
 
 def test_gradients_equal_finite_differences(network):
     texts, labels = [insulting(1).encode(), insulting(2).encode()], np.array([0.0, 0.0])
-    rows, bounds = network.vocabulary.look_up(texts)
-    gradients = network.gradients(np.split(rows[:, : bounds[-1]], bounds[1:-1], axis=1), labels)
+    gradients, used = network.gradients(texts, labels)
+    gradients["embeddings"], of_used = np.zeros_like(network.weights["embeddings"]), gradients["embeddings"]
+    gradients["embeddings"][used] = of_used
     for name, weights in network.weights.items():
         place = np.unravel_index(np.abs(gradients[name]).argmax(), weights.shape)
         original, losses = weights[place], []
@@ -50,6 +51,27 @@ def test_gradients_equal_finite_differences(network):
         assert (losses[1] - losses[0]) / 0.004 == pytest.approx(gradients[name][place], rel=0.05)
 
 
+def test_scores_equal_a_word_by_word_convolution_in_which_every_word_counts(network):
+    weights, texts = network.weights, [b"", insulting(3).encode(), prose(9, 4).encode(), b"neverseenbefore"]
+    for text, score in zip(texts, network.probabilities(texts)):
+        words = [weights["embeddings"][convolution.embedding_rows([word])[0]].sum(axis=(0, 1)) for word in text.split()]
+        assert all(vector.any() for vector in words)
+        gap = [np.zeros(convolution.DIMENSIONS)] * 2
+        padded = gap + words + gap
+        responses = [sum(map(np.dot, weights["filters"], padded[place:])) for place in range(len(words) + 2)]
+        hidden = np.maximum(np.max(responses, axis=0, initial=0) + weights["biases"], 0)
+        assert score == pytest.approx(1 / (1 + np.exp(-hidden @ weights["output"] - weights["intercept"][0])), rel=1e-4)
+
+
+@pytest.mark.parametrize(("n_steps", "is_solved"), [(0, False), (300, True)])
+def test_word_order_is_learned_by_training(n_steps, is_solved):
+    phrases = ("grawlix you", "you grawlix")
+    texts = [f"{prose(10, i // 2)} {phrases[i % 2]} {prose(10, 1000 + i // 2)}".encode() for i in range(800)]
+    labels = np.arange(800) % 2
+    scores = convolution.train(texts[:600], labels[:600], n_steps=n_steps).probabilities(texts[600:])
+    assert np.mean((scores >= 0.5) == labels[600:]) == pytest.approx(1 if is_solved else 0.5, abs=0.05)
+
+
 def test_each_language_gets_its_own_threshold(spark):
     rows = [("shy", 0.305, 1), ("shy", 0.1, 0), ("bold", 0.9, 1), ("bold", 0.695, 0), (None, 0.9, 1)] * 20 + [("rare", 0.1, 1)]
     scores = table(spark, [(i, *row[:2]) for i, row in enumerate(rows)], "doc_id long, lang string, s double")
@@ -91,6 +113,21 @@ def test_the_prior_is_the_share_that_looks_like_the_positives():
     assert quality.estimate_prior(positives, np.array([2500, 500, 700, 6300])) == pytest.approx(0.7)
 
 
+@pytest.mark.parametrize(("prior", "is_clamped"), [(0.3, False), (0.9, True)])
+def test_the_fit_has_the_least_non_negative_risk_of_a_whole_grid(prior, is_clamped):
+    random = np.random.default_rng(0)
+    positives, unlabelled = random.normal(1, 1, 400), random.normal(np.resize([1, -1], 400), 1)
+
+    def risks(slope, intercept):
+        on_p, on_u = slope * positives + intercept, slope * unlabelled + intercept
+        negative = np.logaddexp(0, on_u).mean() - prior * np.logaddexp(0, on_p).mean()
+        return prior * np.logaddexp(0, -on_p).mean() + max(negative, 0), negative
+
+    risk, negative_part = risks(*quality._minimise_risk(positives[:, None], unlabelled[:, None], prior))
+    assert risk <= min(risks(a, b)[0] for a in np.linspace(-5, 5, 81) for b in np.linspace(-5, 5, 81)) + 0.01
+    assert (negative_part < 0) == is_clamped
+
+
 def test_junk_is_told_apart_without_one_negative_label(spark):
     junk = (str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:20] * 20)
     rows = [(i, junk[i % 3](prose(60, i)) if i % 4 == 0 else prose(60, i)) for i in range(600)]

@@ -1,9 +1,9 @@
 """A convolutional text classifier over hashed word embeddings (after Kim, 2014).
 
-A word's vector is the sum of the embeddings of its hash and of the hashes of its stems, so an unseen
-form of a known word still counts. Filters of several widths slide over the whole text, each keeps
+Every word is hashed into one table of embeddings, whole and by its stems, so there is no vocabulary and
+an unseen form of a known word still counts. Filters of several widths slide over the whole text, each keeps
 its greatest response, and a logistic layer weighs those. One telling phrase is therefore enough,
-however long the text around it.
+however long the text around it. All weights start at random, and learn from the gradient alone.
 """
 
 from __future__ import annotations
@@ -13,69 +13,42 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wayline.llm.batches import SLICE_BYTES, runs_within
 from wayline.llm.learning import Adam, sigmoid
 from wayline.llm.words import ALPHANUMERIC, Words
 
 STEM_BYTES = (4, 5, 6, 7)
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
-DIMENSIONS = 8
-MAX_FEATURES = 8192
+DIMENSIONS = 4
+TABLE_BITS = 20
 
 _GAP = max(FILTER_WIDTHS) - 1
-_SLOT_BITS = 19
 _BLOCK_WORDS = 1 << 15
 _BATCH_TEXTS = 32
-_MIN_TEXTS_PER_FEATURE = 3
-_STANDARD_ERRORS = 1.5
 _RATE = 0.02
-# The embeddings have far more weights than the rest and would learn the examples by heart at the full rate.
-_EMBEDDING_RATE = 0.002
+_EMBEDDING_RATE = 0.1
+# An embedding takes smaller steps until its squared gradients add up to this, so a rare word is not learned by heart.
+_DAMPING = 1e-6
+_FIRST_SOFTNESS = 0.3
 
 
-def _feature_hashes(words: Words) -> list[np.ndarray]:
-    return [words.hashes, *(words.stem_hashes(n_bytes) for n_bytes in STEM_BYTES)]
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A hash table from features to embedding rows. Row 0 is for all unknown features, and stays zero."""
-
-    hashes: np.ndarray
-    rows: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray) -> Vocabulary:
-        """Give `hashes` the rows from 1 on. Of two that fall into one slot, the earlier keeps it."""
-        rows = np.zeros(1 << _SLOT_BITS, np.uint16)
-        slots, firsts = np.unique(_slots(hashes), return_index=True)
-        rows[slots] = firsts + 1
-        return cls(np.concatenate([np.zeros(1, np.uint64), hashes]), rows)
-
-    def look_up(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of each word's features, with a gap around every text, and where each text begins."""
-        words = Words.of(texts, ALPHANUMERIC)
-        bounds = words.bounds + _GAP * np.arange(len(texts) + 1)
-        places = np.arange(len(words.starts)) + _GAP * (words.owners + 1)
-        rows = np.zeros((1 + len(STEM_BYTES), bounds[-1] + _GAP), np.uint16)
-        for target, hashes in zip(rows, _feature_hashes(words)):
-            found = self.rows[_slots(hashes)]
-            target[places] = found * (self.hashes[found] == hashes)
-        return rows, bounds
+def embedding_rows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each word and its stems, and where each text begins. Row 0 fills a gap around every text."""
+    words = Words.of(texts, ALPHANUMERIC)
+    bounds = words.bounds + _GAP * np.arange(len(texts) + 1)
+    places = np.arange(len(words.starts)) + _GAP * (words.owners + 1)
+    rows = np.zeros((1 + len(STEM_BYTES), bounds[-1] + _GAP), np.int32)
+    for target, hashes in zip(rows, [words.hashes, *map(words.stem_hashes, STEM_BYTES)]):
+        target[places] = (hashes >> (64 - TABLE_BITS)) + 1
+    return rows, bounds
 
 
 @dataclass(frozen=True)
 class ConvolutionalClassifier:
-    vocabulary: Vocabulary
     weights: dict[str, np.ndarray]
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        rows, bounds = self.vocabulary.look_up(texts)
+        rows, bounds = embedding_rows(texts)
         pooled = np.zeros((len(texts), len(self.weights["output"])), np.float32)
         for start in range(0, bounds[-1], _BLOCK_WORDS):
             stop = min(start + _BLOCK_WORDS, bounds[-1])
@@ -97,30 +70,38 @@ class ConvolutionalClassifier:
         hidden = np.maximum(pooled.astype(np.float64) + self.weights["biases"], 0)
         return hidden, sigmoid(hidden @ self.weights["output"] + self.weights["intercept"])
 
-    def gradients(self, rows: Sequence[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the mean log loss. It flows only through the place where each filter peaks."""
-        bounds = np.cumsum([0, *(text.shape[1] for text in rows)])
-        joined = np.concatenate([*rows, np.zeros((len(rows[0]), _GAP), np.uint16)], axis=1)
-        vectors = self._embed(joined)
-        responses = self._responses(vectors)
-        peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(bounds, bounds[1:])])
-        hidden, probabilities = self._head(responses[np.arange(len(responses)), peaks])
+    def gradients(
+        self, texts: Sequence[bytes], labels: np.ndarray, softness: float = 0.0
+    ) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The gradient of the mean log loss, and the rows of the table that its `embeddings` belong to.
 
+        It flows only through the place where each filter peaks. With `softness`, the places whose response is
+        within about that much of the peak share it.
+        """
+        rows, bounds = embedding_rows(texts)
+        vectors, sizes = self._embed(rows), np.diff(bounds)
+        responses = self._responses(vectors)
+        peaks = np.maximum.reduceat(responses, bounds[:-1], axis=1)
+        hidden, probabilities = self._head(peaks.T)
         at_logit = (probabilities - labels) / len(labels)
         at_peak = (at_logit[:, None] * self.weights["output"] * (hidden > 0)).astype(np.float32)
-        places = peaks + np.arange(_GAP + 1)[:, None, None]
-        at_vector = at_peak[None, :, :, None] * self.weights["filters"][:, None]
-        embeddings = np.zeros_like(self.weights["embeddings"])
-        for feature in joined:
-            np.add.at(embeddings, feature[places].ravel(), at_vector.reshape(-1, DIMENSIONS))
-        embeddings[0] = 0
+
+        lags = responses - np.repeat(peaks, sizes, axis=1)
+        shares = np.exp(np.maximum(lags / softness, -30)) if softness else (lags == 0).astype(np.float32)
+        at_response = shares * np.repeat(at_peak.T / np.add.reduceat(shares, bounds[:-1], axis=1), sizes, axis=1)
+        at_vector, filters = np.zeros_like(vectors.T, order="C"), np.zeros_like(self.weights["filters"])
+        for shift, taps in enumerate(self.weights["filters"]):
+            at_vector[:, shift : shift + bounds[-1]] += taps.T @ at_response
+            filters[shift] = at_response @ vectors[shift : shift + bounds[-1]]
+        used, places = np.unique(rows.ravel(), return_inverse=True)
+        embeddings = np.stack([np.bincount(places, np.tile(part, len(rows))) for part in at_vector], axis=1)
         return {
-            "embeddings": embeddings,
-            "filters": np.einsum("tf,stfd->sfd", at_peak, vectors[places]) * _reach(),
+            "embeddings": embeddings[1:],
+            "filters": filters * _reach(),
             "biases": at_peak.sum(axis=0),
             "output": at_logit @ hidden,
             "intercept": at_logit.sum(keepdims=True),
-        }
+        }, used[1:]
 
 
 def _reach() -> np.ndarray:
@@ -129,70 +110,32 @@ def _reach() -> np.ndarray:
     return (np.arange(_GAP + 1)[:, None] < widths)[:, :, None].astype(np.float32)
 
 
-def _slices(texts: Sequence[bytes]) -> list[Sequence[bytes]]:
-    return [texts[start:stop] for start, stop in runs_within(np.array([len(text) for text in texts]), SLICE_BYTES)]
-
-
-def _text_counts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of `texts`, in order, and how many texts have each."""
-    distinct = [np.zeros(0, np.uint64)]
-    for some in _slices(texts):
-        words = Words.of(some, ALPHANUMERIC)
-        features = np.stack(_feature_hashes(words), axis=1)
-        for text in np.split(features, words.bounds[1:-1]):
-            ordered = np.sort(text, axis=None)
-            distinct.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
-    return np.unique(np.concatenate(distinct), return_counts=True)
-
-
-def _telling_features(texts: Sequence[bytes], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that point most clearly to label 1, best first, and the weight of evidence of each.
-
-    The weight is a cautious log ratio of the feature's rates under the two labels. Rates are per
-    feature seen rather than per text, or the rare words of a long text would look telling.
-    """
-    features, n_with = _text_counts([text for text, label in zip(texts, labels) if label])
-    others, n_others = _text_counts([text for text, label in zip(texts, labels) if not label])
-    n_without = np.zeros_like(n_with)
-    _, here, there = np.intersect1d(features, others, assume_unique=True, return_indices=True)
-    n_without[here] = n_others[there]
-
-    odds = (n_with.sum() + 1) / (n_others.sum() + 1)
-    a, b = n_with + odds, n_without + 1.0
-    evidence = np.log(a / b / odds) - _STANDARD_ERRORS * np.sqrt(1 / a + 1 / b)
-    usable = np.flatnonzero(n_with >= _MIN_TEXTS_PER_FEATURE)
-    best = usable[np.argsort(-evidence[usable], kind="stable")[:MAX_FEATURES]]
-    return features[best], np.maximum(evidence[best], 0)
-
-
 def train(texts: Sequence[bytes], labels: np.ndarray, *, n_steps: int = 300, seed: int = 0) -> ConvolutionalClassifier:
     """Fit a classifier to `texts` by mini-batch descent. Without examples of label 1, it gives every text about 0.
 
-    Max pooling passes the gradient to one place per filter, and from a random start that is seldom the
-    telling one. So the first dimension of each embedding starts at the feature's weight of evidence.
+    From a random start, a filter seldom peaks at the telling place. So the gradient is at first shared among
+    all places, and narrows to the peaks as training goes on. A step touches only the embeddings that its
+    texts use, each at its own rate (Duchi, Hazan and Singer, "AdaGrad", 2011).
     """
     random = np.random.default_rng(seed)
-    features, evidence = _telling_features(texts, labels)
     n_filters = len(FILTER_WIDTHS) * FILTERS_PER_WIDTH
-    embeddings = np.zeros((len(features) + 1, DIMENSIONS), np.float32)
-    embeddings[1:, 0] = evidence
-    filters = random.normal(0, 0.1, (_GAP + 1, n_filters, DIMENSIONS)).astype(np.float32)
-    filters[:, :, 0] += 0.5
-    weights = {
-        "embeddings": embeddings,
-        "filters": filters * _reach(),
+    embeddings = 0.001 * random.standard_normal((2**TABLE_BITS + 1, DIMENSIONS), np.float32)
+    embeddings[0] = 0
+    filters = 0.5 * random.standard_normal((_GAP + 1, n_filters, DIMENSIONS), np.float32)
+    dense = {
+        "filters": filters * _reach() / _reach().sum(axis=0),
         "biases": np.zeros(n_filters),
         "output": np.full(n_filters, 1 / n_filters),
-        "intercept": np.array([-4.0]),
+        "intercept": np.log([(labels.sum() + 0.01) / (len(labels) - labels.sum() + 1)]),
     }
-    model = ConvolutionalClassifier(Vocabulary.of(features), weights)
-
-    rows = []
-    for some in _slices(texts):
-        found, bounds = model.vocabulary.look_up(some)
-        rows += np.split(found[:, : bounds[-1]], bounds[1:-1], axis=1)
-    optimizer = Adam(weights, {**dict.fromkeys(weights, _RATE), "embeddings": _EMBEDDING_RATE})
-    for step in range(n_steps if rows else 0):
-        batch = random.integers(len(rows), size=_BATCH_TEXTS)
-        optimizer.step(model.gradients([rows[i] for i in batch], labels[batch]), pace=1 - step / n_steps)
+    model = ConvolutionalClassifier({"embeddings": embeddings, **dense})
+    optimizer = Adam(dense, dict.fromkeys(dense, _RATE))
+    squares = np.full(len(embeddings), _DAMPING)
+    for step in range(n_steps if len(texts) else 0):
+        batch, pace = random.integers(len(texts), size=_BATCH_TEXTS), 1 - step / n_steps
+        gradients, used = model.gradients([texts[i] for i in batch], labels[batch], _FIRST_SOFTNESS * pace)
+        at_embeddings = gradients.pop("embeddings")
+        squares[used] += np.einsum("rd,rd->r", at_embeddings, at_embeddings)
+        embeddings[used] -= _EMBEDDING_RATE * at_embeddings / np.sqrt(squares[used, None])
+        optimizer.step(gradients, pace)
     return model

@@ -157,7 +157,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, *, max_examples: int = MA
 
     `trusted` has the `doc_id` of documents known to be good; null, unknown and repeated ids do no harm.
     The texts are read once and never shuffled. A null text scores like the empty one, repeated rows
-    and rows without an id are scored like any other, and no documents give no rows.
+    and rows without an id are scored like any other, other columns are ignored, and no documents give no rows.
     """
     described = store(describe(docs), "text-features")
     model = fit(described, trusted, max_examples=max_examples)

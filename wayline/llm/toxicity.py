@@ -21,26 +21,22 @@ MAX_EXAMPLES_PER_LABEL = 3000
 MAX_TRAINING_BYTES = 24_000_000
 DEFAULT_THRESHOLD = 0.5
 
+_LEFT_ONE_IN = 8
 _THRESHOLD_STEPS = 100
 # How many errors a threshold must save to be chosen although it lies as far as possible from the default.
 _ERRORS_TO_CONVINCE = 10
 
 
-def fit(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_examples_per_label: int = MAX_EXAMPLES_PER_LABEL,
-    max_training_bytes: int = MAX_TRAINING_BYTES,
-) -> ConvolutionalClassifier:
-    """Train on a sample of the `docs` that have a `label` (1: toxic) in `labels`.
-
-    The sample holds whole texts: up to `max_examples_per_label` of either label, and up to
-    `max_training_bytes` in all. Exact copies count once.
-    """
-    labelled = known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+def draw_examples(docs: DataFrame, labels: DataFrame, max_examples_per_label: int) -> DataFrame:
+    """The `doc_id` and `label` (1: toxic) of a sample of the labelled `docs`. Some are always left for calibration."""
+    labelled = known_labels(labels).where(F.pmod(draw_order(), _LEFT_ONE_IN) != 0)
+    labelled = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
     toxic, clean = (labelled.where(F.col("label") == label).orderBy(draw_order()) for label in (1, 0))
-    drawn = toxic.limit(max_examples_per_label).union(clean.limit(max_examples_per_label))
+    return store(toxic.limit(max_examples_per_label).union(clean.limit(max_examples_per_label)), "toxicity-sample")
+
+
+def fit(docs: DataFrame, drawn: DataFrame, max_training_bytes: int) -> ConvolutionalClassifier:
+    """Train on the whole texts of `draw_examples`, up to `max_training_bytes` in all. Exact copies count once."""
     examples = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(F.broadcast(drawn), "doc_id")
     examples = store(examples.where(F.length("text") <= max_training_bytes // 2), "toxicity-examples")
 
@@ -82,17 +78,28 @@ def calibrate(scores: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, **bounds: int) -> DataFrame:
+def judge_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_examples_per_label: int = MAX_EXAMPLES_PER_LABEL,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
+) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `row_key`, `lang`, `score`, `threshold` and whether it is `rejected`.
 
-    `labels` has `doc_id` and `label`; `bounds` are those of `fit`. A score that reaches the threshold is
-    rejected. A null text scores like the empty one. A null language is a language of its own, and one
-    without labelled rows gets the default threshold. Repeated rows and rows without an id are judged
-    like any other. Without toxic examples nothing is rejected, and no documents give no rows.
+    `labels` has `doc_id` and `label`. The network learns from a sample within the two bounds, and the
+    thresholds from all other labelled rows. A score that reaches the threshold is rejected. Texts of any
+    length are scored whole, and a null one like the empty one. A null language is a language of its own,
+    and one without labelled rows gets the default threshold. Repeated rows and rows without an id are judged
+    like any other, and other columns are ignored. Without toxic examples nothing is rejected, and no
+    documents give no rows.
     """
     docs = docs.select("doc_id", "text", "lang", row_key(docs).alias("row_key"))
-    scores = store(score(docs, fit(docs, labels, **bounds), keep=["doc_id", "row_key", "lang"]), "toxicity-scores")
-    thresholds = store(calibrate(scores, labels).toDF("calibrated_lang", "threshold"), "toxicity-thresholds")
+    drawn = draw_examples(docs, labels, max_examples_per_label)
+    model = fit(docs, drawn, max_training_bytes)
+    scores = store(score(docs, model, keep=["doc_id", "row_key", "lang"]), "toxicity-scores")
+    unseen = labels.select("doc_id", "label").join(drawn, "doc_id", "left_anti")
+    thresholds = store(calibrate(scores, unseen).toDF("calibrated_lang", "threshold"), "toxicity-thresholds")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scores.join(thresholds, F.col("lang").eqNullSafe(F.col("calibrated_lang")), "left").select(
         *scores.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
