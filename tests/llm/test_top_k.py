@@ -6,6 +6,7 @@ import math
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import sql_result, table
@@ -39,9 +40,26 @@ def test_ties_and_every_range_of_scores(spark, size):
 
 
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
-    usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [1, 1, 5]), (4, [1, 1, 5])]
-    rows = [*usable, (None, [9, 9]), (5, None), (6, [1, None]), (7, [2**62, 1])]
-    assert searched(spark, rows, rows, 10) == sorted_scores(usable[:4], usable, 10)
+    usable = [(7, [2**61, 1]), (1, [1, 2]), (2, [-3]), (3, []), (4, [1, 1, 5]), (4, [1, 1, 5])]
+    rows = [*usable, (None, [9, 9]), (5, None), (6, [1, None])]
+    assert searched(spark, rows, rows, 10) == sorted_scores(usable[:5], usable, 10)
+
+
+def test_a_score_beyond_a_bigint_is_an_error(spark):
+    with pytest.raises(PythonException, match="too large"):
+        searched(spark, [(1, [-3])], [(2, [2**62])], 1)
+
+
+def test_more_blocks_of_queries_take_no_more_jobs(spark):
+    vectors, context = [(i, [i % 7, 3 - i % 5]) for i in range(60)], spark.sparkContext
+
+    def n_jobs(block_queries):
+        context.setJobGroup(f"blocks of {block_queries}", "")
+        assert searched(spark, vectors, vectors, 3, block_queries=block_queries) == sorted_scores(vectors, vectors, 3)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"blocks of {block_queries}"))
+
+    assert 0 < n_jobs(2) <= n_jobs(60)
 
 
 def test_nothing_to_find(spark):

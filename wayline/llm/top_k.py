@@ -1,15 +1,16 @@
 """Exact top-k search by inner product, through distributed histogram selection.
 
-Every task scores a block of queries against its own candidates. Rather than the scores, it returns a
-histogram of them per query. The summed histograms show which bin holds the k-th best score, and the
-next pass divides that bin again until it is one score wide. A last pass lets through what reaches that
-score. Candidates are never shuffled, and what is shuffled does not grow with the rows of a task.
+Queries and candidates are packed into blocks, and a task scores pairs of blocks. Rather than the scores,
+it returns a histogram of them per query. The summed histograms show which bin holds the k-th best score,
+and the next pass divides that bin again until it is one score wide. A last pass lets through what reaches
+that score. A pass is one query over all blocks, however many there are, and no vector goes through the driver.
 """
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 
 from wayline.llm.batches import Columns, map_batches, store
 from wayline.llm.words import ranges
-from wayline.scratch import new_folder
+from wayline.session import SHUFFLE_PARTITIONS_SETTING
 
 BLOCK_QUERIES = 4096
 
 _BIN_BITS = 8
-_BLOCK_COMPONENTS = 1 << 22
+_BLOCK_COMPONENTS = 1 << 20
 _SCORES_AT_ONCE = 1 << 20
-_MAX_SQUARED_NORM = 2.0**61
+_BIGINT_LIMIT = 2**63 - 1
+_SEARCHES = "block bigint, search binary"
 
 
 def quantize(vector: str, scale: int) -> Column:
@@ -35,59 +37,75 @@ def quantize(vector: str, scale: int) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """One row per vector, cut or filled with zeros to `width`."""
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """One row per vector, cut or filled with zeros to `width`, in the narrowest type that holds them."""
+    vectors = vectors.combine_chunks()
     sizes = vectors.value_lengths().to_numpy().astype(np.int64)
     rows, columns = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
-    matrix = np.zeros((len(sizes), width), np.int64)
-    matrix[rows[columns < width], columns[columns < width]] = vectors.flatten().to_numpy()[columns < width]
+    values = vectors.flatten().to_numpy()[columns < width]
+    matrix = np.zeros((len(sizes), width), np.min_scalar_type(min(values.min(initial=0), ~values.max(initial=0))))
+    matrix[rows[columns < width], columns[columns < width]] = values
     return matrix
 
 
+def _longest(vectors: np.ndarray) -> float:
+    """The greatest norm, with room for rounding. No inner product exceeds the product of two norms."""
+    return 1.001 * float(np.linalg.norm(vectors.astype(np.float64), axis=1).max())
+
+
+def _packed(*arrays: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.savez(buffer, *arrays)
+    return buffer.getvalue()
+
+
+def _unpacked(packed: bytes) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(packed)).values())
+
+
 @dataclass(frozen=True)
 class _Search:
     """A block of queries. Each one's k-th score is among the `2 ** n_bits` from its `low` on.
 
-    `n_needed` is how many of its results lie in that range. No score is as far from zero as `bound`.
+    `n_needed` is how many of its results lie in that range.
     """
 
+    n_bits: int
     ids: np.ndarray
     vectors: np.ndarray
-    bound: int
     low: np.ndarray
-    n_bits: int
     n_needed: np.ndarray
 
-    @classmethod
-    def start(cls, queries: pa.RecordBatch, width: int, bound: int, k: int) -> _Search:
-        low, n_needed = np.full(len(queries), -bound), np.full(len(queries), k)
-        vectors = _matrix(queries["vector"], width)
-        return cls(queries["vec_id"].to_numpy(), vectors, bound, low, (2 * bound).bit_length(), n_needed)
+    def row(self, block: pa.Scalar) -> pa.Table:
+        return pa.table({"block": [block], "search": [_packed(self.ids, self.vectors, self.low, self.n_needed)]})
 
     @property
     def bin_bits(self) -> int:
         return max(self.n_bits - _BIN_BITS, 0)
 
-    def excesses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ascending ids of some candidates, and by how much their scores exceed `low`; -1 for a query's own."""
-        exact_type = np.float32 if self.bound < 2**24 else np.float64 if self.bound < 2**53 else np.int64
-        queries = self.vectors.astype(exact_type)
-        step = max(1, _SCORES_AT_ONCE // max(queries.shape))
-        for batch in batches:
-            batch = batch.sort_by("vec_id")
-            for start in range(0, len(batch), step):
-                some = batch.slice(start, step)
-                ids, candidates = some["vec_id"].to_numpy(), _matrix(some["vector"], queries.shape[1])
-                excess = (queries @ candidates.astype(exact_type).T).astype(np.int64) - self.low[:, None]
-                excess[self.ids[:, None] == ids] = -1
-                yield ids, excess
-
-    def histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The counts per query and bin, but for bins below those that meet the query's need in this task alone."""
+    def _contenders(self, ids: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The queries' numbers, the ids and the scores of the pairs that reach `low`, in order of query and id."""
+        bound = _longest(self.vectors) * _longest(candidates)
+        exact_types = ((2**24, np.float32), (2**53, np.float64), (_BIGINT_LIMIT, np.int64), (math.inf, object))
+        exact_type = next(kind for limit, kind in exact_types if bound < limit)
+        queries, step = self.vectors.astype(exact_type), max(1, _SCORES_AT_ONCE // max(self.vectors.shape))
+        for start in range(0, len(ids), step):
+            some, scores = ids[start : start + step], queries @ candidates[start : start + step].astype(exact_type).T
+            is_own = self.ids[:, None] == some
+            scores[is_own] = 0
+            if exact_type is object and np.abs(scores).max() >= _BIGINT_LIMIT:
+                raise OverflowError("An inner product is too large for a bigint.")
+            scores = scores.astype(np.int64)
+            reaches = (scores >= self.low[:, None]) & ~is_own
+            numbers = np.repeat(np.arange(len(self.ids)), np.count_nonzero(reaches, axis=1))
+            yield numbers, np.broadcast_to(some, scores.shape)[reaches], scores[reaches]
+
+    def histograms(self, ids: np.ndarray, candidates: np.ndarray) -> Iterator[Columns]:
+        """The counts per query and bin, but for bins below those that meet the query's need in this block alone."""
         counts = np.zeros((len(self.ids), 2**_BIN_BITS), np.int64)
-        first_cells = np.arange(0, counts.size, 2**_BIN_BITS)[:, None]
-        for _, excess in self.excesses(batches):
-            cells = (first_cells + (excess >> self.bin_bits))[excess >> self.n_bits == 0]
+        for numbers, _, scores in self._contenders(ids, candidates):
+            bins = (scores - self.low[numbers]).view(np.uint64) >> self.bin_bits
+            cells = ((numbers << _BIN_BITS) + bins.view(np.int64))[bins < 2 ** (self.n_bits - self.bin_bits)]
             counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
         cells = np.flatnonzero((counts > 0) & (_n_above(counts) < self.n_needed[:, None]))
         yield {"cell": cells, "count": counts.ravel()[cells]}
@@ -101,20 +119,15 @@ class _Search:
         n_needed = self.n_needed - n_above[np.arange(len(bins)), bins]
         return replace(self, low=self.low + (bins << self.bin_bits), n_bits=self.bin_bits, n_needed=n_needed)
 
-    def finalists(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def finalists(self, ids: np.ndarray, candidates: np.ndarray) -> Iterator[Columns]:
         """The candidates above the k-th score, and of those at it, as many with the least ids as are needed."""
-        tied = np.zeros((2, 0), np.int64)
-        for ids, excess in self.excesses(batches):
-            queries, places = np.nonzero(excess > 0)
-            scores = excess[queries, places] + self.low[queries]
-            yield {"query_id": self.ids[queries], "vec_id": ids[places], "score": scores}
-            queries, places = np.nonzero(excess == 0)
-            tied = self._least_ids(np.hstack([tied, self._least_ids(np.stack([queries, ids[places]]), in_order=True)]))
-        yield {"query_id": self.ids[tied[0]], "vec_id": tied[1], "score": self.low[tied[0]]}
-
-    def _least_ids(self, tied: np.ndarray, *, in_order: bool = False) -> np.ndarray:
-        tied = tied if in_order else tied[:, np.lexsort(tied[::-1])]
-        return tied[:, np.arange(tied.shape[1]) - np.searchsorted(tied[0], tied[0]) < self.n_needed[tied[0]]]
+        n_left = self.n_needed.copy()
+        for numbers, found, scores in self._contenders(ids, candidates):
+            stays = scores > self.low[numbers]
+            tied = numbers[~stays]
+            stays[~stays] = np.arange(len(tied)) - np.searchsorted(tied, tied) < n_left[tied]
+            n_left -= np.bincount(tied, minlength=len(n_left))
+            yield {"query_id": self.ids[numbers[stays]], "vec_id": found[stays], "score": scores[stays]}
 
 
 def _n_above(counts: np.ndarray) -> np.ndarray:
@@ -122,24 +135,41 @@ def _n_above(counts: np.ndarray) -> np.ndarray:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return vectors.withColumn("squares", squares).where(
-        F.col("vec_id").isNotNull() & (F.col("squares") < _MAX_SQUARED_NORM)
-    )
+    return vectors.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
+
+
+def _candidate_blocks(candidates: DataFrame, width: int) -> DataFrame:
+    """The candidates packed where they lie, in order of id within each block."""
+
+    def block(batches: list[pa.RecordBatch]) -> Columns:
+        rows = pa.Table.from_batches(batches).sort_by("vec_id")
+        vectors = _matrix(rows["vector"], width)
+        return {"candidates": [_packed(rows["vec_id"].to_numpy(), vectors)], "longest": [_longest(vectors)]}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) * max(width, 1) >= _BLOCK_COMPONENTS:
+                yield block(held)
+                held = []
+        if held:
+            yield block(held)
+
+    return map_batches(_usable(candidates), pack, "candidates binary, longest double")
+
 
+def _score_all(searches: DataFrame, grid: DataFrame, n_lanes: int, n_bits: int, step: Callable, schema: str) -> DataFrame:
+    """The results of `step` for each block of `searches` with each block of candidates, and their `block`."""
 
-def _search_block(search: _Search, candidates: DataFrame, path: str) -> None:
-    context = candidates.sparkSession.sparkContext
-    while search.n_bits:
-        shared = context.broadcast(search)
-        counts = map_batches(candidates, lambda batches: shared.value.histograms(batches), "cell bigint, count bigint")
-        search = search.narrowed(counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow())
-        shared.destroy()
-    shared = context.broadcast(search)
-    schema = "query_id bigint, vec_id bigint, score bigint"
-    map_batches(candidates, lambda batches: shared.value.finalists(batches), schema).write.parquet(path)
-    shared.destroy()
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            for columns in step(_Search(n_bits, *_unpacked(pair["search"])), *_unpacked(pair["candidates"])):
+                yield {"block": np.full(len(next(iter(columns.values()))), pair["block"]), **columns}
+
+    in_lanes = searches.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))).hint("merge")
+    return map_batches(in_lanes.join(grid, ["block", "lane"]), score, f"block bigint, {schema}")
 
 
 def top_k_inner_products(
@@ -147,35 +177,48 @@ def top_k_inner_products(
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both inputs have `vec_id` and an integer `vector`; see `quantize`. Ties go to the smaller id, and a
-    query never finds its own id. About `block_queries` queries are broadcast at a time, fewer if they
-    are very wide, and each block reads the candidates once per byte of the score range, plus once.
+    Both inputs have `vec_id` and an integer `vector` (see `quantize`); other columns are ignored. Ties go to
+    the smaller id, and a query never finds its own id. A block has about `block_queries` queries, fewer if
+    they are very wide. There is one pass per byte of the score range, plus one.
 
-    A shorter vector counts as filled with zeros. Rows with a null id, vector or component take no part,
-    nor do vectors so long that a score could overflow a bigint. A repeated query id is searched once,
+    A shorter vector counts as filled with zeros. Rows with a null id, vector or component take no part. All
+    others do, and a score that does not fit a bigint is an error. A repeated query id is searched once,
     with its least vector, while every repeated candidate is a candidate. An empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be 1 at least.")
-    spark = candidates.sparkSession
-    queries = _usable(queries).groupBy("vec_id").agg(F.min(F.struct("vector", "squares")).alias("least"))
-    queries = store(queries.select("vec_id", "least.*"), "queries")
-    candidates = store(_usable(candidates), "candidates")
-    n_queries, width, query_squares = queries.agg(F.count("*"), F.max(F.size("vector")), F.max("squares")).first()
-    candidate_squares = candidates.agg(F.max("squares")).first()[0]
-
-    folder = new_folder(spark, "finalists")
-    paths = []
-    if n_queries and candidate_squares is not None:
-        # By the Cauchy-Schwarz inequality, with room for the rounding of the norms.
-        bound = int(math.sqrt(query_squares * candidate_squares) * 1.001) + 1
-        n_blocks = math.ceil(n_queries / max(1, min(block_queries, _BLOCK_COMPONENTS // max(width, 1))))
-        for block in range(n_blocks):
-            some = queries.where(F.pmod(F.xxhash64("vec_id"), n_blocks) == block).toArrow().combine_chunks()
-            for batch in filter(len, some.to_batches()):
-                paths.append(f"{folder}/{len(paths)}")
-                _search_block(_Search.start(batch, width, bound, k), candidates.drop("squares"), paths[-1])
-
-    finalists = spark.read.schema("query_id bigint, vec_id bigint, score bigint").parquet(*paths)
+    queries = store(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    n_queries, width, query_squares = queries.agg(F.count("*"), F.max(F.size("vector")), F.max(squares)).first()
+    width = width or 0
+    blocks = store(_candidate_blocks(candidates, width), "candidates")
+    n_candidate_blocks, longest = blocks.agg(F.count("*"), F.max("longest")).first()
+    bound = min(int(math.sqrt(query_squares or 0) * (longest or 0)) + 1, _BIGINT_LIMIT)
+
+    # A block of queries meets the candidates in several lanes, so that even one block keeps all tasks busy.
+    n_blocks = max(1, math.ceil(n_queries / max(1, min(block_queries, _BLOCK_COMPONENTS // max(width, 1)))))
+    n_tasks = int(queries.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    n_lanes = max(1, min(2 * n_candidate_blocks, math.ceil(4 * n_tasks / n_blocks)))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+    grid = blocks.select("candidates", F.pmod(F.hash("candidates"), n_lanes).alias("lane")).select("*", every_block)
+
+    def start(rows: pa.Table) -> pa.Table:
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
+        return _Search(n_bits, ids, vectors, np.full(len(ids), -bound), np.full(len(ids), k)).row(rows["block"][0])
+
+    def narrow(search: pa.Table, totals: pa.Table) -> pa.Table:
+        return _Search(n_bits, *_unpacked(search["search"][0].as_py())).narrowed(totals).row(search["block"][0])
+
+    n_bits = (2 * bound).bit_length()
+    in_blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks)).groupBy("block")
+    searches = store(in_blocks.applyInArrow(start, _SEARCHES), "searches")
+    while n_bits:
+        counts = _score_all(searches, grid, n_lanes, n_bits, _Search.histograms, "cell bigint, count bigint")
+        totals = counts.groupBy("block", "cell").agg(F.sum("count").alias("count"))
+        with_totals = searches.groupBy("block").cogroup(totals.groupBy("block"))
+        searches = store(with_totals.applyInArrow(narrow, _SEARCHES), "searches")
+        n_bits = max(n_bits - _BIN_BITS, 0)
+
+    finalists = _score_all(searches, grid, n_lanes, 0, _Search.finalists, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
