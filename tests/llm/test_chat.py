@@ -69,3 +69,15 @@ def test_digests_of_odd_rows(spark):
 
 def test_no_turns(spark):
     assert read_back(format_conversations(table(spark, [], TURNS), FORMAT), FORMAT).collect() == []
+
+
+def test_long_texts_get_the_ids_that_they_have_as_a_whole():
+    builder = assembler(FORMAT)
+
+    def ids_of(text):
+        return builder.assemble([("user", text)], is_first=False, learn_end=False)[0][1:-1].tolist()
+
+    for text in ("abcdef\n" * 6_000, "中文字" * 20_000, f"a{' ' * 30_000}b{'\n' * 30_001}c{'\n' * 30_000}"):
+        assert ids_of(text) == builder.encoding.encode_ordinary(text)
+    huge_gap = f"a{' ' * 1_200_000}b"
+    assert builder.encoding.decode(ids_of(huge_gap)) == huge_gap

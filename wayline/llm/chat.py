@@ -29,9 +29,11 @@ DEFAULT_RANKS_NAME = "byte_bpe_multi_50k.tiktoken"
 PART_BYTES = 1 << 20
 
 # The rule by which the byte-level vocabularies split a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging is quadratic within a word. Stretches end before a space where there is one, which changes no token.
-_STRETCH = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?= \S))|.{1,20000}", re.DOTALL)
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# The library overflows its stack on a huge run of white space unless the text ends there. So a text is cut
+# before the last character of such a run, which is where the rule splits it too.
+_WHITE = r"[^\S\x1c-\x1f]"
+_LONG_WHITE_RUN = re.compile(rf"(?<!{_WHITE})({_WHITE}{{10000,}})(?={_WHITE}[\S\x1c-\x1f])")
 _TURN_OVERHEAD_BYTES = 16
 _MIN_PIECE_TURNS = 2000
 
@@ -104,7 +106,7 @@ class Assembler:
         self._around = {role: (self.reserved[start], self.reserved[end]) for role, start, end in self._template.roles}
 
     def _encode(self, text: str) -> list[int]:
-        stretches = _STRETCH.findall(self._template.escape(text))
+        stretches = _LONG_WHITE_RUN.split(self._template.escape(text))
         return [token for stretch in stretches for token in self.encoding.encode_ordinary(stretch)]
 
     def _decode(self, ids: np.ndarray) -> str:
