@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from functools import cache
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -43,6 +44,12 @@ def test_alignment_is_a_longest_common_subsequence(a, b):
         ("<form><div id=sidebar-wrap><article class='has-comments'><h1>T</h1>a</article></div></form>", ["T", "a"]),
         ("<h1>T</h1><article>a</article><section id=comments><article>x</article></section>", ["T", "a"]),
         ("<div>x</div><main><ul><li>a<li><a>menu</a></ul><p hidden>y<p role=alert>z<p>b</main>", ["a", "b"]),
+        ("<p>x<article class='post comments-open'><p>a</article><article class=comment>y</article>", ["a"]),
+        ("<div class=content-sidebar-wrap><p>The text<div class=sidebar>A far longer aside</div></div>", ["The text"]),
+        ("<form><p>The whole story<div class=cookie-law>Agree</div></form>", ["The whole story"]),
+        ("<p>The whole story<form>Search</form>", ["The whole story"]),
+        ("<article><h2 id=related-work>R</h2><section id=social-impact>s</section><ul class=related-posts>x", ["R", "s"]),
+        ("<main><p>See <a>the full report of the committee</a>.<p><a>Next page</a>", ["See the full report of the committee."]),
         ("<![odd[ x ]]>a &#" + "9" * 5000 + ";" + "<div>" * 5000 + "</span>b", ["a �", "b"]),
     ],
 )
@@ -71,6 +78,32 @@ def test_articles_keep_what_they_quote_and_lose_the_template_inside_them(spark):
     assert texts == {i: "\n".join(lines) for i, lines in enumerate(articles)}
 
 
+@pytest.mark.parametrize("n_words", [3, 40])
+def test_a_template_goes_however_short_the_article_and_from_each_of_its_copies(strained, n_words):
+    template = "<p class=k>Follow us for more of the stories that you like best"
+    rows = [(i, f"http://a.example/{i}", f"<article><h1>T{i}</h1><p>{prose(n_words, i)}{template}") for i in (1, 2, 2, 2, 3)]
+    found = extract_main_text(table(strained, rows, PAGES)).select("page_id", "text").collect()
+    assert sorted(found) == [(i, f"T{i}\n{prose(n_words, i)}") for i, *_ in rows]
+
+
+def test_pairing_and_deletion_equal_a_plain_version(strained):
+    draw, sites = Random(1), {"big": 90, "small": 6, "pair": 2, "alone": 1}
+    # Every block has a class of its own, so the common subsequence of two pages is simply their common blocks.
+    pages = {
+        (site, f"/{draw.random()}"): [(n, draw.choice([f"stock {n}", prose(6, draw.random())])) for n in range(5)]
+        + [(5, prose(8, draw.random()))]
+        for site, n_pages in sites.items()
+        for _ in range(n_pages)
+    }
+    in_order, rows, wanted = sorted(pages), [], {}
+    for page_id, (site, path) in enumerate(pages):
+        place, blocks = in_order.index((site, path)), pages[site, path]
+        near = [pages[key] for key in in_order[max(place - 1, 0) : place + 2] if key[0] == site and key[1] != path]
+        wanted[page_id] = "\n".join(block[1] for block in blocks if not any(block in other for other in near))
+        rows.append((page_id, f"https://{site}.example{path}", "".join(f"<div class=b{n}>{text}</div>" for n, text in blocks)))
+    assert extracted(strained, rows) == wanted
+
+
 def test_odd_rows(spark):
     long = [prose(5, i) for i in range(20_000)]
     rows = [

@@ -14,15 +14,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 from xxhash import xxh32_intdigest
 
-from wayline.llm.batches import prepare_workers, whole_text
+from wayline.functions.columns import evaluated_once
+from wayline.llm.batches import prepare_workers, store, whole_text
 from wayline.llm.markup import outline
-from wayline.operators.ordered import Sequences, following, previous
+from wayline.operators.ordered import Sequences, following, last_known, next_known, previous
 
 _MIN_PIECE_PAGES = 100
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-_PAGE = "text string, slots array<int>, is_marked boolean, title int, keys array<int>"
+_PAGE = "text string, keys array<int>, slots array<int>, headings array<int>, longest int, is_marked boolean, title int"
 
 
 def _lcs_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -60,49 +63,56 @@ def common_lines(own: Sequence[int], other: Sequence[int]) -> np.ndarray:
     return aligned
 
 
-def without_template(page: dict, neighbours: Sequence[dict]) -> str:
-    """The text of `page` less the lines that it shares with one of its `neighbours`.
+def template_lines(page: dict, neighbours: Sequence[dict]) -> list[int]:
+    """The places of the lines that `page` shares with one of its `neighbours`.
 
-    A neighbour that is the same article again tells nothing. And articles do quote each other, so a shared
-    line stays if it stands among the page's own prose, unless the page marks no article and every
-    neighbour has the line.
+    A neighbour that is the same article again tells nothing: one with all lines but the main headings, or with
+    the same title and longest line. And articles do quote each other, so a shared line stays if it stands among
+    the page's own prose, unless the page marks no article and every neighbour has the line.
     """
     alignments = [(common_lines(page["keys"], other["keys"]), other) for other in neighbours]
     if not any(shared.any() for shared, _ in alignments):
-        return page["text"]
-    lines, slots = page["text"].split("\n"), np.array(page["slots"])
-    sizes = np.array([len(line) for line in lines])
+        return []
 
     def is_copy(shared: np.ndarray, other: dict) -> bool:
-        has_same_heart = page["title"] is not None and other["title"] == page["title"] and shared[sizes.argmax()]
-        return shared.all() or has_same_heart or page["is_marked"] and 2 * sizes[shared].sum() > sizes.sum()
+        has_same_heart = page["title"] is not None and other["title"] == page["title"] and shared[page["longest"]]
+        return has_same_heart or np.delete(shared, page["headings"]).all()
 
     telling = [shared for shared, other in alignments if not is_copy(shared, other)]
-    is_shared = np.any(telling, axis=0)
+    is_shared, slots = np.any(telling, axis=0), np.array(page["slots"])
     if not telling or is_shared.all():
-        return page["text"]
+        return []
     is_quoted = np.isin(slots, slots[~is_shared]) & (page["is_marked"] | ~np.all(telling, axis=0))
-    return "\n".join(line for line, stays in zip(lines, ~is_shared | is_quoted) if stays)
+    return np.flatnonzero(is_shared & ~is_quoted).tolist()
 
 
 def _signed(value: int) -> int:
     return value - 2**31
 
 
-def _parse(htmls: pa.Array) -> pa.Array:
-    pages = []
-    for html in htmls:
-        page = outline(html.as_py())
-        keys = [_signed(xxh32_intdigest(line.encode(), slot)) for line, slot in zip(page.lines, page.slots)]
-        title = _signed(xxh32_intdigest(page.title.encode())) if page.title else None
-        pages.append(("\n".join(page.lines), [_signed(slot) for slot in page.slots], page.is_marked, title, keys))
-    numbers = pa.list_(pa.int32())
-    layout = {"text": pa.string(), "slots": numbers, "is_marked": pa.bool_(), "title": pa.int32(), "keys": numbers}
-    return pa.array(pages, pa.struct(layout))
+def _parse(html: str) -> tuple:
+    """The fields of `_PAGE`."""
+    page = outline(html)
+    keys = [_signed(xxh32_intdigest(line.encode(), slot)) for line, slot in zip(page.lines, page.slots)]
+    longest = max(range(len(keys)), key=lambda place: len(page.lines[place]), default=0)
+    title = _signed(xxh32_intdigest(page.title.encode())) if page.title else None
+    return "\n".join(page.lines), keys, list(map(_signed, page.slots)), page.headings, longest, page.is_marked, title
 
 
 def _difference(pages: pa.Array, neighbours: pa.Array) -> pa.Array:
-    return pa.array(map(without_template, pages.to_pylist(), neighbours.to_pylist()), pa.string())
+    return pa.array(map(template_lines, pages.to_pylist(), neighbours.to_pylist()), pa.list_(pa.int32()))
+
+
+def _deletions(parsed: DataFrame) -> DataFrame:
+    """The `row_no` of each page that has template lines, and their `places`. Only hashes of lines are shuffled."""
+    outlines = parsed.drop("text").where(F.col("host") != "").withColumn("content", F.xxhash64("title", "keys"))
+    by_url = Sequences.of(outlines, ["host"], ["path", "page_id", "content", "row_no"], min_piece_rows=_MIN_PIECE_PAGES)
+    adjacent = by_url.add(before=previous("content", "title", "keys"), after=following("content", "title", "keys"))
+    before, after = (F.when(F.col(f"{side}.content") != F.col("content"), F.col(side)) for side in ("before", "after"))
+    paired = adjacent.add(earlier=last_known(before), later=next_known(after)).rows
+    page = F.struct("keys", "slots", "headings", "longest", "is_marked", "title")
+    places = F.arrow_udf(_difference, "array<int>")(page, F.array_compact(F.array("earlier", "later")))
+    return paired.select("row_no", evaluated_once(places).alias("places")).where(F.size("places") > 0)
 
 
 def _url_part(group: int) -> Column:
@@ -112,21 +122,30 @@ def _url_part(group: int) -> Column:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each page's `page_id`, `url` and main `text`, one block per line, from its whole `html`.
 
-    Character references are decoded, and white space within a block becomes one space. A page is
-    compared with the one before and the one after it on its host, by path and then by `page_id`. A large
+    Character references are decoded, and white space within a block becomes one space. A page is compared
+    with the nearest different page before it and after it on its host, by path and then by `page_id`. A large
     host is spread over many tasks. A page that is alone on its host, or whose `url` is null or names no
-    host, is extracted from its markup alone. A null or empty `html` gives the empty text. Repeated rows
-    each get their text, and no pages give no rows.
+    host, is extracted from its markup alone. Pages of any length are read whole, and a null or empty `html`
+    gives the empty text. Repeated rows each get the same text, other columns are ignored, and no pages
+    give no rows.
     """
     prepare_workers(pages.sparkSession)
+    layout = to_arrow_type(StructType.fromDDL(_PAGE))
+
+    def parse(htmls: pa.Array) -> pa.Array:
+        return pa.array([_parse(html.as_py()) for html in htmls], layout)
+
     parsed = pages.select(
         "page_id",
         "url",
         F.lower(_url_part(1)).alias("host"),
         _url_part(2).alias("path"),
-        F.arrow_udf(_parse, _PAGE)(whole_text("html")).alias("page"),
+        evaluated_once(F.arrow_udf(parse, _PAGE)(whole_text("html"))).alias("page"),
     )
-    by_url = Sequences.of(parsed, ["host"], ["path", "page_id"], min_piece_rows=_MIN_PIECE_PAGES)
-    paired = by_url.add(before=previous("page.title", "page.keys"), after=following("page.title", "page.keys")).rows
-    neighbours = F.when(F.col("host") != "", F.array_compact(F.array("before", "after"))).otherwise(F.array())
-    return paired.select("page_id", "url", F.arrow_udf(_difference, "string")("page", neighbours).alias("text"))
+    parsed = store(parsed.select("*", "page.*", F.monotonically_increasing_id().alias("row_no")).drop("page"), "pages")
+    numbered = F.transform("lines", lambda line, place: F.struct(place.alias("place"), line.alias("line")))
+    deleted = F.transform("places", lambda place: F.struct(place.alias("place"), F.col("lines")[place].alias("line")))
+    marked = parsed.join(store(_deletions(parsed), "template-lines"), "row_no", "left")
+    marked = marked.withColumn("lines", evaluated_once(F.when(F.isnotnull("places"), F.split("text", "\n"))))
+    remaining = F.array_join(F.array_except(numbered, deleted)["line"], "\n")
+    return marked.select("page_id", "url", F.coalesce(remaining, "text").alias("text"))

@@ -17,8 +17,9 @@ _PROSE = frozenset(
 _BLOCKS = _PROSE | frozenset(
     "article aside body center details dialog div fieldset footer form header html legend main menu nav section".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _UNSEEN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select textarea".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
@@ -28,6 +29,12 @@ _FURNITURE_WORDS = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+_FURNITURE_WORDS_OUTSIDE = _FURNITURE_WORDS | {"header"}
+# Words that tell only a shape or a position, and so leave a name such as `related-posts` what it is.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container entry form icons inner item items left "
+    "link links list main page panel post posts primary right secondary section site slot top unit wrap wrapper".split()
+)
 # Classes that tell a state or a topic of the element, such as `has-sidebar`, and not what it is.
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -44,7 +51,10 @@ _ENDED_BY = {
 
 @dataclass(frozen=True, slots=True)
 class _Place:
-    """Where text stands. `slot` hashes the containers around it, which a site's template keeps from page to page."""
+    """Where text stands. `slot` hashes the containers around it, which a site's template keeps from page to page.
+
+    `suspect` numbers the innermost element around it that may be furniture, but may also hold the main text.
+    """
 
     block: str = ""
     slot: int = 0
@@ -54,6 +64,7 @@ class _Place:
     in_link: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
+    suspect: int = 0
     article_is_in_furniture: bool = False
 
 
@@ -61,28 +72,37 @@ class _Place:
 class _Line:
     text: str
     place: _Place
-    is_mostly_links: bool
+    is_menu: bool
 
 
 @dataclass(frozen=True)
 class Outline:
-    """The lines that may be a page's main text, and their slots. `is_marked` if they lie in an `article`."""
+    """The lines that may be a page's main text, their slots, and the places of the main `headings` among them.
+
+    The page `is_marked` if they lie in an `article`.
+    """
 
     title: str
     lines: list[str]
     slots: list[int]
+    headings: list[int]
     is_marked: bool
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], outer: _Place) -> bool:
-    if tag in _FURNITURE_TAGS or tag == "article" and outer.article:
-        return True
-    words = set()
-    if attributes and tag not in ("html", "body"):
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-        words = {word.lower() for name in names if not _STATE_CLASS.search(name) for word in _NAME_WORD.findall(name)}
-    is_site_header = (tag == "header" or "header" in words) and not (outer.article or outer.in_main)
-    return is_site_header or attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
+def _furniture_names(tag: str, attributes: dict[str, str | None], outer: _Place) -> list[set[str]]:
+    """For each class or id with a word for furniture, the other words that it has, such as `work` in `related-work`."""
+    if not attributes or tag in ("html", "body"):
+        return []
+    telling = _FURNITURE_WORDS if outer.article or outer.in_main else _FURNITURE_WORDS_OUTSIDE
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+    spelt = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names if not _STATE_CLASS.search(name))
+    return [words - telling - _LAYOUT_WORDS for words in spelt if not telling.isdisjoint(words)]
+
+
+def _is_furniture_by_kind(tag: str, attributes: dict[str, str | None], outer: _Place) -> bool:
+    is_site_header = tag == "header" and not (outer.article or outer.in_main)
+    is_inset = tag in ("article", "form") and outer.article > 0
+    return tag in _FURNITURE_TAGS or is_site_header or is_inset or attributes.get("role") in _FURNITURE_ROLES
 
 
 class _LineParser(HTMLParser):
@@ -93,6 +113,8 @@ class _LineParser(HTMLParser):
         self._open = [("", _Place())]
         self._n_open: Counter[str] = Counter()
         self._n_articles = 0
+        # For each suspect, the one around it. Number 0 is the page.
+        self.outer_suspects = [0]
         self._runs: list[tuple[str, _Place]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -113,16 +135,23 @@ class _LineParser(HTMLParser):
             name = attributes.get("class") or re.sub(r"\d", "", attributes.get("id") or "")
             if name or tag not in _PROSE:
                 changes["slot"] = zlib.crc32(f"/{tag}.{name}".encode(), outer.slot)
+        names = _furniture_names(tag, attributes, outer)
         if tag in _UNSEEN or "hidden" in attributes:
             changes["is_unseen"] = True
         elif tag == "main" or attributes.get("role") == "main":
-            changes.update(in_main=True, is_furniture=False)
-        elif _is_furniture(tag, attributes, outer):
+            changes.update(in_main=True, is_furniture=False, suspect=0)
+        elif _is_furniture_by_kind(tag, attributes, outer):
             changes["is_furniture"] = True
         elif tag == "article":
             self._n_articles += 1
-            changes.update(article=self._n_articles, is_furniture=False, article_is_in_furniture=outer.is_furniture)
-        elif tag in ("a", "h1"):
+            is_aside = outer.is_furniture or not all(names)
+            changes.update(article=self._n_articles, is_furniture=False, article_is_in_furniture=is_aside)
+        elif not all(names) and tag not in _HEADINGS:
+            changes["is_furniture"] = True
+        elif tag == "form" or names and not (outer.article or outer.in_main or tag in _HEADINGS):
+            changes["suspect"] = len(self.outer_suspects)
+            self.outer_suspects.append(outer.suspect)
+        if tag in ("a", "h1"):
             changes["in_link" if tag == "a" else "in_heading"] = True
         return replace(outer, **changes) if changes else outer
 
@@ -148,15 +177,29 @@ class _LineParser(HTMLParser):
     def end_line(self) -> None:
         if self._runs and (text := " ".join("".join(data for data, _ in self._runs).split())):
             n_linked = sum(len(data.strip()) for data, place in self._runs if place.in_link)
-            self.lines.append(_Line(text, self._runs[0][1], 2 * n_linked > len(text)))
+            is_sentence = text.endswith(tuple(".!?。")) and " " in text
+            self.lines.append(_Line(text, self._runs[0][1], 2 * n_linked > len(text) and not is_sentence))
         self._runs.clear()
 
 
+def _outside_suspects(lines: list[_Line], outer_suspects: list[int]) -> list[_Line]:
+    """The `lines` that lie in no suspect, or only in such as hold most of them and so are the page's frame."""
+    sizes = [0] * len(outer_suspects)
+    for line in lines:
+        sizes[line.place.suspect] += len(line.text)
+    for suspect in range(len(sizes) - 1, 0, -1):
+        sizes[outer_suspects[suspect]] += sizes[suspect]
+    return [line for line in lines if 2 * sizes[line.place.suspect] > sizes[0]]
+
+
 def outline(html: str) -> Outline:
     """The lines of `html` that are visible and no furniture, within the best part that the page marks as content.
 
     That is the articles with a main heading, else all articles, else `main`, else the whole page.
-    Outside articles, lines that are mostly links are menus. A main heading is always kept.
+    Outside articles, lines that are mostly links and no sentence are menus. A main heading is always kept.
+
+    A class or id marks furniture only if it says nothing else. One that merely has such a word is content inside
+    an article or `main`. Elsewhere it is set aside, like a form, unless it holds most of the page's text.
     """
     parser = _LineParser()
     # Python refuses to convert numbers of thousands of digits, and none that long is a character.
@@ -168,13 +211,15 @@ def outline(html: str) -> Outline:
     lines = [line for line in parser.lines if line.place.article in headed]
     if not lines:
         free = [line for line in parser.lines if not line.place.article_is_in_furniture]
-        prose = [line for line in free if line.place.article or line.place.in_heading or not line.is_mostly_links]
+        prose = [line for line in free if line.place.article or line.place.in_heading or not line.is_menu]
         part = "article" if any(line.place.article for line in prose) else "in_main"
         is_marked = any(getattr(line.place, part) for line in prose)
         lines = [line for line in prose if not is_marked or getattr(line.place, part) or line.place.in_heading]
+        lines = _outside_suspects(lines, parser.outer_suspects)
     return Outline(
         " ".join(parser.title.split()),
         [line.text for line in lines],
         [line.place.slot for line in lines],
+        [number for number, line in enumerate(lines) if line.place.in_heading],
         any(line.place.article for line in lines),
     )
