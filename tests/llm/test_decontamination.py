@@ -64,6 +64,12 @@ def test_texts_of_few_distinct_words_with_items_of_every_length(spark):
     assert_exact(spark, docs, items, 7)
 
 
+def test_a_preamble_that_all_items_and_documents_share(spark):
+    preamble = prose(17, 0)
+    docs, items = ([(i, f"{preamble} {prose(12, i)}") for i in ids] for ids in (range(1, 40), range(30, 230)))
+    assert_exact(spark, docs, items, 10)
+
+
 def test_empty_tables(spark):
     assert_exact(spark, [(1, "some words")], [], 10)
     assert_exact(spark, [], [(1, "some words")], 10)

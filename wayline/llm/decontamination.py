@@ -2,8 +2,9 @@
 
 Documents and items each keep only the least gram hash of every window, about a third of their grams.
 Two texts that share a window keep the same gram of it, so joining the fingerprints finds every shared
-window. Each hit is then extended in both directions over the words themselves, which makes the result
-exact whatever the hashes do.
+window. Each hit is then extended in both directions to the windows around its gram, and those are compared
+word for word, which makes the result exact whatever the hashes do. Items that share a window are merged
+first, so a preamble common to a whole benchmark costs a document no more than one item does.
 
 A Bloom filter of the items' fingerprints is applied where the documents are read. Only the few
 fingerprints that pass it are stored and joined, and the texts are never shuffled.
@@ -62,7 +63,7 @@ def _item_seeds(items: DataFrame, window_words: int) -> DataFrame:
         return _seeds(words, in_use, lambda window, places, _: windows[words.owners[places]] == window)
 
     seeds = map_texts(items, compute, _SEEDS, ["item_id"]).select("item_id", F.inline("seeds"))
-    return seeds.select("item_id", "fingerprint", "window", F.col("context").alias("item_context")).distinct()
+    return seeds.select("item_id", "fingerprint", "window", "first", "context").distinct()
 
 
 def _bloom_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
@@ -80,20 +81,23 @@ def _may_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return cells[(hashes >> 1).view(np.int64) & (len(cells) - 1)] & bits == bits
 
 
-def _extend(hits: DataFrame) -> DataFrame:
-    """One row per document word in a run of agreeing context words that fills a window."""
+def _extend(seeds: DataFrame, owner: str) -> DataFrame:
+    """The `owner` of each seed with every window that holds its gram: the `words`, and the place of the `start`."""
+    context = F.split("context", " ")
+    shifts = F.explode(F.sequence(F.lit(0), F.size("context") - F.col("window")))
+    words = F.slice("context", F.col("shift") + 1, F.col("window"))
+    windows = seeds.withColumn("context", context).withColumn("shift", shifts).where(~F.array_contains(words, ""))
+    start = (F.col("first") + F.col("shift")).alias("start")
+    return windows.select(owner, "fingerprint", "window", start, F.array_join(words, " ").alias("words"))
 
-    def agree(word: Column, item_word: Column) -> Column:
-        return F.when((word == item_word) & (word != ""), "=").otherwise(" ")
 
-    agreement = F.array_join(F.zip_with(F.split("context", " "), F.split("item_context", " "), agree), "")
-    start = F.col("first") + F.instr(F.col("agreement"), F.col("run")) - 1
-    return (
-        hits.withColumn("agreement", agreement)
-        .withColumn("run", F.array_max(F.split("agreement", " ")))
-        .where(F.length("run") >= F.col("window"))
-        .select("row_no", "item_id", F.explode(F.sequence(start, start + F.length("run") - 1)).alias("word"))
-    )
+def _spans(windows: Column) -> Column:
+    """The stretches that the `windows` cover. With starts and ends sorted apart, a gap shows between neighbours."""
+    starts, ends = F.sort_array(windows["start"]), F.sort_array(windows["end"])
+    before, after = F.concat(F.array(F.lit(-1)), ends), F.concat(starts, F.array(F.lit(2**31 - 1)))
+    gaps = F.filter(F.arrays_zip(before.alias("end"), after.alias("start")), lambda gap: gap["start"] > gap["end"])
+    n_spans = F.size(gaps) - 1
+    return F.arrays_zip(F.slice(gaps["start"], 1, n_spans).alias("start"), F.slice(gaps["end"], 2, n_spans).alias("end"))
 
 
 def find_contamination(
@@ -106,7 +110,8 @@ def find_contamination(
     `keep` columns, `n_words`, the `n_hit` of them inside a shared window, their `spans` as word
     positions from 0 with the end excluded, and the sorted `item_ids` that they come from.
 
-    A null text has no words. Repeated rows and rows without an id each get their own result. Repeated
+    A null text has no words, and a long one is searched whole. Other columns are ignored, and a result
+    replaces a kept column of its name. Repeated rows and rows without an id each get their own result. Repeated
     items count once, and an item without an id hits words but is not listed. No items give no hits,
     and no documents give no rows.
     """
@@ -119,22 +124,19 @@ def find_contamination(
 
     scanned = map_texts(docs.select("text", F.struct(*keep).alias("kept")), compute, _SEEDS, ["kept"])
     scanned = store(scanned.withColumn("row_no", F.monotonically_increasing_id()), "document-fingerprints")
-    hits = scanned.select("row_no", F.inline("seeds")).join(item_seeds, ["fingerprint", "window"])
-    found = _extend(hits).groupBy("row_no").agg(
-        F.sort_array(F.collect_set("word")).alias("words"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
-
-    words = F.coalesce("words", F.array())
-    after = F.transform(words, lambda word: word + 1)
+    shared = _extend(item_seeds, "item_id").groupBy("fingerprint", "words")
+    shared = store(shared.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "item-windows")
+    hits = _extend(scanned.select("row_no", F.inline("seeds")), "row_no").join(shared, ["fingerprint", "words"])
+    covered = F.collect_set(F.struct("start", (F.col("start") + F.col("window")).alias("end")))
+    found = hits.groupBy("row_no").agg(covered.alias("windows"), F.flatten(F.collect_set("item_ids")).alias("item_ids"))
+    found = found.select("row_no", _spans(F.col("windows")).alias("spans"), "item_ids")
+
+    spans = F.coalesce("spans", F.array())
     results = {
         "n_words": F.col("n_words"),
-        "n_hit": F.size(words).cast("bigint"),
-        "spans": F.zip_with(
-            F.array_except(words, after),
-            F.array_except(after, words),
-            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-        ),
-        "item_ids": F.coalesce("item_ids", F.array()),
+        "n_hit": F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]),
+        "spans": spans,
+        "item_ids": F.sort_array(F.array_distinct(F.coalesce("item_ids", F.array()))),
     }
     kept = [F.col("kept")[name].alias(name) for name in keep if name not in results]
     return scanned.join(found, "row_no", "left").select(*kept, *(value.alias(name) for name, value in results.items()))
