@@ -8,7 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.llm.texts import documents, least_linked, prose
+from tests.llm.texts import documents, least_linked, prose, stored
+from wayline.llm import plans
 from wayline.llm.substrings import band_keys, cut_out, remove_repeats, tune_bands
 
 
@@ -73,3 +74,16 @@ def test_a_crowded_family_has_the_components_of_all_pairs(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_plan_removes_the_core_of_every_repeated_passage_and_nothing_unshared(spark, tiny_dir):
+    results = {row.doc_id: row for row in plans.repeated_passages(spark, tiny_dir).collect()}
+    passages, shingles, n_repeating = set(), set(), 0
+    for row in sorted(stored(tiny_dir, "documents"), key=lambda row: row["doc_id"]):
+        words, result = row["text"].encode().lower().split(), results[row["doc_id"]]
+        long, short = ([tuple(words[i : i + n]) for i in range(len(words) - n + 1)] for n in (50, 5))
+        core = {place for i, passage in enumerate(long) if passage in passages for place in range(i + 10, i + 40)}
+        assert len(core) <= result.n_removed_words == len(words) - len(result.text.encode().split())
+        assert not result.has_repeats or sum(shingle in shingles for shingle in short) >= 30
+        passages, shingles, n_repeating = passages | set(long), shingles | set(short), n_repeating + bool(core)
+    assert n_repeating

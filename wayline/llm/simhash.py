@@ -90,7 +90,7 @@ def group_near_duplicates(
     is one shingle; a null or blank text has the fingerprint 0 and links like any other. Equal
     fingerprints are merged before any comparison, so a group of exact copies costs as much as one text.
     Repeated rows each get their result. A row without an id links nothing and has no component.
-    No documents give no rows.
+    Texts of any length are read whole, other columns are ignored, and no documents give no rows.
     """
     if not 0 <= max_distance < _N_BYTES:
         raise ValueError(f"max_distance must lie between 0 and {_N_BYTES - 1}, or no byte is sure to agree.")

@@ -214,7 +214,7 @@ def remove_repeats(docs: DataFrame, **parameters: float) -> DataFrame:
 
     Repeats within one document stay. A null text becomes the empty one. Rows with the same id count as
     one document and each get their result; a row without an id neither keeps nor loses anything.
-    No documents give no rows.
+    Texts of any length are read whole, other columns are ignored, and no documents give no rows.
     """
     removals = find_repeats(docs, **parameters).groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_set(F.struct("first", "n_words"))).alias("stretches"), F.min("keeper").alias("keeper")
