@@ -10,23 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.scratch import materialize
+from wayline.session import SHUFFLE_PARTITIONS_SETTING
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("b", "a"))
 
 
+def _with_least(edges: DataFrame, node: str, other: str, offers: DataFrame | None = None) -> DataFrame:
+    """Add the `least` of each `node`'s `other` ends, and of the `offers` of a value to it.
+
+    A node's edges are dealt by their other ends into as many groups as there are tasks, and its answer is
+    copied to just the groups that it has. So a hub's edges never meet in one task.
+    """
+    n_groups = int(edges.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    dealt = edges.withColumn("group", F.pmod(F.xxhash64(other), n_groups))
+    values = dealt if offers is None else dealt.unionByName(offers.toDF(node, other), allowMissingColumns=True)
+    answers = values.groupBy(node).agg(F.min(other).alias("least"), F.collect_set("group").alias("groups"))
+    return dealt.join(answers.select(node, "least", F.explode("groups").alias("group")), [node, "group"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of itself and its neighbours."""
-    least = _both_ways(edges).groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
-    return edges.join(least.withColumnRenamed("a", "b"), "b").select("a", F.col("least").alias("b"))
+    return _with_least(edges, "b", "a", offers=edges).select("a", F.least("least", "b").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
     member = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return edges.join(least, "a").select(member.alias("a"), F.col("least").alias("b")).distinct()
+    return _with_least(edges.distinct(), "a", "b").select(member.alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
