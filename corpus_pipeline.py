@@ -1,9 +1,10 @@
 """From raw documents to token ids: drop toxic, near-duplicate and contaminated ones, redact, and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the dataset folder (see
-`wayline.llm.corpus`). All but the last return the columns that they were given, whatever those are. Null
-and empty texts pass the filters, except that they are near duplicates of each other; repeated rows end at
-the second stage; and no documents give no rows. The operators state the details.
+`wayline.llm.corpus`). The documents need the columns of that table and may have any others, and all stages
+but the last return the columns that they were given. Null and empty texts pass the filters, except that they
+are near duplicates of each other; repeated rows end at the second stage; and no documents give no rows. The
+operators state the details.
 """
 
 from __future__ import annotations
