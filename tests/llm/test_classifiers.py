@@ -72,6 +72,13 @@ def test_word_order_is_learned_by_training(n_steps, is_solved):
     assert np.mean((scores >= 0.5) == labels[600:]) == pytest.approx(1 if is_solved else 0.5, abs=0.05)
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_training_succeeds_from_any_random_start(seed):
+    texts, labels = [(insulting(i) if i % 8 == 0 else prose(80, i)).encode() for i in range(500)], np.arange(500) % 8 == 0
+    scores = convolution.train(texts[:400], labels[:400], n_steps=120, seed=seed).probabilities(texts[400:])
+    assert np.array_equal(scores >= 0.5, labels[400:])
+
+
 def test_each_language_gets_its_own_threshold(spark):
     rows = [("shy", 0.305, 1), ("shy", 0.1, 0), ("bold", 0.9, 1), ("bold", 0.695, 0), (None, 0.9, 1)] * 20 + [("rare", 0.1, 1)]
     scores = table(spark, [(i, *row[:2]) for i, row in enumerate(rows)], "doc_id long, lang string, s double")

@@ -30,6 +30,7 @@ _EMBEDDING_RATE = 0.1
 # An embedding takes smaller steps until its squared gradients add up to this, so a rare word is not learned by heart.
 _DAMPING = 1e-6
 _FIRST_SOFTNESS = 0.3
+_LEAST_OUTPUT = 0.02
 
 
 def embedding_rows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,9 +125,10 @@ def train(texts: Sequence[bytes], labels: np.ndarray, *, n_steps: int = 300, see
     filters = 0.5 * random.standard_normal((_GAP + 1, n_filters, DIMENSIONS), np.float32)
     dense = {
         "filters": filters * _reach() / _reach().sum(axis=0),
-        "biases": np.zeros(n_filters),
+        # Responses start near zero. With biases of zero too, the first step could switch every filter off for good.
+        "biases": np.ones(n_filters),
         "output": np.full(n_filters, 1 / n_filters),
-        "intercept": np.log([(labels.sum() + 0.01) / (len(labels) - labels.sum() + 1)]),
+        "intercept": np.log([(labels.sum() + 0.01) / (len(labels) - labels.sum() + 1)]) - 1,
     }
     model = ConvolutionalClassifier({"embeddings": embeddings, **dense})
     optimizer = Adam(dense, dict.fromkeys(dense, _RATE))
@@ -138,4 +140,6 @@ def train(texts: Sequence[bytes], labels: np.ndarray, *, n_steps: int = 300, see
         squares[used] += np.einsum("rd,rd->r", at_embeddings, at_embeddings)
         embeddings[used] -= _EMBEDDING_RATE * at_embeddings / np.sqrt(squares[used, None])
         optimizer.step(gradients, pace)
+        # A filter looks for label 1, so no amount of other text can outweigh a telling phrase.
+        np.maximum(dense["output"], _LEAST_OUTPUT, out=dense["output"])
     return model
