@@ -96,8 +96,8 @@ def _spans(windows: Column) -> Column:
     starts, ends = F.sort_array(windows["start"]), F.sort_array(windows["end"])
     before, after = F.concat(F.array(F.lit(-1)), ends), F.concat(starts, F.array(F.lit(2**31 - 1)))
     gaps = F.filter(F.arrays_zip(before.alias("end"), after.alias("start")), lambda gap: gap["start"] > gap["end"])
-    n_spans = F.size(gaps) - 1
-    return F.arrays_zip(F.slice(gaps["start"], 1, n_spans).alias("start"), F.slice(gaps["end"], 2, n_spans).alias("end"))
+    starts, ends = F.slice(gaps["start"], 1, F.size(gaps) - 1), F.slice(gaps["end"], 2, F.size(gaps) - 1)
+    return F.arrays_zip(starts.alias("start"), ends.alias("end"))
 
 
 def find_contamination(

@@ -106,7 +106,10 @@ class PiiModel:
             for number, span, score in zip(numbers, spans, self.trees.probabilities(np.array(rows))):
                 if score >= self.thresholds[span.kind]:
                     accepted[number].append(span)
-        found = ([(*a, True) for a in sure] + [(*b, False) for b in _joined(more)] for sure, more in zip(certain, accepted))
+        found = (
+            [(*span, True) for span in by_rule] + [(*span, False) for span in _joined(by_trees)]
+            for by_rule, by_trees in zip(certain, accepted)
+        )
         return [sorted(spans, key=lambda span: (span[0], KINDS.index(span[2]), span[1])) for spans in found]
 
     def find(self, text: str) -> list[Finding]:
@@ -124,7 +127,8 @@ def fit_on_surrogates(
 
     The sample is up to `max_carriers` stretches of `carrier_characters`, each from any place in any document.
     """
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), max(docs.count(), 1)) < max_carriers).select(whole_text().alias("text"))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), max(docs.count(), 1)) < max_carriers)
+    drawn = drawn.select(whole_text().alias("text"))
     place = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - carrier_characters + 1, F.lit(1)))
     stretches = drawn.select(F.substr("text", place, F.lit(carrier_characters)).alias("text")).distinct()
     sample = stretches.orderBy(F.xxhash64("text"), "text").limit(max_carriers).collect()

@@ -242,7 +242,8 @@ WITH terms AS (
 ), totals AS (
     SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
 ), lengths AS (
-    SELECT doc_id, 100 - 25 + 25 * sum(tf) * n_docs // n_terms AS m FROM postings, totals GROUP BY doc_id, n_docs, n_terms
+    SELECT doc_id, 100 - 25 + 25 * sum(tf) * n_docs // n_terms AS m
+    FROM postings, totals GROUP BY doc_id, n_docs, n_terms
 ), weights AS (
     SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
     FROM postings, totals GROUP BY term, n_docs
@@ -265,5 +266,6 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeness to the benchmark, and its rank if it is among the twentieth that is drawn by it."""
-    weights = resampling.importance_weights(corpus.documents(spark, data_dir), corpus.read(spark, data_dir, "benchmark"))
+    docs, target = corpus.documents(spark, data_dir), corpus.read(spark, data_dir, "benchmark")
+    weights = resampling.importance_weights(docs, target)
     return resampling.draw(weights, DRAWN_PERCENT, seed=DRAW_SEED).drop("n_words")

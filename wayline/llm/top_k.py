@@ -29,6 +29,7 @@ _BLOCK_COMPONENTS = 1 << 20
 _SCORES_AT_ONCE = 1 << 20
 _BIGINT_LIMIT = 2**63 - 1
 _SEARCHES = "block bigint, search binary"
+_FINALISTS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantize(vector: str, scale: int) -> Column:
@@ -160,7 +161,9 @@ def _candidate_blocks(candidates: DataFrame, width: int) -> DataFrame:
     return map_batches(_usable(candidates), pack, "candidates binary, longest double")
 
 
-def _score_all(searches: DataFrame, grid: DataFrame, n_lanes: int, n_bits: int, step: Callable, schema: str) -> DataFrame:
+def _score_all(
+    searches: DataFrame, grid: DataFrame, n_lanes: int, n_bits: int, step: Callable, schema: str
+) -> DataFrame:
     """The results of `step` for each block of `searches` with each block of candidates, and their `block`."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -219,6 +222,6 @@ def top_k_inner_products(
         searches = store(with_totals.applyInArrow(narrow, _SEARCHES), "searches")
         n_bits = max(n_bits - _BIN_BITS, 0)
 
-    finalists = _score_all(searches, grid, n_lanes, 0, _Search.finalists, "query_id bigint, vec_id bigint, score bigint")
+    finalists = _score_all(searches, grid, n_lanes, 0, _Search.finalists, _FINALISTS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
