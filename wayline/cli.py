@@ -97,7 +97,7 @@ def _board(args: argparse.Namespace) -> None:
 
 def _distances(args: argparse.Namespace) -> None:
     """Measure every trip and write the totals to the distance index."""
-    spark, index = _session(args), _index(args, args.index)
+    spark, index = _session(args), _index(args, args.index, ["snapshot_id"] if args.points else ())
     if args.points:
         distances.distances_from_point_files(files.read_point_lines(spark, args.points), index, args.work)
     elif args.captures:
@@ -211,7 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
         _consume, topic="source", position_index="target for reports", window_index="target for counts", work=_WORK_HELP
     )
     trace = command(_trace, topic="source", index="target", work=_WORK_HELP)
-    board = command(_board, topic="source", positions="Parquet table of past positions", index="target", work=_WORK_HELP)
+    board = command(_board, topic="source", positions="Parquet table of positions", index="target", work=_WORK_HELP)
     publish = command(_publish, topic="source", index="target", work=_WORK_HELP)
     publish.add_argument("--tick-seconds", type=int, default=DEFAULT_TICK_SECONDS, help="(default: %(default)s)")
     for job in (consume, trace, board):

@@ -47,7 +47,9 @@ class SendLedger:
         """The `first` and `last` position of each unbroken run that has been dealt with."""
         return intervals.runs(self.begun.read(self.finished.batches()[-1:]), self.key)
 
-    def send(self, rows: DataFrame, dealt_with: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic) -> None:
+    def send(
+        self, rows: DataFrame, dealt_with: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic
+    ) -> None:
         """Send the `rows` that no earlier run has sent, as the messages that `encode` makes and puts in order.
 
         The set `dealt_with` has the positions of `rows`, and any between them that will never give a message.

@@ -62,7 +62,8 @@ def doubled(jumps: DataFrame) -> DataFrame:
         F.struct(*_DESTINATION, "micros").alias("onward"),
     )
     micros = (F.col("micros") + F.col("onward.micros")).alias("micros")
-    return jumps.join(onward, ["route", *_DESTINATION]).select(*PLATFORM, "onward.next_stop", "onward.next_sequence", micros)
+    joined = jumps.join(onward, ["route", *_DESTINATION])
+    return joined.select(*PLATFORM, "onward.next_stop", "onward.next_sequence", micros)
 
 
 def last_halts(changes: DataFrame) -> DataFrame:

@@ -32,8 +32,10 @@ def of_members(rows: DataFrame, key: str, position: Column) -> DataFrame:
         return F.when(place.between(0, _WORD_BITS - 1), F.getbit("bits", place)).otherwise(0)
 
     ends, place = (F.lit(0), F.lit(_WORD_BITS)), F.col("place")
-    places = words.withColumn("place", F.explode(F.when(F.col("bits") == -1, F.array(*ends)).otherwise(F.sequence(*ends))))
-    steps = places.select(key, (F.col("base") + place).alias("position"), (holds(place) - holds(place - 1)).alias("step"))
+    places = F.when(F.col("bits") == -1, F.array(*ends)).otherwise(F.sequence(*ends))
+    steps = words.withColumn("place", F.explode(places)).select(
+        key, (F.col("base") + place).alias("position"), (holds(place) - holds(place - 1)).alias("step")
+    )
     return _net(steps.where(F.col("step") != 0), key)
 
 

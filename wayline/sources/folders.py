@@ -23,6 +23,9 @@ BATCH = "batch"
 
 _MAX_PROBES = 128
 
+# Some writers take only every other number.
+_RECENT_NUMBERS = 2
+
 # A file stream by default skips files a week older than its newest, and takes a whole backlog as one batch.
 FILE_STREAM_OPTIONS = {"maxFileAge": "365000d", "maxFilesPerTrigger": "1000"}
 
@@ -195,9 +198,8 @@ class BatchFolder:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch."""
-        if before is not None and self.has(before - 1):
-            return self.read([before - 1])
-        return self.read(self.batches(before)[-1:])
+        recent = [] if before is None else self.between(before - _RECENT_NUMBERS - 1, before)
+        return self.read((recent or self.batches(before))[-1:])
 
     def stream(self, **options: str) -> DataFrame:
         """All batches, present and future, as a stream. The schema must be declared, and no number be left out.

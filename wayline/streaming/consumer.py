@@ -130,7 +130,11 @@ class Consumer:
         self.positions = PositionIndexer(spark, f"{config.work_dir}/positions", config.position_index)
         self.visits = VisitCounter(spark, f"{config.work_dir}/visits")
         self.statuses = StatusCounter(
-            spark, f"{config.work_dir}/statuses", config.window_index, config.clock, period_seconds=config.period_seconds
+            spark,
+            f"{config.work_dir}/statuses",
+            config.window_index,
+            config.clock,
+            period_seconds=config.period_seconds,
         )
 
     def start(self, stream: DataFrame, every: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:

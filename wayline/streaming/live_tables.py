@@ -65,8 +65,8 @@ class LiveTableJob(StreamJob):
         stored = self.spark.read.format("statestore").option("batchId", batch_id).load(self.checkpoint_dir())
         # Spark names the stored aggregates by their functions, so two can share a name. A cast goes by position.
         fields, n_keys = StructType.fromDDL(self.STATE), len(stored.schema["key"].dataType)
-        named = stored.withColumns({"key": stored.key.cast(fields[:n_keys]), "value": stored.value.cast(fields[n_keys:])})
-        return named.select("key.*", "value.*")
+        named = {"key": stored.key.cast(fields[:n_keys]), "value": stored.value.cast(fields[n_keys:])}
+        return stored.withColumns(named).select("key.*", "value.*")
 
     def read(self) -> DataFrame:
         return self.state()

@@ -84,8 +84,8 @@ class TickPublisher(StatusCounter):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
             periods = self.windows.add(self.counts_of(changed))
-            partitions = changed.where(F.isnull("window_end"))
-            reached = dict(partitions.select(F.col("msg_partition").cast("string"), F.unix_micros("last_time")).collect())
+            times = changed.where(F.isnull("window_end")).select("msg_partition", F.unix_micros("last_time"))
+            reached = {str(partition): micros for partition, micros in times.collect()}
         before = self.counted.read(batch_id - 1)["reached"] if batch_id else {}
         self.counted.write(batch_id, {"periods": periods, "reached": before | reached})
 
@@ -101,7 +101,8 @@ class TickPublisher(StatusCounter):
         mark = Mark(batch_id, max(tick, last.tick_micros) if last else tick, complete)
         if mark != last:
             periods = self.windows.periods
-            self._republish(periods, self._stale_places(periods, last, mark) if last else set(range(len(periods))), mark)
+            places = self._stale_places(periods, last, mark) if last else set(range(len(periods)))
+            self._republish(periods, places, mark)
             self.marks.write(number + 1, mark._asdict())
 
     def _stale_places(self, periods: list[int], last: Mark, mark: Mark) -> set[int]:
