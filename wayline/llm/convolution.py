@@ -26,9 +26,10 @@ _GAP = max(FILTER_WIDTHS) - 1
 _BLOCK_WORDS = 1 << 15
 _BATCH_TEXTS = 32
 _RATE = 0.02
-_EMBEDDING_RATE = 0.1
-# An embedding takes smaller steps until its squared gradients add up to this, so a rare word is not learned by heart.
-_DAMPING = 1e-6
+_EMBEDDING_RATE = 0.5
+# Until its squared gradients add up to this, an embedding moves in proportion to the evidence. Rare words would
+# else be learned by heart, and a long text has enough of them to raise a false alarm.
+_DAMPING = 1e-4
 _FIRST_SOFTNESS = 0.3
 _LEAST_OUTPUT = 0.02
 
