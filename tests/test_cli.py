@@ -47,6 +47,9 @@ def test_from_capture_files_to_distances(spark, tmp_path):
     run("redraw --table ~/stored --load-id monday --index ~/lines")
     assert values(index("lines"), "trip", "n_points") == [("t1", 2)]
 
+    run("board --topic ~/topic --positions ~/stored/days --index ~/board --work ~/board-job --once")
+    assert index("board").count() == 0
+
     # The consumer carries on although another job has written to its index meanwhile.
     (connection / "11.sse").write_text(_update(30, 1_600))
     run(produce)

@@ -149,7 +149,7 @@ def test_replacing_one_line_reads_about_as_much_of_an_index_ten_times_as_large(s
     session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
 
     def lines(first: int, stop: int, version: int):
-        columns = ["string(id) AS id", "date_from_unix_date(int(id % 2)) AS day", f"{version} AS version"]
+        columns = ["string(id) AS id", "DATE '2025-03-04' AS day", f"{version} AS version"]
         return with_doc_id(session.range(first, stop).selectExpr(*columns, "sha2(string(id), 512) AS shape"), ["id"])
 
     def n_bytes_read() -> int:
@@ -159,7 +159,8 @@ def test_replacing_one_line_reads_about_as_much_of_an_index_ten_times_as_large(s
         index = FolderIndex(session, f"{tmp_path}/{n_lines}", TRAJECTORY_ORDER)
         index.replace(lines(0, n_lines, 1))
         before = n_bytes_read()
-        index.replace(lines(7_777, 7_778, 2), among=lines(7_777, 7_778, 0).select("id", "day"))
+        # Files are cut at random places, and this line's page is a full one wherever they fall.
+        index.replace(lines(10_077, 10_078, 2), among=lines(10_077, 10_078, 0).select("id", "day"))
         cost = n_bytes_read() - before
         assert values(index.read().groupBy("version").count(), "version", "count") == [(1, n_lines - 1), (2, 1)]
         return cost
