@@ -2,61 +2,20 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from itertools import groupby
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.stores import Store
 from wayline.streaming.line_state import ChunkDrawer, LineJoiner
 
 GAP = 10
 
 
-class _Store:
-    """Runs one step key by key, and counts how often each kind of access happens."""
-
-    def __init__(self, step) -> None:
-        self.step, self.key, self.held, self.accesses = step, None, {}, Counter()
-        step.init(self)
-
-    def _variable(self, name, *_):
-        return _Variable(self, name)
-
-    getValueState = getListState = getMapState = _variable
-
-    def run(self, rows, n_keys):
-        groups = defaultdict(list)
-        for row in rows:
-            groups[tuple(row)[:n_keys]].append(row)
-        for self.key, own in groups.items():
-            yield from self.step.handleInputRows(self.key, iter(own), None)
-
-
-class _Variable:
-    def __init__(self, store: _Store, name: str) -> None:
-        self.store, self.name = store, name
-
-    def getValue(self, entry=None):
-        self.store.accesses["read", self.name] += 1
-        return self.store.held.get((self.name, self.store.key, entry))
-
-    def updateValue(self, entry, value):
-        self.store.accesses["write", self.name] += 1
-        self.store.held[self.name, self.store.key, entry] = value
-
-    def update(self, value):
-        self.updateValue(None, value)
-
-    def appendValue(self, value):
-        self.store.held.setdefault((self.name, self.store.key, None), []).append(value)
-
-    get = getValue
-
-
 class _Map:
     def __init__(self) -> None:
-        self.drawer, self.joiner, self.lines = _Store(ChunkDrawer()), _Store(LineJoiner(GAP)), {}
+        self.drawer, self.joiner, self.lines = Store(ChunkDrawer()), Store(LineJoiner(GAP)), {}
 
     def add(self, points):
         rows = [("v", None, 0, time // GAP, time, 0, offset, 0, x, 0.0) for time, offset, x in points]

@@ -8,38 +8,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.columns import present
-from wayline.functions.geo import haversine_km
+from wayline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from wayline.functions.times import plus_seconds, seconds_between, slot_number
-from wayline.jobs.distances import Odometer
 from wayline.operators.documents import with_doc_id
+from wayline.operators.incremental_distances import sliced_points, summarize_slices
 from wayline.operators.ordered import Sequences, next_known, previous
-from wayline.operators.reports import COORDINATES, in_path_order, located
+from wayline.operators.reports import COORDINATES, located, path_place
 from wayline.schemas import ARRIVING, PATH_ORDER, REPORT_KEY, STOPPED
 from wayline.scratch import cached
 from wayline.sources.history import SLICE, History
 from wayline.sources.indexes import Index
 from wayline.sources.keyed import KeyedTable
 from wayline.streaming.job import DEFAULT_SLICE_SECONDS, StreamJob
+from wayline.streaming.running import BATCH_ID, IS_NEW, RunningResultJob, first_copies
+from wayline.streaming.running_state import OPENING, POINT, STRETCH, TOTAL, DistanceAdder, OpeningJudge
 
 _REPORT_KEY_COLUMNS = "msg_partition int, msg_offset bigint, item_pos int"
 
 
-class DistanceTracker(StreamJob):
+class DistanceTracker(RunningResultJob):
     """Upserts the distance of every trip that gets a new point into `index`.
 
-    Rounding can bring a total back to 0 when a late point splits its only leg, so trips at 0 are
+    A point, however late, changes the stretch of its own time slice and the two legs that join it to the
+    others. Rounding can bring a total back to 0 when a late point splits its only leg, so trips at 0 are
     written too, and a reader who wants only trips that moved filters them out.
     """
 
+    SUMMARIES = f"trip string, {SLICE} bigint, {STRETCH}"
+
     def __init__(
         self, spark: SparkSession, work_dir: str, index: Index, slice_seconds: int = DEFAULT_SLICE_SECONDS
     ) -> None:
-        super().__init__(spark, work_dir)
+        super().__init__(spark, work_dir, ["trip"])
         self.index = index
-        self.odometer = Odometer(spark, work_dir, slice_seconds)
+        self.slice_seconds = slice_seconds
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.write(with_doc_id(self.odometer.add(batch, batch_id), ["trip"]))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return sliced_points(stream, self.slice_seconds)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        ends = (F.col(end)[axis].alias(f"{end}_{axis[:3]}") for end in ("start", "end") for axis in COORDINATES)
+        last_time = F.unix_micros("last_time").alias("last_time")
+        return summarize_slices(rows).select("trip", SLICE, "n_points", "inner_legs", last_time, *ends)
+
+    def stitch(self, summaries: DataFrame) -> DataFrame:
+        adder = DistanceAdder(EARTH_RADIUS_KM)
+        return summaries.groupBy("trip").transformWithState(adder, f"trip string, {TOTAL}", "Append", "None")
+
+    def publish(self, changes: DataFrame, batch_id: int) -> None:
+        last_time, km = F.timestamp_micros("last_time"), F.col("legs") / 100
+        totals = changes.select("trip", "n_points", last_time.alias("last_time"), km.alias("total_distance_km"))
+        self.index.write(with_doc_id(totals, ["trip"]))
 
 
 class Zone(NamedTuple):
@@ -50,25 +69,22 @@ class Zone(NamedTuple):
     radius_m: float
 
 
-class GeofenceWatcher(StreamJob):
+class GeofenceWatcher(RunningResultJob):
     """Keeps in `crossings` every point at which a vehicle entered or left `zone`.
 
-    Only the first point of a time slice, and points on the other side than the one before them,
-    can be crossings. These marks are few, and a vehicle's crossings follow from its marks alone.
-    A mark that a late point has made needless does no harm, so marks are never withdrawn.
+    A new point decides only about itself and the point after it. Within a time slice that takes no state.
+    The first point of a slice depends on how the slice before it ended, so only those go through the state store.
     """
 
-    MARKS = f"{_REPORT_KEY_COLUMNS}, id string, trip string, report_time timestamp, is_inside boolean"
+    SUMMARIES = f"id string, {SLICE} bigint, {OPENING}, is_crossing boolean"
     SCHEMA = f"{_REPORT_KEY_COLUMNS}, id string, trip string, report_time timestamp, crossing string"
 
     def __init__(
         self, spark: SparkSession, work_dir: str, zone: Zone, slice_seconds: int = DEFAULT_SLICE_SECONDS
     ) -> None:
-        super().__init__(spark, work_dir)
+        super().__init__(spark, work_dir, ["id"])
         self.zone = zone
         self.slice_seconds = slice_seconds
-        self.history = History(spark, f"{work_dir}/history", ["id"])
-        self.marks = KeyedTable(spark, f"{work_dir}/marks", ["id", *REPORT_KEY], self.MARKS)
         self.crossings = KeyedTable(spark, f"{work_dir}/crossings", ["id", *REPORT_KEY], self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -76,26 +92,36 @@ class GeofenceWatcher(StreamJob):
         return located(stream, "id").select(
             "id",
             slot_number("report_time", self.slice_seconds).alias(SLICE),
-            *PATH_ORDER,
+            F.unix_micros("report_time").alias("report_time"),
+            *REPORT_KEY,
             "trip",
             (metres <= self.zone.radius_m).alias("is_inside"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_inside, was_inside = F.col("is_inside"), F.col("before.is_inside")
-        point = [*REPORT_KEY, "id", "trip", "report_time"]
-        with cached(self.history.extend(batch)) as points:
-            slices = in_path_order(points, ["id", SLICE], "trip", "is_inside").add(before=previous("is_inside"))
-            self.marks.upsert(slices.rows.where(~is_inside.eqNullSafe(was_inside)).select(*point, is_inside), batch_id)
-
-        vehicles = self.marks.changes.read([batch_id]).select("id")
-        marks = Sequences.of(self.marks.read(among=vehicles, before=batch_id + 1), ["id"], PATH_ORDER)
-        crossings = (
-            marks.add(before=previous("is_inside"))
-            .rows.where(is_inside != F.coalesce(was_inside, F.lit(False)))
-            .select(*point, F.when(is_inside, "enter").otherwise("exit").alias("crossing"))
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        point = [*PATH_ORDER, "trip", "is_inside"]
+        ends = rows.groupBy("id", SLICE).agg(
+            F.min_by(F.struct(*point), path_place()).alias("first"),
+            F.max_by("is_inside", path_place()).alias("ends_inside"),
         )
-        self.crossings.synchronize(crossings, batch_id, among=vehicles)
+        openings = ends.select("id", SLICE, "first.*", "ends_inside")
+
+        slices = Sequences.of(first_copies(rows), ["id", SLICE], PATH_ORDER).add(before=previous("is_inside", IS_NEW))
+        is_crossing = F.col("is_inside") != F.col("before.is_inside")
+        is_news = F.when(F.col(IS_NEW), is_crossing).otherwise(F.col("before")[IS_NEW])
+        inner = slices.rows.where(is_news).select("id", SLICE, *point, is_crossing.alias("is_crossing"))
+        return openings.unionByName(inner, allowMissingColumns=True)
+
+    def stitch(self, summaries: DataFrame) -> DataFrame:
+        is_opening, layout = F.isnull("is_crossing"), f"id string, {POINT}, is_crossing boolean"
+        judged = summaries.where(is_opening).groupBy("id").transformWithState(OpeningJudge(), layout, "Append", "None")
+        return summaries.where(~is_opening).unionByName(judged, allowMissingColumns=True)
+
+    def publish(self, changes: DataFrame, batch_id: int) -> None:
+        crossing = F.when(F.col("is_crossing"), F.when(F.col("is_inside"), "enter").otherwise("exit"))
+        points = changes.groupBy(*REPORT_KEY, "id", "trip", F.timestamp_micros("report_time").alias("report_time"))
+        newest = points.agg(F.max(F.struct(BATCH_ID, crossing.alias("crossing")))["crossing"].alias("crossing"))
+        self.crossings.upsert(newest, batch_id, is_deletion=F.isnull("crossing"))
 
 
 class ArrivalMatcher(StreamJob):

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.columns import floor_div, present
-from wayline.functions.times import seconds_between, slot_number
+from wayline.functions.times import MICROS_PER_SECOND, slot_number
 from wayline.operators import fleet, messages, silences
-from wayline.operators.ordered import Sequences, max_before, running_sum
 from wayline.schemas import CHANGE_EVENTS, POSITIONS, REPORT_KEY
 from wayline.scratch import cached
 from wayline.sources.folders import BatchFolder
 from wayline.sources.history import SLICE, History
 from wayline.sources.keyed import KeyedTable
 from wayline.streaming.job import DEFAULT_SLICE_SECONDS, StreamJob
+from wayline.streaming.running import IS_NEW, RunningResultJob, first_copies
+from wayline.streaming.running_state import BURST, SESSION, SessionJoiner
 
 
 class FleetTracker(StreamJob):
@@ -72,24 +73,23 @@ class ReportDeduplicator(StreamJob):
             self.seen.append(keys.distinct())
 
 
-class SessionTracker(StreamJob):
+class SessionTracker(RunningResultJob):
     """Keeps each vehicle's periods of service in `sessions`; a pause of over `gap_seconds` ends one.
 
-    Reports are first reduced to bursts, one per vehicle, trip and slot of `gap_seconds`. No session
-    ends inside a slot, so a late report can extend or join sessions by way of the bursts alone.
+    New reports are first reduced to bursts: one per vehicle and slot of `gap_seconds`, and one more for each
+    trip that is new to the slot. No session ends inside a slot, so a late report can extend or join sessions
+    by way of its burst alone.
     """
 
-    BURSTS = "id string, slot bigint, trip string, first timestamp, last timestamp, n_reports bigint"
+    SUMMARIES = f"id string, {BURST}"
     SCHEMA = "id string, session_start timestamp, session_end timestamp, n_reports bigint, n_trips bigint"
 
     def __init__(
         self, spark: SparkSession, work_dir: str, gap_seconds: int = 600, slice_seconds: int = DEFAULT_SLICE_SECONDS
     ) -> None:
-        super().__init__(spark, work_dir)
+        super().__init__(spark, work_dir, ["id", "slot"])
         self.gap_seconds = gap_seconds
         self.slots_per_slice = max(1, slice_seconds // gap_seconds)
-        self.history = History(spark, f"{work_dir}/history", ["id", "slot"])
-        self.bursts = KeyedTable(spark, f"{work_dir}/bursts", ["id", "slot", "trip"], self.BURSTS)
         self.sessions = KeyedTable(spark, f"{work_dir}/sessions", ["id", "session_start"], self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -97,34 +97,30 @@ class SessionTracker(StreamJob):
         reports = stream.where(F.isnotnull("id")).select("id", "trip", "msg_time", *REPORT_KEY)
         return reports.withColumns({"slot": slot, SLICE: floor_div(slot, self.slots_per_slice)})
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as reports:
-            bursts = (
-                self.history.extend(reports)
-                .distinct()
-                .groupBy(*self.bursts.key)
-                .agg(F.min("msg_time").alias("first"), F.max("msg_time").alias("last"), F.count("*").alias("n_reports"))
-            )
-            self.bursts.upsert(bursts, batch_id)
-        vehicles = self.bursts.changes.read([batch_id]).select("id")
-        sessions = self._sessions(self.bursts.read(among=vehicles, before=batch_id + 1))
-        self.sessions.synchronize(sessions, batch_id, among=vehicles)
-
-    def _sessions(self, bursts: DataFrame) -> DataFrame:
-        ordered = Sequences.of(bursts, ["id"], ["first", "trip"]).add(heard_until=max_before("last"))
-        starts = F.coalesce(seconds_between("heard_until", "first") > self.gap_seconds, F.lit(True))
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        time = F.unix_micros("msg_time")
+        by_trip = first_copies(rows).groupBy("id", "slot", "trip").agg(
+            F.min(time).alias("start"),
+            F.max(time).alias("end"),
+            F.count_if(IS_NEW).alias("n_reports"),
+            F.bool_and(IS_NEW).alias(IS_NEW),
+        )
         return (
-            ordered.add(session_no=running_sum(starts.cast("int")))
-            .rows.groupBy("id", "session_no")
-            .agg(
-                F.min("first").alias("session_start"),
-                F.max("last").alias("session_end"),
-                F.sum("n_reports").alias("n_reports"),
-                F.count_distinct("trip").alias("n_trips"),
-            )
-            .drop("session_no")
+            by_trip.where(F.col("n_reports") > 0)
+            .groupBy("id", "slot", F.when(F.col(IS_NEW), F.col("trip")).alias("trip"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_reports").alias("n_reports"))
+            .select("id", "start", "end", "n_reports", "trip")
         )
 
+    def stitch(self, summaries: DataFrame) -> DataFrame:
+        joiner, layout = SessionJoiner(self.gap_seconds * MICROS_PER_SECOND), f"id string, {SESSION}, is_void boolean"
+        return summaries.groupBy("id").transformWithState(joiner, layout, "Append", "None")
+
+    def publish(self, changes: DataFrame, batch_id: int) -> None:
+        bounds = (F.timestamp_micros(name).alias(f"session_{name}") for name in ("start", "end"))
+        n_reports = F.when(~F.col("is_void"), F.col("n_reports")).alias("n_reports")
+        self.sessions.upsert(changes.select("id", *bounds, n_reports, "n_trips"), batch_id, F.isnull("n_reports"))
+
 
 class SilenceWatcher(StreamJob):
     """Keeps in `alerts` each time a vehicle said nothing for `seconds` without being removed.
