@@ -6,10 +6,13 @@ import json
 
 import pytest
 
-from tests.building import at, place, values, vehicle
+from tests.building import HOME, at, frame, message, place, values, vehicle
 from wayline.cli import main
+from wayline.schemas import MESSAGES
 from wayline.sources.indexes import FolderIndex
 from wayline.sources.topics import FolderTopic
+from wayline.streaming.paths import GeofenceWatcher, Zone
+from wayline.streaming.vehicles import SessionTracker
 
 
 def _update(seconds: int, north_m: int) -> str:
@@ -58,6 +61,26 @@ def test_from_capture_files_to_distances(spark, tmp_path):
     assert index("positions").count() == 3
 
 
+def test_running_results_follow_a_topic(spark, tmp_path):
+    updates = [
+        message("update", vehicle(**place(north_m)), seconds) | {"origin": str(seconds)}
+        for seconds, north_m in ((0, 0), (15, 1_500))
+    ]
+    FolderTopic(spark, f"{tmp_path}/topic").send(frame(spark, updates, f"{MESSAGES}, origin string"))
+    zone = Zone(**HOME, radius_m=100)
+    options = {
+        "measure": f"--index {tmp_path}/index",
+        "geofence": f"--latitude {zone.latitude} --longitude {zone.longitude} --radius-m {zone.radius_m}",
+        "sessions": "",
+    }
+    for command, own in options.items():
+        main(f"{command} --topic {tmp_path}/topic --work {tmp_path}/{command} --once {own}".split())
+    assert values(FolderIndex(spark, f"{tmp_path}/index").read(), "trip", "total_distance_km") == [("t1", 1.5)]
+    crossings = GeofenceWatcher(spark, f"{tmp_path}/geofence", zone).crossings.read()
+    assert values(crossings, "report_time", "crossing") == [(at(0), "enter"), (at(15), "exit")]
+    assert values(SessionTracker(spark, f"{tmp_path}/sessions").sessions.read(), "id", "n_reports") == [("v1", 2)]
+
+
 def test_a_plan_takes_its_parameters_from_the_command_line(spark, tiny_dir, tmp_path):
     main(["run", "longest_trips", "--data", tiny_dir, "--set", "n=3", "--result", f"{tmp_path}/top"])
     assert values(spark.read.parquet(f"{tmp_path}/top"), "place") == [(1,), (2,), (3,)]

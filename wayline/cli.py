@@ -17,7 +17,8 @@ from wayline import schemas
 from wayline.jobs import distances, producer
 from wayline.jobs.tables import PositionsTable
 from wayline.jobs.trajectories import TRAJECTORY_ORDER, index_trajectories, redraw_trajectories
-from wayline.operators import documents
+from wayline.operators import documents, messages
+from wayline.operators.reports import COORDINATES
 from wayline.plans import Plan, all_plans
 from wayline.session import build_session
 from wayline.sources import files
@@ -26,9 +27,11 @@ from wayline.sources.topics import Topic, open_topic
 from wayline.streaming.board import BOARD_ORDER, DepartureBoard
 from wayline.streaming.consumer import Consumer, ConsumerConfig
 from wayline.streaming.job import DEFAULT_INTERVAL, Startable, wait_for
+from wayline.streaming.paths import DistanceTracker, GeofenceWatcher, Zone
 from wayline.streaming.producer import CapturePublisher
 from wayline.streaming.publisher import DEFAULT_TICK_SECONDS, TickPublisher
 from wayline.streaming.trajectories import TrajectoryIndexer
+from wayline.streaming.vehicles import SessionTracker
 
 _MAPPINGS = {
     "positions": documents.POSITION_MAPPING,
@@ -95,6 +98,27 @@ def _board(args: argparse.Namespace) -> None:
     _follow_topic(board, args, args.every)
 
 
+def _follow_positions(job: Startable, args: argparse.Namespace) -> None:
+    reports = messages.positions(_topic(args).stream(), ["id", "trip", "updated_at", *COORDINATES])
+    wait_for(job.start(reports, None if args.once else args.every))
+
+
+def _measure(args: argparse.Namespace) -> None:
+    """Keep each trip's distance current in an index as reports arrive on the topic."""
+    _follow_positions(DistanceTracker(_session(args), args.work, _index(args, args.index)), args)
+
+
+def _geofence(args: argparse.Namespace) -> None:
+    """Keep a table of every point at which a vehicle on the topic entered or left a circular zone."""
+    zone = Zone(args.latitude, args.longitude, args.radius_m)
+    _follow_positions(GeofenceWatcher(_session(args), args.work, zone), args)
+
+
+def _sessions(args: argparse.Namespace) -> None:
+    """Keep a table of each vehicle's periods of service as reports arrive on the topic."""
+    _follow_positions(SessionTracker(_session(args), args.work), args)
+
+
 def _distances(args: argparse.Namespace) -> None:
     """Measure every trip and write the totals to the distance index."""
     spark, index = _session(args), _index(args, args.index, ["snapshot_id"] if args.points else ())
@@ -214,9 +238,15 @@ def build_parser() -> argparse.ArgumentParser:
     board = command(_board, topic="source", positions="Parquet table of positions", index="target", work=_WORK_HELP)
     publish = command(_publish, topic="source", index="target", work=_WORK_HELP)
     publish.add_argument("--tick-seconds", type=int, default=DEFAULT_TICK_SECONDS, help="(default: %(default)s)")
-    for job in (consume, trace, board):
+    measure = command(_measure, topic="source", index="target", work=_WORK_HELP)
+    sessions = command(_sessions, topic="source", work=_WORK_HELP)
+    geofence = command(_geofence, topic="source", work=_WORK_HELP)
+    for name in Zone._fields:
+        geofence.add_argument(f"--{name.replace('_', '-')}", type=float, required=True, help="of the zone")
+    followers = (consume, trace, board, measure, sessions, geofence)
+    for job in followers:
         job.add_argument("--every", default=DEFAULT_INTERVAL, help="time between triggers (default: %(default)s)")
-    for job in (consume, trace, board, publish):
+    for job in (*followers, publish):
         job.add_argument("--once", action="store_true", help="work off what is on the topic, then stop")
 
     source = command(_distances, index="target", work=_WORK_HELP).add_mutually_exclusive_group(required=True)
