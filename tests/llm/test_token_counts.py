@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.texts import documents, prose, stored
 from wayline.llm import plans
 from wayline.llm.frequent import MAX_KEY_BYTES, StringTable, string_keys
+from wayline.llm.pieces import DEFAULT_MODEL_NAME
 from wayline.llm.token_counts import DEFAULT_TOKENIZER_NAME, TokenCounter, count_tokens, pre_tokenize
 
 TRICKY = ["'", "'s", "'ll", "'re", "'S", "l", "e", "a", "1", "²", " ", "  ", "\n", "\t", " ", " ", "\x1c"]
@@ -82,6 +84,29 @@ def test_a_tokenizer_of_another_kind_is_refused(spark):
         TokenCounter.for_corpus(documents(spark, []), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
+def test_a_file_of_no_known_library_is_refused(spark):
+    with pytest.raises(ValueError, match="json or .model"):
+        TokenCounter.for_corpus(documents(spark, []), "ranks.tiktoken")
+
+
+def test_sentencepiece_counts_are_those_of_its_library(spark, tiny_dir):
+    path = f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL_NAME}"
+    encode = SentencePieceProcessor(model_file=path).encode
+    odd = [None, "", " ", " " * 70 + "a  b ", "▁a ▁▁b▁", "<s> a</s>", "".join(TRICKY) * 3, "ab" * 40_000]
+    texts = [*odd, *(row["text"] for row in stored(tiny_dir, "documents"))]
+    docs = documents(spark, list(enumerate(texts)))
+    counter = TokenCounter.for_corpus(docs, path)
+    counts = {row.doc_id: row.n_tokens for row in count_tokens(docs, counter).collect()}
+    assert counts == {id: len(encode(text or "")) for id, text in enumerate(texts)}
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from([*TRICKY, "▁"]), max_size=12).map("".join) | st.text(), max_size=5))
+    def agrees(batch):
+        assert counter.count([text.encode() for text in batch]).tolist() == [len(encode(text)) for text in batch]
+
+    agrees()
+
+
 def test_plan_gives_the_counts_of_the_library(spark, small_dir):
     rows = stored(small_dir, "documents")
     wanted = {(row["doc_id"], len(row["text"].encode()), n := n_tokens(row["text"]), n > 1024) for row in rows}

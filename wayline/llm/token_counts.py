@@ -1,6 +1,6 @@
-"""Counting the tokens of a byte-level BPE vocabulary without encoding most of the text.
+"""Counting the tokens of a byte-level or SentencePiece BPE vocabulary without encoding most of the text.
 
-Such a tokenizer first cuts a text into pre-tokens, roughly words, and never merges across them. A text's
+To such a tokenizer a text is a row of pre-tokens, roughly words, and it never merges across them. A text's
 count is therefore the sum of its pre-tokens' lengths in tokens, and those are looked up in two tiers where
 the text is read. A broadcast hash table knows the frequent ones. Any other goes to a cache that each worker
 keeps, and is encoded only if that does not know it either. No pre-token is ever shuffled.
@@ -12,9 +12,10 @@ import json
 import os
 import re
 import sys
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ DEFAULT_TOKENIZER_NAME = "byte_bpe_50k.json"
 CACHE_ENTRIES = 400_000
 
 _MAX_CACHED_BYTES = 64
+_SPACE_MARK = "▁"
+_NOTHING = b"(?!)"
 _LETTER, _NUMBER, _OTHER, _SPACE, _EDGE, _UNKNOWN = range(6)
 
 # The endings that the byte-level rule cuts off as pre-tokens of their own.
@@ -101,18 +104,32 @@ def pre_tokenize(texts: Sequence[bytes]) -> PreTokens:
     return PreTokens(joined, starts, cuts[1:][is_text], np.searchsorted(starts, offsets))
 
 
-class Encoder:
-    """The second tier: the tokenizer's own merges, behind a cache of the pre-tokens that were met last."""
+def cut_before_spaces(texts: Sequence[bytes], prefix: bytes) -> PreTokens:
+    """Cut `texts` into words, each with all the spaces before it. A text that is not empty gets `prefix` first."""
+    texts = [text and prefix + text.replace(_SPACE_MARK.encode(), b" ") for text in texts]
+    joined, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return PreTokens(joined, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
 
-    def __init__(self, definition: str, cache_entries: int = CACHE_ENTRIES) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        self._tokenize = tokenizer.model.tokenize
-        self.remembered = lru_cache(cache_entries)(self.encoded_length)
-        added = sorted((token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()), key=len)
-        self.added_tokens = re.compile(b"|".join(map(re.escape, reversed(added))) or b"(?!)")
 
-    def encoded_length(self, pre_token: bytes) -> int:
-        return len(self._tokenize(pre_token.decode("latin-1").translate(_BYTE_SPELLINGS)))
+class Encoder(ABC):
+    """The second tier: the tokenizer's own merges, behind a cache of the pre-tokens that were met last.
+
+    Each match of `added_tokens` is one token, and `cut` turns what lies between them into pre-tokens.
+    """
+
+    def __init__(self, cut: Callable[[Sequence[bytes]], PreTokens], added_tokens: Sequence[bytes] = ()) -> None:
+        self.cut = cut
+        self.remembered = lru_cache(CACHE_ENTRIES)(self.encoded_length)
+        longest_first = sorted(added_tokens, key=len, reverse=True)
+        self.added_tokens = re.compile(b"|".join(map(re.escape, longest_first)) or _NOTHING)
+
+    @abstractmethod
+    def encoded_length(self, pre_token: bytes) -> int: ...
 
     def lengths(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[int]:
         short, long = self.remembered, self.encoded_length
@@ -120,11 +137,54 @@ class Encoder:
         return [(short if end - start <= _MAX_CACHED_BYTES else long)(data[start:end]) for start, end in places]
 
 
+class ByteLevelEncoder(Encoder):
+    """For the `.json` files of the `tokenizers` library."""
+
+    def __init__(self, definition: bytes) -> None:
+        parts = json.loads(definition)
+        rule, added = parts.get("pre_tokenizer") or {}, parts["added_tokens"]
+        is_byte_level = rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule["add_prefix_space"]
+        reshapes = any(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip"))
+        if not is_byte_level or reshapes or parts.get("normalizer") or parts["model"].get("dropout"):
+            raise ValueError("This is not a plain byte-level tokenizer.")
+        super().__init__(pre_tokenize, [token["content"].encode() for token in added])
+        self._tokenize = Tokenizer.from_buffer(definition).model.tokenize
+
+    def encoded_length(self, pre_token: bytes) -> int:
+        return len(self._tokenize(pre_token.decode("latin-1").translate(_BYTE_SPELLINGS)))
+
+
+class SentencePieceEncoder(Encoder):
+    """For the `.model` files of the `sentencepiece` library that leave a text as it is and keep words apart."""
+
+    def __init__(self, definition: bytes) -> None:
+        from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+        model = ModelProto.FromString(definition)
+        rules = model.normalizer_spec
+        reshapes = rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces
+        joins_words = any(_SPACE_MARK in entry.piece.lstrip(_SPACE_MARK) for entry in model.pieces)
+        if model.trainer_spec.model_type != TrainerSpec.BPE or reshapes or joins_words:
+            raise ValueError("This is not a merging SentencePiece model that keeps texts unchanged and words apart.")
+        super().__init__(partial(cut_before_spaces, prefix=b" " if rules.add_dummy_prefix else b""))
+        # The space before a text must not be put before each of its words too.
+        rules.add_dummy_prefix = False
+        self._encode = SentencePieceProcessor(model_proto=model.SerializeToString()).encode
+
+    def encoded_length(self, pre_token: bytes) -> int:
+        return len(self._encode(pre_token.decode()))
+
+
+_ENCODERS = {".json": ByteLevelEncoder, ".model": SentencePieceEncoder}
+
+
 @dataclass(frozen=True)
 class TokenCounter:
     """A tokenizer's `definition`, and the first tier: the `lengths` in tokens of the pre-tokens in `table`."""
 
-    definition: str
+    kind: Callable[[bytes], Encoder]
+    definition: bytes
     table: StringTable
     lengths: np.ndarray
 
@@ -141,19 +201,23 @@ class TokenCounter:
 
         The table takes about 33 bytes for each of at most `capacity` pre-tokens. It gives right counts for any text.
         """
-        definition = _read_definition(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_NAME)))
-        table = frequent.commonest_strings(docs, lambda texts: pre_tokenize(texts).keys(), capacity, sample_texts)
-        lengths = map(Encoder(definition).encoded_length, table.strings())
-        return cls(definition, table, np.array([*lengths, 0], np.uint8))
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_NAME))
+        if file.suffix not in _ENCODERS:
+            raise ValueError(f"Expected a {' or '.join(_ENCODERS)} file, not {file.name}.")
+        kind, definition = _ENCODERS[file.suffix], file.read_bytes()
+        encoder = kind(definition)
+        cut = encoder.cut
+        table = frequent.commonest_strings(docs, lambda texts: cut(texts).keys(), capacity, sample_texts)
+        return cls(kind, definition, table, np.array([*map(encoder.encoded_length, table.strings()), 0], np.uint8))
 
     @cached_property
     def encoder(self) -> Encoder:
         """Made once in each worker that receives this counter, and kept from task to task."""
-        return Encoder(self.definition)
+        return self.kind(self.definition)
 
     def count(self, texts: Sequence[bytes]) -> np.ndarray:
         parted = [self.encoder.added_tokens.split(text) for text in texts]
-        found = pre_tokenize([part for parts in parted for part in parts])
+        found = self.encoder.cut([part for parts in parted for part in parts])
         numbers = self.table.find(found.keys())
         lengths, misses = self.lengths[numbers].astype(np.int64), np.flatnonzero(numbers < 0)
         lengths[misses] = self.encoder.lengths(found.data, found.starts[misses], found.ends[misses])
@@ -162,27 +226,16 @@ class TokenCounter:
         return np.diff(totals) + np.diff(first_parts) - 1
 
 
-def _read_definition(path: Path) -> str:
-    definition = path.read_text(encoding="utf-8")
-    parts = json.loads(definition)
-    rule = parts.get("pre_tokenizer") or {}
-    is_byte_level = rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule["add_prefix_space"]
-    reshapes = any(token.get(flag) for token in parts["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
-    if not is_byte_level or reshapes or parts.get("normalizer") or parts["model"].get("dropout"):
-        raise ValueError(f"{path.name} is not a plain byte-level tokenizer.")
-    return definition
-
-
 def count_tokens(docs: DataFrame, counter: TokenCounter, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The `keep` columns of each row, with the `n_bytes` in UTF-8 and the `n_tokens` of its whole `text`.
 
-    The count is that of the `tokenizers` library without begin or end tokens, truncation or padding. The
-    string of a special token within a text is one token. A null text counts as empty, and bytes that are
-    no UTF-8 as U+FFFD. Texts and words of any length are counted whole. Every row is counted on its own,
-    repeated or without an id, and no rows give no rows. Other columns are ignored, and a result replaces
-    a kept column of its name.
+    The count is that of the tokenizer's own library without begin or end tokens, truncation or padding. The
+    string of a special token within a text is one token to `tokenizers`, and plain text to `sentencepiece`.
+    A null text counts as empty, and bytes that are no UTF-8 as U+FFFD. Texts and words of any length are
+    counted whole. Every row is counted on its own, repeated or without an id, and no rows give no rows.
+    Other columns are ignored, and a result replaces a kept column of its name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(counter.definition, counter.table, counter.lengths))
+    shared = docs.sparkSession.sparkContext.broadcast(replace(counter))
 
     def compute(texts: list[bytes]) -> Columns:
         return {"n_bytes": [len(text) for text in texts], "n_tokens": shared.value.count(texts)}
