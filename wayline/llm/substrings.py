@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wayline.llm.batches import Columns, list_array, map_batches, map_texts, store, whole_text
 from wayline.llm.buckets import BLOCK_ROWS, components_in_buckets
+from wayline.llm.sieve import sift
 from wayline.llm.words import NON_SPACE, Words, mix
 
 MIN_WORDS = 50
@@ -31,6 +32,7 @@ MAX_BANDS = 12
 
 _EXCERPT_SHARE = 0.8
 _SHINGLES_AT_ONCE = 4096
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 def tune_bands(similarity: float, recall: float, max_bands: int = MAX_BANDS) -> tuple[int, int]:
@@ -214,15 +216,19 @@ def remove_repeats(docs: DataFrame, **parameters: float) -> DataFrame:
 
     Repeats within one document stay. A null text becomes the empty one. Rows with the same id count as
     one document and each get their result; a row without an id neither keeps nor loses anything.
-    Texts of any length are read whole, other columns are ignored, and no documents give no rows.
+    Texts of any length are read whole, other columns are ignored, and no documents give no rows. Texts that lose
+    nothing skip the final join; see `wayline.llm.sieve`.
     """
     removals = find_repeats(docs, **parameters).groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_set(F.struct("first", "n_words"))).alias("stretches"), F.min("keeper").alias("keeper")
     )
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"), F.hash(whole_text()).alias("text_hash"))
+    removals = store(removals, "removals")
+    candidates, untouched = sift(docs.select("doc_id", whole_text().alias("text")), removals, "doc_id")
+    texts = candidates.select("doc_id", F.col("text").cast("binary"), F.hash("text").alias("text_hash"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(
-        texts.join(store(removals, "removals"), ["doc_id", "text_hash"], "left"),
+    rewritten = map_batches(
+        texts.join(removals, ["doc_id", "text_hash"], "left"),
         _rewrite,
-        f"doc_id {id_type}, text string, removed array<struct<start: int, end: int>>, repeats_doc_id {id_type}",
+        f"doc_id {id_type}, text string, removed {_SPANS}, repeats_doc_id {id_type}",
     )
+    return rewritten.unionByName(untouched.withColumn("removed", F.array().cast(_SPANS)), allowMissingColumns=True)
