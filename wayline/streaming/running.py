@@ -1,4 +1,4 @@
-"""Jobs that keep a running result per vehicle or trip, at a cost per trigger that does not grow with their age."""
+"""Jobs that keep a running result per vehicle or trip, without going over its past at every trigger."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ class RunningResultJob(StreamJob):
     The first files each micro-batch in `history` and has `summarize` reduce the time slices that it touches.
     That is batch work, so a key with a large share of the rows is spread over many tasks. The second streams the
     `summaries` through `stitch`, which finds each key's running result in Spark's state store, and hands
-    what changed to `publish`. Neither reads a slice that got no row, however many keys a trigger has.
+    what changed to `publish`. So the work follows the slices that got a row, however many keys a trigger has.
     """
 
     SUMMARIES: str
