@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows
 from tests.llm.texts import documents, prose, sql_result, table
 from wayline.llm import plans
-from wayline.llm.lexical import ShardLists, build_index, search
+from wayline.llm.lexical import LexicalIndex, ShardLists, build_index, search
 
 
 def terms_of(text):
@@ -63,6 +63,25 @@ def test_intervals_close_on_the_exact_members_ties_and_scores(weighted, k):
     assert sorted(zip(-scores, slots)) == [entry for entry in everyone[:k] if entry[0]]
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(IMPACTS, min_size=1, max_size=6), st.integers(1, 14), st.integers(0, 11), st.integers(0, 1))
+def test_a_bar_keeps_exactly_the_best_that_reach_or_tie_with_it(lists, k, place, above):
+    everyone = sorted((-sum(own.get(slot, 0) for own in lists), slot) for slot in range(12))
+    bar = max(1, above - everyone[place][0])
+    slots, scores = shard_of(lists, 12).best(np.arange(len(lists)), np.ones(len(lists), np.int64), k, bar)
+    assert sorted(zip(-scores, slots)) == [entry for entry in everyone[:k] if -entry[0] >= bar]
+
+
+def test_a_shard_that_cannot_reach_the_bar_is_left_after_its_rare_term():
+    lists = [{7: 500_000}, {slot: 400_000 + slot for slot in range(8, 5000)}]
+    n_read = []
+    for bar in (1, 50_450_000, 60_000_000):
+        shard = shard_of([*lists, {6: 500_000}], 5000)
+        slots, _ = shard.best(np.arange(3), np.array([100, 1, 10]), 5, bar)
+        n_read.append((len(slots), shard.n_read))
+    assert n_read == [(5, 4994), (0, 2), (0, 0)]
+
+
 def test_reading_stops_once_the_best_are_certain():
     impacts = {slot: 900_000 if slot % 1000 == 0 else 1000 + slot for slot in range(5000)}
     shard = shard_of([impacts, impacts], 5000)
@@ -80,6 +99,19 @@ def test_shards_and_blocks_do_not_change_the_result(strained, shard_bytes, block
     assert searched(strained, rows, queries, 7, shard_bytes, block_terms=block_terms) == brute_force(rows, queries, 7)
 
 
+def test_waves_over_a_saved_index_give_the_same_ranks_and_later_ties_still_win(strained, tmp_path):
+    rows = [(500 - i, prose(5 + i % 40, i) if i % 3 else "same old words") for i in range(240)] + [(1, "rare")]
+    queries = [(f"q{i}", prose(3 + 4 * i, i)) for i in range(8)] + [(None, "same words"), ("few", "rare"), ("no", "")]
+    docs = documents(strained, rows)
+    build_index(docs.repartitionByRange(7, docs["doc_id"].desc()), shard_bytes=2000).save(str(tmp_path))
+    index = LexicalIndex.load(strained, str(tmp_path))
+    sizes = [wave.count() for wave in index.waves(1, 3)]
+    assert len(sizes) == 3 and sum(sizes) == index.lists.count()
+    items = table(strained, queries, "item_id string, text string")
+    found = search(index, items, 4, block_terms=60, first_wave_parts=1, wave_growth=3)
+    assert sorted(map(tuple, found.collect()), key=repr) == brute_force(rows, queries, 4)
+
+
 @pytest.mark.parametrize(("rows", "queries"), [([], [("q", "a")]), ([(1, "a")], []), ([(1, None)], [("q", "a")])])
 def test_an_empty_side_gives_no_rows(spark, rows, queries):
     assert searched(spark, rows, queries, 3) == []

@@ -4,8 +4,11 @@ The index is cut into shards of documents, so even the commonest term is spread
 shard, each term has the list of its documents in falling order of impact, the part of a score that does not
 depend on the query. A search reads the lists of its terms from the front only. What has been read of a
 document is the lower end of its score, and the next impacts of the lists that have not shown it yet give the
-upper end. Reading goes on until the best documents, their ties and their scores are all certain. The best of
-all shards are then merged. Scores are integers, so neither the order of reading nor the shards change them.
+upper end. Reading goes on until the best documents, their ties and their scores are all certain.
+
+Shards are searched in waves of growing size. A query's k-th score so far is the bar for the next wave, whose
+shards give up a document as soon as its upper end falls below that. So the larger the index, the less of each
+shard is read, and most return nothing. Scores are integers, so neither shards nor waves change a result.
 """
 
 from __future__ import annotations
@@ -26,7 +29,11 @@ from wayline.llm.words import ALPHANUMERIC, Words, ranges
 
 SHARD_BYTES = 16 << 20
 BLOCK_TERMS = 100_000
+FIRST_WAVE_PARTS = 8
+WAVE_GROWTH = 16
 
+# A part is what one task indexed. Its number stands above this many bits in the numbers of its shards.
+_PART_SHIFT = 33
 _SLOT_BITS = 16
 _IMPACT_BITS = 20
 _MAX_IMPACT = (1 << _IMPACT_BITS) - 1
@@ -111,6 +118,26 @@ class LexicalIndex:
     lists: DataFrame
     n_docs: int
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Its size is written last, so an unfinished one cannot be loaded."""
+        self.lists.write.parquet(f"{path}/lists", compression="zstd")
+        size = self.lists.sparkSession.range(1, numPartitions=1).select(F.lit(self.n_docs).alias("n_docs"))
+        size.write.parquet(f"{path}/size")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LexicalIndex:
+        (n_docs,) = spark.read.parquet(f"{path}/size").first()
+        return cls(spark.read.schema(_LISTS).parquet(f"{path}/lists"), n_docs)
+
+    def waves(self, first_parts: int, growth: int) -> Iterator[DataFrame]:
+        """All `lists`, in one or more runs of whole shards. Each is a range, so its scan skips the other runs."""
+        (last_shard,) = self.lists.agg(F.max("shard")).first()
+        start, stop = 0, first_parts << _PART_SHIFT
+        while stop <= (last_shard or 0):
+            yield self.lists.where(F.col("shard").between(start, stop - 1))
+            start, stop = stop, stop * growth
+        yield self.lists.where(F.col("shard") >= start)
+
 
 def build_index(
     docs: DataFrame, *, k1_tenths: int = 12, b_percent: int = 25, shard_bytes: int = SHARD_BYTES
@@ -143,8 +170,8 @@ class ShardLists:
         self._slots, self._impacts = slots, np.append(impacts.astype(np.int64), 0)
         self._places = np.repeat(np.arange(len(sizes)) << _IMPACT_BITS, sizes) + _MAX_IMPACT - impacts
 
-    def best(self, lists: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The slots and exact scores of the `k` best documents above 0, for a positive weight on each of `lists`."""
+    def best(self, lists: np.ndarray, weights: np.ndarray, k: int, bar: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The slots and exact scores of the `k` best documents that reach `bar`, for positive weights on `lists`."""
         cursors, ends = self._bounds[lists], self._bounds[lists + 1]
         contenders, lower = np.arange(self.n_docs), np.zeros(self.n_docs, np.int64)
         is_contender = np.ones(self.n_docs, bool)
@@ -153,7 +180,7 @@ class ShardLists:
             fronts = np.where(cursors < ends, weights * self._impacts[cursors], 0)
             unread = np.full(self.n_docs, fronts.sum())
             np.subtract.at(unread, seen_slots, fronts[seen_in])
-            stays = _may_place(lower[contenders], lower[contenders] + unread[contenders], k)
+            stays = _may_place(lower[contenders], lower[contenders] + unread[contenders], k, bar)
             is_contender[contenders[~stays]] = False
             contenders = contenders[stays]
             if not unread[contenders].any():
@@ -163,7 +190,8 @@ class ShardLists:
             seen_in, seen_slots = seen_in[matters], seen_slots[matters]
             is_open = (fronts > 0) & (np.bincount(seen_in, minlength=len(lists)) < len(contenders))
             # Once only scores are in doubt, nothing is gained by pausing.
-            level = fronts[is_open].max() // _READ_TO_ONE_IN if len(contenders) > k else 0
+            is_chosen = len(contenders) <= k and lower[contenders].min() >= bar
+            level = 0 if is_chosen else fronts[is_open].max() // _READ_TO_ONE_IN
             floors = np.minimum(level // weights, _MAX_IMPACT)
             stops = np.searchsorted(self._places, (lists << _IMPACT_BITS) + _MAX_IMPACT - floors)
             depths = np.maximum(stops - cursors, 0) * is_open
@@ -178,13 +206,13 @@ class ShardLists:
             self.n_read += len(entries)
 
 
-def _may_place(lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
-    """Which score intervals can be above 0 and are not beaten for certain by `k` others. The earlier wins a tie."""
+def _may_place(lower: np.ndarray, upper: np.ndarray, k: int, bar: int) -> np.ndarray:
+    """Which score intervals can reach `bar` and are not beaten for certain by `k` others. The earlier wins a tie."""
     if len(lower) <= k:
-        return upper > 0
+        return upper >= bar
     kth = np.partition(lower, -k)[-k]
     last_placed = np.flatnonzero(lower == kth)[k - 1 - np.count_nonzero(lower > kth)]
-    return (upper > 0) & (upper >= kth + (np.arange(len(upper)) > last_placed))
+    return (upper >= bar) & (upper >= kth + (np.arange(len(upper)) > last_placed))
 
 
 def _search_shard(rows: pa.Table, k: int) -> pa.Table:
@@ -197,10 +225,11 @@ def _search_shard(rows: pa.Table, k: int) -> pa.Table:
     )
 
     queries = askers.flatten().field("item_id").dictionary_encode(null_encoding="encode")
-    numbers, weights = queries.indices.to_numpy(), askers.flatten().field("weight").to_numpy()
+    numbers = queries.indices.to_numpy()
+    weights, bars = (askers.flatten().field(name).to_numpy() for name in ("weight", "bar"))
     asked = askers.value_parent_indices().to_numpy().astype(np.int64)
     by_query = np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers)))[:-1]
-    found = [np.stack(shard.best(asked[own], weights[own], k)) for own in by_query]
+    found = [np.stack(shard.best(asked[own], weights[own], k, bars[own[0]])) for own in by_query]
     best, scores = np.hstack([np.zeros((2, 0), np.int64), *found])
     owners = np.repeat(np.arange(len(found)), [results.shape[1] for results in found])
     return pa.table({"item_id": queries.dictionary.take(owners), "doc_id": doc_ids[best], "score": scores})
@@ -212,7 +241,33 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("item_id", "text").distinct().select("item_id", term).groupBy("item_id", "term").count()
 
 
-def search(index: LexicalIndex, queries: DataFrame, k: int, *, block_terms: int = BLOCK_TERMS) -> DataFrame:
+def _asked_terms(weighted: DataFrame, n_blocks: int) -> DataFrame:
+    """The `askers` of each term in each block of queries, and a row by which every block asks for the directory."""
+    asked = weighted.groupBy("term", F.pmod(F.xxhash64("item_id"), n_blocks).alias("block")).agg(
+        F.collect_list(F.struct("item_id", "weight", "bar")).alias("askers")
+    )
+    blocks = weighted.sparkSession.range(n_blocks)
+    directories = blocks.select(F.lit(_DIRECTORY).alias("term"), F.col("id").alias("block"))
+    return store(asked.unionByName(directories, allowMissingColumns=True), "asked-terms")
+
+
+def _raised_bars(asked: DataFrame, last_placed: DataFrame) -> DataFrame:
+    """The weighted terms in `asked`, with the score of its `last_placed` document as each query's new bar."""
+    bars = last_placed.select(F.col("item_id").alias("placed_for"), "score")
+    weighted = asked.select("term", F.inline("askers"))
+    joined = weighted.join(bars, F.col("item_id").eqNullSafe(F.col("placed_for")), "left")
+    return joined.withColumn("bar", F.greatest("bar", "score"))
+
+
+def search(
+    index: LexicalIndex,
+    queries: DataFrame,
+    k: int,
+    *,
+    block_terms: int = BLOCK_TERMS,
+    first_wave_parts: int = FIRST_WAVE_PARTS,
+    wave_growth: int = WAVE_GROWTH,
+) -> DataFrame:
     """Each query's `k` best documents with a score above 0: `item_id`, `rank` from 1, `doc_id` and `score`.
 
     `queries` has `item_id` and `text`, of any length; other columns are ignored. A score adds, for each of a
@@ -221,28 +276,37 @@ def search(index: LexicalIndex, queries: DataFrame, k: int, *, block_terms: int
     id like any other. A query without terms finds nothing, and an empty side gives no rows.
 
     A task meets one shard with one block of queries that has about `block_terms` terms. Only the lists of
-    those terms are shuffled, and neither queries nor lists pass through the driver.
+    those terms are shuffled, and neither queries nor lists pass through the driver. The first wave takes what
+    `first_wave_parts` tasks indexed, and each further one brings the total to `wave_growth` times as much.
     """
     if k < 1:
         raise ValueError("k must be 1 at least.")
-    spark = queries.sparkSession
-    prepare_workers(spark)
+    if first_wave_parts < 1 or wave_growth < 2:
+        raise ValueError("Waves must begin with 1 part at least, and grow.")
+    prepare_workers(queries.sparkSession)
     terms = store(_query_terms(queries), "query-terms")
     n_blocks = max(1, math.ceil(terms.count() / block_terms))
 
     frequencies = index.lists.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("n_docs").alias("n_docs"))
     rarity = F.floor(1000 * F.ln((2.0 * index.n_docs + 2) / (2 * F.col("n_docs") + 1)))
     weighted = terms.join(frequencies, "term").withColumn("weight", rarity * F.col("count")).where("weight > 0")
-    asked = weighted.groupBy("term", F.pmod(F.xxhash64("item_id"), n_blocks).alias("block")).agg(
-        F.collect_list(F.struct("item_id", "weight")).alias("askers")
-    )
-    directories = spark.range(n_blocks).select(F.lit(_DIRECTORY).alias("term"), F.col("id").alias("block"))
-    asked = store(asked.unionByName(directories, allowMissingColumns=True), "asked-terms")
+    asked = _asked_terms(weighted.withColumn("bar", F.lit(1).cast("bigint")), n_blocks)
+    layout = StructType([queries.schema["item_id"]]).add("doc_id", "long").add("score", "long").toNullable()
 
     def search_shard(rows: pa.Table) -> pa.Table:
         return _search_shard(rows, k)
 
-    layout = StructType([queries.schema["item_id"]]).add("doc_id", "long").add("score", "long").toNullable()
-    found = index.lists.join(asked, "term").groupBy("shard", "block").applyInArrow(search_shard, layout)
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+    def found_in(wave: DataFrame, asked: DataFrame) -> DataFrame:
+        return wave.join(asked, "term").groupBy("shard", "block").applyInArrow(search_shard, layout)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
+        return found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+
+    first, *later = index.waves(first_wave_parts, wave_growth)
+    best = ranked(found_in(first, asked))
+    for wave in later:
+        best = store(best, "best-so-far")
+        asked = _asked_terms(_raised_bars(asked, best.where(F.col("rank") == k)), n_blocks)
+        best = ranked(best.drop("rank").unionByName(found_in(wave, asked)))
+    return best
