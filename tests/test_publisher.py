@@ -8,6 +8,8 @@ import time
 from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.building import at, frame, message, messages, values, vehicle
 from wayline.cli import main
@@ -15,7 +17,7 @@ from wayline.schemas import MESSAGES
 from wayline.sources.indexes import FolderIndex
 from wayline.sources.topics import FolderTopic
 from wayline.sources.windows import STATUS_COUNTS, WindowTable
-from wayline.streaming.publisher import TickPublisher
+from wayline.streaming.publisher import Completeness, TickPublisher
 from wayline.streaming.replay import deliver, deliver_one
 
 DOCUMENT = ("window_end", "current_status", "count", "first_tick", "last_tick", "n_ticks", "is_complete")
@@ -65,6 +67,33 @@ def test_publications_are_right_after_every_batch_and_a_failed_one_is_made_up_fo
     assert {row[0] for row in stored[1]} - {row[0] for row in stored[2]}, "no window was withdrawn"
 
 
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 50), st.integers(0, 20)), max_size=30))
+def test_no_message_within_the_declared_disorder_falls_before_the_complete_time(steps):
+    rule, clocks, reached, promises = Completeness(3, disorder_seconds=20), Counter(), {}, []
+    for partition, ahead, back in steps:
+        promises.append(rule.complete_until(reached))
+        clocks[partition] += ahead
+        micros = (1_000 + clocks[partition] - back) * 10**6
+        assert micros >= promises[-1]
+        reached[partition] = max(micros, reached.get(partition, micros))
+    assert promises == sorted(promises)
+
+
+def test_an_unheard_partition_holds_windows_open_until_it_speaks_or_patience_ends(narrow, tmp_path):
+    index = FolderIndex(narrow, f"{tmp_path}/index")
+    rule = Completeness(n_partitions=2, disorder_seconds=10, patience_seconds=1_000)
+    job = TickPublisher(narrow, str(tmp_path), index, at(5_000), completeness=rule)
+    steps = [
+        ([(1, 0, "A"), (700, 0, "A")], [(1, False), (1, False)]),
+        ([(2, 1, "A"), (35, 1, "A")], [(2, True), (2, False)]),
+        ([(1_040, 0, "A")], [(2, True), (2, True)]),
+        ([(3, 1, "A")], [(3, True), (3, True)]),
+    ]
+    for number, (sent, wanted) in enumerate(steps):
+        deliver_one(job, _messages(narrow, sent), f"{tmp_path}/inbox", number)
+        assert [row[1:] for row in values(index.read(), "window_end", "count", "is_complete")[:2]] == wanted
+
+
 def test_a_late_message_and_a_silent_tick_republish_only_their_neighbourhood(narrow, tmp_path):
     index = FolderIndex(narrow, f"{tmp_path}/index")
     job = TickPublisher(narrow, str(tmp_path), index, at(12_000))

@@ -29,7 +29,7 @@ from wayline.streaming.consumer import Consumer, ConsumerConfig
 from wayline.streaming.job import DEFAULT_INTERVAL, Startable, wait_for
 from wayline.streaming.paths import DistanceTracker, GeofenceWatcher, Zone
 from wayline.streaming.producer import CapturePublisher
-from wayline.streaming.publisher import DEFAULT_TICK_SECONDS, TickPublisher
+from wayline.streaming.publisher import DEFAULT_TICK_SECONDS, Completeness, TickPublisher
 from wayline.streaming.trajectories import TrajectoryIndexer
 from wayline.streaming.vehicles import SessionTracker
 
@@ -88,7 +88,8 @@ def _consume(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Publish the newest closed status window at every tick of the clock, and correct it for late messages."""
-    publisher = TickPublisher(_session(args), args.work, _index(args, args.index), tick_seconds=args.tick_seconds)
+    index, rule = _index(args, args.index), Completeness(args.partitions, args.disorder_seconds, args.patience_seconds)
+    publisher = TickPublisher(_session(args), args.work, index, tick_seconds=args.tick_seconds, completeness=rule)
     _follow_topic(publisher, args, f"{args.tick_seconds} seconds")
 
 
@@ -238,6 +239,9 @@ def build_parser() -> argparse.ArgumentParser:
     board = command(_board, topic="source", positions="Parquet table of positions", index="target", work=_WORK_HELP)
     publish = command(_publish, topic="source", index="target", work=_WORK_HELP)
     publish.add_argument("--tick-seconds", type=int, default=DEFAULT_TICK_SECONDS, help="(default: %(default)s)")
+    publish.add_argument("--partitions", type=int, default=0, help="no window is complete before this many are read")
+    publish.add_argument("--disorder-seconds", type=int, default=0, help="how far a partition's times may step back")
+    publish.add_argument("--patience-seconds", type=int, help="how far to wait for a partition that trails the rest")
     measure = command(_measure, topic="source", index="target", work=_WORK_HELP)
     sessions = command(_sessions, topic="source", work=_WORK_HELP)
     geofence = command(_geofence, topic="source", work=_WORK_HELP)

@@ -17,10 +17,13 @@ from wayline.scratch import new_folder
 from wayline.sources import dataset
 from wayline.sources.indexes import DOC_ID, FolderIndex
 from wayline.streaming.consumer import Consumer, ConsumerConfig, PositionIndexer, StatusCounter, VisitCounter
-from wayline.streaming.publisher import DEFAULT_TICK_SECONDS, TickPublisher
+from wayline.streaming.publisher import DEFAULT_TICK_SECONDS, Completeness, TickPublisher
 from wayline.streaming.replay import deliver, replay_topic
 from wayline.streaming.trajectories import TrajectoryIndexer
 
+# How long a publisher's clock goes on after the topic's last message.
+RUN_ON_SECONDS = 120
+
 
 def stream_positions_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the topic into typed position documents, and return the index."""
@@ -79,12 +82,17 @@ STREAM_LATEST_WINDOW_TO_INDEX_SQL = LATEST_CLOSED_WINDOW_SQL
 
 
 def _published_backlog(
-    spark: SparkSession, data_dir: str, out_dir: str, tick_seconds: int, run_on_seconds: int
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    tick_seconds: int,
+    run_on_seconds: int,
+    completeness: Completeness = Completeness(),
 ) -> TickPublisher:
     """Run a publisher whose clock is already past the whole topic, and whose odd partitions come after the even."""
     clock = plus_seconds(dataset.topic_clock(spark, data_dir), run_on_seconds)
     index = FolderIndex(spark, f"{out_dir}/window_index")
-    publisher = TickPublisher(spark, out_dir, index, clock, tick_seconds, REPLAY_SLICE_SECONDS)
+    publisher = TickPublisher(spark, out_dir, index, clock, tick_seconds, REPLAY_SLICE_SECONDS, completeness)
     topic, is_even = dataset.topic_messages(spark, data_dir), F.col("msg_partition") % 2 == 0
     deliver(publisher, [topic.where(is_even), topic.where(~is_even)], f"{out_dir}/inbox")
     return publisher
@@ -95,7 +103,7 @@ def stream_clock_publications(
     data_dir: str,
     out_dir: str | None = None,
     tick_seconds: int = DEFAULT_TICK_SECONDS,
-    run_on_seconds: int = 120,
+    run_on_seconds: int = RUN_ON_SECONDS,
 ) -> DataFrame:
     """Publish the newest closed window at every tick of the topic's clock, and return when each was published."""
     out_dir = out_dir or new_folder(spark, "tick-stream")
@@ -114,6 +122,30 @@ FROM counts JOIN published USING (window_end) GROUP BY ALL
 """
 
 
+def stream_window_completeness(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    disorder_seconds: int = 60,
+    patience_seconds: int = 600,
+) -> DataFrame:
+    """Which published windows can be relied on, and which may still get reports from a slow or unordered partition."""
+    out_dir = out_dir or new_folder(spark, "tick-stream")
+    completeness = Completeness(disorder_seconds=disorder_seconds, patience_seconds=patience_seconds)
+    publisher = _published_backlog(spark, data_dir, out_dir, DEFAULT_TICK_SECONDS, RUN_ON_SECONDS, completeness)
+    windows = publisher.index.read().groupBy(*activity.WINDOW_BOUNDS, "first_tick", "is_complete")
+    return windows.agg(F.sum("count").alias("n_reports"))
+
+
+STREAM_WINDOW_COMPLETENESS_SQL = f"""
+WITH reached AS (SELECT epoch_us(max(msg_time)) AS micros FROM topic_messages GROUP BY msg_partition),
+complete AS (SELECT greatest(min(micros), max(micros) - 600 * 1000000) - 60 * 1000000 AS micros FROM reached)
+SELECT window_start, window_end, first_tick, epoch_us(window_end) <= micros AS is_complete,
+       sum(count)::BIGINT AS n_reports
+FROM ({STREAM_CLOCK_PUBLICATIONS_SQL}), complete GROUP BY ALL
+"""
+
+
 def stream_partition_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far the published counts have come in each partition of the topic, and which partitions hold them back."""
     out_dir = out_dir or new_folder(spark, "tick-stream")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +32,40 @@ class Mark(NamedTuple):
     complete_micros: int
 
 
+@dataclass(frozen=True)
+class Completeness:
+    """What is known of a topic, to tell from the times in its partitions how far it has been read in full.
+
+    A partition cannot be seen to lag before its first message, so `n_partitions` says how many there are, numbered
+    from 0. Record times may step back by `disorder_seconds` within a partition. One that trails the foremost by more
+    than `patience_seconds` is taken to be idle and is not waited for beyond that; by default it is, for ever.
+    """
+
+    n_partitions: int = 0
+    disorder_seconds: int = 0
+    patience_seconds: int | None = None
+
+    def __post_init__(self) -> None:
+        if min(self.n_partitions, self.disorder_seconds, self.patience_seconds or 0) < 0:
+            raise ValueError("Neither the number of partitions nor a length of time can be negative.")
+
+    def complete_until(self, reached: Mapping[int, int]) -> int:
+        """The time before which no more messages are expected, given each partition's greatest, in microseconds."""
+        times = [*reached.values(), *(0 for partition in range(self.n_partitions) if partition not in reached)] or [0]
+        slowest = min(times)
+        if self.patience_seconds is not None:
+            slowest = max(slowest, max(times) - self.patience_seconds * MICROS_PER_SECOND)
+        return slowest - self.disorder_seconds * MICROS_PER_SECOND
+
+
 class TickPublisher(StatusCounter):
     """A `StatusCounter` that publishes at every multiple of `tick_seconds`, and notes when it published what.
 
     Each document has its `first_tick`, `last_tick` and `n_ticks`, as if every tick had seen all messages older
     than itself. Ticks that passed while the job was stopped or busy are made up for. Messages that come after
     their ticks, from a backlog or a lagging partition, correct the documents that they bear on, and a window
-    that they show was never the newest is withdrawn. A window `is_complete` once every partition of the topic
-    has been read up to its end.
+    that they show was never the newest is withdrawn. A window `is_complete` once `completeness` expects no more
+    messages for it. One that comes all the same is still counted.
 
     Two journals tie the counting to the timer. `counted` has, per micro-batch, the periods that it changed
     and how far each partition has come. `marks` has the `Mark` of each publication. A tick republishes only the
@@ -57,9 +85,11 @@ class TickPublisher(StatusCounter):
         clock: Clock | None = None,
         tick_seconds: int = DEFAULT_TICK_SECONDS,
         period_seconds: int = DEFAULT_SLICE_SECONDS,
+        completeness: Completeness = Completeness(),
     ) -> None:
         super().__init__(spark, work_dir, index, clock, "published_counts", period_seconds)
         self.tick_seconds = tick_seconds
+        self.completeness = completeness
         self.counted = Journal(spark, f"{work_dir}/counted")
         self.marks = Journal(spark, f"{work_dir}/marks")
 
@@ -97,7 +127,8 @@ class TickPublisher(StatusCounter):
         last = Mark(**self.marks.read(number)) if number >= 0 else None
         now = self.now()
         tick = now - now % (self.tick_seconds * MICROS_PER_SECOND)
-        complete = min(self.counted.read(batch_id)["reached"].values(), default=0)
+        reached = {int(partition): micros for partition, micros in self.counted.read(batch_id)["reached"].items()}
+        complete = self.completeness.complete_until(reached)
         mark = Mark(batch_id, max(tick, last.tick_micros) if last else tick, complete)
         if mark != last:
             periods = self.windows.periods
