@@ -1,4 +1,4 @@
-"""The stateful steps of the live map against drawing every line anew. Dictionaries stand in for Spark's store."""
+"""The stateful steps of the live map against drawing every line anew, on dictionaries and on Spark's store."""
 
 from __future__ import annotations
 
@@ -7,8 +7,13 @@ from itertools import groupby
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.building import at, message, messages, place, values, vehicle
 from tests.stores import Store
+from wayline.functions.times import DAY, HOUR
+from wayline.sources.indexes import FolderIndex
 from wayline.streaming.line_state import ChunkDrawer, LineJoiner
+from wayline.streaming.replay import deliver_one
+from wayline.streaming.trajectories import TrajectoryIndexer
 
 GAP = 10
 
@@ -51,3 +56,30 @@ def test_a_punctual_point_reads_no_older_points_and_writes_only_the_open_chunk()
     assert live.drawer.accesses["read", "points"] == 0 and live.joiner.accesses["write", "chunks"] == 100
     assert live.add([(1, 0, -5.0)])[0][1][:3] == [0, -5, 3]
     assert live.drawer.accesses["read", "points"] == 1 and live.joiner.accesses["write", "chunks"] == 101
+
+
+def test_a_settled_day_frees_its_state_keeps_its_lines_and_loses_no_report(narrow, tmp_path):
+    index = FolderIndex(narrow, f"{tmp_path}/index")
+    job = TrajectoryIndexer(narrow, str(tmp_path), index, settle_seconds=HOUR)
+
+    def send(number, *fixes):
+        rows = [
+            message("update", vehicle(updated_at=at(made).isoformat(), **place(made % 1_000)), sent, msg_offset=made)
+            for made, sent in fixes
+        ]
+        deliver_one(job, messages(narrow, rows), f"{tmp_path}/inbox", number)
+        return values(index.read(), "start_time", "n_vertices")
+
+    def days_held(step, name):
+        stored = narrow.read.format("statestore").options(operatorId=step, stateVarName=name).load(job.checkpoint_dir())
+        return {day for (day,) in values(stored, "key.day")}
+
+    midnight = 16 * HOUR
+    assert send(0, (0, 0), (20, 20), (midnight, midnight + HOUR - 1)) == [(at(0), 2)]
+    lines = send(1, (10, midnight + HOUR), (midnight + 10, midnight + HOUR))
+    assert lines == [(at(0), 3), (at(midnight), 2)]
+    # The record times of these lie behind the watermark.
+    assert send(2, (5, 5), (6, midnight), (midnight + 5, midnight + 5)) == [(at(0), 3), (at(midnight), 3)]
+    assert values(job.overdue.read(), "report_time", "msg_offset") == [(at(5), 5), (at(6), 6)]
+    for variable in [(0, "spans"), (0, "chunks"), (1, "chunk"), (1, "points")]:
+        assert days_held(*variable) == {at(midnight).timestamp() // DAY}

@@ -14,6 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline import schemas
+from wayline.functions.times import HOUR
 from wayline.jobs import distances, producer
 from wayline.jobs.tables import PositionsTable
 from wayline.jobs.trajectories import TRAJECTORY_ORDER, index_trajectories, redraw_trajectories
@@ -154,7 +155,9 @@ def _redraw(args: argparse.Namespace) -> None:
 
 def _trace(args: argparse.Namespace) -> None:
     """Keep the map's lines current in an index as reports arrive on the topic."""
-    _follow_topic(TrajectoryIndexer(_session(args), args.work, _index(args, args.index)), args, args.every)
+    settle_seconds = None if args.settle_hours is None else args.settle_hours * HOUR
+    indexer = TrajectoryIndexer(_session(args), args.work, _index(args, args.index), settle_seconds=settle_seconds)
+    _follow_topic(indexer, args, args.every)
 
 
 def _replay(args: argparse.Namespace) -> None:
@@ -236,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
         _consume, topic="source", position_index="target for reports", window_index="target for counts", work=_WORK_HELP
     )
     trace = command(_trace, topic="source", index="target", work=_WORK_HELP)
+    trace.add_argument("--settle-hours", type=int, help="free a day's state this long after its end (default: never)")
     board = command(_board, topic="source", positions="Parquet table of positions", index="target", work=_WORK_HELP)
     publish = command(_publish, topic="source", index="target", work=_WORK_HELP)
     publish.add_argument("--tick-seconds", type=int, default=DEFAULT_TICK_SECONDS, help="(default: %(default)s)")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.times import plus_seconds
+from wayline.functions.times import HOUR, plus_seconds
 from wayline.operators import activity
 from wayline.operators.documents import split_coordinates, trajectory_rows
 from wayline.plans import sql_parts as sql
@@ -189,6 +189,31 @@ FROM lines WHERE len(vertices) >= 2
 """
 
 
+def stream_overdue_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settle_seconds: int = HOUR
+) -> DataFrame:
+    """Draw the live map with days that settle, and return the reports that came too late for their day's lines."""
+    out_dir = out_dir or new_folder(spark, "trajectory-stream")
+    index = FolderIndex(spark, f"{out_dir}/trajectory_index")
+    indexer = TrajectoryIndexer(spark, out_dir, index, settle_seconds=settle_seconds)
+    replay_topic(indexer, spark, data_dir, out_dir)
+    return indexer.overdue.read()
+
+
+# A replay brings the topic in two halves of its time span, and the first settles days for the second.
+STREAM_OVERDUE_REPORTS_SQL = f"""
+WITH {sql.CHANGES},
+span AS (SELECT epoch_us(min(msg_time)) AS low, epoch_us(max(msg_time)) + 1 AS high FROM topic_messages),
+points AS (
+    SELECT *, coalesce(updated_at, msg_time) AS report_time, epoch_us(msg_time) < low + (high - low) // 2 AS is_early
+    FROM topic_reports, span WHERE id IS NOT NULL AND {sql.HAS_POINT})
+SELECT id, trip, report_time, longitude, latitude, {sql.REPORT_KEY}
+FROM points
+WHERE NOT is_early AND ({sql.slot("report_time", 86_400)} + 1) * 86400000 + 3600000
+                       <= (SELECT max(epoch_us(msg_time)) // 1000 FROM points WHERE is_early)
+"""
+
+
 def stream_consumer_fanout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all three outputs together, and count the rows and reports that each has stored."""
     out_dir = out_dir or new_folder(spark, "consumer")

@@ -4,6 +4,9 @@
 many tasks. Only the newest chunk, the open tail, changes while a vehicle is punctual. `LineJoiner` strings a
 trajectory's chunks together wherever no gap parts them. Times are microseconds since the epoch.
 
+A day can be made to settle some time after its end. Timers then free all that both steps hold of it. Its lines
+can no longer be redrawn, so a point that still comes is overdue, and is passed through both steps on its own.
+
 The steps are sent to the workers by value, so they import nothing of this library.
 """
 
@@ -15,12 +18,21 @@ from struct import calcsize, iter_unpack, pack, unpack, unpack_from
 
 from pyspark import cloudpickle
 from pyspark.sql import Row
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 
 CHUNKS = "id string, trip string, day int, slice bigint, start_time bigint, end_time bigint, vertices binary"
-LINES = "id string, trip string, day int, start_time bigint, end_time bigint, coordinates array<array<double>>"
+LINES = """
+    id string, trip string, day int, start_time bigint, end_time bigint, coordinates array<array<double>>,
+    overdue_report array<bigint>
+"""
 
 _TRAJECTORY = ("id", "trip", "day")
+_DAY_MILLIS = 86_400_000
 
 # A point is its place in the path order and then its vertex, so points sort as tuples.
 _POINT = "<qiqidd"
@@ -42,44 +54,86 @@ def _strung(chunks: Iterable[bytes]) -> bytes:
     return bytes(line)
 
 
-class ChunkDrawer(StatefulProcessor):
+def _line(key: tuple, start_time: int, end_time: int, coordinates: list, overdue_report: list | None = None) -> Row:
+    span = {"start_time": start_time, "end_time": end_time}
+    return Row(**dict(zip(_TRAJECTORY, key)), **span, coordinates=coordinates, overdue_report=overdue_report)
+
+
+class _DailyStep(StatefulProcessor):
+    """Clears a key's `variables` once the watermark is `settle_millis` past the end of its day, or never."""
+
+    handle: StatefulProcessorHandle
+    variables: tuple
+
+    def __init__(self, settle_millis: int | None = None) -> None:
+        self.settle_millis = settle_millis
+
+    def _settles_at(self, key: tuple) -> int:
+        return (key[_TRAJECTORY.index("day")] + 1) * _DAY_MILLIS + self.settle_millis
+
+    def is_settled(self, key: tuple, timers: TimerValues) -> bool:
+        return self.settle_millis is not None and self._settles_at(key) <= timers.getCurrentWatermarkInMs()
+
+    def clear_when_settled(self, key: tuple) -> None:
+        if self.settle_millis is not None:
+            self.handle.registerTimer(self._settles_at(key))
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        for variable in self.variables:
+            variable.clear()
+        return iter(())
+
+
+class ChunkDrawer(_DailyStep):
     """Gives a row of `CHUNKS` for each slice that gets points, which are the last columns of its rows.
 
     A point that follows the slice's last one extends the chunk and is only appended to the stored points.
-    Those are read only when a point comes late, to draw that one chunk anew.
+    Those are read only when a point comes late, to draw that one chunk anew. The row of a settled day has
+    its overdue points in place of vertices.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.chunk = handle.getValueState("chunk", "start_time bigint, last_point binary, vertices binary")
         self.points = handle.getListState("points", "points binary")
+        self.handle, self.variables = handle, (self.chunk, self.points)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         points = sorted({tuple(row)[-_POINT_FIELDS:] for row in rows})
         arriving = b"".join(pack(_POINT, *point) for point in points)
+        named = dict(zip((*_TRAJECTORY, "slice"), key))
+        if self.is_settled(key, timerValues):
+            yield Row(**named, start_time=points[0][0], end_time=points[-1][0], vertices=arriving)
+            return
         start_time, last_point, vertices = self.chunk.get() or (points[0][0], None, b"")
-        if last_point and points[0] <= unpack(_POINT, last_point):
+        if not last_point:
+            self.clear_when_settled(key)
+        elif points[0] <= unpack(_POINT, last_point):
             points = sorted({*points, *(point for (some,) in self.points.get() for point in iter_unpack(_POINT, some))})
             start_time, vertices = points[0][0], b""
         vertices = _strung([vertices, *(pack(_VERTEX, *point[-2:]) for point in points)])
         self.points.appendValue((arriving,))
         self.chunk.update((start_time, pack(_POINT, *points[-1]), vertices))
-        named = dict(zip((*_TRAJECTORY, "slice"), key))
         yield Row(**named, start_time=start_time, end_time=points[-1][0], vertices=vertices)
 
 
-class LineJoiner(StatefulProcessor):
+class LineJoiner(_DailyStep):
     """Gives a row of `LINES` for each line of two or more vertices in which a chunk changed.
 
     A late point can join two lines or move a line's start. Each start that this does away with gets a row
-    without coordinates. Finished chunks are stored apart and never written again unless they change.
+    without coordinates. Finished chunks are stored apart and never written again unless they change. An
+    overdue point gets a row with its one vertex, and its partition, offset and place as `overdue_report`.
     """
 
-    def __init__(self, max_gap_micros: int) -> None:
+    def __init__(self, max_gap_micros: int, settle_millis: int | None = None) -> None:
+        super().__init__(settle_millis)
         self.max_gap_micros = max_gap_micros
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.spans = handle.getValueState("spans", "spans binary")
         self.chunks = handle.getMapState("chunks", "slice bigint", "vertices binary")
+        self.handle, self.variables = handle, (self.spans, self.chunks)
 
     def _lines(self, spans: Spans) -> dict[int, list[int]]:
         """The slices of each line, by the time at which it starts."""
@@ -91,7 +145,14 @@ class LineJoiner(StatefulProcessor):
         return lines
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        if self.is_settled(key, timerValues):
+            for row in rows:
+                for time, *report, longitude, latitude in iter_unpack(_POINT, row.vertices):
+                    yield _line(key, time, time, [[longitude, latitude]], report)
+            return
         (packed,) = self.spans.get() or (b"",)
+        if not packed:
+            self.clear_when_settled(key)
         spans = {slice: (start_time, end_time) for slice, start_time, end_time in iter_unpack(_SPAN, packed)}
         old_starts, changed = self._lines(spans).keys(), {}
         for row in rows:
@@ -99,16 +160,16 @@ class LineJoiner(StatefulProcessor):
             self.chunks.updateValue((row.slice,), (row.vertices,))
         self.spans.update((b"".join(pack(_SPAN, slice, *span) for slice, span in spans.items()),))
 
-        lines, trajectory = self._lines(spans), dict(zip(_TRAJECTORY, key))
+        lines = self._lines(spans)
         for start_time in old_starts - lines.keys():
-            yield Row(**trajectory, start_time=start_time, end_time=start_time, coordinates=[])
+            yield _line(key, start_time, start_time, [])
         for start_time, slices in lines.items():
             if changed.keys().isdisjoint(slices):
                 continue
             vertices = _strung(changed.get(slice) or self.chunks.getValue((slice,))[0] for slice in slices)
             if len(vertices) > _VERTEX_BYTES:
                 coordinates = [list(vertex) for vertex in iter_unpack(_VERTEX, vertices)]
-                yield Row(**trajectory, start_time=start_time, end_time=spans[slices[-1]][1], coordinates=coordinates)
+                yield _line(key, start_time, spans[slices[-1]][1], coordinates)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,8 @@ from wayline.operators.maps import TRAJECTORY
 from wayline.operators.messages import positions
 from wayline.operators.reports import COORDINATES, located
 from wayline.schemas import REPORT_KEY
+from wayline.scratch import cached
+from wayline.sources.folders import BatchFolder
 from wayline.sources.indexes import Index
 from wayline.streaming.job import StreamJob
 from wayline.streaming.line_state import CHUNKS, LINES, ChunkDrawer, LineJoiner
@@ -23,16 +25,42 @@ class TrajectoryIndexer(StreamJob):
     store (see `wayline.streaming.line_state`), which knows what each point changes, however late it is. So a
     trigger writes the lines that changed and removes those that are superseded, and reads neither a table nor
     the index.
+
+    That state grows for ever, unless days are told to settle: once an earlier batch has had a point with a record
+    time `settle_seconds` past a day's end, its lines are final and its state is freed. Reports that come for it
+    after that leave the index alone and are kept in `overdue`. Choose this before the first start, and for good.
+    """
+
+    OVERDUE = """
+        id string, trip string, report_time timestamp, longitude double, latitude double,
+        msg_partition int, msg_offset bigint, item_pos int
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str, index: Index, max_gap_seconds: int = 300) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        index: Index,
+        max_gap_seconds: int = 300,
+        settle_seconds: int | None = None,
+    ) -> None:
+        if settle_seconds is not None and settle_seconds < 0:
+            raise ValueError("A day cannot settle before it has ended.")
         super().__init__(spark, work_dir)
         self.index = index
         self.max_gap_seconds = max_gap_seconds
+        self.settle_seconds = settle_seconds
+        self.overdue = BatchFolder(spark, f"{work_dir}/overdue", self.OVERDUE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        reports = located(positions(stream, ["id", "trip", "updated_at", *COORDINATES]), "id")
+        time_mode, settle_millis = "None", None
+        if self.settle_seconds is not None:
+            # The column goes no further, so the watermark drives the timers and Spark drops no row behind it.
+            reports = reports.withWatermark("msg_time", "0 seconds")
+            time_mode, settle_millis = "EventTime", 1_000 * self.settle_seconds
         # A slice is no longer than the greatest gap, so no line ends inside one.
-        points = located(positions(stream, ["id", "trip", "updated_at", *COORDINATES]), "id").select(
+        points = reports.select(
             "id",
             "trip",
             slot_number("report_time", DAY).cast("int").alias("day"),
@@ -42,11 +70,33 @@ class TrajectoryIndexer(StreamJob):
             "longitude",
             "latitude",
         )
-        chunks = points.groupBy(*TRAJECTORY, "slice").transformWithState(ChunkDrawer(), CHUNKS, "Append", "None")
-        joiner = LineJoiner(self.max_gap_seconds * MICROS_PER_SECOND)
-        return chunks.groupBy(*TRAJECTORY).transformWithState(joiner, LINES, "Append", "None")
+        drawer, joiner = ChunkDrawer(settle_millis), LineJoiner(self.max_gap_seconds * MICROS_PER_SECOND, settle_millis)
+        chunks = points.groupBy(*TRAJECTORY, "slice").transformWithState(drawer, CHUNKS, "Append", time_mode)
+        return chunks.groupBy(*TRAJECTORY).transformWithState(joiner, LINES, "Append", time_mode)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.settle_seconds is None:
+            return self._draw(batch)
+        with cached(batch) as changes:
+            self._draw(changes.where(F.isnull("overdue_report")))
+            self._set_aside(changes.where(F.isnotnull("overdue_report")), batch_id)
+
+    def _set_aside(self, points: DataFrame, batch_id: int) -> None:
+        vertex, report = F.col("coordinates")[0], F.col("overdue_report")
+        reports = points.select(
+            "id",
+            "trip",
+            F.timestamp_micros("start_time").alias("report_time"),
+            vertex[0].alias("longitude"),
+            vertex[1].alias("latitude"),
+            report[0].cast("int").alias("msg_partition"),
+            report[1].alias("msg_offset"),
+            report[2].cast("int").alias("item_pos"),
+        )
+        if not reports.isEmpty():
+            self.overdue.write(reports, batch_id)
+
+    def _draw(self, batch: DataFrame) -> None:
         last = F.try_element_at("coordinates", F.lit(-1))
         lines = batch.select(
             "id",
