@@ -8,7 +8,7 @@ from tests.building import message, messages, values, vehicle
 from wayline.schemas import MESSAGES
 from wayline.sources import folders
 from wayline.streaming.consumer import VisitCounter
-from wayline.streaming.replay import deliver
+from wayline.streaming.replay import deliver, deliver_one
 
 
 def _visits(spark, *trips):
@@ -48,3 +48,30 @@ def test_the_view_follows_each_batch_and_the_timer_exports_it(narrow, tmp_path):
         for query in queries:
             query.stop()
     assert values(job.exports.latest(), "_c0", "_c3") == [("a", "2")]
+
+
+def test_updates_hold_only_what_changed_and_add_up_to_the_table_after_every_tick(narrow, tmp_path):
+    odd = [None, "", " a", "a,b", 'say "x"', "back\\", "two\nlines", "three\r\nmore\rlines", "#", "null"]
+    deliveries = [[f"old{n}" for n in range(50)], [*odd, "old1"], ["", "old1"], ["old1"], ["new"]]
+    for number, trips in enumerate(deliveries):
+        job = VisitCounter(narrow, str(tmp_path), whole_every=4)
+        if number == 2:
+            job.tick = lambda: None
+        deliver_one(job, _visits(narrow, *trips), f"{tmp_path}/inbox", number)
+        if number != 2:
+            assert values(job.exported(), *job.read().columns) == values(job.read(), *job.read().columns)
+
+    assert (job.exports.batches(), job.updates.batches()) == ([0, 4], [1, 3])
+    assert narrow.read.text(job.updates.batch_path(3)).count() == 3
+    assert values(job.changes(1, 3), "batch_id", "trip", "count") == [(2, "", 2), (2, "old1", 3), (3, "old1", 4)]
+    assert job.changes(4, 4).isEmpty()
+
+
+def test_the_table_is_exported_whole_where_the_changes_may_have_expired(narrow, tmp_path):
+    session = narrow.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.streaming.minBatchesToRetain", "1")
+    job = VisitCounter(session, str(tmp_path), whole_every=100)
+    assert job.exported().isEmpty()
+    deliver(job, [_visits(session, "a"), _visits(session, "b")], f"{tmp_path}/inbox")
+    assert (job.exports.batches(), job.updates.batches()) == ([0, 1], [])

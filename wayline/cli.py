@@ -83,7 +83,8 @@ def _flush(args: argparse.Namespace) -> None:
 
 def _consume(args: argparse.Namespace) -> None:
     """Index positions, export visit counts and publish status windows from the topic."""
-    config = ConsumerConfig(args.work, _index(args, args.position_index), _index(args, args.window_index))
+    indexes = _index(args, args.position_index), _index(args, args.window_index)
+    config = ConsumerConfig(args.work, *indexes, whole_export_every=args.whole_export_every)
     _follow_topic(Consumer(_session(args), config), args, args.every)
 
 
@@ -238,6 +239,13 @@ def build_parser() -> argparse.ArgumentParser:
     consume = command(
         _consume, topic="source", position_index="target for reports", window_index="target for counts", work=_WORK_HELP
     )
+    consume.add_argument(
+        "--whole-export-every",
+        type=int,
+        default=1,
+        metavar="BATCHES",
+        help="export all visit counts only once in this many micro-batches, and the changed ones in between",
+    )
     trace = command(_trace, topic="source", index="target", work=_WORK_HELP)
     trace.add_argument("--settle-hours", type=int, help="free a day's state this long after its end (default: never)")
     board = command(_board, topic="source", positions="Parquet table of positions", index="target", work=_WORK_HELP)

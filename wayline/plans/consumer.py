@@ -56,6 +56,17 @@ WITH {sql.CHANGES} SELECT trip, longitude, latitude, count(*) AS count FROM topi
 """
 
 
+def stream_visit_count_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the visit counts whole once and then only their changes, and return the counts that the files give."""
+    out_dir, n_deliveries = out_dir or new_folder(spark, "visit-stream"), 3
+    counter = VisitCounter(spark, out_dir, whole_every=n_deliveries)
+    replay_topic(counter, spark, data_dir, out_dir, n_deliveries)
+    return counter.exported()
+
+
+STREAM_VISIT_COUNT_UPDATES_SQL = STREAM_VISIT_COUNTS_TO_CSV_SQL
+
+
 def stream_status_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a live table of reports per status and sliding window, and return it."""
     out_dir = out_dir or new_folder(spark, "status-stream")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.sources import numbered
 from wayline.sources.folders import BATCH, FILE_STREAM_OPTIONS, BatchFolder, arrow_uri
 
+POINT_COUNTS = "trip string, longitude double, latitude double, count bigint"
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _CAPTURE_AND_SEGMENT = r"([^/]+)/(?:(\d+)\.sse|[^/]*)$"
 
@@ -41,6 +45,13 @@ def point_exports(spark: SparkSession, path: str) -> BatchFolder:
     return BatchFolder(spark, path, format="csv", options=_POINT_FILE_OPTIONS)
 
 
+def read_point_counts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows of `POINT_COUNTS` in folders that `point_exports` wrote. For others, use `read_point_lines`."""
+    # While null is spelt as no trip is, a missing field reads as null and a quoted empty one as the empty trip.
+    options = {"nullValue": uuid.uuid4().hex, "multiLine": "true", "lineSep": "\n", **_POINT_FILE_OPTIONS}
+    return spark.read.schema(POINT_COUNTS).options(mode="FAILFAST", **options).csv(paths)
+
+
 def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the point files under `path`, as in `schemas.POINT_LINES`.
 

@@ -13,8 +13,8 @@ from wayline.operators.activity import Clock
 from wayline.operators.documents import live_position_documents, with_doc_id
 from wayline.operators.point_files import POINT
 from wayline.scratch import cached
-from wayline.sources.files import point_exports
-from wayline.sources.folders import BatchFolder
+from wayline.sources.files import POINT_COUNTS, point_exports, read_point_counts
+from wayline.sources.folders import BatchFolder, no_rows
 from wayline.sources.indexes import Index
 from wayline.sources.windows import STATUS_COUNTS, STATUS_WINDOW, WindowTable
 from wayline.streaming.job import DEFAULT_INTERVAL, DEFAULT_SLICE_SECONDS, StreamJob, start_together
@@ -44,23 +44,54 @@ class VisitCounter(LiveTableJob):
     Each task copies its own bucket of the state to a file, so an export needs no shuffle, and a slow one
     does not hold up the counting. It is a folder under `exports` with the number of the last micro-batch
     in it. While nothing new is counted, the last export stays the current one.
+
+    The table only grows, so a long-running job may export it whole just once in `whole_every` micro-batches.
+    The ticks in between write the counts that changed, in the same layout, to a folder under `updates`. Of a
+    point's lines in the last export and the updates after it, the greatest count holds; see `exported`.
     """
 
-    STATE = "trip string, longitude double, latitude double, count bigint"
+    STATE = POINT_COUNTS
 
-    def __init__(self, spark: SparkSession, work_dir: str, view: str = "visit_counts") -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, view: str = "visit_counts", whole_every: int = 1) -> None:
         super().__init__(spark, work_dir, view)
+        self.whole_every = whole_every
         self.exports = point_exports(spark, f"{work_dir}/exports")
+        self.updates = point_exports(spark, f"{work_dir}/updates")
+        self._last_whole, *later = self._current_exports()
+        self._last_written = max(later, default=self._last_whole)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return activity.visit_counts(messages.positions(stream, POINT))
 
     def tick(self) -> None:
         batch_id = self.commits.newest()
-        if batch_id >= 0 and not self.exports.has(batch_id):
-            self.exports.write(self.state(batch_id), batch_id)
+        if batch_id > self._last_written:
+            self._export(batch_id)
         super().tick()
 
+    def _export(self, batch_id: int) -> None:
+        is_due = self._last_whole < 0 or batch_id - self._last_whole >= self.whole_every
+        if is_due or not self.has_changes(self._last_written):
+            self._last_whole = self.exports.write(self.state(batch_id), batch_id)
+        else:
+            self.updates.write(self.changes(self._last_written, batch_id).drop("batch_id"), batch_id)
+        self._last_written = batch_id
+
+    def _current_exports(self) -> list[int]:
+        """The number of the last whole export, or -1, and then those of the updates after it."""
+        # In this order, a writer that overtakes the listing cannot leave a gap between the two.
+        updates = self.updates.batches()
+        whole = max(self.exports.batches(), default=-1)
+        return [whole, *(number for number in updates if number > whole)]
+
+    def exported(self) -> DataFrame:
+        """The counts as of the last tick, from the CSV files alone."""
+        whole, *later = self._current_exports()
+        if whole < 0:
+            return no_rows(self.spark, self.STATE)
+        lines = read_point_counts(self.spark, [self.exports.batch_path(whole), *map(self.updates.batch_path, later)])
+        return lines.groupBy(*POINT).agg(F.max("count").alias("count"))
+
 
 class StatusCounter(LiveTableJob):
     """Counts reports per status in sliding windows. No report is too late to be counted.
@@ -121,6 +152,7 @@ class ConsumerConfig:
     window_index: Index
     clock: Clock | None = None
     period_seconds: int = DEFAULT_SLICE_SECONDS
+    whole_export_every: int = 1
 
 
 class Consumer:
@@ -128,7 +160,7 @@ class Consumer:
 
     def __init__(self, spark: SparkSession, config: ConsumerConfig) -> None:
         self.positions = PositionIndexer(spark, f"{config.work_dir}/positions", config.position_index)
-        self.visits = VisitCounter(spark, f"{config.work_dir}/visits")
+        self.visits = VisitCounter(spark, f"{config.work_dir}/visits", whole_every=config.whole_export_every)
         self.statuses = StatusCounter(
             spark,
             f"{config.work_dir}/statuses",

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from wayline.sources.folders import Numbering, no_rows
 from wayline.streaming.job import StreamJob
 
+_RETAINED_BATCHES_SETTING = "spark.sql.streaming.minBatchesToRetain"
+_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 class _AfterEachBatch(StreamingQueryListener):
     """Calls `action` whenever `query` has committed a micro-batch, for as long as it runs."""
@@ -62,11 +66,29 @@ class LiveTableJob(StreamJob):
         batch_id = self.commits.newest() if batch_id is None else batch_id
         if batch_id < 0:
             return no_rows(self.spark, self.STATE)
-        stored = self.spark.read.format("statestore").option("batchId", batch_id).load(self.checkpoint_dir())
+        return self._stored(batchId=batch_id)
+
+    def changes(self, after: int, until: int) -> DataFrame:
+        """The rows of `STATE` that the micro-batches after one and up to another wrote, each with its `batch_id`.
+
+        This reads the store's log of changes alone, so it costs what those batches changed, however large the table.
+        """
+        if until <= after:
+            return no_rows(self.spark, f"{self.STATE}, batch_id bigint")
+        return self._stored("batch_id", readChangeFeed=True, changeStartBatchId=after + 1, changeEndBatchId=until)
+
+    def has_changes(self, after: int) -> bool:
+        """Whether the store logs its changes, and those `after` a micro-batch are far from expiring."""
+        settings = self.spark.conf
+        is_logged = "RocksDB" not in settings.get(_PROVIDER_SETTING) or settings.get(_CHANGELOG_SETTING) == "true"
+        return is_logged and self.commits.newest() - after <= int(settings.get(_RETAINED_BATCHES_SETTING)) // 2
+
+    def _stored(self, *more_columns: str, **options: int) -> DataFrame:
+        stored = self.spark.read.format("statestore").options(**options).load(self.checkpoint_dir())
         # Spark names the stored aggregates by their functions, so two can share a name. A cast goes by position.
         fields, n_keys = StructType.fromDDL(self.STATE), len(stored.schema["key"].dataType)
         named = {"key": stored.key.cast(fields[:n_keys]), "value": stored.value.cast(fields[n_keys:])}
-        return stored.withColumns(named).select("key.*", "value.*")
+        return stored.withColumns(named).select("key.*", "value.*", *more_columns)
 
     def read(self) -> DataFrame:
         return self.state()
