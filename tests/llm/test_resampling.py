@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.texts import documents, prose, stored, table
 from wayline.llm import plans
-from wayline.llm.resampling import HeadVocabulary, draw, importance_weights, resample
+from wayline.llm.resampling import FeatureCounts, HeadVocabulary, draw, importance_weights, resample
 
 COLUMNS = ("doc_id", "n_features", "weight", "score", "rank")
 
@@ -67,6 +67,28 @@ def test_empty_sides(spark, rows, targets):
     assert drawn(spark, rows, targets, 100) == brute_force(rows, targets, 100)
 
 
+def test_loads_that_are_counted_apart_weigh_as_the_whole_corpus_does(spark):
+    rows, targets = [(i, prose(30, i % 40)) for i in range(60)], [prose(50, 3)]
+    first, second = documents(spark, rows[:25]), documents(spark, rows[25:])
+    head = HeadVocabulary.for_corpus(first)
+    corpus = FeatureCounts.of(first, head) + FeatureCounts.of(second, head)
+    target = FeatureCounts.of(table(spark, [targets], "text string"), head)
+    weights = importance_weights(second, target, head, corpus=corpus).select("doc_id", "weight")
+    assert dict(weights.collect()) == {id: weight for id, _, weight, *_ in brute_force(rows, targets, 0) if id >= 25}
+    with pytest.raises(ValueError, match="buckets"):
+        importance_weights(second, target, HeadVocabulary.of(head.table, 7), corpus=corpus)
+
+
+@pytest.mark.parametrize(("percent", "base"), [(0, 0), (5, 0), (5, 2**62), (100, 0)])
+def test_ranking_only_the_top_loses_none_of_the_draw(spark, percent, base):
+    rows = [(i % 2500, 19 + i % 7, base + i % 2500 % 3) for i in range(6000)]
+    weights = spark.createDataFrame(rows, "doc_id bigint, n_words bigint, weight bigint")
+    result = draw(weights, percent, seed=1).collect()
+    eligible = sorted((-row.score, row.doc_id) for row in result if row.n_words >= 20)
+    ranked = sorted((row.rank, (-row.score, row.doc_id)) for row in result if row.rank)
+    assert len(result) == len(rows) and ranked == list(enumerate(eligible[: len(eligible) * percent // 100], 1))
+
+
 def test_the_documents_like_the_target_are_drawn_unchanged(spark):
     rows = [(i, prose(40, i) if i % 10 else f"{i} " + "tide and wind and rain " * 8) for i in range(100)]
     docs, target = documents(spark, rows), table(spark, [("tide and wind and rain " * 2000,)], "text string")

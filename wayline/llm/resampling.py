@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from wayline.llm import frequent
 from wayline.llm.batches import SLICE_BYTES, Columns, map_batches, map_texts, quoted, runs_within, store, whole_text
 from wayline.llm.frequent import MAX_KEY_BYTES, Keys, StringTable, string_keys
+from wayline.llm.sieve import sift
 from wayline.llm.words import ALPHANUMERIC, Words
 from wayline.operators.ordered import Sequences, running_count
 
@@ -38,6 +39,9 @@ MIN_WORDS = 20
 _SCALE = 1000
 _MIN_PIECE_ROWS = 200
 
+# Spark's quantile sketch misplaces a value by one in this many rows at most.
+_SKETCH_ACCURACY = 1000
+
 
 def _carry_table(n_bytes: int, byte_no: int) -> list[int]:
     zeros = bytes(n_bytes)
@@ -169,8 +173,27 @@ def _gains(source: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(_SCALE * math.log(ratio)) for ratio in ratios.tolist()], np.int64)
 
 
+@dataclass(frozen=True)
+class FeatureCounts:
+    """The exact `totals` of a corpus by bucket. Those of its parts add up, so a new load is counted alone."""
+
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, docs: DataFrame, head: HeadVocabulary) -> FeatureCounts:
+        return cls(_bucket_totals(docs, docs.sparkSession.sparkContext.broadcast(head)))
+
+    def __add__(self, other: FeatureCounts) -> FeatureCounts:
+        return FeatureCounts(self.totals + other.totals)
+
+
 def importance_weights(
-    docs: DataFrame, target: DataFrame, head: HeadVocabulary | None = None, *, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    target: DataFrame | FeatureCounts,
+    head: HeadVocabulary | None = None,
+    *,
+    corpus: FeatureCounts | None = None,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The `keep` columns of each row, its `n_words` and `n_features`, and its log importance `weight` in thousandths.
 
@@ -178,10 +201,17 @@ def importance_weights(
     repeated features counting again. Words are runs of digits, letters and non-ASCII characters, with A-Z
     as lower case. A null or empty text has weight 0. An empty target is taken as even over the buckets, and
     no documents give no rows. Other columns are ignored, and a result replaces a kept column of its name.
+
+    Where `docs` are one part of a corpus, or are weighed against several targets, pass the counts of the
+    whole `corpus`. Then `docs` are read once and not twice, and the weights of all parts are comparable.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(head or HeadVocabulary.for_corpus(docs))
-    gains = context.broadcast(np.append(_gains(_bucket_totals(docs, shared), _bucket_totals(target, shared)), 0))
+    sides = (corpus or docs, target)
+    totals = [side.totals if isinstance(side, FeatureCounts) else _bucket_totals(side, shared) for side in sides]
+    if any(len(side) != shared.value.n_buckets for side in totals):
+        raise ValueError("The counts were made with another number of buckets than the head has.")
+    gains = context.broadcast(np.append(_gains(*totals), 0))
 
     def compute(texts: list[bytes]) -> Columns:
         words = Words.of(texts, ALPHANUMERIC)
@@ -202,12 +232,23 @@ def _gumbel_noise(seed: int) -> Column:
     return F.floor(-_SCALE * F.ln(-F.ln(uniform)))
 
 
+def _contenders(entries: DataFrame, percent: int) -> tuple[int, Column]:
+    """How many of `entries` are drawn, and a test that all of those pass and few others."""
+    eligible, share = entries.where("is_eligible"), min(1.0, percent / 100 + 2 / _SKETCH_ACCURACY)
+    n_eligible, cutoff = eligible.agg(F.count("*"), F.percentile_approx("lack", share, _SKETCH_ACCURACY)).first()
+    n_drawn, is_near = n_eligible * percent // 100, F.col("lack") <= (cutoff or 0)
+    # The sketch works in doubles, so it can round a huge score to the wrong side.
+    has_all = eligible.where(is_near).count() >= n_drawn
+    return n_drawn, F.coalesce(F.col("is_eligible") & (is_near if has_all else F.lit(True)), F.lit(False))
+
+
 def draw(weights: DataFrame, percent: int, *, seed: int, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows of `importance_weights` with their noisy `score`, and a `rank` from 1 for those that are drawn.
 
     Of the documents with `min_words` or more, the `percent` with the highest scores are drawn, rounded down.
     Ties go to the smaller `doc_id`, and repeated rows take consecutive ranks. A row without an id has no
-    score and takes no part. The ranking is spread over all tasks, and a rerun gives the same draw.
+    score and takes no part. Only the rows at or near the top are shuffled to be ranked, by all tasks, and a
+    rerun gives the same draw.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie between 0 and 100.")
@@ -220,14 +261,20 @@ def draw(weights: DataFrame, percent: int, *, seed: int, min_words: int = MIN_WO
         F.monotonically_increasing_id().alias("row_no"),
     )
     entries = store(entries, "importance-scores")
-    n_drawn = entries.where("is_eligible").count() * percent // 100
-    queue = Sequences.of(entries, ["is_eligible"], ["lack", "doc_id", "row_no"], min_piece_rows=_MIN_PIECE_ROWS)
-    rank = F.when(F.col("is_eligible") & (F.col("place") <= n_drawn), F.col("place"))
-    return queue.add(place=running_count()).rows.select("row.*", (-F.col("lack")).alias("score"), rank.alias("rank"))
+    n_drawn, contends = _contenders(entries, percent)
+    order = ["lack", "doc_id", "row_no"]
+    queue = Sequences.of(entries.where(contends), ["is_eligible"], order, min_piece_rows=_MIN_PIECE_ROWS)
+    placed = queue.add(place=running_count()).rows.unionByName(entries.where(~contends), allowMissingColumns=True)
+    rank = F.when(F.col("place") <= n_drawn, F.col("place"))
+    return placed.select("row.*", (-F.col("lack")).alias("score"), rank.alias("rank"))
 
 
 def resample(docs: DataFrame, target: DataFrame, percent: int, *, seed: int, min_words: int = MIN_WORDS) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `doc_id` is drawn; see `importance_weights` and `draw`."""
+    """The rows of `docs`, unchanged, whose `doc_id` is drawn; see `importance_weights` and `draw`.
+
+    The texts pass through `wayline.llm.sieve`, so that few of those not drawn are shuffled.
+    """
     ranked = draw(importance_weights(docs, target), percent, seed=seed, min_words=min_words)
     drawn = store(ranked.where(F.isnotnull("rank")).select("doc_id"), "drawn")
-    return docs.join(drawn, docs["doc_id"] == drawn["doc_id"], "left_semi")
+    likely = sift(docs, drawn, "doc_id").candidates
+    return likely.join(drawn, likely["doc_id"] == drawn["doc_id"], "left_semi")
