@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import groupby
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,7 +12,7 @@ from tests.building import at, message, messages, place, values, vehicle
 from tests.stores import Store
 from wayline.functions.times import DAY, HOUR
 from wayline.sources.indexes import FolderIndex
-from wayline.streaming.line_state import ChunkDrawer, LineJoiner
+from wayline.streaming.line_state import ChunkDrawer, LineJoiner, bundled
 from wayline.streaming.replay import deliver_one
 from wayline.streaming.trajectories import TrajectoryIndexer
 
@@ -83,3 +84,57 @@ def test_a_settled_day_frees_its_state_keeps_its_lines_and_loses_no_report(narro
     assert values(job.overdue.read(), "report_time", "msg_offset") == [(at(5), 5), (at(6), 6)]
     for variable in [(0, "spans"), (0, "chunks"), (1, "chunk"), (1, "points")]:
         assert days_held(*variable) == {at(midnight).timestamp() // DAY}
+
+
+class _BundledMap:
+    """Like `_Map`, with slices that are longer than a gap and points that come in bundles."""
+
+    ROWS = pa.schema(
+        {"id": "string", "trip": "string", "day": "int32", "slice": "int32", "time": "int64"}
+        | {"partition": "int32", "offset": "int64", "item": "int32", "x": "double", "y": "double"}
+    )
+
+    def __init__(self) -> None:
+        self.drawer, self.joiner, self.lines = Store(ChunkDrawer(max_gap_micros=GAP)), Store(LineJoiner(GAP)), {}
+
+    def add(self, points):
+        rows = [("v", None, 0, time // (5 * GAP), time, 0, offset, 0, x, 0.0) for time, offset, x in points]
+        table = pa.Table.from_pylist([dict(zip(self.ROWS.names, row)) for row in rows], self.ROWS)
+        batches = bundled(table.to_batches(max_chunksize=2), rows_at_once=3)
+        bundles = [tuple(bundle.values()) for batch in batches for bundle in batch.to_pylist()]
+        self.written = list(self.joiner.run(list(self.drawer.run(bundles, 4)), 3))
+        for line in self.written:
+            self.lines[line.start_time] = (line.end_time, [x for x, _ in line.coordinates])
+        return {start: line for start, line in self.lines.items() if line[1]}
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(-30, 70), st.sampled_from([0.0, -0.0, 1.0, 2.0])), max_size=6), max_size=6))
+def test_lines_that_end_inside_a_slice_are_exact_after_every_batch(batches):
+    live, so_far = _BundledMap(), []
+    for batch in batches:
+        points = [(time, (len(so_far) + n) * 7 % 37, x) for n, (time, x) in enumerate(batch)]
+        assert live.add(points + so_far[:1]) == _drawn_anew(so_far + points)
+        so_far += points
+
+
+def test_a_point_writes_only_its_own_line_of_a_slice_and_leaves_no_absorbed_chunk():
+    live = _BundledMap()
+    live.add([(0, 0, 0.0), (1, 0, 1.0), (20, 0, 2.0), (21, 0, 3.0), (40, 0, 4.0), (41, 0, 5.0)])
+    for time, start_time in [(42, 40), (2, 0)]:
+        live.add([(time, 0, 6.0)])
+        assert [line.start_time for line in live.written] == [start_time]
+    assert live.add([(11, 0, 7.0)]) == {0: (21, [0, 1, 6, 7, 2, 3]), 40: (42, [4, 5, 6])}
+    assert set(live.joiner.held["chunks", ("v", None, 0)]) == {(0,), (40,)}
+
+
+def test_a_backlog_costs_the_state_a_write_per_hour_and_not_per_few_points(narrow, tmp_path):
+    index = FolderIndex(narrow, f"{tmp_path}/index")
+    job = TrajectoryIndexer(narrow, str(tmp_path), index, settle_seconds=HOUR)
+    times = [time for time in range(0, 2 * HOUR, 20) if not 600 < time < 1_200]
+    rows = [message("update", vehicle(**place(time)), time, msg_offset=time) for time in times]
+    deliver_one(job, messages(narrow, rows), f"{tmp_path}/inbox", 0)
+    assert values(index.read(), "start_time", "n_vertices") == [(at(0), 31), (at(1_200), 300)]
+    stored = narrow.read.format("statestore")
+    for step, name, n_entries in [(1, "chunk", 2), (1, "points", 2), (0, "chunks", 3)]:
+        assert stored.options(operatorId=step, stateVarName=name).load(job.checkpoint_dir()).count() == n_entries

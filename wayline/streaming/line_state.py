@@ -1,8 +1,11 @@
 """The two stateful steps that turn points into lines as they arrive.
 
-`ChunkDrawer` keeps a chunk of vertices for each short slice of a trajectory, so a busy trajectory is ordered by
-many tasks. Only the newest chunk, the open tail, changes while a vehicle is punctual. `LineJoiner` strings a
-trajectory's chunks together wherever no gap parts them. Times are microseconds since the epoch.
+`ChunkDrawer` draws each slice of a trajectory's day apart, so a busy trajectory is ordered by many tasks. It cuts
+a slice into chunks at its gaps. Only the newest chunk, the open tail, changes while a vehicle is punctual.
+`LineJoiner` strings a trajectory's chunks together wherever no gap parts them. Times are microseconds since the epoch.
+
+Spark hands a step its rows one value at a time, and each use of the state is a call to the JVM. Both cost far more
+than drawing a point. So a slice's points travel as one row, made by `bundled`, and a slice holds many of them.
 
 A day can be made to settle some time after its end. Timers then free all that both steps hold of it. Its lines
 can no longer be redrawn, so a point that still comes is overdue, and is passed through both steps on its own.
@@ -14,8 +17,13 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from math import inf
 from struct import calcsize, iter_unpack, pack, unpack, unpack_from
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import (
@@ -25,13 +33,15 @@ from pyspark.sql.streaming.stateful_processor import (
     TimerValues,
 )
 
-CHUNKS = "id string, trip string, day int, slice bigint, start_time bigint, end_time bigint, vertices binary"
+BUNDLES = "id string, trip string, day int, slice int, points binary"
+CHUNKS = "id string, trip string, day int, start_time bigint, end_time bigint, vertices binary"
 LINES = """
     id string, trip string, day int, start_time bigint, end_time bigint, coordinates array<array<double>>,
     overdue_report array<bigint>
 """
 
 _TRAJECTORY = ("id", "trip", "day")
+_SLICE = (*_TRAJECTORY, "slice")
 _DAY_MILLIS = 86_400_000
 
 # A point is its place in the path order and then its vertex, so points sort as tuples.
@@ -39,9 +49,40 @@ _POINT = "<qiqidd"
 _POINT_FIELDS = 6
 _VERTEX = "<dd"
 _VERTEX_BYTES = calcsize(_VERTEX)
-_SPAN = "<qqq"
+_SPAN = "<qq"
+
+# When each chunk ends, by the time at which it starts.
+Spans = dict[int, int]
+
+
+def _bundles(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    fields = [values.combine_chunks().to_numpy() for values in rows.columns[-_POINT_FIELDS:]]
+    packed = np.rec.fromarrays(fields, formats=[f"<{code}" for code in _POINT[1:]])
+    points = pa.Array.from_buffers(pa.binary(packed.itemsize), len(packed), [None, pa.py_buffer(packed)])
+    keyed = rows.select(_SLICE).append_column("point", points.cast(pa.binary()))
+    slices = keyed.group_by(_SLICE, use_threads=False).aggregate([("point", "list")])
+    return slices.select(_SLICE).append_column("points", pc.binary_join(slices["point_list"], b"")).to_batches()
+
+
+def bundled(batches: Iterable[pa.RecordBatch], rows_at_once: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """For `mapInArrow`: rows that end in a point become a row of `BUNDLES` per slice.
+
+    A task takes about `rows_at_once` at a time. If it has more, a slice can get several bundles.
+    """
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= rows_at_once:
+            yield from _bundles(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield from _bundles(held)
 
-Spans = dict[int, tuple[int, int]]
+
+def _points_of(row: Row) -> Iterable[tuple]:
+    return iter_unpack(_POINT, row[-1]) if isinstance(row[-1], bytes) else [row[-_POINT_FIELDS:]]
 
 
 def _strung(chunks: Iterable[bytes]) -> bytes:
@@ -54,7 +95,12 @@ def _strung(chunks: Iterable[bytes]) -> bytes:
     return bytes(line)
 
 
-def _line(key: tuple, start_time: int, end_time: int, coordinates: list, overdue_report: list | None = None) -> Row:
+def _chunk(key: tuple, start_time: int, end_time: int, vertices: bytes) -> Row:
+    return Row(**dict(zip(_TRAJECTORY, key)), start_time=start_time, end_time=end_time, vertices=vertices)
+
+
+def _line(key: tuple, start_time: int, end_time: int, coordinates: tuple, overdue_report: list | None = None) -> Row:
+    """The `coordinates` are tuples, since Spark would copy lists number by number."""
     span = {"start_time": start_time, "end_time": end_time}
     return Row(**dict(zip(_TRAJECTORY, key)), **span, coordinates=coordinates, overdue_report=overdue_report)
 
@@ -87,35 +133,51 @@ class _DailyStep(StatefulProcessor):
 
 
 class ChunkDrawer(_DailyStep):
-    """Gives a row of `CHUNKS` for each slice that gets points, which are the last columns of its rows.
+    """Gives a row of `CHUNKS` for each chunk that gets points. Its rows end in a bundle, or in one point's columns.
 
-    A point that follows the slice's last one extends the chunk and is only appended to the stored points.
-    Those are read only when a point comes late, to draw that one chunk anew. The row of a settled day has
-    its overdue points in place of vertices.
+    Points that follow the slice's last one extend the open chunk or begin the next, and are only appended to the
+    stored points. Those are read only when a point comes late, to draw that one slice anew. A slice of a settled
+    day gets one row, which has its overdue points in place of vertices.
     """
 
+    def __init__(self, settle_millis: int | None = None, max_gap_micros: float = inf) -> None:
+        super().__init__(settle_millis)
+        self.max_gap_micros = max_gap_micros
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.chunk = handle.getValueState("chunk", "start_time bigint, last_point binary, vertices binary")
         self.points = handle.getListState("points", "points binary")
         self.handle, self.variables = handle, (self.chunk, self.points)
 
+    def _cut(self, points: list[tuple]) -> list[list[tuple]]:
+        """Ordered `points` in runs without a gap."""
+        cuts = [n for n in range(1, len(points)) if points[n][0] - points[n - 1][0] > self.max_gap_micros]
+        return [points[start:end] for start, end in zip([0, *cuts], [*cuts, None])]
+
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        points = sorted({tuple(row)[-_POINT_FIELDS:] for row in rows})
+        fresh = {point for row in rows for point in _points_of(row)}
+        points = sorted(fresh)
         arriving = b"".join(pack(_POINT, *point) for point in points)
-        named = dict(zip((*_TRAJECTORY, "slice"), key))
         if self.is_settled(key, timerValues):
-            yield Row(**named, start_time=points[0][0], end_time=points[-1][0], vertices=arriving)
+            yield _chunk(key, points[0][0], points[-1][0], arriving)
             return
-        start_time, last_point, vertices = self.chunk.get() or (points[0][0], None, b"")
+        start_time, last_point, vertices = self.chunk.get() or (None, None, b"")
         if not last_point:
             self.clear_when_settled(key)
-        elif points[0] <= unpack(_POINT, last_point):
+        elif points[0] <= (last := unpack(_POINT, last_point)):
             points = sorted({*points, *(point for (some,) in self.points.get() for point in iter_unpack(_POINT, some))})
-            start_time, vertices = points[0][0], b""
-        vertices = _strung([vertices, *(pack(_VERTEX, *point[-2:]) for point in points)])
+            vertices = b""
+        elif points[0][0] - last[0] > self.max_gap_micros:
+            vertices = b""
+        for n, run in enumerate(self._cut(points)):
+            if n or not vertices:
+                start_time, vertices = run[0][0], b""
+            places = groupby(point[-2:] for point in run)
+            vertices = _strung([vertices, b"".join(pack(_VERTEX, *place) for place, _ in places)])
+            if not fresh.isdisjoint(run):
+                yield _chunk(key, start_time, run[-1][0], vertices)
         self.points.appendValue((arriving,))
         self.chunk.update((start_time, pack(_POINT, *points[-1]), vertices))
-        yield Row(**named, start_time=start_time, end_time=points[-1][0], vertices=vertices)
 
 
 class LineJoiner(_DailyStep):
@@ -132,44 +194,53 @@ class LineJoiner(_DailyStep):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.spans = handle.getValueState("spans", "spans binary")
-        self.chunks = handle.getMapState("chunks", "slice bigint", "vertices binary")
+        self.chunks = handle.getMapState("chunks", "start_time bigint", "vertices binary")
         self.handle, self.variables = handle, (self.spans, self.chunks)
 
     def _lines(self, spans: Spans) -> dict[int, list[int]]:
-        """The slices of each line, by the time at which it starts."""
-        lines, slices = {}, []
-        for slice, (start_time, _) in sorted(spans.items()):
-            if not slices or start_time - spans[slices[-1]][1] > self.max_gap_micros:
-                slices = lines[start_time] = []
-            slices.append(slice)
+        """The starts of each line's chunks, by the time at which it starts."""
+        lines, starts = {}, []
+        for start in sorted(spans):
+            if not starts or start - spans[starts[-1]] > self.max_gap_micros:
+                starts = lines[start] = []
+            starts.append(start)
         return lines
 
+    def _drop_absorbed(self, spans: Spans) -> None:
+        """Chunks only grow, so one that starts within another has become part of it."""
+        reached = -inf
+        for start, end in sorted(spans.items()):
+            if start <= reached:
+                del spans[start]
+                self.chunks.removeKey((start,))
+            reached = max(reached, end)
+
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         if self.is_settled(key, timerValues):
             for row in rows:
                 for time, *report, longitude, latitude in iter_unpack(_POINT, row.vertices):
-                    yield _line(key, time, time, [[longitude, latitude]], report)
+                    yield _line(key, time, time, ((longitude, latitude),), report)
             return
         (packed,) = self.spans.get() or (b"",)
         if not packed:
             self.clear_when_settled(key)
-        spans = {slice: (start_time, end_time) for slice, start_time, end_time in iter_unpack(_SPAN, packed)}
+        spans = dict(iter_unpack(_SPAN, packed))
         old_starts, changed = self._lines(spans).keys(), {}
         for row in rows:
-            spans[row.slice], changed[row.slice] = (row.start_time, row.end_time), row.vertices
-            self.chunks.updateValue((row.slice,), (row.vertices,))
-        self.spans.update((b"".join(pack(_SPAN, slice, *span) for slice, span in spans.items()),))
+            spans[row.start_time], changed[row.start_time] = row.end_time, row.vertices
+            self.chunks.updateValue((row.start_time,), (row.vertices,))
+        self._drop_absorbed(spans)
+        self.spans.update((b"".join(pack(_SPAN, *span) for span in spans.items()),))
 
         lines = self._lines(spans)
         for start_time in old_starts - lines.keys():
-            yield _line(key, start_time, start_time, [])
-        for start_time, slices in lines.items():
-            if changed.keys().isdisjoint(slices):
+            yield _line(key, start_time, start_time, ())
+        for start_time, starts in lines.items():
+            if changed.keys().isdisjoint(starts):
                 continue
-            vertices = _strung(changed.get(slice) or self.chunks.getValue((slice,))[0] for slice in slices)
+            vertices = _strung(changed.get(start) or self.chunks.getValue((start,))[0] for start in starts)
             if len(vertices) > _VERTEX_BYTES:
-                coordinates = [list(vertex) for vertex in iter_unpack(_VERTEX, vertices)]
-                yield _line(key, start_time, spans[slices[-1]][1], coordinates)
+                yield _line(key, start_time, spans[starts[-1]], tuple(iter_unpack(_VERTEX, vertices)))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.times import DAY, MICROS_PER_SECOND, slot_number
+from wayline.functions.times import DAY, MICROS_PER_SECOND, hour_of_day, slot_number
 from wayline.operators.documents import with_doc_id
 from wayline.operators.maps import TRAJECTORY
 from wayline.operators.messages import positions
@@ -15,7 +15,7 @@ from wayline.scratch import cached
 from wayline.sources.folders import BatchFolder
 from wayline.sources.indexes import Index
 from wayline.streaming.job import StreamJob
-from wayline.streaming.line_state import CHUNKS, LINES, ChunkDrawer, LineJoiner
+from wayline.streaming.line_state import BUNDLES, CHUNKS, LINES, ChunkDrawer, LineJoiner, bundled
 
 
 class TrajectoryIndexer(StreamJob):
@@ -59,19 +59,21 @@ class TrajectoryIndexer(StreamJob):
             # The column goes no further, so the watermark drives the timers and Spark drops no row behind it.
             reports = reports.withWatermark("msg_time", "0 seconds")
             time_mode, settle_millis = "EventTime", 1_000 * self.settle_seconds
-        # A slice is no longer than the greatest gap, so no line ends inside one.
         points = reports.select(
             "id",
             "trip",
             slot_number("report_time", DAY).cast("int").alias("day"),
-            slot_number("report_time", self.max_gap_seconds).alias("slice"),
+            hour_of_day("report_time").alias("slice"),
             F.unix_micros("report_time").alias("time"),
             *REPORT_KEY,
             "longitude",
             "latitude",
         )
-        drawer, joiner = ChunkDrawer(settle_millis), LineJoiner(self.max_gap_seconds * MICROS_PER_SECOND, settle_millis)
-        chunks = points.groupBy(*TRAJECTORY, "slice").transformWithState(drawer, CHUNKS, "Append", time_mode)
+        # The points of a slice meet before they are bundled, however the topic has spread them.
+        bundles = points.repartition(*TRAJECTORY, "slice").mapInArrow(bundled, BUNDLES)
+        max_gap_micros = self.max_gap_seconds * MICROS_PER_SECOND
+        drawer, joiner = ChunkDrawer(settle_millis, max_gap_micros), LineJoiner(max_gap_micros, settle_millis)
+        chunks = bundles.groupBy(*TRAJECTORY, "slice").transformWithState(drawer, CHUNKS, "Append", time_mode)
         return chunks.groupBy(*TRAJECTORY).transformWithState(joiner, LINES, "Append", time_mode)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
