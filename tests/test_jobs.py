@@ -181,6 +181,38 @@ def test_a_distance_load_corrects_late_points_and_can_be_repeated(spark, tmp_pat
     ]
 
 
+def test_a_distance_load_reads_its_positions_once_and_leaves_nothing_cached(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def caches():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    table, cached_before = distances.DistanceTable(spark, str(tmp_path), slice_seconds=600), caches()
+    for load_no in (1, 2):
+        load = positions(spark, [report(load_no + 10 * step) for step in range(3)])
+        table.load(load.mapInArrow(counted, load.schema), load_no)
+        assert n_read.value == 3 * load_no
+    assert values(table.upserts(), "load_no", "n_points") == [(1, 3), (2, 6)]
+    assert caches() <= cached_before
+
+
+def test_distance_loads_pass_over_unusable_rows_copies_and_empty_loads(spark, tmp_path):
+    start, end = report(0), report(20, **place(north_m=1_000))
+    unusable = [report(5, trip=None), report(6, latitude=None), report(7, longitude=float("nan"))]
+    unclocked = report(10, updated_at=None, **place(north_m=2_000))
+    table = distances.DistanceTable(spark, str(tmp_path), slice_seconds=600)
+    for load_no, rows in enumerate([[], [start, start, end, report(trip="")], unusable, [end, unclocked]]):
+        table.load(positions(spark, rows), load_no)
+    assert values(table.upserts(), *table.upserts().columns) == [
+        (1, "", "insert", 1, 0), (1, "t1", "insert", 2, 1), (3, "t1", "update", 3, 3)
+    ]
+
+
 @pytest.mark.parametrize("order", [(1, 2, 2), (2, 1, 1)])
 def test_snapshots_merge_the_same_in_any_order_and_more_than_once(spark, tmp_path, order):
     snapshots = {1: ["a,1,1,5", "b,1,1,5"], 2: ["a,1,1,2"]}

@@ -9,6 +9,7 @@ from tests.building import at, frame, records, values
 from wayline import scratch
 from wayline.jobs.trajectories import TRAJECTORY_ORDER
 from wayline.operators.documents import with_doc_id
+from wayline.scratch import caching
 from wayline.sources import files
 from wayline.sources.folders import BatchFolder
 from wayline.sources.history import History
@@ -136,6 +137,18 @@ def test_a_few_late_rows_read_only_their_own_pages_of_a_history(spark, fixed_pla
     assert 0 < _n_rows_scanned(older) < 60_000
 
 
+def test_a_cached_extension_of_a_history_has_each_stored_row_once_also_under_a_null_key(spark, tmp_path):
+    history = History(spark, f"{tmp_path}/history", ["key"])
+
+    def extended(*pairs: tuple):
+        with caching() as keep:
+            return values(history.extend(_rows(spark, *pairs).withColumn("slice", F.lit(7)), keep), "key", "value")
+
+    assert extended((None, 1), ("", 2), ("a", 3)) == [(None, 1), ("", 2), ("a", 3)]
+    assert extended() == []
+    assert extended((None, 4), ("a", 3)) == [(None, 1), (None, 4), ("a", 3), ("a", 3)]
+
+
 @pytest.mark.parametrize("n_values", [0, 25, MAX_LOOKUPS + 1])
 def test_a_scope_filter_passes_every_value_of_its_scope(spark, n_values):
     times = spark.range(-5, 3_000).select("id", F.when(F.col("id") != 2, F.timestamp_micros("id")).alias("time"))

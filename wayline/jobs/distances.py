@@ -13,7 +13,7 @@ from wayline.operators.ordered import Sequences
 from wayline.operators.point_files import parse_points
 from wayline.operators.reports import COORDINATES, located
 from wayline.operators.trips import path_distances, trip_distances
-from wayline.scratch import cached
+from wayline.scratch import Keep, caching, uncached
 from wayline.sources.history import History
 from wayline.sources.indexes import Index
 from wayline.sources.keyed import KeyedTable
@@ -67,13 +67,14 @@ class Odometer:
         self.points = History(spark, f"{path}/points", ["trip"])
         self.slices = KeyedTable(spark, f"{path}/slices", ["trip", "slice"], incremental.SLICE_SUMMARIES)
 
-    def add(self, positions: DataFrame, number: int) -> DataFrame:
+    def add(self, positions: DataFrame, number: int, keep: Keep = uncached) -> DataFrame:
         """The new totals of the trips that have a point in `positions`. It is safe to repeat."""
         arriving = incremental.sliced_points(positions, self.slice_seconds)
-        with cached(self.points.extend(arriving)) as points:
+        with caching() as keep_points:
+            points = self.points.extend(arriving, keep_points)
             self.slices.upsert(incremental.summarize_slices(points), number)
         trips = self.slices.changes.read([number]).select("trip")
-        return incremental.join_slices(self.slices.read(among=trips, before=number + 1))
+        return incremental.join_slices(keep(self.slices.read(among=trips, before=number + 1)))
 
 
 class DistanceTable:
@@ -90,11 +91,12 @@ class DistanceTable:
         if self.totals.changes.has(load_no):
             return
         known = self.totals.read(before=load_no).select("trip", F.lit("update").alias("action"))
-        totals = self.odometer.add(positions, load_no).join(known, "trip", "left")
         action = F.coalesce("action", F.lit("insert")).alias("action")
-        self.totals.upsert(
-            totals.select(F.lit(load_no).alias("load_no"), "trip", action, "n_points", "total_distance_km"), load_no
-        )
+        with caching() as keep:
+            totals = self.odometer.add(positions, load_no, keep).join(known, "trip", "left")
+            self.totals.upsert(
+                totals.select(F.lit(load_no).alias("load_no"), "trip", action, "n_points", "total_distance_km"), load_no
+            )
 
     def upserts(self) -> DataFrame:
         """What every load wrote."""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,9 @@ from wayline.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What a step does with each intermediate result that is read more than once: see `caching` and `uncached`.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -55,3 +58,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def caching() -> Iterator[Keep]:
+    """A function that keeps each DataFrame that it is given `cached` until the block ends."""
+    with ExitStack() as caches:
+        yield lambda rows: caches.enter_context(cached(rows))
+
+
+def uncached(rows: DataFrame) -> DataFrame:
+    """Leave `rows` to be computed anew by every action."""
+    return rows

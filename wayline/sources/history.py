@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators.joins import join_groups
+from wayline.scratch import Keep, uncached
 from wayline.sources.folders import exists, no_rows
 from wayline.sources.lookups import MAX_LOOKUPS, SMALL_PAGES, may_be_among
 
@@ -49,10 +50,12 @@ class History:
         shelved = self._placed(rows).hint("rebalance", _SHELF).sortWithinPartitions(_SHELF, _GROUP)
         shelved.write.options(**SMALL_PAGES).partitionBy(_SHELF).mode("append").parquet(self.path)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
+    def matching(self, rows: DataFrame, keep: Keep = uncached) -> DataFrame:
         """The stored rows that share their keys and slice with any of `rows`."""
+        if not exists(self.spark, self.path):
+            return no_rows(self.spark, rows.schema)
         groups = [*self.keys, SLICE]
-        touched = self._placed(rows.select(*groups).distinct())
+        touched = self._placed(keep(rows.select(*groups).distinct()))
         sizes = touched.groupBy(_SHELF).count().orderBy("count", _SHELF).collect()
         sizes = [(shelf, size) for shelf, size in sizes if exists(self.spark, self._folder(shelf))]
         if not sizes:
@@ -71,8 +74,13 @@ class History:
     def _folder(self, shelf: int) -> str:
         return f"{self.path}/{_SHELF}={shelf}"
 
-    def extend(self, rows: DataFrame) -> DataFrame:
-        """Append `rows`, and return them with the older rows of the same keys and slices."""
-        older = self.matching(rows)
+    def extend(self, rows: DataFrame, keep: Keep = uncached) -> DataFrame:
+        """Append `rows`, and return them with the older rows of the same keys and slices.
+
+        With a `keep` that caches, each of those rows is read once and held once, however often the result is used.
+        """
+        rows = keep(rows)
+        older = self.matching(rows, keep)
         self.append(rows)
-        return rows.unionByName(older)
+        # A write refreshes what is cached of its folder, so if `older` were kept before, it would gain the new rows.
+        return rows.unionByName(keep(older))
