@@ -51,6 +51,39 @@ def test_a_punctual_fleet_needs_no_file_of_an_earlier_slice(narrow, tmp_path):
     assert tally(sessions.sessions.read(), "session_start", "session_end") == [(at(590), at(610), len(fleet))]
 
 
+def test_a_trigger_caches_each_point_once_and_its_touched_slices_beside_them(narrow, tmp_path, monkeypatch):
+    frames, kept, sizes = type(narrow.range(0)), [], []
+    persist = frames.persist
+
+    def noted_persist(rows):
+        kept.append(rows)
+        return persist(rows)
+
+    class CountsCaches(DistanceTracker):
+        def summarize(self, rows):
+            sizes.append([frame.count() for frame in kept if frame.is_cached])
+            return super().summarize(rows)
+
+    monkeypatch.setattr(frames, "persist", noted_persist)
+    job = CountsCaches(narrow, str(tmp_path), FolderIndex(narrow, f"{tmp_path}/index"))
+    for batch_id, times in enumerate([range(10), range(10, 30)]):
+        job.process(job.transform(positions(narrow, map(report, times))), batch_id)
+    assert sizes == [[10, 0], [20, 1, 10]]
+    assert not any(frame.is_cached for frame in kept)
+
+
+def test_summaries_pass_over_unusable_rows_copies_and_empty_triggers(narrow, tmp_path):
+    start, end = report(0), report(20, **place(north_m=1_000))
+    unusable = [report(5, trip=None), report(6, latitude=None), report(7, longitude=float("nan"))]
+    unclocked = report(10, updated_at=None, **place(north_m=2_000))
+    job = DistanceTracker(narrow, str(tmp_path), FolderIndex(narrow, f"{tmp_path}/index"))
+    for batch_id, rows in enumerate([[], [start, start, end, report(trip="")], [end, unclocked, *unusable]]):
+        job.process(job.transform(positions(narrow, rows)), batch_id)
+    assert values(job.summaries.read(), "batch_id", "trip", "n_points", "inner_legs") == [
+        (1, "", 1, 0), (1, "t1", 2, 100), (2, "t1", 3, 300)
+    ]
+
+
 def test_a_failure_after_publishing_counts_no_report_twice(narrow, tmp_path):
     class FailsOnce(SessionTracker):
         has_failed = False

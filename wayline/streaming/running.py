@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayline.scratch import cached
+from wayline.scratch import caching
 from wayline.sources.folders import BatchFolder
 from wayline.sources.history import History
 from wayline.streaming.job import DEFAULT_INTERVAL, StreamJob
@@ -55,7 +55,8 @@ class RunningResultJob(StreamJob):
         if self.summaries.has(batch_id):
             return
         number = F.lit(batch_id).cast("bigint")
-        with cached(batch.withColumn(BATCH_ID, number)) as arriving, cached(self.history.extend(arriving)) as rows:
+        with caching() as keep:
+            rows = self.history.extend(batch.withColumn(BATCH_ID, number), keep)
             summaries = self.summarize(rows.withColumn(IS_NEW, F.col(BATCH_ID) == number).drop(BATCH_ID))
             self.summaries.write(summaries.withColumn(BATCH_ID, number).hint("rebalance"), batch_id)
 
