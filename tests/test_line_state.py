@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.building import at, message, messages, place, values, vehicle
 from tests.stores import Store
 from wayline.functions.times import DAY, HOUR
+from wayline.schemas import MESSAGES
 from wayline.sources.indexes import FolderIndex
 from wayline.streaming.line_state import ChunkDrawer, LineJoiner, bundled
 from wayline.streaming.replay import deliver_one
@@ -138,3 +139,25 @@ def test_a_backlog_costs_the_state_a_write_per_hour_and_not_per_few_points(narro
     stored = narrow.read.format("statestore")
     for step, name, n_entries in [(1, "chunk", 2), (1, "points", 2), (0, "chunks", 3)]:
         assert stored.options(operatorId=step, stateVarName=name).load(job.checkpoint_dir()).count() == n_entries
+
+
+def test_a_trigger_shuffles_once_for_each_stateful_step_and_never_single_points(narrow, tmp_path, capsys):
+    rows = [message("update", vehicle(**place(time)), time) for time in range(3)]
+    messages(narrow, rows).write.parquet(f"{tmp_path}/topic")
+    job = TrajectoryIndexer(narrow, str(tmp_path), FolderIndex(narrow, f"{tmp_path}/index"))
+    (query,) = job.start(narrow.readStream.schema(MESSAGES).parquet(f"{tmp_path}/topic"), every=None)
+    query.explain()
+    after_bundling, before_bundling = capsys.readouterr().out.split("MapInArrow")
+    assert (before_bundling.count("Exchange"), after_bundling.count("Exchange")) == (0, 2)
+
+
+def test_a_slice_that_several_tasks_read_gives_one_line_despite_copies_and_nulls(narrow, tmp_path):
+    index = FolderIndex(narrow, f"{tmp_path}/index")
+    job = TrajectoryIndexer(narrow, str(tmp_path), index)
+    keys = [("v1", "t1"), ("v1", None), ("v1", ""), (None, "t1")]
+    unusable = [message("update", vehicle(latitude=None), 5), message("update", [], 6)]
+    for number, times in enumerate([range(0, 120, 20), range(10, 120, 20)]):
+        rows = [message("update", vehicle(*key, **place(time)), time) for key in keys for time in times]
+        deliver_one(job, messages(narrow, rows + rows + unusable).repartition(5), f"{tmp_path}/inbox", number)
+    path = [[place(time)["longitude"], place(time)["latitude"]] for time in range(0, 120, 10)]
+    assert values(index.read(), "id", "trip", "shape.coordinates") == [("v1", trip, path) for trip in (None, "", "t1")]

stream_trajectories_to_index: bundle points before any shuffle

Symptom: A topic of 20 MB caused 39 MB of shuffle.
Evidence: The event log shows every point shuffled twice on the same key: 13 MB as single rows on the way to bundling, then 12 MB as bundles on the way to the state store.
Fix: Bundle the points in the task that parses them. Such a task can see more points than a shuffle partition did, so it holds 100,000 at a time instead of 500,000. The state's layout is unchanged, and stream_overdue_reports shares the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1337 -> 1252 s, shuffle 1.03 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3587 -> 3042 s, shuffle 2.47 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1187 -> 1250 s, shuffle 1.03 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,7 @@ a slice into chunks at its gaps. Only the newest chunk, the open tail, changes w
 `LineJoiner` strings a trajectory's chunks together wherever no gap parts them. Times are microseconds since the epoch.
 
 Spark hands a step its rows one value at a time, and each use of the state is a call to the JVM. Both cost far more
-than drawing a point. So a slice's points travel as one row, made by `bundled`, and a slice holds many of them.
+than drawing a point. So a task's points of a slice travel as one row, made by `bundled`, and a slice holds many.
 
 A day can be made to settle some time after its end. Timers then free all that both steps hold of it. Its lines
 can no longer be redrawn, so a point that still comes is overdue, and is passed through both steps on its own.
@@ -65,10 +65,10 @@ def _bundles(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return slices.select(_SLICE).append_column("points", pc.binary_join(slices["point_list"], b"")).to_batches()
 
 
-def bundled(batches: Iterable[pa.RecordBatch], rows_at_once: int = 500_000) -> Iterator[pa.RecordBatch]:
+def bundled(batches: Iterable[pa.RecordBatch], rows_at_once: int = 100_000) -> Iterator[pa.RecordBatch]:
     """For `mapInArrow`: rows that end in a point become a row of `BUNDLES` per slice.
 
-    A task takes about `rows_at_once` at a time. If it has more, a slice can get several bundles.
+    A task holds about `rows_at_once` at a time, however large its input. A slice gets a bundle from each such run.
     """
     held, n_rows = [], 0
     for batch in batches:

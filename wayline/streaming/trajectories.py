@@ -69,8 +69,8 @@ class TrajectoryIndexer(StreamJob):
             "longitude",
             "latitude",
         )
-        # The points of a slice meet before they are bundled, however the topic has spread them.
-        bundles = points.repartition(*TRAJECTORY, "slice").mapInArrow(bundled, BUNDLES)
+        # Each task bundles the points that it has read, and a slice's bundles meet in the drawer's own shuffle.
+        bundles = points.mapInArrow(bundled, BUNDLES)
         max_gap_micros = self.max_gap_seconds * MICROS_PER_SECOND
         drawer, joiner = ChunkDrawer(settle_millis, max_gap_micros), LineJoiner(max_gap_micros, settle_millis)
         chunks = bundles.groupBy(*TRAJECTORY, "slice").transformWithState(drawer, CHUNKS, "Append", time_mode)
